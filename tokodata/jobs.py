@@ -10,8 +10,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tokodata.operators import finance
+from tokodata.operators import dashboard, finance, orders
 from tokodata.sources.tables import load_shop
 
 # Standard reporting settings of the bundled jobs.
@@ -20,6 +21,8 @@ REPORT_YEAR = 2024
 REPORT_MONTH = 6
 REPORT_WEEK = 24
 DETAIL_DAY = dt.date(2024, 3, 5)
+HISTORY_START = dt.date(2024, 1, 1)
+HISTORY_END = dt.date(2024, 6, 30)
 
 
 def _facts(spark: SparkSession, location: str):
@@ -109,3 +112,115 @@ def sales_lines(spark: SparkSession, location: str) -> DataFrame:
 
 def costed_lines(spark: SparkSession, location: str) -> DataFrame:
     return finance.costed_lines(*_facts(spark, location))
+
+
+def order_counts(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    return dashboard.order_counts(load_shop(spark, location).shop_orders, as_of)
+
+
+def product_stats(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.product_stats(load_shop(spark, location).products)
+
+
+def customer_growth(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    return dashboard.customer_growth(load_shop(spark, location).accounts, as_of)
+
+
+def sales_kpis(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    o, i, _ = _facts(spark, location)
+    return dashboard.sales_kpis(o, i, as_of)
+
+
+def average_order_value(spark: SparkSession, location: str) -> DataFrame:
+    o, i, _ = _facts(spark, location)
+    return dashboard.average_order_value(o, i)
+
+
+def admin_dashboard(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    shop = load_shop(spark, location)
+    return dashboard.admin_dashboard(
+        shop.shop_orders, shop.order_items, shop.products, shop.accounts, as_of
+    )
+
+
+def monthly_order_stats(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.monthly_order_stats(load_shop(spark, location).shop_orders)
+
+
+def order_book_totals(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.order_book_totals(load_shop(spark, location).shop_orders)
+
+
+def customer_status_counts(
+    spark: SparkSession, location: str, status: str = "all",
+    start: dt.date = HISTORY_START, end: dt.date = HISTORY_END,
+) -> DataFrame:
+    shop = load_shop(spark, location)
+    return dashboard.customer_status_counts(shop.shop_orders, shop.accounts, status, start, end)
+
+
+def customer_account_stats(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return dashboard.customer_account_stats(shop.accounts, shop.shop_orders, shop.order_items)
+
+
+def user_stats(spark: SparkSession, location: str) -> DataFrame:
+    return dashboard.user_stats(load_shop(spark, location).accounts)
+
+
+def order_lines(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return orders.order_lines(shop.order_items, shop.products)
+
+
+def orders_with_items(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return orders.orders_with_items(shop.shop_orders, shop.order_items, shop.accounts)
+
+
+def order_history(
+    spark: SparkSession, location: str, status: str = "completed",
+    start: dt.date = HISTORY_START, end: dt.date = HISTORY_END,
+) -> DataFrame:
+    shop = load_shop(spark, location)
+    return orders.order_history(shop.shop_orders, shop.order_items, status, start, end)
+
+
+def invoices(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return orders.invoices(shop.shop_orders, shop.order_items, shop.accounts)
+
+
+def payment_readiness(spark: SparkSession, location: str) -> DataFrame:
+    return orders.payment_readiness(load_shop(spark, location).shop_orders)
+
+
+def recent_orders(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    shop = load_shop(spark, location)
+    return orders.recent_orders(shop.shop_orders, shop.order_items, k)
+
+
+def page_orders(
+    spark: SparkSession, location: str, page: int = 3, limit: int = 20, status: str | None = "pending"
+) -> DataFrame:
+    return orders.page_orders(load_shop(spark, location).shop_orders, page, limit, status)
+
+
+def orders_by_key(spark: SparkSession, location: str) -> DataFrame:
+    """Resolve the order keys named by the admin action feed and gateway replies."""
+    shop = load_shop(spark, location)
+    keys = shop.order_actions.select(F.col("order_id").cast("string").alias("key")).unionByName(
+        shop.gateway_results.select(F.col("order_number").alias("key"))
+    )
+    return orders.orders_by_key(shop.shop_orders, keys)
+
+
+def payment_status_lookup(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return orders.payment_status_lookup(shop.shop_orders, shop.payment_notifications)
+
+
+def filter_orders(
+    spark: SparkSession, location: str, status: str | None = "pending", term: str = " NUR "
+) -> DataFrame:
+    return orders.filter_orders(load_shop(spark, location).shop_orders, status, term)
