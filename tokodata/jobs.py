@@ -12,7 +12,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokodata.operators import dashboard, finance, orders
+from tokodata.operators import accounts, catalog, dashboard, finance, orders
+from tokodata.plans.ordering import latest_per_key
+from tokodata.sources.publish import new_run, publish
 from tokodata.sources.tables import load_shop
 
 # Standard reporting settings of the bundled jobs.
@@ -224,3 +226,127 @@ def filter_orders(
     spark: SparkSession, location: str, status: str | None = "pending", term: str = " NUR "
 ) -> DataFrame:
     return orders.filter_orders(load_shop(spark, location).shop_orders, status, term)
+
+
+def list_products(spark: SparkSession, location: str) -> DataFrame:
+    return catalog.list_products(load_shop(spark, location).products)
+
+
+def active_catalog(spark: SparkSession, location: str, limit: int = 10) -> DataFrame:
+    return catalog.active_catalog(load_shop(spark, location).products, limit)
+
+
+def products_by_id(spark: SparkSession, location: str) -> DataFrame:
+    """Look up the products named by the catalogue change feed."""
+    shop = load_shop(spark, location)
+    return catalog.products_by_id(shop.products, shop.product_changes.select("id"))
+
+
+def search_catalog(spark: SparkSession, location: str, term: str = "  BALADO ") -> DataFrame:
+    return catalog.search_catalog(load_shop(spark, location).products, term)
+
+
+def filter_products(
+    spark: SparkSession, location: str, term: str = "keju", status: str = "active",
+    category: str = "Makanan",
+) -> DataFrame:
+    return catalog.filter_products(load_shop(spark, location).products, term, status, category)
+
+
+def upsert_products(spark: SparkSession, location: str) -> DataFrame:
+    """Apply product edits and inserts; writes the new catalogue, returns edited rows."""
+    shop = load_shop(spark, location)
+    edited = catalog.upsert_products(shop.products, shop.product_changes)
+    new_table = catalog.products_after_upserts(shop.products, shop.product_changes)
+    publish(spark, {"products": new_table}, new_run(spark, "upsert_products"))
+    return edited
+
+
+def toggle_products(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return catalog.toggle_products(shop.products, shop.product_changes)
+
+
+def delete_products(spark: SparkSession, location: str) -> DataFrame:
+    """Apply guarded deletions; writes the catalogue without deleted products."""
+    shop = load_shop(spark, location)
+    outcome = catalog.delete_products(shop.products, shop.product_changes, shop.order_items)
+    remaining = shop.products.join(outcome.filter("deleted").select("id"), "id", "left_anti")
+    publish(spark, {"products": remaining}, new_run(spark, "delete_products"))
+    return outcome
+
+
+def catalogue_change_apply(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return catalog.catalogue_after_changes(shop.products, shop.product_changes, shop.order_items)
+
+
+def list_users(spark: SparkSession, location: str) -> DataFrame:
+    return accounts.list_users(load_shop(spark, location).accounts)
+
+
+def users_by_key(spark: SparkSession, location: str) -> DataFrame:
+    """Look up the accounts for the emails named in the account change feed."""
+    shop = load_shop(spark, location)
+    return accounts.users_by_key(shop.accounts, shop.account_changes.select(F.col("email").alias("key")))
+
+
+def search_users(spark: SparkSession, location: str, term: str = " GUN") -> DataFrame:
+    return accounts.search_users(load_shop(spark, location).accounts, term)
+
+
+def email_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return accounts.email_conflicts(shop.account_changes, shop.accounts)
+
+
+def register_accounts(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome per registration; appends accepted accounts with new ids."""
+    shop = load_shop(spark, location)
+    outcome = accounts.register_accounts(shop.account_changes, shop.accounts)
+    table = shop.accounts.unionByName(accounts.new_accounts(shop.accounts, outcome))
+    publish(spark, {"accounts": table}, new_run(spark, "register_accounts"))
+    return outcome.drop("ts")
+
+
+def update_accounts(spark: SparkSession, location: str) -> DataFrame:
+    """Apply admin edits; writes the new accounts table and the refused edits."""
+    shop = load_shop(spark, location)
+    changed = accounts.update_accounts(shop.account_changes, shop.accounts)
+    refused = accounts.review_updates(shop.account_changes, shop.accounts).filter(
+        F.col("reason").isNotNull()
+    ).select("seq", "id", "reason")
+    table = accounts.apply_account_rows(shop.accounts, changed)
+    publish(spark, {"accounts": table, "refused": refused}, new_run(spark, "update_accounts"))
+    return changed
+
+
+def update_profiles(spark: SparkSession, location: str) -> DataFrame:
+    """Outcome per profile change; writes accounts with the latest accepted profile."""
+    shop = load_shop(spark, location)
+    outcome = accounts.update_profiles(shop.account_changes, shop.accounts)
+    latest = latest_per_key(
+        outcome.filter("accepted").select("id", "seq", "name", "email", "phone"), "id"
+    ).drop("seq")
+    table = accounts.apply_account_rows(shop.accounts, latest)
+    publish(spark, {"accounts": table}, new_run(spark, "update_profiles"))
+    return outcome
+
+
+def toggle_accounts(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return accounts.toggle_accounts(shop.account_changes, shop.accounts)
+
+
+def delete_accounts(spark: SparkSession, location: str) -> DataFrame:
+    """Apply guarded deletions; writes the accounts without deleted ones."""
+    shop = load_shop(spark, location)
+    outcome = accounts.delete_accounts(shop.account_changes, shop.accounts, shop.shop_orders)
+    remaining = shop.accounts.join(outcome.filter("deleted").select("id"), "id", "left_anti")
+    publish(spark, {"accounts": remaining}, new_run(spark, "delete_accounts"))
+    return outcome
+
+
+def account_change_apply(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return accounts.accounts_after_changes(shop.account_changes, shop.accounts, shop.shop_orders)
