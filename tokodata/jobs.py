@@ -12,7 +12,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tokodata.operators import accounts, catalog, dashboard, finance, orders
+from tokodata.operators import (
+    accounts,
+    carts,
+    catalog,
+    dashboard,
+    finance,
+    intake,
+    lifecycle,
+    orders,
+    payments,
+)
 from tokodata.plans.ordering import latest_per_key
 from tokodata.sources.publish import new_run, publish
 from tokodata.sources.tables import load_shop
@@ -350,3 +360,116 @@ def delete_accounts(spark: SparkSession, location: str) -> DataFrame:
 def account_change_apply(spark: SparkSession, location: str) -> DataFrame:
     shop = load_shop(spark, location)
     return accounts.accounts_after_changes(shop.account_changes, shop.accounts, shop.shop_orders)
+
+
+def validate_checkouts(spark: SparkSession, location: str) -> DataFrame:
+    return intake.validate_checkouts(load_shop(spark, location).checkouts)
+
+
+def checkout_intake(spark: SparkSession, location: str) -> DataFrame:
+    """Validate and ingest checkouts; publishes orders, lines, products and rejects together."""
+    shop = load_shop(spark, location)
+    tables = intake.ingest_checkouts(shop.checkouts, shop.products, shop.shop_orders)
+    outcomes = tables.pop("outcomes")
+    publish(spark, tables, new_run(spark, "checkout_intake"))
+    return outcomes
+
+
+def payment_request_export(spark: SparkSession, location: str) -> DataFrame:
+    """Gateway payment requests; written as JSON documents for the gateway."""
+    requests = intake.payment_requests(load_shop(spark, location).checkouts)
+    run = new_run(spark, "payment_request_export")
+    requests.write.json(f"{run}/requests")
+    return requests
+
+
+def gateway_result_intake(spark: SparkSession, location: str) -> DataFrame:
+    """Apply token replies; writes the updated order headers."""
+    shop = load_shop(spark, location)
+    changed = intake.apply_gateway_results(shop.gateway_results, shop.shop_orders)
+    table = payments.updated_orders(shop.shop_orders, changed)
+    publish(spark, {"shop_orders": table}, new_run(spark, "gateway_result_intake"))
+    return changed
+
+
+def payment_log(spark: SparkSession, location: str) -> DataFrame:
+    return payments.payment_log_rows(load_shop(spark, location).payment_notifications)
+
+
+def payment_notification_intake(spark: SparkSession, location: str) -> DataFrame:
+    """Log notifications and apply the latest per order; publishes log and headers."""
+    shop = load_shop(spark, location)
+    changed = payments.apply_notifications(shop.payment_notifications, shop.shop_orders)
+    tables = {
+        "payment_log": payments.payment_log_rows(shop.payment_notifications),
+        "shop_orders": payments.updated_orders(shop.shop_orders, changed),
+    }
+    publish(spark, tables, new_run(spark, "payment_notification_intake"))
+    return changed
+
+
+def manual_payment_log(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return payments.manual_payment_log(payments.callbacks_from_notifications(shop.payment_notifications))
+
+
+def apply_status_changes(spark: SparkSession, location: str) -> DataFrame:
+    """Apply admin status changes; publishes per-request outcomes and headers."""
+    shop = load_shop(spark, location)
+    changed = lifecycle.apply_status_changes(shop.order_actions, shop.shop_orders)
+    tables = {
+        "outcomes": lifecycle.review_status_changes(shop.order_actions, shop.shop_orders),
+        "shop_orders": payments.updated_orders(shop.shop_orders, changed),
+    }
+    publish(spark, tables, new_run(spark, "apply_status_changes"))
+    return changed
+
+
+def apply_cancellations(spark: SparkSession, location: str) -> DataFrame:
+    """Apply customer cancellations; writes updated headers with status and notes."""
+    shop = load_shop(spark, location)
+    outcomes = lifecycle.apply_cancellations(shop.order_actions, shop.shop_orders)
+    table = payments.updated_orders(shop.shop_orders, lifecycle.cancelled_orders(outcomes))
+    publish(spark, {"shop_orders": table}, new_run(spark, "apply_cancellations"))
+    return outcomes.select("seq", "order_id", "accepted")
+
+
+def order_action_replay(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return lifecycle.order_event_replay(shop.shop_orders, shop.payment_notifications, shop.order_actions)
+
+
+def delete_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Purge cancelled orders with their lines; writes the remaining tables."""
+    shop = load_shop(spark, location)
+    keys = shop.shop_orders.filter(F.col("status") == "cancelled").select(F.col("id").alias("order_id"))
+    outcome = lifecycle.delete_orders(shop.shop_orders, shop.order_items, keys)
+    kept_orders, kept_items = lifecycle.remaining_after_delete(shop.shop_orders, shop.order_items, keys)
+    publish(spark, {"shop_orders": kept_orders, "order_items": kept_items}, new_run(spark, "delete_orders"))
+    return outcome
+
+
+def shop_load_audit(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return lifecycle.load_audit(shop.shop_orders, shop.order_items)
+
+
+def apply_stock(spark: SparkSession, location: str) -> DataFrame:
+    """Replay order lines against stock; writes the products with closing stock."""
+    shop = load_shop(spark, location)
+    result = lifecycle.apply_stock(shop.products, shop.order_items, shop.shop_orders)
+    table = shop.products.join(result.select("id", "closing_stock"), "id", "left").withColumn(
+        "stock", F.coalesce("closing_stock", "stock")
+    ).drop("closing_stock")
+    publish(spark, {"products": table}, new_run(spark, "apply_stock"))
+    return result
+
+
+def cart_lines(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return carts.cart_lines(shop.cart_events, shop.products)
+
+
+def cart_totals(spark: SparkSession, location: str) -> DataFrame:
+    shop = load_shop(spark, location)
+    return carts.cart_totals(carts.cart_lines(shop.cart_events, shop.products), shop.products)
