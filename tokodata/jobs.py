@@ -17,14 +17,20 @@ from tokodata.operators import (
     carts,
     catalog,
     dashboard,
+    exports,
     finance,
     intake,
     lifecycle,
     orders,
     payments,
 )
+from tokodata.plans import periods
 from tokodata.plans.ordering import latest_per_key
 from tokodata.sources.publish import new_run, publish
+from tokodata.sources.schemas import PAYMENT_LOG
+from tokodata.streaming import checkouts as stream_checkouts
+from tokodata.streaming import payments as stream_payments
+from tokodata.streaming.feeds import read_feed
 from tokodata.sources.tables import load_shop
 
 # Standard reporting settings of the bundled jobs.
@@ -473,3 +479,60 @@ def cart_lines(spark: SparkSession, location: str) -> DataFrame:
 def cart_totals(spark: SparkSession, location: str) -> DataFrame:
     shop = load_shop(spark, location)
     return carts.cart_totals(carts.cart_lines(shop.cart_events, shop.products), shop.products)
+
+
+def report_calendar(spark: SparkSession, location: str) -> DataFrame:
+    return periods.report_calendar(load_shop(spark, location).shop_orders)
+
+
+def order_display(spark: SparkSession, location: str) -> DataFrame:
+    return exports.order_display(load_shop(spark, location).shop_orders)
+
+
+def user_display(spark: SparkSession, location: str) -> DataFrame:
+    return exports.user_display(load_shop(spark, location).accounts)
+
+
+def product_display(spark: SparkSession, location: str) -> DataFrame:
+    return exports.product_display(load_shop(spark, location).products)
+
+
+def finance_report_export(spark: SparkSession, location: str) -> DataFrame:
+    """Write one JSON document per week, month and year; returns the written documents."""
+    docs = exports.report_documents(*_facts(spark, location))
+    run = new_run(spark, "finance_report_export")
+    docs.write.partitionBy("grain").json(f"{run}/reports")
+    return spark.read.schema(docs.schema).json(f"{run}/reports").select(*docs.columns)
+
+
+def revenue_display(spark: SparkSession, location: str) -> DataFrame:
+    return exports.revenue_display(exports.report_documents(*_facts(spark, location)))
+
+
+def payment_log_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Run the payment log stream over the notification feed until it is drained;
+    returns the log it appended."""
+    run = new_run(spark, "payment_log_stream")
+    feed = read_feed(spark, location, "payment_notifications", "payment_notifications.parquet")
+    stream_payments.start_payment_log(feed, f"{run}/log", f"{run}/checkpoint").awaitTermination()
+    return spark.read.schema(PAYMENT_LOG).parquet(f"{run}/log").drop("response_data")
+
+
+def payment_state_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Run the payment state stream until drained; returns the current states."""
+    run = new_run(spark, "payment_state_stream")
+    feed = read_feed(spark, location, "payment_notifications", "payment_notifications.parquet")
+    stream_payments.start_payment_state(feed, f"{run}/changes", f"{run}/checkpoint").awaitTermination()
+    return stream_payments.current_payment_states(spark, f"{run}/changes")
+
+
+def checkout_stream(spark: SparkSession, location: str) -> DataFrame:
+    """Run the checkout intake stream until drained; returns every request's outcome."""
+    shop = load_shop(spark, location)
+    run = new_run(spark, "checkout_stream")
+    first_id = shop.shop_orders.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] + 1
+    feed = read_feed(spark, location, "checkouts", "checkouts.parquet")
+    stream_checkouts.start_checkout_stream(
+        spark, feed, shop.products, f"{run}/out", f"{run}/checkpoint", first_id
+    ).awaitTermination()
+    return stream_checkouts.stream_outcomes(spark, f"{run}/out")
