@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tokodata.functions.status import ORDER_STATUSES, gateway_state
 from tokodata.functions.text import is_blank, is_empty
+from tokodata.plans.facts import dimension
 from tokodata.plans.ordering import latest_per_key
 from tokodata.plans.stock import replay_stock
 
@@ -199,11 +200,13 @@ def apply_stock(products: DataFrame, items: DataFrame, orders: DataFrame) -> Dat
     ordered by the order's creation time (missing times last), then line id.
     """
     heads = orders.select(F.col("id").alias("order_id"), "created_at")
-    lines = items.select("id", "order_id", "product_id", "quantity").dropDuplicates(["id"]).filter(
-        F.col("quantity") > 0
-    ).join(
-        products.select(F.col("id").alias("product_id")), "product_id", "left_semi"
-    ).join(heads, "order_id")
+    lines = (
+        items.select("id", "order_id", "product_id", "quantity")
+        .filter(F.col("quantity") > 0)
+        .join(dimension(products.select(F.col("id").alias("product_id"))), "product_id", "left_semi")
+        .join(heads, "order_id")
+        .dropDuplicates(["order_id", "id"])
+    )
     o1 = F.coalesce(F.col("created_at"), F.lit(LAST_TIME).cast("timestamp_ntz"))
     demands = lines.select("product_id", o1.alias("o1"), F.col("id").alias("o2"), "quantity")
     res = replay_stock(

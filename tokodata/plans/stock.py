@@ -61,18 +61,17 @@ def replay_stock(
     )
     fits = F.col("prefix") <= F.col("S")
 
-    first_miss = running.filter(~fits).groupBy("product_id").agg(
-        F.min(F.struct("o1", "o2", "prefix", "quantity")).alias("m")
-    ).select(
-        "product_id",
-        F.col("m.o1").alias("m1"), F.col("m.o2").alias("m2"),
-        (F.col("m.prefix") - F.col("m.quantity")).alias("used"),
-    )
     per_product = running.groupBy("product_id").agg(
         F.count("*").alias("lines"),
         F.count_if(fits).alias("prefix_applied"),
         F.sum("quantity").alias("demand"),
+        F.min(F.when(~fits, F.struct("o1", "o2", "prefix", "quantity"))).alias("m"),
+    ).select(
+        "product_id", "lines", "prefix_applied", "demand",
+        F.col("m.o1").alias("m1"), F.col("m.o2").alias("m2"),
+        (F.col("m.prefix") - F.col("m.quantity")).alias("used"),
     )
+    first_miss = per_product.filter(F.col("used").isNotNull()).select("product_id", "m1", "m2", "used")
 
     # Phase 2: candidates after the first miss that could still fit.
     tail = (
@@ -109,12 +108,8 @@ def replay_stock(
         ).alias("res")
     ).select("product_id", F.col("res.s").alias("tail_closing"), F.col("res.n").alias("tail_applied"))
 
-    out = (
-        s.join(per_product, "product_id", "left")
-        .join(first_miss, "product_id", "left")
-        .join(tail_result, "product_id", "left")
-    )
-    missed = F.col("m1").isNotNull() | F.col("m2").isNotNull() | F.col("used").isNotNull()
+    out = s.join(per_product, "product_id", "left").join(tail_result, "product_id", "left")
+    missed = F.col("used").isNotNull()
     closing = (
         F.when(F.col("lines").isNull(), F.col("S"))
         .when(~missed, F.col("S") - F.col("demand"))
