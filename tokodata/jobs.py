@@ -536,3 +536,15 @@ def checkout_stream(spark: SparkSession, location: str) -> DataFrame:
         spark, feed, shop.products, f"{run}/out", f"{run}/checkpoint", first_id
     ).awaitTermination()
     return stream_checkouts.stream_outcomes(spark, f"{run}/out")
+
+
+def daily_report(spark: SparkSession, location: str, day: dt.date = REPORT_DATE) -> DataFrame:
+    return finance.daily_report(*_facts(spark, location), day)
+
+
+def best_sellers(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE, k: int = 5) -> DataFrame:
+    return finance.best_sellers(*_facts(spark, location), as_of, k)
+
+
+def top_product_units(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    return finance.top_product_units(*_facts(spark, location), as_of)

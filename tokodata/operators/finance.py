@@ -427,3 +427,44 @@ def costed_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> Da
         "line_id", "order_id", "created_at", "product_id", "price", "quantity", "unit_cost",
         "revenue", "cost", "gross_profit",
     )
+
+
+def daily_report(
+    orders: DataFrame, items: DataFrame, products: DataFrame, day: dt.date
+) -> DataFrame:
+    """The measures and net profit of one day; one row of zeros if nothing sold."""
+    lines = facts.costed_lines(orders, items, products, day, day + dt.timedelta(days=1))
+    po = facts.per_order(lines, [])
+    return facts.summarize(po, []).select(
+        F.lit(day).alias("day"), *_measures_out(),
+        F.col("gross_profit").cast("bigint").alias("net_profit"),
+    )
+
+
+def best_sellers(
+    orders: DataFrame, items: DataFrame, products: DataFrame, as_of: dt.date,
+    k: int = 5, week_rule: str = "shop",
+) -> DataFrame:
+    """The k best sellers by units in the week of `as_of`, ties to the lower id."""
+    w = week_period(as_of, week_rule)
+    lines = facts.line_measures(facts.costed_lines(orders, items, products, w.start, w.end))
+    per = lines.groupBy("product_id").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("bigint").alias("revenue"),
+        F.coalesce(F.sum("gross_profit"), F.lit(0)).cast("bigint").alias("profit"),
+    )
+    top = per.orderBy(F.desc("units"), "product_id").limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("units"), "product_id")))
+    names = facts.dimension(products.select(F.col("id").alias("product_id"), "name"))
+    return ranked.join(names, "product_id", "left").select(
+        F.col("rank").cast("int"), "product_id", "name", "units", "revenue", "profit"
+    )
+
+
+def top_product_units(
+    orders: DataFrame, items: DataFrame, products: DataFrame, as_of: dt.date, k: int = 5
+) -> DataFrame:
+    """Units summed over the week's k best sellers (0 when nothing sold)."""
+    return best_sellers(orders, items, products, as_of, k).agg(
+        F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units")
+    )
