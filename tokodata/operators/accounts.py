@@ -217,7 +217,8 @@ def delete_accounts(changes: DataFrame, accounts: DataFrame, orders: DataFrame)
     """Outcome per requested deletion: an account owning any order is blocked."""
     req = changes.filter((F.col("action") == "delete") & F.col("id").isNotNull()).select("id").distinct()
     found = req.join(accounts.select("id"), "id", "left_semi").withColumn("found", F.lit(True))
-    owns = req.join(orders.select(F.col("user_id").alias("id")), "id", "left_semi").withColumn("owns", F.lit(True))
+    owners = orders.select(F.col("user_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
+    owns = req.join(owners, "id", "left_semi").withColumn("owns", F.lit(True))
     out = req.join(found, "id", "left").join(owns, "id", "left")
     f = F.coalesce("found", F.lit(False))
     o = F.coalesce("owns", F.lit(False))

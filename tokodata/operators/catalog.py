@@ -130,7 +130,10 @@ def delete_products(products: DataFrame, changes: DataFrame, items: DataFrame) -
     """Outcome per requested deletion: a product on any order line is blocked."""
     req = changes.filter((F.col("action") == "delete") & F.col("id").isNotNull()).select("id").distinct()
     exists = req.join(products.select("id"), "id", "left_semi").withColumn("found", F.lit(True))
-    used = req.join(items.select(F.col("product_id").alias("id")), "id", "left_semi").withColumn("used", F.lit(True))
+    # Distinct product ids first: the map-side distinct folds a popular product's
+    # many lines into one row before the shuffle.
+    sold = items.select(F.col("product_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
+    used = req.join(sold, "id", "left_semi").withColumn("used", F.lit(True))
     out = req.join(exists, "id", "left").join(used, "id", "left")
     found = F.coalesce("found", F.lit(False))
     used_c = F.coalesce("used", F.lit(False))

@@ -146,7 +146,9 @@ def delete_orders(orders: DataFrame, items: DataFrame, keys: DataFrame) -> DataF
     """Outcome per requested order id: header removed, lines removed with it."""
     k = keys.select(F.col("order_id").cast("bigint")).filter(F.col("order_id").isNotNull()).distinct()
     has = k.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi").withColumn("h", F.lit(True))
-    lines = items.select("order_id").join(k, "order_id").groupBy("order_id").agg(F.count("*").alias("n"))
+    lines = items.select("order_id").join(k, "order_id", "left_semi").groupBy("order_id").agg(
+        F.count("*").alias("n")
+    )
     return k.join(has, "order_id", "left").join(lines, "order_id", "left").select(
         "order_id", F.coalesce("h", F.lit(False)).alias("header_deleted"),
         F.coalesce("n", F.lit(0)).cast("bigint").alias("lines_deleted"),

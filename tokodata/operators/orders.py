@@ -32,8 +32,10 @@ def order_lines(items: DataFrame, products: DataFrame) -> DataFrame:
         products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "image")
     )
     pos = Window.partitionBy("order_id").orderBy(F.asc_nulls_last("created_at"), "id")
+    # One shuffle by order_id serves both the deduplication and the window.
+    lines = items.repartition("order_id").dropDuplicates(["order_id", "id"])
     return (
-        distinct_lines(items).join(prods, "product_id", "left")
+        lines.join(prods, "product_id", "left")
         .select(
             F.col("id").alias("line_id"), "order_id",
             F.row_number().over(pos).alias("line_no"),
