@@ -259,7 +259,7 @@ def accounts_after_changes(changes: DataFrame, accounts: DataFrame, orders: Data
     ).groupBy("id").agg(
         F.count_if(F.col("action") == "toggle_status").alias("n_status"),
         F.count_if(F.col("action") == "toggle_role").alias("n_role"),
-        F.max("ts").alias("t_ts"),
+        F.max_by("ts", "seq").alias("t_ts"),
     )
     edited = F.col("e_seq").isNotNull()
     full = edited & F.col("e_full")
@@ -272,7 +272,7 @@ def accounts_after_changes(changes: DataFrame, accounts: DataFrame, orders: Data
     out = base.join(late, "id", "left").select(
         "id", pick("name", edited).alias("name"), pick("email", edited).alias("email"),
         pick("phone", edited).alias("phone"), role.alias("role"), status.alias("status"),
-        "created_at", F.greatest("updated_at", "e_ts", "t_ts").alias("updated_at"),
+        "created_at", F.coalesce("t_ts", "e_ts", "updated_at").alias("updated_at"),
     )
     return out.unionByName(new_accounts(accounts, register_accounts(changes, accounts)))
 

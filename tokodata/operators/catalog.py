@@ -145,7 +145,8 @@ def catalogue_after_changes(products: DataFrame, changes: DataFrame, items: Data
 
     Per product, the latest update overwrites the edited fields, toggles after
     it flip the status by parity, a delete removes the product unless it is on
-    an order line, and inserts are appended with new ids.
+    an order line, and inserts are appended with new ids. updated_at is the time
+    of the last change applied (by arrival order).
     """
     win = latest_updates(products, changes).select(
         "id", F.col("seq").alias("u_seq"), F.col("ts").alias("u_ts"),
@@ -155,7 +156,7 @@ def catalogue_after_changes(products: DataFrame, changes: DataFrame, items: Data
     gone = delete_products(products, changes, items).filter("deleted").select("id")
     base = products.join(gone, "id", "left_anti").join(win, "id", "left")
     late = base.join(toggles, "id").filter(F.col("u_seq").isNull() | (F.col("seq") > F.col("u_seq"))).groupBy("id").agg(
-        F.count("*").alias("n_toggles"), F.max("ts").alias("t_ts")
+        F.count("*").alias("n_toggles"), F.max_by("ts", "seq").alias("t_ts")
     )
     edited = F.col("u_seq").isNotNull()
 
@@ -169,7 +170,7 @@ def catalogue_after_changes(products: DataFrame, changes: DataFrame, items: Data
         F.when(edited, _image(F.col("u_image"))).otherwise(F.col("image")).alias("image"),
         pick("category").alias("category"), status.alias("status"), "unit_cost", "stock",
         "created_at",
-        F.greatest(F.col("updated_at"), F.col("u_ts"), F.col("t_ts")).alias("updated_at"),
+        F.coalesce(F.col("t_ts"), F.col("u_ts"), F.col("updated_at")).alias("updated_at"),
     )
     return out.unionByName(new_products(products, changes))
 

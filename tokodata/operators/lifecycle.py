@@ -133,7 +133,7 @@ def order_event_replay(orders: DataFrame, notifications: DataFrame, actions: Dat
         F.col("set_at").isNull() | (F.col("at") > F.col("set_at"))
     ).groupBy("order_id").agg(F.min("at").alias("cancel_at"))
     out = base.join(after, "order_id", "left")
-    cancelled = (status_before == "pending") & F.col("cancel_at").isNotNull()
+    cancelled = F.coalesce((status_before == "pending") & F.col("cancel_at").isNotNull(), F.lit(False))
     return out.select(
         F.col("order_id").alias("id"), "order_number",
         F.when(cancelled, F.lit("cancelled")).otherwise(status_before).alias("status"),
