@@ -111,3 +111,112 @@ def test_catalogue_feed_matches_model(spark, scale):
     want = {p["id"]: tuple(p[c] for c in cols) for p in cat.values()}
     got = {r.id: tuple(r[c] for c in cols) for r in jobs.catalogue_change_apply(spark, data_dir(scale)).collect()}
     assert got == want
+
+
+def trim(v):
+    return None if v is None else v.strip()
+
+
+def norm_email(v):
+    return None if blank(v) else v.strip().lower()
+
+
+def account_outcomes(accounts, changes):
+    """Snapshot checks of registrations, admin edits and profile changes."""
+    holders = {}
+    for a in accounts.values():
+        if norm_email(a["email"]) is not None:
+            holders.setdefault(norm_email(a["email"]), set()).add(a["id"])
+    reg, claimed = {}, set()
+    for c in changes:
+        if c["action"] not in ("register", "signup"):
+            continue
+        e = norm_email(c["email"])
+        if blank(c["name"]) or blank(c["email"]):
+            reg[c["seq"]] = "missing"
+        elif e in holders:
+            reg[c["seq"]] = "email_taken"
+        elif e in claimed:
+            reg[c["seq"]] = "duplicate"
+        else:
+            claimed.add(e)
+            reg[c["seq"]] = None
+    upd, claimant = {}, {}
+    for c in changes:
+        if c["action"] != "update" or c["id"] not in accounts:
+            continue
+        e = norm_email(c["email"])
+        if e is not None and holders.get(e, set()) - {c["id"]}:
+            upd[c["seq"]] = "email_taken"
+            continue
+        if e is not None:
+            claimant.setdefault(e, c["id"])
+            if claimant[e] != c["id"]:
+                upd[c["seq"]] = "email_claimed"
+                continue
+        upd[c["seq"]] = None
+    prof = {}
+    for c in changes:
+        if c["action"] != "profile":
+            continue
+        errs = []
+        if blank(c["name"]):
+            errs.append("name_required")
+        if blank(c["email"]):
+            errs.append("email_required")
+        if not errs:
+            if holders.get(norm_email(c["email"]), set()) - {c["id"]}:
+                errs.append("email_taken")
+            if c["id"] not in accounts:
+                errs.append("unknown_account")
+        prof[c["seq"]] = ", ".join(errs) or None
+    return reg, upd, prof
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_account_feed_matches_model(spark, scale):
+    accounts = {a["id"]: dict(a) for a in table(scale, "accounts")}
+    owners = {o["user_id"] for o in table(scale, "shop_orders")}
+    changes = sorted(table(scale, "account_changes"), key=lambda c: c["seq"])
+    reg, upd, prof = account_outcomes(accounts, changes)
+    accepted_regs = [s for s, r in reg.items() if r is None]
+    base, first = max(accounts), min(accepted_regs, default=0)
+    state = {k: dict(v) for k, v in accounts.items()}
+    for c in changes:
+        a, i = c["action"], c["id"]
+        if a in ("register", "signup") and reg[c["seq"]] is None:
+            nid = base + c["seq"] - first + 1
+            state[nid] = {
+                "id": nid, "name": trim(c["name"]), "email": trim(c["email"]),
+                "phone": None if blank(c["phone"]) else trim(c["phone"]),
+                "role": "user" if a == "signup" or blank(c["role"]) else c["role"],
+                "status": "active" if a == "signup" or blank(c["status"]) else c["status"],
+                "created_at": c["ts"], "updated_at": None,
+            }
+        elif i not in state or i not in accounts:
+            continue
+        elif a == "update" and upd.get(c["seq"]) is None:
+            s = state[i]
+            s.update(name=trim(c["name"]), email=trim(c["email"]), phone=trim(c["phone"]),
+                     role=trim(c["role"]), status="active" if blank(c["status"]) else c["status"],
+                     updated_at=c["ts"])
+        elif a == "profile" and prof.get(c["seq"]) is None:
+            s = state[i]
+            s.update(name=trim(c["name"]), email=trim(c["email"]),
+                     phone=None if blank(c["phone"]) else trim(c["phone"]), updated_at=c["ts"])
+        elif a == "toggle_status":
+            s = state[i]
+            s.update(status="inactive" if s["status"] == "active" else "active", updated_at=c["ts"])
+        elif a == "toggle_role":
+            s = state[i]
+            s.update(role="user" if s["role"] == "admin" else "admin", updated_at=c["ts"])
+        elif a == "delete" and i not in owners:
+            del state[i]
+    cols = ["id", "name", "email", "phone", "role", "status", "created_at", "updated_at"]
+    want = {s["id"]: tuple(s[c] for c in cols) for s in state.values()}
+    got = {r.id: tuple(r[c] for c in cols) for r in jobs.account_change_apply(spark, data_dir(scale)).collect()}
+    assert got == want
+    reg_got = {r.seq: r.reason for r in jobs.register_accounts(spark, data_dir(scale)).collect()}
+    assert reg_got == reg
+    prof_got = {r.seq: r.errors for r in jobs.update_profiles(spark, data_dir(scale)).collect()}
+    assert prof_got == prof

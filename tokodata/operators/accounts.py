@@ -229,50 +229,55 @@ def accounts_after_changes(changes: DataFrame, accounts: DataFrame, orders: Data
     """Accounts after a feed of registrations, edits, profile changes, toggles
     and guarded deletions.
 
-    Per account the latest accepted edit or profile change sets its fields
-    (a profile change leaves role and status), toggles after the latest edit
-    flip status and role by parity, deletions of accounts without orders remove
-    them, and accepted registrations are appended with new ids.
+    Name, email and phone come from the latest accepted admin edit or profile
+    change. Role and status come from the latest accepted admin edit, then flip
+    by parity for each toggle after it (profile changes leave them alone).
+    Accounts without orders are deleted on request, and accepted registrations
+    are appended with new ids. updated_at is the time of the last change
+    applied, by arrival order.
     """
     upd = review_updates(changes, accounts).filter(F.col("reason").isNull()).select(
         "id", "seq", "ts", trim_ws("name").alias("name"), trim_ws("email").alias("email"),
         trim_ws("phone").alias("phone"), trim_ws("role").alias("role"),
         F.when(is_blank("status"), F.lit("active")).otherwise(F.col("status")).alias("status"),
-        F.lit(True).alias("full"),
     )
-    prof_ok = update_profiles(changes, accounts).filter("accepted").join(
+    prof = update_profiles(changes, accounts).filter("accepted").join(
         changes.select("seq", "ts"), "seq"
-    ).select(
-        "id", "seq", "ts", "name", "email", "phone",
-        F.lit(None).cast("string").alias("role"), F.lit(None).cast("string").alias("status"),
-        F.lit(False).alias("full"),
-    )
-    win = latest_per_key(upd.unionByName(prof_ok), "id").select(
-        "id", F.col("seq").alias("e_seq"), F.col("ts").alias("e_ts"),
-        *[F.col(c).alias(f"e_{c}") for c in ["name", "email", "phone", "role", "status", "full"]],
+    ).select("id", "seq", "ts", "name", "email", "phone")
+    contact = latest_per_key(
+        upd.select("id", "seq", "name", "email", "phone").unionByName(prof.drop("ts")), "id"
+    ).select("id", *[F.col(c).alias(f"c_{c}") for c in ["name", "email", "phone"]], F.lit(True).alias("c_hit"))
+    full = latest_per_key(upd.select("id", "seq", "role", "status"), "id").select(
+        "id", F.col("seq").alias("f_seq"), F.col("role").alias("f_role"), F.col("status").alias("f_status")
     )
     toggles = changes.filter(F.col("action").isin("toggle_status", "toggle_role") & F.col("id").isNotNull())
     gone = delete_accounts(changes, accounts, orders).filter("deleted").select("id")
-    base = accounts.join(gone, "id", "left_anti").join(win, "id", "left")
-    late = base.select("id", "e_seq").join(toggles.select("id", "seq", "action", "ts"), "id").filter(
-        F.col("e_seq").isNull() | (F.col("seq") > F.col("e_seq"))
+    base = accounts.join(gone, "id", "left_anti").join(contact, "id", "left").join(full, "id", "left")
+    late = base.select("id", "f_seq").join(toggles.select("id", "seq", "action"), "id").filter(
+        F.col("f_seq").isNull() | (F.col("seq") > F.col("f_seq"))
     ).groupBy("id").agg(
         F.count_if(F.col("action") == "toggle_status").alias("n_status"),
         F.count_if(F.col("action") == "toggle_role").alias("n_role"),
-        F.max_by("ts", "seq").alias("t_ts"),
     )
-    edited = F.col("e_seq").isNotNull()
-    full = edited & F.col("e_full")
-
-    def pick(c, when):
-        return F.when(when, F.col(f"e_{c}")).otherwise(F.col(c))
-
-    status = flip_status(pick("status", full), F.coalesce("n_status", F.lit(0)))
-    role = flip_role(pick("role", full), F.coalesce("n_role", F.lit(0)))
-    out = base.join(late, "id", "left").select(
-        "id", pick("name", edited).alias("name"), pick("email", edited).alias("email"),
-        pick("phone", edited).alias("phone"), role.alias("role"), status.alias("status"),
-        "created_at", F.coalesce("t_ts", "e_ts", "updated_at").alias("updated_at"),
+    applied = (
+        upd.select("id", "seq", "ts").unionByName(prof.select("id", "seq", "ts"))
+        .unionByName(toggles.join(accounts.select("id"), "id", "left_semi").select("id", "seq", "ts"))
+    )
+    last_change = applied.groupBy("id").agg(F.max_by("ts", "seq").alias("last_ts"))
+    edited = F.col("f_seq").isNotNull()
+
+    def contact_col(c):
+        return F.when(F.col("c_hit"), F.col(f"c_{c}")).otherwise(F.col(c)).alias(c)
+
+    status = flip_status(F.when(edited, F.col("f_status")).otherwise(F.col("status")), F.coalesce("n_status", F.lit(0)))
+    role = flip_role(F.when(edited, F.col("f_role")).otherwise(F.col("role")), F.coalesce("n_role", F.lit(0)))
+    out = (
+        base.join(late, "id", "left").join(last_change, "id", "left")
+        .select(
+            "id", contact_col("name"), contact_col("email"), contact_col("phone"),
+            role.alias("role"), status.alias("status"), "created_at",
+            F.coalesce("last_ts", "updated_at").alias("updated_at"),
+        )
     )
     return out.unionByName(new_accounts(accounts, register_accounts(changes, accounts)))
 
