@@ -174,3 +174,24 @@ def test_checkout_stock_follows_arrival_order(spark):
     tables = intake.ingest_checkouts(shop.checkouts, shop.products, shop.shop_orders)
     got = {r.id: r.stock for r in tables["products"].collect()}
     assert {k: (v or 0) for k, v in got.items()} == left
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_payment_requests_match_model(spark, scale):
+    want = {}
+    for c in table(scale, "checkouts"):
+        if c["payment"] != "midtrans" or checkout_model(c) is not None:
+            continue
+        name = c["name"].strip()
+        first, _, rest = name.partition(" ")
+        want[c["seq"]] = (
+            leading_int(c["total"]), first, rest, c["phone"] + "@customer.com", c["address"].strip(),
+            tuple((i["product_id"], leading_int(i["price"]), leading_int(i["quantity"]),
+                   None if i["name"] is None else i["name"][:50]) for i in c["items"]),
+        )
+    got = {
+        r.seq: (r.amount, r.first_name, r.last_name, r.email, r.address,
+                tuple((i.id, i.price, i.quantity, i.name) for i in r["items"]))
+        for r in jobs.payment_request_export(spark, data_dir(scale)).collect()
+    }
+    assert got == want
