@@ -195,3 +195,31 @@ def test_payment_requests_match_model(spark, scale):
         for r in jobs.payment_request_export(spark, data_dir(scale)).collect()
     }
     assert got == want
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(
+    st.tuples(st.integers(1, 2), st.integers(1, 3),
+              st.sampled_from(["add", "add", "change", "change", "remove", "reset"]),
+              st.sampled_from([1, -1, -1, 3, None])),
+    min_size=0, max_size=60,
+))
+def test_cart_fold_small_inputs(spark, events):
+    from tokodata.operators.carts import cart_lines
+
+    rows = [
+        (seq + 1, dt.datetime(2024, 1, 1), cart, None if action == "reset" else product, action,
+         delta if action == "change" else None)
+        for seq, (cart, product, action, delta) in enumerate(events)
+    ]
+    schema = "seq long, ts timestamp_ntz, cart_id long, product_id long, action string, delta int"
+    df = spark.createDataFrame(rows or [(0, dt.datetime(2024, 1, 1), 1, 1, "x", None)], schema)
+    if not rows:
+        df = df.limit(0)
+    products = spark.createDataFrame(
+        [(1, "active"), (2, "active"), (3, "inactive")], "id long, status string"
+    )
+    # Slices of 2 and blocks of 2 slices force both composition levels.
+    got = {(r.cart_id, r.product_id): r.quantity for r in cart_lines(df, products, 2, 2).collect()}
+    dicts = [dict(zip(["seq", "ts", "cart_id", "product_id", "action", "delta"], r)) for r in rows]
+    assert got == cart_model(dicts, {1, 2})

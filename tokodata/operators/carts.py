@@ -9,8 +9,10 @@ A very active cart makes a very long event list, so lines are not folded as one
 sorted group. Within one slice of time, the events form a function from the
 starting quantity q to the final quantity: above a threshold T (the slice's
 largest fall below its start) it is q + A, and below it is a table of T + 1
-values. Tables are built per (cart, product, block of arrival numbers) and then
-applied block by block per line, each block in O(1).
+values. Such functions compose: (T2, A2, t2) after (T1, A1, t1) is q + A1 + A2 above
+max(T1, T2 - A1) and a table below. Tables are built per (cart, product, block
+of arrival numbers), composed per coarse block, and applied coarse block by
+coarse block per line, each in O(1); no group holds more than one block.
 """
 
 from __future__ import annotations
@@ -20,11 +22,15 @@ from pyspark.sql import functions as F
 
 from tokodata.plans.facts import dimension
 
-# Arrival numbers (seq) per slice of a line's event list.
+# Arrival numbers (seq) per fine slice of a line's events, and fine slices per coarse slice.
 SEQ_SLICE = 4096
+SLICES_PER_BLOCK = 1024
 
 
-def cart_lines(events: DataFrame, products: DataFrame) -> DataFrame:
+def cart_lines(
+    events: DataFrame, products: DataFrame, seq_slice: int = SEQ_SLICE,
+    slices_per_block: int = SLICES_PER_BLOCK,
+) -> DataFrame:
     """One row per (cart_id, product_id) line present after the last event."""
     ev = events.dropDuplicates(["seq"])
     resets = ev.filter(F.col("action") == "reset").groupBy("cart_id").agg(F.max("seq").alias("reset_seq"))
@@ -46,7 +52,7 @@ def cart_lines(events: DataFrame, products: DataFrame) -> DataFrame:
         .select(
             "cart_id", "product_id", "seq", "action",
             F.when(F.col("action") == "add", F.lit(1)).otherwise(F.col("delta")).cast("bigint").alias("d"),
-            F.floor(F.col("seq") / SEQ_SLICE).alias("block"),
+            F.floor(F.col("seq") / seq_slice).alias("block"),
         )
     )
     # Slice function: T = largest fall below the start, A = net change, table for q in 0..T.
@@ -73,11 +79,25 @@ def cart_lines(events: DataFrame, products: DataFrame) -> DataFrame:
             f"transform(sequence(0L, T), q0 -> aggregate(steps, q0, {apply_one}))"
         ).alias("tbl"),
     )
+    at = "element_at({t}, CAST({q} + 1 AS INT))"
+    f_of_q = f"IF(q <= acc.T, {at.format(t='acc.tbl', q='q')}, q + acc.A)"
+    g_of_f = f"IF({f_of_q} <= x.T, {at.format(t='x.tbl', q=f_of_q)}, {f_of_q} + x.A)"
+    compose = (
+        "(acc, x) -> named_struct("
+        "'T', greatest(acc.T, x.T - acc.A), 'A', acc.A + x.A, "
+        f"'tbl', transform(sequence(0L, greatest(acc.T, x.T - acc.A)), q -> {g_of_f}))"
+    )
+    identity = "named_struct('T', 0L, 'A', 0L, 'tbl', array(0L))"
+    coarse = tables.groupBy(
+        "cart_id", "product_id", F.floor(F.col("block") / slices_per_block).alias("coarse")
+    ).agg(
+        F.expr(f"aggregate(array_sort(collect_list(struct(block, T, A, tbl))), {identity}, {compose})").alias("fn")
+    )
     run = (
-        "aggregate(array_sort(collect_list(struct(block, T, A, tbl))), 0L, "
-        "(q, x) -> IF(q > x.T, q + x.A, element_at(x.tbl, CAST(q + 1 AS INT))))"
+        "aggregate(array_sort(collect_list(struct(coarse, fn))), 0L, "
+        "(q, x) -> IF(q > x.fn.T, q + x.fn.A, element_at(x.fn.tbl, CAST(q + 1 AS INT))))"
     )
-    lines = tables.groupBy("cart_id", "product_id").agg(F.expr(run).alias("quantity"))
+    lines = coarse.groupBy("cart_id", "product_id").agg(F.expr(run).alias("quantity"))
     return lines.filter(F.col("quantity") >= 1).select("cart_id", "product_id", F.col("quantity").cast("bigint"))
 
 
