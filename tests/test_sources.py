@@ -67,3 +67,22 @@ def test_with_position_matches_sorted_order(spark, rows):
     got = sorted((r.position, r.id) for r in ranked.collect())
     order = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
     assert got == [(i + 1, r[1]) for i, r in enumerate(order)]
+
+
+def test_month_partitioned_shop_prunes_and_matches(spark):
+    from tests.support import data_dir
+    from tokodata import jobs
+    from tokodata.sources.publish import write_shop
+    from tokodata.sources.tables import load_shop
+
+    source = load_shop(spark, data_dir("sf0.01"))
+    target = tempfile.mkdtemp(prefix="shop-") + "/shop"
+    names = ["shop_orders", "order_items", "products", "accounts"]
+    write_shop(spark, {n: source.table(n) for n in names}, target)
+    assert "order_month=2024-06-01" in os.listdir(f"{target}/shop_orders.parquet")
+    for name in ("yearly_revenue", "monthly_revenue", "finance_overview", "orders_with_items"):
+        a = sorted(map(tuple, getattr(jobs, name)(spark, data_dir("sf0.01")).collect()), key=repr)
+        b = sorted(map(tuple, getattr(jobs, name)(spark, target).collect()), key=repr)
+        assert a == b, name
+    plan = jobs.monthly_revenue(spark, target)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PartitionFilters: [isnotnull(order_month") >= 2

@@ -51,11 +51,31 @@ def ts_range(
     return cond
 
 
+PARTITION_COLUMN = "order_month"
+
+
+def month_range(df: DataFrame, start: dt.date | None, end: dt.date | None) -> Column:
+    """Predicate on the order-month partition column covering [start, end), when
+    the frame has one; it lets the scan skip other months' files."""
+    if PARTITION_COLUMN not in df.columns or (start is None and end is None):
+        return F.lit(True)
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(PARTITION_COLUMN) >= F.lit(start.replace(day=1)))
+    if end is not None:
+        last = end - dt.timedelta(days=1)
+        cond = cond & (F.col(PARTITION_COLUMN) <= F.lit(last.replace(day=1)))
+    return cond
+
+
 def completed_orders(
     orders: DataFrame, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
     """Orders with status exactly `completed` created in [start, end)."""
-    return orders.filter((F.col("status") == "completed") & ts_range("created_at", start, end))
+    return orders.filter(
+        (F.col("status") == "completed") & ts_range("created_at", start, end)
+        & month_range(orders, start, end)
+    )
 
 
 def sold_lines(
@@ -76,7 +96,7 @@ def sold_lines(
     heads = completed_orders(orders, start, end).select(
         F.col("id").alias("order_id"), "created_at", *order_columns
     )
-    lines = items.select(
+    lines = items.filter(month_range(items, start, end)).select(
         F.col("id").alias("line_id"), "order_id", "product_id", "price", "quantity"
     )
     how = "right" if keep_empty_orders else "inner"

@@ -41,10 +41,17 @@ def new_run(spark: SparkSession, job: str) -> str:
     return f"{work_location(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
-def publish(spark: SparkSession, tables: dict[str, DataFrame], run: str) -> str:
+def publish(
+    spark: SparkSession, tables: dict[str, DataFrame], run: str,
+    partition_by: dict[str, str] | None = None,
+) -> str:
     """Write every table under `run`, then the marker that makes them visible."""
+    partition_by = partition_by or {}
     for name, df in tables.items():
-        df.write.mode("errorifexists").parquet(f"{run}/{name}")
+        writer = df.write.mode("errorifexists")
+        if name in partition_by:
+            writer = writer.partitionBy(partition_by[name])
+        writer.parquet(f"{run}/{name}")
     manifest = json.dumps({"tables": sorted(tables)})
     spark.createDataFrame([(manifest,)], "value string").coalesce(1).write.text(f"{run}/{MARKER}")
     return run
@@ -63,3 +70,30 @@ def read_published(spark: SparkSession, run: str, name: str) -> DataFrame:
     if not is_published(spark, run):
         raise FileNotFoundError(f"run {run} was not published")
     return spark.read.parquet(f"{run}/{name}")
+
+
+def write_shop(spark: SparkSession, tables: dict[str, DataFrame], location: str) -> str:
+    """Store shop tables under `location` as `<name>.parquet` folders, together.
+
+    Order headers and lines are partitioned by the month the order was created
+    (lines take their order's month), so period reports read only the months
+    they cover; other tables are written as they are.
+    """
+    from pyspark.sql import functions as F
+
+    from tokodata.sources.tables import PARTITION_COLUMN
+
+    out = dict(tables)
+    month = F.trunc(F.to_date("created_at"), "month").alias(PARTITION_COLUMN)
+    parts = {}
+    if "shop_orders" in out:
+        orders = out["shop_orders"].drop(PARTITION_COLUMN).select("*", month)
+        out["shop_orders"] = orders
+        parts["shop_orders"] = PARTITION_COLUMN
+        if "order_items" in out:
+            months = orders.select(F.col("id").alias("_oid"), F.col(PARTITION_COLUMN))
+            items = out["order_items"].drop(PARTITION_COLUMN)
+            out["order_items"] = items.join(months, items.order_id == months._oid, "left").drop("_oid")
+            parts["order_items"] = PARTITION_COLUMN
+    return publish(spark, {f"{k}.parquet": v for k, v in out.items()}, location,
+                   {f"{k}.parquet": v for k, v in parts.items()})

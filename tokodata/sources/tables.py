@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tokodata.sources.schemas import TABLES
 
@@ -29,19 +29,24 @@ COLUMN_ALIASES: dict[str, dict[str, str]] = {
 
 SELF_DESCRIBING = {"parquet", "orc"}
 
+# Month partition column of stored order headers and lines (see `write_shop`).
+PARTITION_COLUMN = "order_month"
+
 
 def table_path(location: str, name: str, fmt: str = "parquet") -> str:
     """Path of table `name` under `location`: one file or folder per table."""
     return f"{location.rstrip('/')}/{name}.{fmt}"
 
 
-def conform(df: DataFrame, table: str, loaded_at: Column | None = None) -> DataFrame:
+def conform(
+    df: DataFrame, table: str, loaded_at: Column | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
     """Project `df` onto the declared schema of `table`.
 
     Present columns are cast to their declared type. Absent columns get the
     table's default, `loaded_at` for `created_at`/`updated_at` when given, else
     NULL. A legacy alias (such as `product_name`) fills its column when the
-    column itself is absent.
+    column itself is absent. Columns named in `keep` pass through unchanged.
     """
     schema: StructType = TABLES[table]
     present = set(df.columns)
@@ -60,7 +65,7 @@ def conform(df: DataFrame, table: str, loaded_at: Column | None = None) -> DataF
         else:
             col = F.lit(None)
         cols.append(col.cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    return df.select(*cols, *[F.col(k) for k in keep if k in present])
 
 
 def load_table(
@@ -76,6 +81,7 @@ def load_table(
     schema = TABLES[name]
     path = table_path(location, name, fmt)
     reader = spark.read.format(fmt)
+    partitioned = False
     if fmt in SELF_DESCRIBING:
         held = set(reader.load(path).columns)
         wanted = [f for f in schema.fields if f.name in held]
@@ -83,10 +89,14 @@ def load_table(
         for alias, target in COLUMN_ALIASES.get(name, {}).items():
             if alias in held and target not in held:
                 wanted.append(StructField(alias, types[target], True))
+        partitioned = PARTITION_COLUMN in held
+        if partitioned:
+            wanted.append(StructField(PARTITION_COLUMN, DateType(), True))
         df = spark.read.format(fmt).schema(StructType(wanted)).load(path)
     else:
         df = reader.schema(schema).load(path)
-    return conform(df, name)
+    # The month partition column is kept so period filters can prune partitions.
+    return conform(df, name, keep=(PARTITION_COLUMN,) if partitioned else ())
 
 
 @dataclass
