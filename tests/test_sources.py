@@ -86,3 +86,28 @@ def test_month_partitioned_shop_prunes_and_matches(spark):
         assert a == b, name
     plan = jobs.monthly_revenue(spark, target)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("PartitionFilters: [isnotnull(order_month") >= 2
+
+
+def test_checkout_json_round_trip(spark):
+    from tests.support import data_dir
+    from tokodata.sources.tables import load_table, parse_checkouts
+
+    checkouts = load_table(spark, data_dir("odd"), "checkouts")
+    micros = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    as_json = checkouts.select(F.to_json(F.struct(*checkouts.columns), micros).alias("value"))
+    back = parse_checkouts(as_json)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, checkouts.collect()))
+
+
+def test_owned_order_lookup_keeps_only_own_orders(spark):
+    from tokodata.operators.orders import orders_by_key
+
+    orders = spark.createDataFrame(
+        [(1, "ORD-A", 7, "pending", 10), (2, "ORD-B", 8, "pending", 20), (3, "ORD-C", None, "pending", 30)],
+        "id long, order_number string, user_id long, status string, total long",
+    )
+    keys = spark.createDataFrame(
+        [("1", 7), ("1", 8), ("ORD-B", 8), ("ORD-C", 7), ("2", None)], "key string, user_id long"
+    )
+    got = sorted((r.key, r.id) for r in orders_by_key(orders, keys, owned=True).collect())
+    assert got == [("1", 1), ("ORD-B", 2)]

@@ -52,6 +52,16 @@ def users_by_key(accounts: DataFrame, keys: DataFrame) -> DataFrame:
     )
 
 
+def users_by_id(accounts: DataFrame, keys: DataFrame, role: str | None = None) -> DataFrame:
+    """Profiles for a table of account ids; with `role`, only accounts of that role."""
+    k = keys.select(F.col("id").cast("bigint")).filter(F.col("id").isNotNull()).distinct()
+    a = accounts if role is None else accounts.filter(F.col("role") == role)
+    prof = a.select("id", "name", "email", "phone", "role", "status", F.lit(True).alias("found"))
+    return k.join(prof, "id", "left").select(
+        "id", F.coalesce("found", F.lit(False)).alias("found"), "name", "email", "phone", "role", "status"
+    )
+
+
 def search_users(accounts: DataFrame, term: str | None) -> DataFrame:
     """Accounts whose name, email or phone contains the term, ignoring case."""
     return accounts.filter(contains_any(["name", "email", "phone"], term)).select(

@@ -22,10 +22,25 @@ CANCEL_NOTE = " | Dibatalkan oleh customer. Alasan: "
 LAST_TIME = "9999-12-31 23:59:59"
 
 
-def review_status_changes(actions: DataFrame, orders: DataFrame) -> DataFrame:
+# Admin shorthand actions and the status each sets.
+STATUS_SHORTHANDS = {"approve": "confirmed", "complete": "completed"}
+
+
+def review_status_changes(
+    actions: DataFrame, orders: DataFrame, shorthands: dict[str, str] | None = None
+) -> DataFrame:
     """Each admin status request with its outcome: applied, superseded,
-    bad_status or unknown_order."""
-    req = actions.filter(F.col("action") == "status").select("seq", "ts", "order_id", "status")
+    bad_status or unknown_order.
+
+    `shorthands` maps further admin actions to the status they set (for
+    example STATUS_SHORTHANDS); customer `cancel` requests are never admin
+    changes.
+    """
+    status = F.col("status")
+    for action, target in (shorthands or {}).items():
+        status = F.when(F.col("action") == action, F.lit(target)).otherwise(status)
+    kinds = ["status", *(shorthands or {})]
+    req = actions.filter(F.col("action").isin(*kinds)).select("seq", "ts", "order_id", status.alias("status"))
     known = orders.select(F.col("id").alias("order_id"), F.lit(True).alias("known"))
     r = req.join(known, "order_id", "left")
     valid = F.col("status").isin(*ORDER_STATUSES) & F.col("known").isNotNull()

@@ -180,11 +180,23 @@ def page_orders(
     )
 
 
-def orders_by_key(orders: DataFrame, keys: DataFrame) -> DataFrame:
+def orders_by_key(orders: DataFrame, keys: DataFrame, owned: bool = False) -> DataFrame:
     """Orders for keys that are an order id (digits only) or an order number.
 
     Two equi-joins, one per key kind, instead of one join on an OR condition.
+    With `owned`, keys carry the requesting `user_id` and only that user's own
+    orders match (a customer looking up an order).
     """
+    if owned:
+        k = keys.select(F.col("key").cast("string").alias("key"), F.col("user_id").alias("requester"))
+        k = k.filter(F.col("key").isNotNull() & F.col("requester").isNotNull()).distinct()
+        numeric = F.col("key").rlike("^[0-9]+$")
+        heads = orders.select("id", "order_number", "user_id", "status", "total")
+        cols = ["key", "requester", "id", "order_number", "user_id", "status", "total"]
+        by_id = k.filter(numeric).select("*", F.col("key").try_cast("bigint").alias("id")).join(heads, "id")
+        by_number = k.filter(~numeric).select("*", F.col("key").alias("order_number")).join(heads, "order_number")
+        both = by_id.select(*cols).unionByName(by_number.select(*cols))
+        return both.filter(F.col("user_id") == F.col("requester")).drop("requester")
     k = keys.select(F.col("key").cast("string").alias("key")).filter(F.col("key").isNotNull()).distinct()
     numeric = F.col("key").rlike("^[0-9]+$")
     by_id = k.filter(numeric).select("key", F.col("key").try_cast("bigint").alias("id"))

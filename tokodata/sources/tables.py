@@ -122,3 +122,19 @@ class Shop:
 def load_shop(spark: SparkSession, location: str, fmt: str = "parquet") -> Shop:
     """Bundle of the shop tables stored at `location` in format `fmt`."""
     return Shop(spark, location, fmt)
+
+
+def parse_checkouts(raw: DataFrame, column: str = "value") -> DataFrame:
+    """Checkout requests from JSON text, as the storefront posts them.
+
+    Every leaf is read as text (numbers stay as typed, `"12.5x"` included) so
+    validation can apply the storefront's own parsing later; seq and ts come
+    from the request envelope. Rows that are not JSON objects give NULL fields.
+    """
+    parsed = F.from_json(F.col(column), TABLES["checkouts"])
+    return raw.select(parsed.alias("c")).select("c.*")
+
+
+def read_checkout_json(spark: SparkSession, path: str) -> DataFrame:
+    """Checkout requests stored as JSON lines, read with the declared schema."""
+    return spark.read.schema(TABLES["checkouts"]).json(path)
