@@ -22,7 +22,7 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (importlib.resources.files("tokodata.operators") / "sql" / f"{name}.sql").read_text()
 
 

@@ -1,4 +1,4 @@
-"""Each job against an independently written DuckDB query over the same tables."""
+"""Each job against an independently written DuckDB query (expected SQL) over the same tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import importlib.resources
 
 import pytest
 
-from tests.support import assert_same, data_dir, duck, reference_sql
+from tests.support import assert_same, data_dir, duck, expected_sql
 from tokodata import jobs
 
 NAMES = sorted(
@@ -23,6 +23,6 @@ def scale(request):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_matches_reference_sql(spark, scale, name):
+def test_matches_expected_sql(spark, scale, name):
     location, con = scale
-    assert_same(getattr(jobs, name)(spark, location), con, reference_sql(name))
+    assert_same(getattr(jobs, name)(spark, location), con, expected_sql(name))
