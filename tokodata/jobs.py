@@ -26,7 +26,7 @@ from tokodata.operators import (
 )
 from tokodata.plans import periods
 from tokodata.plans.ordering import latest_per_key
-from tokodata.sources.publish import new_run, publish
+from tokodata.sources.publish import RunWriter, new_run
 from tokodata.sources.schemas import PAYMENT_LOG
 from tokodata.streaming import checkouts as stream_checkouts
 from tokodata.streaming import payments as stream_payments
@@ -272,9 +272,10 @@ def filter_products(
 def upsert_products(spark: SparkSession, location: str) -> DataFrame:
     """Apply product edits and inserts; writes the new catalogue, returns edited rows."""
     shop = load_shop(spark, location)
-    edited = catalog.upsert_products(shop.products, shop.product_changes)
-    new_table = catalog.products_after_upserts(shop.products, shop.product_changes)
-    publish(spark, {"products": new_table}, new_run(spark, "upsert_products"))
+    w = RunWriter(spark, "upsert_products")
+    edited = w.stage("edited", catalog.upsert_products(shop.products, shop.product_changes))
+    w.stage("products", catalog.products_after_upserts(shop.products, shop.product_changes))
+    w.commit()
     return edited
 
 
@@ -286,9 +287,10 @@ def toggle_products(spark: SparkSession, location: str) -> DataFrame:
 def delete_products(spark: SparkSession, location: str) -> DataFrame:
     """Apply guarded deletions; writes the catalogue without deleted products."""
     shop = load_shop(spark, location)
-    outcome = catalog.delete_products(shop.products, shop.product_changes, shop.order_items)
-    remaining = shop.products.join(outcome.filter("deleted").select("id"), "id", "left_anti")
-    publish(spark, {"products": remaining}, new_run(spark, "delete_products"))
+    w = RunWriter(spark, "delete_products")
+    outcome = w.stage("outcomes", catalog.delete_products(shop.products, shop.product_changes, shop.order_items))
+    w.stage("products", shop.products.join(outcome.filter("deleted").select("id"), "id", "left_anti"))
+    w.commit()
     return outcome
 
 
@@ -319,33 +321,35 @@ def email_conflicts(spark: SparkSession, location: str) -> DataFrame:
 def register_accounts(spark: SparkSession, location: str) -> DataFrame:
     """Outcome per registration; appends accepted accounts with new ids."""
     shop = load_shop(spark, location)
-    outcome = accounts.register_accounts(shop.account_changes, shop.accounts)
-    table = shop.accounts.unionByName(accounts.new_accounts(shop.accounts, outcome))
-    publish(spark, {"accounts": table}, new_run(spark, "register_accounts"))
+    w = RunWriter(spark, "register_accounts")
+    outcome = w.stage("outcomes", accounts.register_accounts(shop.account_changes, shop.accounts))
+    w.stage("accounts", shop.accounts.unionByName(accounts.new_accounts(shop.accounts, outcome)))
+    w.commit()
     return outcome.drop("ts")
 
 
 def update_accounts(spark: SparkSession, location: str) -> DataFrame:
     """Apply admin edits; writes the new accounts table and the refused edits."""
     shop = load_shop(spark, location)
-    changed = accounts.update_accounts(shop.account_changes, shop.accounts)
-    refused = accounts.review_updates(shop.account_changes, shop.accounts).filter(
-        F.col("reason").isNotNull()
-    ).select("seq", "id", "reason")
-    table = accounts.apply_account_rows(shop.accounts, changed)
-    publish(spark, {"accounts": table, "refused": refused}, new_run(spark, "update_accounts"))
+    w = RunWriter(spark, "update_accounts")
+    reviewed = w.stage("reviewed", accounts.review_updates(shop.account_changes, shop.accounts))
+    changed = w.stage("changed", accounts.winning_updates(reviewed))
+    w.stage("refused", reviewed.filter(F.col("reason").isNotNull()).select("seq", "id", "reason"))
+    w.stage("accounts", accounts.apply_account_rows(shop.accounts, changed))
+    w.commit()
     return changed
 
 
 def update_profiles(spark: SparkSession, location: str) -> DataFrame:
     """Outcome per profile change; writes accounts with the latest accepted profile."""
     shop = load_shop(spark, location)
-    outcome = accounts.update_profiles(shop.account_changes, shop.accounts)
+    w = RunWriter(spark, "update_profiles")
+    outcome = w.stage("outcomes", accounts.update_profiles(shop.account_changes, shop.accounts))
     latest = latest_per_key(
         outcome.filter("accepted").select("id", "seq", "name", "email", "phone"), "id"
     ).drop("seq")
-    table = accounts.apply_account_rows(shop.accounts, latest)
-    publish(spark, {"accounts": table}, new_run(spark, "update_profiles"))
+    w.stage("accounts", accounts.apply_account_rows(shop.accounts, latest))
+    w.commit()
     return outcome
 
 
@@ -357,9 +361,10 @@ def toggle_accounts(spark: SparkSession, location: str) -> DataFrame:
 def delete_accounts(spark: SparkSession, location: str) -> DataFrame:
     """Apply guarded deletions; writes the accounts without deleted ones."""
     shop = load_shop(spark, location)
-    outcome = accounts.delete_accounts(shop.account_changes, shop.accounts, shop.shop_orders)
-    remaining = shop.accounts.join(outcome.filter("deleted").select("id"), "id", "left_anti")
-    publish(spark, {"accounts": remaining}, new_run(spark, "delete_accounts"))
+    w = RunWriter(spark, "delete_accounts")
+    outcome = w.stage("outcomes", accounts.delete_accounts(shop.account_changes, shop.accounts, shop.shop_orders))
+    w.stage("accounts", shop.accounts.join(outcome.filter("deleted").select("id"), "id", "left_anti"))
+    w.commit()
     return outcome
 
 
@@ -375,26 +380,37 @@ def validate_checkouts(spark: SparkSession, location: str) -> DataFrame:
 def checkout_intake(spark: SparkSession, location: str) -> DataFrame:
     """Validate and ingest checkouts; publishes orders, lines, products and rejects together."""
     shop = load_shop(spark, location)
-    tables = intake.ingest_checkouts(shop.checkouts, shop.products, shop.shop_orders)
-    outcomes = tables.pop("outcomes")
-    publish(spark, tables, new_run(spark, "checkout_intake"))
+    w = RunWriter(spark, "checkout_intake")
+    first_id = shop.shop_orders.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("_first"))
+    reviewed = w.stage("requests", intake.review_checkouts(shop.checkouts).crossJoin(first_id))
+    headers = w.stage("accepted", intake.new_orders(reviewed, F.col("_first")))
+    lines = w.stage("new_lines", intake.new_lines(reviewed, headers))
+    w.stage("orders", headers.drop("seq"))
+    w.stage("order_items", lines.drop("seq", "pos"))
+    w.stage("products", intake.deplete_stock(shop.products, lines))
+    w.stage("rejects", intake.rejected(reviewed))
+    outcomes = w.stage("outcomes", intake.checkout_outcomes(reviewed))
+    w.commit()
     return outcomes
 
 
 def payment_request_export(spark: SparkSession, location: str) -> DataFrame:
     """Gateway payment requests; written as JSON documents for the gateway."""
     requests = intake.payment_requests(load_shop(spark, location).checkouts)
-    run = new_run(spark, "payment_request_export")
-    requests.write.json(f"{run}/requests")
-    return requests
+    w = RunWriter(spark, "payment_request_export")
+    staged = w.stage("requests_table", requests)
+    staged.write.json(f"{w.run}/requests")
+    w.commit()
+    return staged
 
 
 def gateway_result_intake(spark: SparkSession, location: str) -> DataFrame:
     """Apply token replies; writes the updated order headers."""
     shop = load_shop(spark, location)
-    changed = intake.apply_gateway_results(shop.gateway_results, shop.shop_orders)
-    table = payments.updated_orders(shop.shop_orders, changed)
-    publish(spark, {"shop_orders": table}, new_run(spark, "gateway_result_intake"))
+    w = RunWriter(spark, "gateway_result_intake")
+    changed = w.stage("changed", intake.apply_gateway_results(shop.gateway_results, shop.shop_orders))
+    w.stage("shop_orders", payments.updated_orders(shop.shop_orders, changed))
+    w.commit()
     return changed
 
 
@@ -405,12 +421,11 @@ def payment_log(spark: SparkSession, location: str) -> DataFrame:
 def payment_notification_intake(spark: SparkSession, location: str) -> DataFrame:
     """Log notifications and apply the latest per order; publishes log and headers."""
     shop = load_shop(spark, location)
-    changed = payments.apply_notifications(shop.payment_notifications, shop.shop_orders)
-    tables = {
-        "payment_log": payments.payment_log_rows(shop.payment_notifications),
-        "shop_orders": payments.updated_orders(shop.shop_orders, changed),
-    }
-    publish(spark, tables, new_run(spark, "payment_notification_intake"))
+    w = RunWriter(spark, "payment_notification_intake")
+    w.stage("payment_log", payments.payment_log_rows(shop.payment_notifications))
+    changed = w.stage("changed", payments.apply_notifications(shop.payment_notifications, shop.shop_orders))
+    w.stage("shop_orders", payments.updated_orders(shop.shop_orders, changed))
+    w.commit()
     return changed
 
 
@@ -422,21 +437,21 @@ def manual_payment_log(spark: SparkSession, location: str) -> DataFrame:
 def apply_status_changes(spark: SparkSession, location: str) -> DataFrame:
     """Apply admin status changes; publishes per-request outcomes and headers."""
     shop = load_shop(spark, location)
-    changed = lifecycle.apply_status_changes(shop.order_actions, shop.shop_orders)
-    tables = {
-        "outcomes": lifecycle.review_status_changes(shop.order_actions, shop.shop_orders),
-        "shop_orders": payments.updated_orders(shop.shop_orders, changed),
-    }
-    publish(spark, tables, new_run(spark, "apply_status_changes"))
+    w = RunWriter(spark, "apply_status_changes")
+    reviewed = w.stage("outcomes", lifecycle.review_status_changes(shop.order_actions, shop.shop_orders))
+    changed = w.stage("changed", lifecycle.applied_status_changes(reviewed))
+    w.stage("shop_orders", payments.updated_orders(shop.shop_orders, changed))
+    w.commit()
     return changed
 
 
 def apply_cancellations(spark: SparkSession, location: str) -> DataFrame:
     """Apply customer cancellations; writes updated headers with status and notes."""
     shop = load_shop(spark, location)
-    outcomes = lifecycle.apply_cancellations(shop.order_actions, shop.shop_orders)
-    table = payments.updated_orders(shop.shop_orders, lifecycle.cancelled_orders(outcomes))
-    publish(spark, {"shop_orders": table}, new_run(spark, "apply_cancellations"))
+    w = RunWriter(spark, "apply_cancellations")
+    outcomes = w.stage("outcomes", lifecycle.apply_cancellations(shop.order_actions, shop.shop_orders))
+    w.stage("shop_orders", payments.updated_orders(shop.shop_orders, lifecycle.cancelled_orders(outcomes)))
+    w.commit()
     return outcomes.select("seq", "order_id", "accepted")
 
 
@@ -448,10 +463,15 @@ def order_action_replay(spark: SparkSession, location: str) -> DataFrame:
 def delete_orders(spark: SparkSession, location: str) -> DataFrame:
     """Purge cancelled orders with their lines; writes the remaining tables."""
     shop = load_shop(spark, location)
-    keys = shop.shop_orders.filter(F.col("status") == "cancelled").select(F.col("id").alias("order_id"))
-    outcome = lifecycle.delete_orders(shop.shop_orders, shop.order_items, keys)
+    w = RunWriter(spark, "delete_orders")
+    keys = w.stage(
+        "keys", shop.shop_orders.filter(F.col("status") == "cancelled").select(F.col("id").alias("order_id"))
+    )
+    outcome = w.stage("outcomes", lifecycle.delete_orders(shop.shop_orders, shop.order_items, keys))
     kept_orders, kept_items = lifecycle.remaining_after_delete(shop.shop_orders, shop.order_items, keys)
-    publish(spark, {"shop_orders": kept_orders, "order_items": kept_items}, new_run(spark, "delete_orders"))
+    w.stage("shop_orders", kept_orders)
+    w.stage("order_items", kept_items)
+    w.commit()
     return outcome
 
 
@@ -463,11 +483,12 @@ def shop_load_audit(spark: SparkSession, location: str) -> DataFrame:
 def apply_stock(spark: SparkSession, location: str) -> DataFrame:
     """Replay order lines against stock; writes the products with closing stock."""
     shop = load_shop(spark, location)
-    result = lifecycle.apply_stock(shop.products, shop.order_items, shop.shop_orders)
-    table = shop.products.join(result.select("id", "closing_stock"), "id", "left").withColumn(
+    w = RunWriter(spark, "apply_stock")
+    result = w.stage("stock_replay", lifecycle.apply_stock(shop.products, shop.order_items, shop.shop_orders))
+    w.stage("products", shop.products.join(result.select("id", "closing_stock"), "id", "left").withColumn(
         "stock", F.coalesce("closing_stock", "stock")
-    ).drop("closing_stock")
-    publish(spark, {"products": table}, new_run(spark, "apply_stock"))
+    ).drop("closing_stock"))
+    w.commit()
     return result
 
 
@@ -500,9 +521,10 @@ def product_display(spark: SparkSession, location: str) -> DataFrame:
 def finance_report_export(spark: SparkSession, location: str) -> DataFrame:
     """Write one JSON document per week, month and year; returns the written documents."""
     docs = exports.report_documents(*_facts(spark, location))
-    run = new_run(spark, "finance_report_export")
-    docs.write.partitionBy("grain").json(f"{run}/reports")
-    return spark.read.schema(docs.schema).json(f"{run}/reports").select(*docs.columns)
+    w = RunWriter(spark, "finance_report_export")
+    docs.write.partitionBy("grain").json(f"{w.run}/reports")
+    w.commit()
+    return spark.read.schema(docs.schema).json(f"{w.run}/reports").select(*docs.columns)
 
 
 def revenue_display(spark: SparkSession, location: str) -> DataFrame:

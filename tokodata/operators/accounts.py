@@ -164,7 +164,12 @@ def review_updates(changes: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def update_accounts(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts after their latest accepted admin edit."""
-    ok = review_updates(changes, accounts).filter(F.col("reason").isNull())
+    return winning_updates(review_updates(changes, accounts))
+
+
+def winning_updates(reviewed: DataFrame) -> DataFrame:
+    """The latest accepted edit per account, as the account's new values."""
+    ok = reviewed.filter(F.col("reason").isNull())
     win = latest_per_key(ok.select("id", "seq", "ts", "name", "email", "phone", "role", "status"), "id")
     return win.select(
         "id", trim_ws("name").alias("name"), trim_ws("email").alias("email"),

@@ -57,7 +57,12 @@ def review_status_changes(
 
 def apply_status_changes(actions: DataFrame, orders: DataFrame) -> DataFrame:
     """New status of each order with a valid admin change; the latest wins."""
-    r = review_status_changes(actions, orders).filter(F.col("outcome") == "applied")
+    return applied_status_changes(review_status_changes(actions, orders))
+
+
+def applied_status_changes(reviewed: DataFrame) -> DataFrame:
+    """Header changes of the applied requests among reviewed status changes."""
+    r = reviewed.filter(F.col("outcome") == "applied")
     return r.select(F.col("order_id").alias("id"), "status", F.col("ts").alias("updated_at"))
 
 

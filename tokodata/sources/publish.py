@@ -97,3 +97,33 @@ def write_shop(spark: SparkSession, tables: dict[str, DataFrame], location: str)
             parts["order_items"] = PARTITION_COLUMN
     return publish(spark, {f"{k}.parquet": v for k, v in out.items()}, location,
                    {f"{k}.parquet": v for k, v in parts.items()})
+
+
+class RunWriter:
+    """Writes the tables of one job run, each computed once.
+
+    `stage` writes a table into the run folder and returns a frame that reads it
+    back, so later tables built from it reuse the written rows instead of
+    recomputing them (and long lineages are cut). Nothing is visible to readers
+    until `commit` writes the marker.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, run: str | None = None):
+        self.spark = spark
+        self.run = run or new_run(spark, job)
+        self.tables: list[str] = []
+
+    def stage(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(f"{self.run}/{name}")
+        self.tables.append(name)
+        return self.spark.read.schema(df.schema).parquet(f"{self.run}/{name}")
+
+    def commit(self) -> str:
+        manifest = json.dumps({"tables": sorted(self.tables)})
+        self.spark.createDataFrame([(manifest,)], "value string").coalesce(1).write.text(
+            f"{self.run}/{MARKER}"
+        )
+        return self.run

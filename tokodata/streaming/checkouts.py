@@ -49,9 +49,7 @@ def start_checkout_stream(
             "orders": headers.drop("seq"),
             "order_items": lines.drop("seq", "pos"),
             "products": intake.deplete_stock(stock, lines),
-            "rejects": reviewed.filter(~F.col("accepted")).select(
-                "seq", "ts", "user_id", "name", "phone", "address", "payment", "total", "items", "error"
-            ),
+            "rejects": intake.rejected(reviewed),
         }
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(f"{run}/{name}")
