@@ -49,53 +49,64 @@ def _facts(spark: SparkSession, location: str):
 
 
 def daily_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """Measures and net profit per day with costed sales, whole history."""
     return finance.daily_revenue(*_facts(spark, location))
 
 
 def yearly_revenue(spark: SparkSession, location: str, year: int = REPORT_YEAR) -> DataFrame:
+    """Per month of `year` with costed sales, plus the year total (zeros if none)."""
     return finance.yearly_revenue(*_facts(spark, location), year)
 
 
 def monthly_revenue(
     spark: SparkSession, location: str, year: int = REPORT_YEAR, month: int = REPORT_MONTH
 ) -> DataFrame:
+    """Per day of the month with costed sales, plus the month total."""
     return finance.monthly_revenue(*_facts(spark, location), year, month)
 
 
 def weekly_revenue(
     spark: SparkSession, location: str, year: int = REPORT_YEAR, week: int = REPORT_WEEK
 ) -> DataFrame:
+    """Per day of shop week (year, week) with costed sales, plus the week total."""
     return finance.weekly_revenue(*_facts(spark, location), year, week)
 
 
 def profit_loss(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Profit and loss for the day, week, month and year containing `as_of`."""
     return finance.profit_loss(*_facts(spark, location), as_of)
 
 
 def weekly_profit_loss(spark: SparkSession, location: str) -> DataFrame:
+    """Profit and loss per numbered week (ISO number on the calendar year) with sales."""
     return finance.weekly_profit_loss(*_facts(spark, location))
 
 
 def revenue_detail(
     spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE, day: dt.date = DETAIL_DAY
 ) -> DataFrame:
+    """Daily costed figures, newest first, for each detail mode."""
     return finance.revenue_detail(*_facts(spark, location), as_of, day)
 
 
 def revenue_by_order(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """The day's completed orders with costed lines, newest first, with TRX code."""
     return finance.revenue_by_order(*_facts(spark, location), as_of)
 
 
 def revenue_snapshot(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Today's and this week's sold-line revenue, and this week's completed headers."""
     o, i, _ = _facts(spark, location)
     return finance.revenue_snapshot(o, i, as_of)
 
 
 def finance_overview(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Today, this week and this month on the overview's basis."""
     return finance.finance_overview(*_facts(spark, location), as_of)
 
 
 def day_over_day(spark: SparkSession, location: str) -> DataFrame:
+    """Each day's sold-line revenue against the calendar day before, in percent."""
     o, i, _ = _facts(spark, location)
     return finance.day_over_day(o, i)
 
@@ -103,58 +114,72 @@ def day_over_day(spark: SparkSession, location: str) -> DataFrame:
 def revenue_trend(
     spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE, days: int = 7
 ) -> DataFrame:
+    """Sold-line revenue and order count per day since as_of - days (no upper bound)."""
     o, i, _ = _facts(spark, location)
     return finance.revenue_trend(o, i, as_of, days)
 
 
 def weekly_profit_trend(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Per day of this week with costed sales: weekday, revenue, cost, profit."""
     return finance.weekly_profit_trend(*_facts(spark, location), as_of)
 
 
 def month_summary(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Month revenue, profit (revenue - known cost) and completed headers, with the units of the
+    week's k best sellers."""
     return finance.month_summary(*_facts(spark, location), as_of)
 
 
 def top_products(spark: SparkSession, location: str, k: int = 5) -> DataFrame:
+    """The k best sellers by units in every Monday-to-Sunday week."""
     return finance.top_products(*_facts(spark, location), k)
 
 
 def product_margins(spark: SparkSession, location: str) -> DataFrame:
+    """Units, revenue, profit and margin band per product sold, whole history."""
     return finance.product_margins(*_facts(spark, location))
 
 
 def sales_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct lines of completed orders with the order's user and time."""
     o, i, _ = _facts(spark, location)
     return finance.sales_lines(o, i)
 
 
 def costed_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Costed lines with revenue, cost and gross profit per line."""
     return finance.costed_lines(*_facts(spark, location))
 
 
 def order_counts(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """All orders and the orders created on `as_of`, any status."""
     return dashboard.order_counts(load_shop(spark, location).shop_orders, as_of)
 
 
 def product_stats(spark: SparkSession, location: str) -> DataFrame:
+    """Product count, active count and the sum of list prices."""
     return dashboard.product_stats(load_shop(spark, location).products)
 
 
 def customer_growth(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Customer accounts, and those created on or after the same day last month."""
     return dashboard.customer_growth(load_shop(spark, location).accounts, as_of)
 
 
 def sales_kpis(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Orders with sold lines and their revenue, today and this week."""
     o, i, _ = _facts(spark, location)
     return dashboard.sales_kpis(o, i, as_of)
 
 
 def average_order_value(spark: SparkSession, location: str) -> DataFrame:
+    """Mean sold-line revenue per completed order with lines, per Monday-started week."""
     o, i, _ = _facts(spark, location)
     return dashboard.average_order_value(o, i)
 
 
 def admin_dashboard(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """The admin dashboard's thirteen figures in one row."""
     shop = load_shop(spark, location)
     return dashboard.admin_dashboard(
         shop.shop_orders, shop.order_items, shop.products, shop.accounts, as_of
@@ -162,10 +187,13 @@ def admin_dashboard(spark: SparkSession, location: str, as_of: dt.date = REPORT_
 
 
 def monthly_order_stats(spark: SparkSession, location: str) -> DataFrame:
+    """Per calendar month of the order history, empty months included: orders, pending orders, and
+    sum and mean of the client-supplied totals."""
     return dashboard.monthly_order_stats(load_shop(spark, location).shop_orders)
 
 
 def order_book_totals(spark: SparkSession, location: str) -> DataFrame:
+    """All-time count, pending, completed and summed header totals."""
     return dashboard.order_book_totals(load_shop(spark, location).shop_orders)
 
 
@@ -173,25 +201,30 @@ def customer_status_counts(
     spark: SparkSession, location: str, status: str = "all",
     start: dt.date = HISTORY_START, end: dt.date = HISTORY_END,
 ) -> DataFrame:
+    """Per account: orders passing the filters, in total and by status."""
     shop = load_shop(spark, location)
     return dashboard.customer_status_counts(shop.shop_orders, shop.accounts, status, start, end)
 
 
 def customer_account_stats(spark: SparkSession, location: str) -> DataFrame:
+    """Per customer account: lifetime orders by status and completed-line spend."""
     shop = load_shop(spark, location)
     return dashboard.customer_account_stats(shop.accounts, shop.shop_orders, shop.order_items)
 
 
 def user_stats(spark: SparkSession, location: str) -> DataFrame:
+    """Account totals by status and role, with shares in percent."""
     return dashboard.user_stats(load_shop(spark, location).accounts)
 
 
 def order_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every line with display name, current image, subtotal and position."""
     shop = load_shop(spark, location)
     return orders.order_lines(shop.order_items, shop.products)
 
 
 def orders_with_items(spark: SparkSession, location: str) -> DataFrame:
+    """One document per order: account email, ORD code and its lines by id."""
     shop = load_shop(spark, location)
     return orders.orders_with_items(shop.shop_orders, shop.order_items, shop.accounts)
 
@@ -200,20 +233,26 @@ def order_history(
     spark: SparkSession, location: str, status: str = "completed",
     start: dt.date = HISTORY_START, end: dt.date = HISTORY_END,
 ) -> DataFrame:
+    """Customers' orders passing the status and inclusive date filters, with item_count (0 if none)
+    and total_items (NULL if none)."""
     shop = load_shop(spark, location)
     return orders.order_history(shop.shop_orders, shop.order_items, status, start, end)
 
 
 def invoices(spark: SparkSession, location: str) -> DataFrame:
+    """Invoices of account-owned orders with lines and a line subtotal."""
     shop = load_shop(spark, location)
     return orders.invoices(shop.shop_orders, shop.order_items, shop.accounts)
 
 
 def payment_readiness(spark: SparkSession, location: str) -> DataFrame:
+    """cod for cash on delivery, missing_token for a gateway order without a payment token,
+    otherwise ready."""
     return orders.payment_readiness(load_shop(spark, location).shop_orders)
 
 
 def recent_orders(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
+    """The k newest orders not cancelled (NULL status excluded), with line count."""
     shop = load_shop(spark, location)
     return orders.recent_orders(shop.shop_orders, shop.order_items, k)
 
@@ -221,6 +260,7 @@ def recent_orders(spark: SparkSession, location: str, k: int = 10) -> DataFrame:
 def page_orders(
     spark: SparkSession, location: str, page: int = 3, limit: int = 20, status: str | None = "pending"
 ) -> DataFrame:
+    """One page of orders, newest first; total_count ignores the status filter."""
     return orders.page_orders(load_shop(spark, location).shop_orders, page, limit, status)
 
 
@@ -234,6 +274,7 @@ def orders_by_key(spark: SparkSession, location: str) -> DataFrame:
 
 
 def payment_status_lookup(spark: SparkSession, location: str) -> DataFrame:
+    """Stored payment state of every order the gateway has notified about."""
     shop = load_shop(spark, location)
     return orders.payment_status_lookup(shop.shop_orders, shop.payment_notifications)
 
@@ -241,14 +282,17 @@ def payment_status_lookup(spark: SparkSession, location: str) -> DataFrame:
 def filter_orders(
     spark: SparkSession, location: str, status: str | None = "pending", term: str = " NUR "
 ) -> DataFrame:
+    """Exact status filter AND a search over number, customer name and phone."""
     return orders.filter_orders(load_shop(spark, location).shop_orders, status, term)
 
 
 def list_products(spark: SparkSession, location: str) -> DataFrame:
+    """Catalogue columns without cost or stock, newest first (NULL last)."""
     return catalog.list_products(load_shop(spark, location).products)
 
 
 def active_catalog(spark: SparkSession, location: str, limit: int = 10) -> DataFrame:
+    """The first `limit` active products by id."""
     return catalog.active_catalog(load_shop(spark, location).products, limit)
 
 
@@ -259,6 +303,7 @@ def products_by_id(spark: SparkSession, location: str) -> DataFrame:
 
 
 def search_catalog(spark: SparkSession, location: str, term: str = "  BALADO ") -> DataFrame:
+    """Active products whose name, description or category contains the term."""
     return catalog.search_catalog(load_shop(spark, location).products, term)
 
 
@@ -266,6 +311,7 @@ def filter_products(
     spark: SparkSession, location: str, term: str = "keju", status: str = "active",
     category: str = "Makanan",
 ) -> DataFrame:
+    """Text match AND exact status AND exact category; `all` disables a filter."""
     return catalog.filter_products(load_shop(spark, location).products, term, status, category)
 
 
@@ -280,6 +326,7 @@ def upsert_products(spark: SparkSession, location: str) -> DataFrame:
 
 
 def toggle_products(spark: SparkSession, location: str) -> DataFrame:
+    """Status before and after each toggled product's toggles, applied by parity."""
     shop = load_shop(spark, location)
     return catalog.toggle_products(shop.products, shop.product_changes)
 
@@ -288,18 +335,22 @@ def delete_products(spark: SparkSession, location: str) -> DataFrame:
     """Apply guarded deletions; writes the catalogue without deleted products."""
     shop = load_shop(spark, location)
     w = RunWriter(spark, "delete_products")
-    outcome = w.stage("outcomes", catalog.delete_products(shop.products, shop.product_changes, shop.order_items))
+    outcome = w.stage(
+        "outcomes", catalog.delete_products(shop.products, shop.product_changes, shop.order_items)
+    )
     w.stage("products", shop.products.join(outcome.filter("deleted").select("id"), "id", "left_anti"))
     w.commit()
     return outcome
 
 
 def catalogue_change_apply(spark: SparkSession, location: str) -> DataFrame:
+    """The catalogue after a feed of inserts, updates, toggles and deletes."""
     shop = load_shop(spark, location)
     return catalog.catalogue_after_changes(shop.products, shop.product_changes, shop.order_items)
 
 
 def list_users(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts newest first with an active flag."""
     return accounts.list_users(load_shop(spark, location).accounts)
 
 
@@ -310,10 +361,12 @@ def users_by_key(spark: SparkSession, location: str) -> DataFrame:
 
 
 def search_users(spark: SparkSession, location: str, term: str = " GUN") -> DataFrame:
+    """Accounts whose name, email or phone contains the term, ignoring case."""
     return accounts.search_users(load_shop(spark, location).accounts, term)
 
 
 def email_conflicts(spark: SparkSession, location: str) -> DataFrame:
+    """Requests whose email belongs to an existing account (for edits, another one)."""
     shop = load_shop(spark, location)
     return accounts.email_conflicts(shop.account_changes, shop.accounts)
 
@@ -354,6 +407,7 @@ def update_profiles(spark: SparkSession, location: str) -> DataFrame:
 
 
 def toggle_accounts(spark: SparkSession, location: str) -> DataFrame:
+    """Final status and role of each toggled account, applied by parity."""
     shop = load_shop(spark, location)
     return accounts.toggle_accounts(shop.account_changes, shop.accounts)
 
@@ -362,18 +416,23 @@ def delete_accounts(spark: SparkSession, location: str) -> DataFrame:
     """Apply guarded deletions; writes the accounts without deleted ones."""
     shop = load_shop(spark, location)
     w = RunWriter(spark, "delete_accounts")
-    outcome = w.stage("outcomes", accounts.delete_accounts(shop.account_changes, shop.accounts, shop.shop_orders))
+    outcome = w.stage(
+        "outcomes", accounts.delete_accounts(shop.account_changes, shop.accounts, shop.shop_orders)
+    )
     w.stage("accounts", shop.accounts.join(outcome.filter("deleted").select("id"), "id", "left_anti"))
     w.commit()
     return outcome
 
 
 def account_change_apply(spark: SparkSession, location: str) -> DataFrame:
+    """Accounts after a feed of registrations, edits, profile changes, toggles and guarded
+    deletions."""
     shop = load_shop(spark, location)
     return accounts.accounts_after_changes(shop.account_changes, shop.accounts, shop.shop_orders)
 
 
 def validate_checkouts(spark: SparkSession, location: str) -> DataFrame:
+    """First failed rule per request; nothing is written."""
     return intake.validate_checkouts(load_shop(spark, location).checkouts)
 
 
@@ -415,6 +474,7 @@ def gateway_result_intake(spark: SparkSession, location: str) -> DataFrame:
 
 
 def payment_log(spark: SparkSession, location: str) -> DataFrame:
+    """Log rows for notifications that name an order; duplicates stay."""
     return payments.payment_log_rows(load_shop(spark, location).payment_notifications)
 
 
@@ -430,6 +490,7 @@ def payment_notification_intake(spark: SparkSession, location: str) -> DataFrame
 
 
 def manual_payment_log(spark: SparkSession, location: str) -> DataFrame:
+    """Log rows for manually posted callbacks with `body` and `query` maps."""
     shop = load_shop(spark, location)
     return payments.manual_payment_log(payments.callbacks_from_notifications(shop.payment_notifications))
 
@@ -456,6 +517,8 @@ def apply_cancellations(spark: SparkSession, location: str) -> DataFrame:
 
 
 def order_action_replay(spark: SparkSession, location: str) -> DataFrame:
+    """Final status of each order touched by gateway notifications, admin status changes or
+    customer cancellations, interleaved by event time (then seq)."""
     shop = load_shop(spark, location)
     return lifecycle.order_event_replay(shop.shop_orders, shop.payment_notifications, shop.order_actions)
 
@@ -476,6 +539,7 @@ def delete_orders(spark: SparkSession, location: str) -> DataFrame:
 
 
 def shop_load_audit(spark: SparkSession, location: str) -> DataFrame:
+    """Rows the original table definitions would refuse, per table and kind."""
     shop = load_shop(spark, location)
     return lifecycle.load_audit(shop.shop_orders, shop.order_items)
 
@@ -493,28 +557,34 @@ def apply_stock(spark: SparkSession, location: str) -> DataFrame:
 
 
 def cart_lines(spark: SparkSession, location: str) -> DataFrame:
+    """One row per (cart_id, product_id) line present after the last event."""
     shop = load_shop(spark, location)
     return carts.cart_lines(shop.cart_events, shop.products)
 
 
 def cart_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Per cart: units, total at current prices and the checkout item list."""
     shop = load_shop(spark, location)
     return carts.cart_totals(carts.cart_lines(shop.cart_events, shop.products), shop.products)
 
 
 def report_calendar(spark: SparkSession, location: str) -> DataFrame:
+    """Date dimension over the order history."""
     return periods.report_calendar(load_shop(spark, location).shop_orders)
 
 
 def order_display(spark: SparkSession, location: str) -> DataFrame:
+    """Order export: ORD code, receipt code, rupiah total and status labels."""
     return exports.order_display(load_shop(spark, location).shop_orders)
 
 
 def user_display(spark: SparkSession, location: str) -> DataFrame:
+    """Account export: USR code, handle, initial, role and status labels."""
     return exports.user_display(load_shop(spark, location).accounts)
 
 
 def product_display(spark: SparkSession, location: str) -> DataFrame:
+    """Catalogue export: code, rupiah price, fallbacks and a status label."""
     return exports.product_display(load_shop(spark, location).products)
 
 
@@ -528,6 +598,7 @@ def finance_report_export(spark: SparkSession, location: str) -> DataFrame:
 
 
 def revenue_display(spark: SparkSession, location: str) -> DataFrame:
+    """Export form of period measures: Indonesian labels, rupiah and compact amounts."""
     return exports.revenue_display(exports.report_documents(*_facts(spark, location)))
 
 
@@ -561,12 +632,15 @@ def checkout_stream(spark: SparkSession, location: str) -> DataFrame:
 
 
 def daily_report(spark: SparkSession, location: str, day: dt.date = REPORT_DATE) -> DataFrame:
+    """The measures and net profit of one day; one row of zeros if nothing sold."""
     return finance.daily_report(*_facts(spark, location), day)
 
 
 def best_sellers(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE, k: int = 5) -> DataFrame:
+    """The k best sellers by units in the week of `as_of`, ties to the lower id."""
     return finance.best_sellers(*_facts(spark, location), as_of, k)
 
 
 def top_product_units(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Units summed over the week's k best sellers (0 when nothing sold)."""
     return finance.top_product_units(*_facts(spark, location), as_of)
