@@ -67,15 +67,15 @@ def orders_with_items(orders: DataFrame, items: DataFrame, accounts: DataFrame)
         F.col("l_quantity").alias("quantity"),
     )
     heads = orders.select("id", "order_number", "user_id", "customer_name", "status", "total", "created_at")
+    emails = facts.dimension(accounts.select(F.col("id").alias("user_id"), "email"))
+    # Guest orders skip the account join: NULL keys would all hash to one partition.
+    owned = heads.filter(F.col("user_id").isNotNull()).join(emails, "user_id", "left")
+    guests = heads.filter(F.col("user_id").isNull()).withColumn("email", F.lit(None).cast("string"))
     docs = _lines_per_order(
-        heads, items,
+        owned.unionByName(guests), items,
         F.array_sort(F.collect_list(F.when(F.col("line_id").isNotNull(), line))).alias("items"),
     )
-    emails = facts.dimension(accounts.select(F.col("id").alias("user_id"), "email"))
-    # Guest orders skip the join: NULL keys would all hash to one partition.
-    owned = docs.filter(F.col("user_id").isNotNull()).join(emails, "user_id", "left")
-    guests = docs.filter(F.col("user_id").isNull()).withColumn("email", F.lit(None).cast("string"))
-    return owned.unionByName(guests).select(
+    return docs.select(
         "id", padded_code("ORD-", "id").alias("code"), "order_number", "user_id", "email",
         "customer_name", "status", "total", "created_at", "items",
     )
