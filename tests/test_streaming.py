@@ -6,7 +6,6 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from tests.support import data_dir, norm, sort_key
 from tokodata.operators import intake, payments
@@ -87,8 +86,9 @@ def test_checkout_stream_equals_batch_intake(spark):
     for upto in (2, 3):
         staged(paths, feed_dir, upto)
         feed = read_feed(spark, feed_dir, "checkouts", files_per_batch=1)
-        stream_checkouts.start_checkout_stream(spark, feed, shop.products, out, ck).awaitTermination()
-    batch = intake.ingest_checkouts(shop.checkouts, shop.products)
+        stream_checkouts.start_checkout_stream(spark, feed, shop.products, out, ck, 1000).awaitTermination()
+    base = spark.createDataFrame([(1000,)], "id long")
+    batch = intake.ingest_checkouts(shop.checkouts, shop.products, base)
     assert rows(stream_checkouts.stream_outcomes(spark, out)) == rows(batch["outcomes"])
     last = max(int(d.split("=")[1]) for d in os.listdir(out) if d.startswith("batch="))
     streamed_stock = spark.read.parquet(f"{out}/batch={last}/products").select("id", "stock")
@@ -97,4 +97,5 @@ def test_checkout_stream_equals_batch_intake(spark):
     lines = spark.read.parquet(f"{out}/batch=*/order_items")
     assert lines.count() == batch["order_items"].count()
     assert lines.select("id").distinct().count() == lines.count()
-    assert spark.read.parquet(f"{out}/batch=*/orders").agg(F.countDistinct("id")).first()[0] == batch["orders"].count()
+    assert rows(spark.read.parquet(f"{out}/batch=*/orders")) == rows(batch["orders"])
+    assert rows(lines) == rows(batch["order_items"])

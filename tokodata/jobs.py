@@ -623,10 +623,10 @@ def checkout_stream(spark: SparkSession, location: str) -> DataFrame:
     """Run the checkout intake stream until drained; returns every request's outcome."""
     shop = load_shop(spark, location)
     run = new_run(spark, "checkout_stream")
-    first_id = shop.shop_orders.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0] + 1
+    last_id = shop.shop_orders.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     feed = read_feed(spark, location, "checkouts", "checkouts.parquet")
     stream_checkouts.start_checkout_stream(
-        spark, feed, shop.products, f"{run}/out", f"{run}/checkpoint", first_id
+        spark, feed, shop.products, f"{run}/out", f"{run}/checkpoint", last_id
     ).awaitTermination()
     return stream_checkouts.stream_outcomes(spark, f"{run}/out")
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from tokodata.functions.status import ORDER_STATUSES, gateway_state
 from tokodata.functions.text import is_blank, is_empty
 from tokodata.plans.facts import dimension
-from tokodata.plans.ordering import latest_per_key
 from tokodata.plans.stock import replay_stock
 
 CANCEL_NOTE = " | Dibatalkan oleh customer. Alasan: "

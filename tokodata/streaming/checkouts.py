@@ -31,9 +31,13 @@ def _published_batches(spark: SparkSession, folder: str) -> list[int]:
 
 def start_checkout_stream(
     spark: SparkSession, checkouts: DataFrame, products: DataFrame, folder: str, checkpoint: str,
-    first_order_id: int = 1, available_now: bool = True,
+    id_offset: int = 0, available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the intake stream writing under `folder`."""
+    """Start the intake stream writing under `folder`.
+
+    A new order's id is `id_offset` + its request's seq (pass the previous
+    largest order id), so it does not depend on which batch the request is in.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         run = f"{folder}/batch={batch_id}"
@@ -42,7 +46,7 @@ def start_checkout_stream(
             spark.read.parquet(f"{folder}/batch={earlier[-1]}/products") if earlier else products
         )
         reviewed = intake.review_checkouts(batch)
-        headers = intake.new_orders_by_seq(reviewed, first_order_id)
+        headers = intake.new_orders_by_seq(reviewed, id_offset)
         lines = intake.new_lines(reviewed, headers)
         tables = {
             "outcomes": intake.checkout_outcomes(reviewed),
