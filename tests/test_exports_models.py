@@ -102,3 +102,33 @@ def test_manual_payment_log(spark):
                      n["transaction_status"] or "unknown", n["transaction_id"] or "unknown", merged))
     assert [w[:6] for w in sorted(want, key=repr)] == [g[:6] for g in sorted(got, key=repr)]
     assert all(g[6] == w[6] for g, w in zip(sorted(got, key=repr), sorted(want, key=repr)))
+
+
+def compact(v):
+    """Compact rupiah, rounded half up on the exact amount."""
+    from decimal import ROUND_HALF_UP
+
+    sign, a = ("-" if v < 0 else ""), abs(v)
+    if a >= 1_000_000:
+        return f"Rp {sign}{(Decimal(a) / 1_000_000).quantize(Decimal('0.1'), ROUND_HALF_UP)}Jt"
+    if a >= 1_000:
+        return f"Rp {sign}{(Decimal(a) / 1_000).quantize(Decimal('1'), ROUND_HALF_UP)}K"
+    return f"Rp {v}"
+
+
+def test_revenue_display_matches_documents(spark):
+    docs = {(r.grain, r.period_start): r for r in jobs.finance_report_export(spark, data_dir("sf0.01")).collect()}
+    shown = jobs.revenue_display(spark, data_dir("sf0.01")).collect()
+    rows = [r for r in shown if not r.is_total]
+    assert len(rows) == len(docs)
+    for r in rows:
+        d = docs[(r.grain, r.period_start)]
+        assert r.order_count == d.order_count
+        assert (r.revenue_text, r.cost_text, r.profit_text) == (rupiah(d.revenue), rupiah(d.cost), rupiah(d.gross_profit))
+        assert r.revenue_compact == compact(d.revenue)
+        assert r.profit_compact == compact(d.gross_profit)
+    totals = {r.grain: r for r in shown if r.is_total}
+    assert set(totals) == {"week", "month"}
+    for grain, t in totals.items():
+        assert t.label == "TOTAL"
+        assert t.revenue_text == rupiah(sum(d.revenue for (g, _), d in docs.items() if g == grain))

@@ -54,7 +54,7 @@ def test_payment_log_stream_survives_restart(spark):
         stream_payments.start_payment_log(feed, sink, ck).awaitTermination()
     got = spark.read.parquet(sink)
     shop = load_shop(spark, data_dir(SCALE))
-    want = payments.payment_log_rows(shop.payment_notifications, with_response=False)
+    want = payments.payment_log_rows(shop.payment_notifications)
     assert rows(got.select(*want.columns)) == rows(want)
 
 

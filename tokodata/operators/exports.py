@@ -75,12 +75,22 @@ def product_display(products: DataFrame) -> DataFrame:
 
 
 def compact_rupiah(c: Column) -> Column:
-    """`Rp 1.5Jt` from a million, `Rp 25K` from a thousand, else `Rp 900`."""
-    x = c.cast("double")
+    """`Rp 1.5Jt` from a million, `Rp 25K` from a thousand, else `Rp 900`.
+
+    Rounded half up on the exact whole-rupiah amount (1,350,000 is 1.4Jt).
+    """
+    v = c.cast("bigint")
+    sign = F.when(v < 0, F.lit("-")).otherwise(F.lit(""))
+    a = F.abs(v)
+    tenths = F.floor((a + 50_000) / 100_000).cast("bigint")
+    thousands = F.floor((a + 500) / 1_000).cast("bigint")
     return (
-        F.when(F.abs(x) >= 1_000_000, F.concat(F.lit("Rp "), F.format_string("%.1f", x / 1_000_000), F.lit("Jt")))
-        .when(F.abs(x) >= 1_000, F.concat(F.lit("Rp "), F.format_string("%.0f", x / 1_000), F.lit("K")))
-        .otherwise(F.concat(F.lit("Rp "), c.cast("bigint").cast("string")))
+        F.when(a >= 1_000_000, F.concat(
+            F.lit("Rp "), sign, F.floor(tenths / 10).cast("bigint").cast("string"), F.lit("."),
+            (tenths % 10).cast("string"), F.lit("Jt"),
+        ))
+        .when(a >= 1_000, F.concat(F.lit("Rp "), sign, thousands.cast("string"), F.lit("K")))
+        .otherwise(F.concat(F.lit("Rp "), v.cast("string")))
     )
 
 

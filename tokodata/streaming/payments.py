@@ -25,7 +25,7 @@ def start_payment_log(
     """
     from tokodata.operators.payments import payment_log_rows
 
-    rows = payment_log_rows(notifications, with_response=False)
+    rows = payment_log_rows(notifications)
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(sink)
