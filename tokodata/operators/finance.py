@@ -128,16 +128,23 @@ def _conditional_figures(po: DataFrame, periods: dict[str, Period], day: Column)
     return out
 
 
+GRAINS = ("day", "week", "month", "year")
+
+
 def profit_loss(
     orders: DataFrame, items: DataFrame, products: DataFrame, as_of: dt.date,
-    week_rule: str = "shop",
+    week_rule: str = "shop", grains: tuple[str, ...] = GRAINS,
 ) -> DataFrame:
     """Profit and loss for the day, week, month and year containing `as_of`.
 
-    One row per grain, always present, with the Indonesian period label,
-    net_profit (= gross_profit) and margin_pct (2 decimals, 0 unless revenue > 0).
+    One row per requested grain, always present, with the Indonesian period
+    label, net_profit (= gross_profit) and margin_pct (2 decimals, 0 unless
+    revenue > 0). Any grain other than day, week, month or year is an error.
     """
-    periods = periods_of(as_of, week_rule)
+    unknown = [g for g in grains if g not in GRAINS]
+    if unknown or not grains:
+        raise ValueError(f"grains must be among {GRAINS}, got {grains}")
+    periods = {g: p for g, p in periods_of(as_of, week_rule).items() if g in grains}
     lo, hi = span(*periods.values())
     po = facts.per_order(facts.costed_lines(orders, items, products, lo, hi), [_day().alias("day")])
     wide = po.agg(*_conditional_figures(po, periods, F.col("day")))
