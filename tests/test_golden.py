@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from tokodata.operators import accounts as acct_ops
 from tokodata.operators import catalog, dashboard, finance, lifecycle, orders
@@ -118,3 +119,102 @@ def test_stock_and_guarded_deletes(spark, shop):
     assert deleted == {4}
     deleted_users = {r.id for r in acct_ops.delete_accounts(ask, u, o).collect() if r.deleted}
     assert deleted_users == {1, 4}
+
+
+def test_week_rule_cases():
+    from tokodata.plans.periods import week_period
+
+    assert week_period(dt.date(2023, 6, 14)).start == dt.date(2023, 6, 5)
+    assert week_period(dt.date(2023, 6, 14), "iso").start == dt.date(2023, 6, 12)
+
+
+def test_checkout_rule_cases(spark):
+    from tokodata.operators import intake
+
+    item = {"product_id": "1", "name": "Kopi", "price": "10000", "quantity": "1"}
+    bad_qty = dict(item, quantity="0")
+    rows = [
+        (1, "0812345678", "10000", [item]), (2, "081234567", "10000", [item]),
+        (3, "+62812345678", "10000", [item]), (4, "0812345678", "12.9x", [item]),
+        (5, "0812345678", "0", [item]), (6, "0812345678", "abc", [item]),
+        (7, "0812345678", "20000", [item, bad_qty]),
+    ]
+    df = spark.createDataFrame(
+        [(s, ts("2024-03-13 10:00:00"), None, "Ani", ph, "Jl. Mawar", "COD", t, its) for s, ph, t, its in rows],
+        "seq long, ts timestamp_ntz, user_id long, name string, phone string, address string, payment string, "
+        "total string, items array<struct<product_id:string,name:string,price:string,quantity:string>>",
+    )
+    out = {r.seq: (r.error, r.total) for r in intake.checkout_outcomes(intake.review_checkouts(df)).collect()}
+    assert out == {1: (None, 10000), 2: ("phone", None), 3: ("phone", None), 4: (None, 12),
+                   5: ("total", None), 6: ("total", None), 7: ("quantity", None)}
+    products = spark.createDataFrame([(1, 5)], "id long, stock long")
+    tables = intake.ingest_checkouts(df.filter("seq = 7"), conform(products, "products"))
+    assert tables["products"].first().stock == 5
+
+
+def test_gateway_and_cancellation_cases(spark, shop):
+    from tokodata.operators import payments
+
+    o = shop[0].withColumn("order_number", F.concat(F.lit("N"), F.col("id").cast("string")))
+    notes = spark.createDataFrame(
+        [(1, ts("2024-03-13 10:00:00"), "N1", "settlement", None), (2, ts("2024-03-13 11:00:00"), "N1", "pending", None),
+         (3, ts("2024-03-13 10:00:00"), "N2", "capture", "challenge")],
+        "seq long, ts timestamp_ntz, order_id string, transaction_status string, fraud_status string",
+    )
+    notes = conform(notes, "payment_notifications")
+    got = {r.id: (r.status, r.payment_status) for r in payments.apply_notifications(notes, o).collect()}
+    assert got == {1: ("pending", "pending"), 2: ("challenge", "pending")}
+    acts = spark.createDataFrame(
+        [(1, "cancel", 5, 3), (2, "cancel", 5, 2), (3, "cancel", 5, 2)],
+        "seq long, action string, order_id long, user_id long",
+    )
+    acts = conform(acts, "order_actions")
+    got = {r.seq: r.accepted for r in lifecycle.apply_cancellations(acts, o).collect()}
+    assert got == {1: False, 2: True, 3: False}
+
+
+def test_replay_cancel_then_settle_and_reverse(spark, shop):
+    o = shop[0].withColumn("order_number", F.concat(F.lit("N"), F.col("id").cast("string")))
+    # Order 5 (pending, owner 2): cancellation first, then settlement.
+    acts = conform(spark.createDataFrame(
+        [(1, ts("2024-03-14 08:00:00"), "cancel", 5, 2)],
+        "seq long, ts timestamp_ntz, action string, order_id long, user_id long"), "order_actions")
+    late = conform(spark.createDataFrame(
+        [(1, ts("2024-03-14 09:00:00"), "N5", "settlement")],
+        "seq long, ts timestamp_ntz, order_id string, transaction_status string"), "payment_notifications")
+    first = lifecycle.order_event_replay(o, late, acts).filter("id = 5").first()
+    assert (first.status, first.cancelled_by_customer) == ("completed", False)
+    early = late.withColumn("ts", F.lit(ts("2024-03-14 07:00:00")))
+    second = lifecycle.order_event_replay(o, early, acts).filter("id = 5").first()
+    assert (second.status, second.cancelled_by_customer) == ("completed", False)
+    accepted_first = lifecycle.apply_cancellations(acts, o).first().accepted
+    assert accepted_first
+
+
+def test_account_and_cart_cases(spark, shop):
+    from tokodata.operators.carts import cart_lines
+
+    u = shop[3]
+    toggles = spark.createDataFrame([(1, "toggle", 9), (2, "toggle", 9)], "seq long, action string, id long")
+    nullable = spark.createDataFrame([(9, None)], "id long, status string")
+    assert catalog.toggle_products(nullable, toggles).first().status_after == "inactive"
+    reg = conform(spark.createDataFrame(
+        [(1, "signup", "Dua", "TWO@example.com")], "seq long, action string, name string, email string"),
+        "account_changes")
+    assert acct_ops.register_accounts(reg, u).first().reason == "email_taken"
+    ev = conform(spark.createDataFrame(
+        [(1, 1, 1, "add", None), (2, 1, 1, "change", -1), (3, 1, 1, "change", 1), (4, 1, 1, "add", None)],
+        "seq long, cart_id long, product_id long, action string, delta int"), "cart_events")
+    assert [tuple(r) for r in cart_lines(ev, shop[2]).collect()] == [(1, 1, 1)]
+
+
+def test_codes_do_not_cut_or_do_cut(spark):
+    o = conform(spark.createDataFrame(
+        [(1234567, ts("2024-03-13 10:00:00"), "completed")], "id long, created_at timestamp_ntz, status string"),
+        "shop_orders")
+    i = conform(spark.createDataFrame([(1, 1234567, 1, 1000, 1)],
+                                      "id long, order_id long, product_id long, price long, quantity long"), "order_items")
+    p = conform(spark.createDataFrame([(1, 500)], "id long, unit_cost long"), "products")
+    u = conform(spark.createDataFrame([(1, "a@b.c")], "id long, email string"), "accounts")
+    assert finance.revenue_by_order(o, i, p, AS_OF).first().code == "TRX-123456"
+    assert orders.orders_with_items(o, i, u).first().code == "ORD-1234567"
