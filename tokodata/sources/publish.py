@@ -108,13 +108,16 @@ class RunWriter:
     until `commit` writes the marker.
     """
 
-    def __init__(self, spark: SparkSession, job: str, run: str | None = None):
+    def __init__(self, spark: SparkSession, job: str, run: str | None = None, replace: bool = False):
+        """`replace` lets a retried run (such as a stream batch, whose folder is
+        named by its batch id) overwrite what an earlier attempt wrote."""
         self.spark = spark
         self.run = run or new_run(spark, job)
+        self.mode = "overwrite" if replace else "errorifexists"
         self.tables: list[str] = []
 
     def stage(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode(self.mode)
         if partition_by:
             writer = writer.partitionBy(partition_by)
         writer.parquet(f"{self.run}/{name}")
@@ -123,7 +126,7 @@ class RunWriter:
 
     def commit(self) -> str:
         manifest = json.dumps({"tables": sorted(self.tables)})
-        self.spark.createDataFrame([(manifest,)], "value string").coalesce(1).write.text(
+        self.spark.createDataFrame([(manifest,)], "value string").coalesce(1).write.mode(self.mode).text(
             f"{self.run}/{MARKER}"
         )
         return self.run

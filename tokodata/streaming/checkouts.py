@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tokodata.operators import intake
-from tokodata.sources.publish import MARKER
+from tokodata.sources.publish import MARKER, RunWriter
 
 
 def _published_batches(spark: SparkSession, folder: str) -> list[int]:
@@ -40,24 +40,20 @@ def start_checkout_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run = f"{folder}/batch={batch_id}"
+        w = RunWriter(spark, "checkout_stream", f"{folder}/batch={batch_id}", replace=True)
         earlier = [b for b in _published_batches(spark, folder) if b < batch_id]
         stock = (
             spark.read.parquet(f"{folder}/batch={earlier[-1]}/products") if earlier else products
         )
-        reviewed = intake.review_checkouts(batch)
-        headers = intake.new_orders_by_seq(reviewed, id_offset)
-        lines = intake.new_lines(reviewed, headers)
-        tables = {
-            "outcomes": intake.checkout_outcomes(reviewed),
-            "orders": headers.drop("seq"),
-            "order_items": lines.drop("seq", "pos"),
-            "products": intake.deplete_stock(stock, lines),
-            "rejects": intake.rejected(reviewed),
-        }
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(f"{run}/{name}")
-        spark.createDataFrame([("{}",)], "value string").coalesce(1).write.mode("overwrite").text(f"{run}/{MARKER}")
+        reviewed = w.stage("requests", intake.review_checkouts(batch))
+        headers = w.stage("accepted", intake.new_orders_by_seq(reviewed, id_offset))
+        lines = w.stage("new_lines", intake.new_lines(reviewed, headers))
+        w.stage("orders", headers.drop("seq"))
+        w.stage("order_items", lines.drop("seq", "pos"))
+        w.stage("products", intake.deplete_stock(stock, lines))
+        w.stage("rejects", intake.rejected(reviewed))
+        w.stage("outcomes", intake.checkout_outcomes(reviewed))
+        w.commit()
 
     writer = checkouts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer
