@@ -17,6 +17,10 @@ from tokodata.functions.text import contains_any, empty_to_null, padded_code
 from tokodata.plans import facts
 
 
+LINE_ARRAY = "array<struct<id:bigint,product_id:bigint,name:string,price:bigint,quantity:bigint>>"
+INVOICE_LINE_ARRAY = "array<struct<id:bigint,name:string,price:bigint,quantity:bigint>>"
+
+
 def distinct_lines(items: DataFrame) -> DataFrame:
     """Order lines with repeated rows (same id) kept once."""
     return items.dropDuplicates(["id"])
@@ -47,16 +51,24 @@ def order_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _lines_per_order(heads: DataFrame, items: DataFrame, *aggs) -> DataFrame:
-    """Per header row: aggregates over its distinct lines (right join keeps
-    orders without lines, whose line columns are NULL)."""
+def _lines_per_order(heads: DataFrame, items: DataFrame, aggs: dict, empty: dict) -> DataFrame:
+    """Per header row: aggregates over its distinct lines.
+
+    Lines are shuffled once by order_id, which serves both the deduplication and
+    the per-order aggregate; the one-row-per-order result then joins the
+    headers. Orders without lines take the `empty` value of each aggregate.
+    """
     lines = items.select(
         F.col("id").alias("line_id"), F.col("order_id").alias("oid"),
         F.col("product_id").alias("l_product_id"), F.col("name").alias("l_name"),
         F.col("price").alias("l_price"), F.col("quantity").alias("l_quantity"),
+    ).repartition("oid").dropDuplicates(["oid", "line_id"])
+    per = lines.groupBy("oid").agg(*[c.alias(n) for n, c in aggs.items()])
+    joined = heads.join(per, heads.id == per.oid, "left").drop("oid")
+    return joined.select(
+        *heads.columns,
+        *[(F.coalesce(F.col(n), empty[n]) if n in empty else F.col(n)).alias(n) for n in aggs],
     )
-    joined = lines.join(heads, lines.oid == heads.id, "right").dropDuplicates(["id", "line_id"])
-    return joined.groupBy(*heads.columns).agg(*aggs)
 
 
 def orders_with_items(orders: DataFrame, items: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -73,7 +85,8 @@ def orders_with_items(orders: DataFrame, items: DataFrame, accounts: DataFrame)
     guests = heads.filter(F.col("user_id").isNull()).withColumn("email", F.lit(None).cast("string"))
     docs = _lines_per_order(
         owned.unionByName(guests), items,
-        F.array_sort(F.collect_list(F.when(F.col("line_id").isNotNull(), line))).alias("items"),
+        {"items": F.array_sort(F.collect_list(line))},
+        {"items": F.array().cast(LINE_ARRAY)},
     )
     return docs.select(
         "id", padded_code("ORD-", "id").alias("code"), "order_number", "user_id", "email",
@@ -97,8 +110,8 @@ def order_history(
     heads = o.select("id", "user_id", "order_number", "status", "total", "created_at")
     return _lines_per_order(
         heads, items,
-        F.count("line_id").alias("item_count"),
-        F.sum(F.when(F.col("line_id").isNotNull(), F.col("l_quantity"))).alias("total_items"),
+        {"item_count": F.count("line_id"), "total_items": F.sum("l_quantity")},
+        {"item_count": F.lit(0).cast("bigint")},
     )
 
 
@@ -119,10 +132,11 @@ def invoices(orders: DataFrame, items: DataFrame, accounts: DataFrame) -> DataFr
     )
     docs = _lines_per_order(
         heads.drop("user_id"), items,
-        F.array_sort(F.collect_list(F.when(F.col("line_id").isNotNull(), line))).alias("sorted"),
-        F.coalesce(
-            F.sum(F.coalesce("l_price", F.lit(0)) * F.coalesce("l_quantity", F.lit(0))), F.lit(0)
-        ).cast("bigint").alias("subtotal"),
+        {
+            "sorted": F.array_sort(F.collect_list(line)),
+            "subtotal": F.sum(F.coalesce("l_price", F.lit(0)) * F.coalesce("l_quantity", F.lit(0))).cast("bigint"),
+        },
+        {"sorted": F.array().cast(INVOICE_LINE_ARRAY), "subtotal": F.lit(0).cast("bigint")},
     )
     return docs.select(
         "id", "order_number", "created_at", "account_name", "account_email",
