@@ -8,8 +8,8 @@ Three look-alike bases must stay apart:
 * order headers: the client-supplied `total`, any status.
 
 Lines are deduplicated on (order_id, line id) right after the join to the
-order headers, so the deduplication and the per-order aggregate reuse the
-join's hash partitioning on order_id instead of shuffling again. Measures are
+order headers, on a partitioning by order_id that the per-order aggregate
+reuses, so neither shuffles again. Measures are
 aggregated per order first (no shuffle) and then per reporting key, which
 replaces a COUNT(DISTINCT order) with a count of pre-aggregated orders.
 """
@@ -100,7 +100,11 @@ def sold_lines(
         F.col("id").alias("line_id"), "order_id", "product_id", "price", "quantity"
     )
     how = "right" if keep_empty_orders else "inner"
-    return lines.join(heads, "order_id", how).dropDuplicates(["order_id", "line_id"])
+    # Partitioned by order_id once: deduplication and every per-order aggregate
+    # reuse it. After a merge join (large inputs) Spark drops this repartition
+    # as already satisfied; after a broadcast join it is the only shuffle.
+    joined = lines.join(heads, "order_id", how).repartition("order_id")
+    return joined.dropDuplicates(["order_id", "line_id"])
 
 
 def costed_lines(
