@@ -25,7 +25,8 @@ def norm_email(c):
 
 def list_users(accounts: DataFrame) -> DataFrame:
     """Accounts newest first with an active flag."""
-    base = accounts.select(*LISTED, (F.coalesce(F.col("status") == "active", F.lit(False))).alias("is_active"), "created_at")
+    active = F.coalesce(F.col("status") == "active", F.lit(False))
+    base = accounts.select(*LISTED, active.alias("is_active"), "created_at")
     ranked = with_position(base, [F.desc_nulls_last("created_at"), F.asc("id")])
     return ranked.select("position", *LISTED, "is_active", "created_at")
 
@@ -152,7 +153,9 @@ def review_updates(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     )
     j = j.withColumn("taken", other)
     claims = earliest_per_key(
-        j.filter(~F.col("taken") & F.col("email_key").isNotNull()).select("email_key", "seq", F.col("id").alias("claimant")),
+        j.filter(~F.col("taken") & F.col("email_key").isNotNull()).select(
+            "email_key", "seq", F.col("id").alias("claimant")
+        ),
         "email_key",
     ).select("email_key", "claimant")
     j = j.join(claims, "email_key", "left")
@@ -284,8 +287,10 @@ def accounts_after_changes(changes: DataFrame, accounts: DataFrame, orders: Data
     def contact_col(c):
         return F.when(F.col("c_hit"), F.col(f"c_{c}")).otherwise(F.col(c)).alias(c)
 
-    status = flip_status(F.when(edited, F.col("f_status")).otherwise(F.col("status")), F.coalesce("n_status", F.lit(0)))
-    role = flip_role(F.when(edited, F.col("f_role")).otherwise(F.col("role")), F.coalesce("n_role", F.lit(0)))
+    status_base = F.when(edited, F.col("f_status")).otherwise(F.col("status"))
+    role_base = F.when(edited, F.col("f_role")).otherwise(F.col("role"))
+    status = flip_status(status_base, F.coalesce("n_status", F.lit(0)))
+    role = flip_role(role_base, F.coalesce("n_role", F.lit(0)))
     out = (
         base.join(late, "id", "left").join(last_change, "id", "left")
         .select(

@@ -137,7 +137,9 @@ def delete_products(products: DataFrame, changes: DataFrame, items: DataFrame) -
     out = req.join(exists, "id", "left").join(used, "id", "left")
     found = F.coalesce("found", F.lit(False))
     used_c = F.coalesce("used", F.lit(False))
-    return out.select("id", found.alias("found"), (found & ~used_c).alias("deleted"), (found & used_c).alias("blocked"))
+    return out.select(
+        "id", found.alias("found"), (found & ~used_c).alias("deleted"), (found & used_c).alias("blocked")
+    )
 
 
 def catalogue_after_changes(products: DataFrame, changes: DataFrame, items: DataFrame) -> DataFrame:
@@ -155,7 +157,8 @@ def catalogue_after_changes(products: DataFrame, changes: DataFrame, items: Data
     toggles = changes.filter((F.col("action") == "toggle") & F.col("id").isNotNull()).select("id", "seq", "ts")
     gone = delete_products(products, changes, items).filter("deleted").select("id")
     base = products.join(gone, "id", "left_anti").join(win, "id", "left")
-    late = base.join(toggles, "id").filter(F.col("u_seq").isNull() | (F.col("seq") > F.col("u_seq"))).groupBy("id").agg(
+    after_update = F.col("u_seq").isNull() | (F.col("seq") > F.col("u_seq"))
+    late = base.join(toggles, "id").filter(after_update).groupBy("id").agg(
         F.count("*").alias("n_toggles"), F.max_by("ts", "seq").alias("t_ts")
     )
     edited = F.col("u_seq").isNotNull()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokodata.functions import dates
 from tokodata.functions.numbers import percent
 from tokodata.plans import facts
+from tokodata.plans.facts import sum_or_zero
 from tokodata.plans.periods import periods_of, span
 
 
@@ -58,7 +59,9 @@ def _sold_per_order(orders, items, lo, hi, products=None):
         lines = lines.join(costs, "product_id", "left").select(
             "*",
             F.when(F.col("known"), F.col("price") * F.col("quantity")).alias("known_revenue"),
-            F.when(F.col("known"), (F.col("price") - F.col("unit_cost")) * F.col("quantity")).alias("known_profit"),
+            F.when(
+                F.col("known"), (F.col("price") - F.col("unit_cost")) * F.col("quantity")
+            ).alias("known_profit"),
         )
     keys = [_day().alias("day")]
     po = lines.withColumn("revenue", F.col("price") * F.col("quantity")).groupBy(*keys, "order_id")
@@ -76,9 +79,9 @@ def sales_kpis(orders: DataFrame, items: DataFrame, as_of: dt.date, week_rule: s
     d = F.col("day")
     return po.agg(
         F.count_if(p["day"].contains(d)).cast("bigint").alias("today_orders"),
-        F.coalesce(F.sum(F.when(p["day"].contains(d), F.col("revenue"))), F.lit(0)).cast("bigint").alias("today_revenue"),
+        sum_or_zero(F.when(p["day"].contains(d), F.col("revenue"))).alias("today_revenue"),
         F.count_if(p["week"].contains(d)).cast("bigint").alias("week_orders"),
-        F.coalesce(F.sum(F.when(p["week"].contains(d), F.col("revenue"))), F.lit(0)).cast("bigint").alias("week_revenue"),
+        sum_or_zero(F.when(p["week"].contains(d), F.col("revenue"))).alias("week_revenue"),
     )
 
 

@@ -40,7 +40,9 @@ def order_display(orders: DataFrame) -> DataFrame:
         status_label(F.col("status"), "admin_dashboard").alias("status_admin_dashboard"),
         status_label(F.col("status"), "customer_list").alias("status_customer_list"),
         status_label(F.col("status"), "customer_dashboard").alias("status_customer_dashboard"),
-        F.concat_ws(", ", indonesian_date(F.col("created_at")), F.date_format("created_at", "HH:mm")).alias("date_text"),
+        F.concat_ws(
+            ", ", indonesian_date(F.col("created_at")), F.date_format("created_at", "HH:mm")
+        ).alias("date_text"),
         pay.alias("payment_text"),
     )
 
@@ -51,7 +53,9 @@ def user_display(accounts: DataFrame) -> DataFrame:
     return accounts.select(
         "id",
         padded_code("#USR-", "id").alias("code"),
-        F.when(name.isNotNull(), F.concat(F.lit("@"), F.regexp_replace(F.lower(name), r"(?U)\s+", ""))).alias("handle"),
+        F.when(
+            name.isNotNull(), F.concat(F.lit("@"), F.regexp_replace(F.lower(name), r"(?U)\s+", ""))
+        ).alias("handle"),
         F.when(is_empty(name), F.lit("U")).otherwise(F.upper(F.substring(name, 1, 1))).alias("initial"),
         F.when(F.col("role") == "admin", "Admin").otherwise("Customer").alias("role_label"),
         F.when(F.col("status") == "active", "Aktif").otherwise("Nonaktif").alias("status_label"),
@@ -68,7 +72,8 @@ def product_display(products: DataFrame) -> DataFrame:
         padded_code("#", "id").alias("code"),
         rupiah(F.coalesce("price", F.lit(0))).alias("price_text"),
         F.when(is_empty("image"), F.lit(DEFAULT_IMAGE)).otherwise(F.col("image")).alias("image"),
-        F.when(is_empty("description"), F.lit(DEFAULT_DESCRIPTION)).otherwise(F.col("description")).alias("description"),
+        F.when(is_empty("description"), F.lit(DEFAULT_DESCRIPTION))
+        .otherwise(F.col("description")).alias("description"),
         F.when(F.col("status") == "active", "Aktif").when(F.col("status") == "inactive", "Nonaktif")
         .otherwise("Tidak diketahui").alias("status_label"),
     )
@@ -125,18 +130,22 @@ def report_documents(orders: DataFrame, items: DataFrame, products: DataFrame) -
     g = period_measures(orders, items, products)
     week, month, year, day = (F.col(c) for c in ("week", "month", "year", "day"))
     detail_rows = g.filter(day.isNotNull() | (year.isNotNull() & month.isNotNull())).select(
-        F.when(week.isNotNull(), F.lit("week")).when(year.isNotNull(), F.lit("year")).otherwise(F.lit("month")).alias("grain"),
+        F.when(week.isNotNull(), F.lit("week")).when(year.isNotNull(), F.lit("year"))
+        .otherwise(F.lit("month")).alias("grain"),
         F.coalesce(week, year, month).alias("period_start"),
         F.coalesce(day, month).alias("start"),
         "order_count", "revenue", "cost", "gross_profit",
     )
     summaries = g.filter(day.isNull() & ~(year.isNotNull() & month.isNotNull())).select(
-        F.when(week.isNotNull(), F.lit("week")).when(month.isNotNull(), F.lit("month")).otherwise(F.lit("year")).alias("grain"),
+        F.when(week.isNotNull(), F.lit("week")).when(month.isNotNull(), F.lit("month"))
+        .otherwise(F.lit("year")).alias("grain"),
         F.coalesce(week, month, year).alias("period_start"),
         "order_count", "revenue", "cost", "gross_profit",
     )
     details = detail_rows.groupBy("grain", "period_start").agg(
-        F.array_sort(F.collect_list(F.struct("start", "order_count", "revenue", "cost", "gross_profit"))).alias("detail")
+        F.array_sort(
+            F.collect_list(F.struct("start", "order_count", "revenue", "cost", "gross_profit"))
+        ).alias("detail")
     )
     return summaries.join(details, ["grain", "period_start"]).select(
         "grain", "period_start", "detail", "order_count", "revenue", "cost", "gross_profit"

@@ -247,8 +247,8 @@ def revenue_snapshot(orders: DataFrame, items: DataFrame, as_of: dt.date, week_r
     po = _sold_with_headers(orders, items, lo, hi)
     day = F.col("day")
     return po.agg(
-        F.coalesce(F.sum(F.when(p["day"].contains(day), F.col("revenue"))), F.lit(0)).cast("bigint").alias("today_revenue"),
-        F.coalesce(F.sum(F.when(p["week"].contains(day), F.col("revenue"))), F.lit(0)).cast("bigint").alias("week_revenue"),
+        facts.sum_or_zero(F.when(p["day"].contains(day), F.col("revenue"))).alias("today_revenue"),
+        facts.sum_or_zero(F.when(p["week"].contains(day), F.col("revenue"))).alias("week_revenue"),
         F.count_if(p["week"].contains(day)).cast("bigint").alias("week_orders"),
     )
 

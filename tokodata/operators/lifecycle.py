@@ -164,7 +164,8 @@ def order_event_replay(orders: DataFrame, notifications: DataFrame, actions: Dat
 def delete_orders(orders: DataFrame, items: DataFrame, keys: DataFrame) -> DataFrame:
     """Outcome per requested order id: header removed, lines removed with it."""
     k = keys.select(F.col("order_id").cast("bigint")).filter(F.col("order_id").isNotNull()).distinct()
-    has = k.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi").withColumn("h", F.lit(True))
+    heads = orders.select(F.col("id").alias("order_id"))
+    has = k.join(heads, "order_id", "left_semi").withColumn("h", F.lit(True))
     lines = items.select("order_id").join(k, "order_id", "left_semi").groupBy("order_id").agg(
         F.count("*").alias("n")
     )
@@ -236,4 +237,6 @@ def apply_stock(products: DataFrame, items: DataFrame, orders: DataFrame) -> Dat
         F.date_trunc("hour", F.col("o1")),
         F.to_date(F.col("o1")),
     )
-    return res.select(F.col("product_id").alias("id"), "opening_stock", "closing_stock", "lines_applied", "lines_skipped")
+    return res.select(
+        F.col("product_id").alias("id"), "opening_stock", "closing_stock", "lines_applied", "lines_skipped"
+    )

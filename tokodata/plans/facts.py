@@ -143,6 +143,11 @@ def per_order(lines: DataFrame, keys: list[Column | str]) -> DataFrame:
     return lines.groupBy(*keys, "order_id").agg(*sums)
 
 
+def sum_or_zero(c: Column) -> Column:
+    """Sum as BIGINT, 0 when there is nothing (or only NULL) to add."""
+    return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+
 def measures(orders_frame: DataFrame) -> list[Column]:
     """order_count, revenue, cost, gross_profit over a per-order frame, 0 when empty."""
     out = [

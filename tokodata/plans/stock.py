@@ -83,7 +83,10 @@ def replay_stock(
         )
     )
     identity = "transform(sequence(0, R0), r -> named_struct('s', r, 'n', 0L))"
-    step = "(t, x) -> transform(t, e -> IF(e.s >= x.quantity, named_struct('s', e.s - x.quantity, 'n', e.n + 1L), e))"
+    step = (
+        "(t, x) -> transform(t, e -> IF(e.s >= x.quantity, "
+        "named_struct('s', e.s - x.quantity, 'n', e.n + 1L), e))"
+    )
     fine_tables = tail.groupBy("product_id", "coarse", "fine", "R0").agg(
         F.expr(
             f"aggregate(array_sort(collect_list(struct(o1, o2, quantity))), {identity}, {step})"

@@ -55,11 +55,15 @@ def start_payment_state(
     return writer.start()
 
 
+def _state_fields():
+    return F.struct("seq", "ts", "transaction_status", "fraud_status", "transaction_id")
+
+
 def current_payment_states(spark: SparkSession, changelog: str) -> DataFrame:
     """Current state per order number from the changelog (latest batch wins)."""
     log = spark.read.parquet(changelog)
     win = log.groupBy("order_number").agg(
-        F.max_by(F.struct("seq", "ts", "transaction_status", "fraud_status", "transaction_id"), "batch_id").alias("w")
+        F.max_by(_state_fields(), "batch_id").alias("w")
     ).select("order_number", "w.*")
     status, payment = gateway_state(F.col("transaction_status"), F.col("fraud_status"))
     return win.select(
