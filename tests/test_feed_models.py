@@ -189,8 +189,8 @@ def test_account_feed_matches_model(spark, scale):
             state[nid] = {
                 "id": nid, "name": trim(c["name"]), "email": trim(c["email"]),
                 "phone": None if blank(c["phone"]) else trim(c["phone"]),
-                "role": "user" if a == "signup" or blank(c["role"]) else c["role"],
-                "status": "active" if a == "signup" or blank(c["status"]) else c["status"],
+                "role": "user" if a == "signup" or c["role"] in (None, "") else c["role"],
+                "status": "active" if a == "signup" or c["status"] in (None, "") else c["status"],
                 "created_at": c["ts"], "updated_at": None,
             }
         elif i not in state or i not in accounts:
@@ -198,7 +198,7 @@ def test_account_feed_matches_model(spark, scale):
         elif a == "update" and upd.get(c["seq"]) is None:
             s = state[i]
             s.update(name=trim(c["name"]), email=trim(c["email"]), phone=trim(c["phone"]),
-                     role=trim(c["role"]), status="active" if blank(c["status"]) else c["status"],
+                     role=trim(c["role"]), status="active" if c["status"] in (None, "") else c["status"],
                      updated_at=c["ts"])
         elif a == "profile" and prof.get(c["seq"]) is None:
             s = state[i]

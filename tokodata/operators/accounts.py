@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokodata.functions.text import contains_any, empty_to_null, is_blank, trim_ws
+from tokodata.functions.text import contains_any, empty_to_null, is_blank, is_empty, trim_ws
 from tokodata.operators.catalog import flip_status
 from tokodata.plans.ordering import earliest_per_key, latest_per_key, with_position
 
@@ -119,8 +119,8 @@ def register_accounts(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     return r.select(
         "seq", ok.alias("accepted"), "reason",
         keep(trim_ws("name")).alias("name"), keep(trim_ws("email")).alias("email"),
-        keep(F.when(signup | is_blank("role"), F.lit("user")).otherwise(F.col("role"))).alias("role"),
-        keep(F.when(signup | is_blank("status"), F.lit("active")).otherwise(F.col("status"))).alias("status"),
+        keep(F.when(signup | is_empty("role"), F.lit("user")).otherwise(F.col("role"))).alias("role"),
+        keep(F.when(signup | is_empty("status"), F.lit("active")).otherwise(F.col("status"))).alias("status"),
         keep(empty_to_null(trim_ws("phone"))).alias("phone"),
         "ts",
     )
@@ -177,7 +177,7 @@ def winning_updates(reviewed: DataFrame) -> DataFrame:
     return win.select(
         "id", trim_ws("name").alias("name"), trim_ws("email").alias("email"),
         trim_ws("phone").alias("phone"), trim_ws("role").alias("role"),
-        F.when(is_blank("status"), F.lit("active")).otherwise(F.col("status")).alias("status"),
+        F.when(is_empty("status"), F.lit("active")).otherwise(F.col("status")).alias("status"),
         F.col("ts").alias("updated_at"),
     )
 
@@ -257,7 +257,7 @@ def accounts_after_changes(changes: DataFrame, accounts: DataFrame, orders: Data
     upd = review_updates(changes, accounts).filter(F.col("reason").isNull()).select(
         "id", "seq", "ts", trim_ws("name").alias("name"), trim_ws("email").alias("email"),
         trim_ws("phone").alias("phone"), trim_ws("role").alias("role"),
-        F.when(is_blank("status"), F.lit("active")).otherwise(F.col("status")).alias("status"),
+        F.when(is_empty("status"), F.lit("active")).otherwise(F.col("status")).alias("status"),
     )
     prof = update_profiles(changes, accounts).filter("accepted").join(
         changes.select("seq", "ts"), "seq"

@@ -12,7 +12,7 @@ o AS (SELECT c.*, CASE WHEN missing THEN 'missing' WHEN taken THEN 'email_taken'
 SELECT seq, reason IS NULL AS accepted, reason,
   CASE WHEN reason IS NULL THEN regexp_replace(name, '^\s+|\s+$', '', 'g') END AS name,
   CASE WHEN reason IS NULL THEN regexp_replace(email, '^\s+|\s+$', '', 'g') END AS email,
-  CASE WHEN reason IS NULL THEN (CASE WHEN action = 'signup' OR role IS NULL OR regexp_replace(role, '^\s+|\s+$', '', 'g') = '' THEN 'user' ELSE role END) END AS role,
-  CASE WHEN reason IS NULL THEN (CASE WHEN action = 'signup' OR status IS NULL OR regexp_replace(status, '^\s+|\s+$', '', 'g') = '' THEN 'active' ELSE status END) END AS status,
+  CASE WHEN reason IS NULL THEN (CASE WHEN action = 'signup' OR role IS NULL OR role = '' THEN 'user' ELSE role END) END AS role,
+  CASE WHEN reason IS NULL THEN (CASE WHEN action = 'signup' OR status IS NULL OR status = '' THEN 'active' ELSE status END) END AS status,
   CASE WHEN reason IS NULL THEN nullif(regexp_replace(phone, '^\s+|\s+$', '', 'g'), '') END AS phone
 FROM o

@@ -10,6 +10,6 @@ ok AS (SELECT t.* FROM t LEFT JOIN cl ON cl.ek = t.ek WHERE NOT taken AND (cl.cl
 w AS (SELECT * FROM ok QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1)
 SELECT id, regexp_replace(name, '^\s+|\s+$', '', 'g') AS name, regexp_replace(email, '^\s+|\s+$', '', 'g') AS email,
   regexp_replace(phone, '^\s+|\s+$', '', 'g') AS phone, regexp_replace(role, '^\s+|\s+$', '', 'g') AS role,
-  CASE WHEN status IS NULL OR regexp_replace(status, '^\s+|\s+$', '', 'g') = '' THEN 'active' ELSE status END AS status,
+  CASE WHEN status IS NULL OR status = '' THEN 'active' ELSE status END AS status,
   ts AS updated_at
 FROM w
