@@ -218,3 +218,14 @@ def test_codes_do_not_cut_or_do_cut(spark):
     u = conform(spark.createDataFrame([(1, "a@b.c")], "id long, email string"), "accounts")
     assert finance.revenue_by_order(o, i, p, AS_OF).first().code == "TRX-123456"
     assert orders.orders_with_items(o, i, u).first().code == "ORD-1234567"
+
+
+def test_calendar_week_rules(spark, shop):
+    from tokodata.plans.periods import report_calendar
+
+    o = shop[0]
+    shop_rule = {r.day: r.week_start for r in report_calendar(o).collect()}
+    iso_rule = {r.day: r.week_start for r in report_calendar(o, "iso").collect()}
+    assert shop_rule[dt.date(2024, 3, 13)] == iso_rule[dt.date(2024, 3, 13)] == dt.date(2024, 3, 11)
+    with pytest.raises(ValueError):
+        report_calendar(o, "sunday")
