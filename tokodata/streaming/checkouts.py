@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from tokodata.operators import intake
-from tokodata.sources.publish import MARKER, RunWriter
+from tokodata.sources.publish import MARKER, RunWriter, is_published
 
 
 def _published_batches(spark: SparkSession, folder: str) -> list[int]:
@@ -29,6 +29,15 @@ def _published_batches(spark: SparkSession, folder: str) -> list[int]:
     return sorted(r.b for r in found.collect())
 
 
+def _previous_batch(spark: SparkSession, folder: str, batch_id: int) -> int | None:
+    """The latest published batch before `batch_id`: normally the one just
+    before it, so the marker listing is only a fallback."""
+    if batch_id > 0 and is_published(spark, f"{folder}/batch={batch_id - 1}"):
+        return batch_id - 1
+    earlier = [b for b in _published_batches(spark, folder) if b < batch_id]
+    return earlier[-1] if earlier else None
+
+
 def start_checkout_stream(
     spark: SparkSession, checkouts: DataFrame, products: DataFrame, folder: str, checkpoint: str,
     id_offset: int = 0, available_now: bool = True,
@@ -41,10 +50,8 @@ def start_checkout_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         w = RunWriter(spark, "checkout_stream", f"{folder}/batch={batch_id}", replace=True)
-        earlier = [b for b in _published_batches(spark, folder) if b < batch_id]
-        stock = (
-            spark.read.parquet(f"{folder}/batch={earlier[-1]}/products") if earlier else products
-        )
+        previous = _previous_batch(spark, folder, batch_id)
+        stock = products if previous is None else spark.read.parquet(f"{folder}/batch={previous}/products")
         reviewed = w.stage("requests", intake.review_checkouts(batch))
         headers = w.stage("accepted", intake.new_orders_by_seq(reviewed, id_offset))
         lines = w.stage("new_lines", intake.new_lines(reviewed, headers))
