@@ -229,3 +229,15 @@ def test_calendar_week_rules(spark, shop):
     assert shop_rule[dt.date(2024, 3, 13)] == iso_rule[dt.date(2024, 3, 13)] == dt.date(2024, 3, 11)
     with pytest.raises(ValueError):
         report_calendar(o, "sunday")
+
+
+def test_deep_pages_match_top_k_pages(spark):
+    from tests.support import data_dir
+    from tokodata.sources.tables import load_table
+
+    o = load_table(spark, data_dir("odd"), "shop_orders")
+    for page, status in ((1, None), (7, None), (3, "pending")):
+        shallow = orders.page_orders(o, page, 20, status).collect()
+        deep = orders.page_orders(o, page, 20, status, top_k_depth=0).collect()
+        assert sorted(map(tuple, shallow)) == sorted(map(tuple, deep))
+        assert len(shallow) == 20

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tokodata.functions.text import contains_any, empty_to_null, padded_code
 from tokodata.plans import facts
+from tokodata.plans.ordering import with_position
 
 
 LINE_ARRAY = "array<struct<id:bigint,product_id:bigint,name:string,price:bigint,quantity:bigint>>"
@@ -179,21 +180,30 @@ def recent_orders(orders: DataFrame, items: DataFrame, k: int = 10) -> DataFrame
     )
 
 
+# Deepest row a page may end at and still be read with a top-k; deeper pages
+# use distributed positions so no task or driver holds offset + limit rows.
+TOP_K_PAGE_DEPTH = 100_000
+
+
 def page_orders(
-    orders: DataFrame, page: int = 1, limit: int = 20, status: str | None = None
+    orders: DataFrame, page: int = 1, limit: int = 20, status: str | None = None,
+    top_k_depth: int = TOP_K_PAGE_DEPTH,
 ) -> DataFrame:
     """One page of orders, newest first; total_count ignores the status filter."""
     f = orders if status is None else orders.filter(F.col("status") == status)
     order = [F.desc_nulls_last("created_at"), F.asc("id")]
     skip = (page - 1) * limit
-    rows = f.orderBy(*order).offset(skip).limit(limit).select(
-        "id", "order_number", "customer_name", "total", "status", "created_at"
-    )
-    ranked = rows.withColumn("position", F.row_number().over(Window.orderBy(*order)) + F.lit(skip))
+    cols = ["id", "order_number", "customer_name", "total", "status", "created_at"]
+    if skip + limit <= top_k_depth:
+        rows = f.orderBy(*order).offset(skip).limit(limit).select(*cols)
+        ranked = rows.withColumn("position", F.row_number().over(Window.orderBy(*order)) + F.lit(skip))
+    else:
+        ranked = with_position(f.select(*cols), order).filter(
+            (F.col("position") > skip) & (F.col("position") <= skip + limit)
+        )
     total = orders.agg(F.count("*").alias("total_count"))
     return ranked.crossJoin(total).select(
-        F.col("position").cast("bigint"), "id", "order_number", "customer_name", "total",
-        "status", "created_at", "total_count",
+        F.col("position").cast("bigint"), *cols, "total_count",
     )
 
 
