@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tokodata.functions.status import ORDER_STATUSES, gateway_state
 from tokodata.functions.text import is_blank, is_empty
-from tokodata.plans.facts import dimension
 from tokodata.plans.stock import replay_stock
 
 CANCEL_NOTE = " | Dibatalkan oleh customer. Alasan: "
@@ -220,12 +219,12 @@ def apply_stock(products: DataFrame, items: DataFrame, orders: DataFrame) -> Dat
 
     Lines: distinct, positive quantity, known product, known order (any status),
     ordered by the order's creation time (missing times last), then line id.
+    Lines of unknown products drop out in the replay's join to the stock.
     """
     heads = orders.select(F.col("id").alias("order_id"), "created_at")
     lines = (
         items.select("id", "order_id", "product_id", "quantity")
         .filter(F.col("quantity") > 0)
-        .join(dimension(products.select(F.col("id").alias("product_id"))), "product_id", "left_semi")
         .join(heads, "order_id")
         .dropDuplicates(["order_id", "id"])
     )
