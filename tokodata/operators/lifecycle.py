@@ -224,7 +224,7 @@ def apply_stock(products: DataFrame, items: DataFrame, orders: DataFrame) -> Dat
     heads = orders.select(F.col("id").alias("order_id"), "created_at")
     lines = (
         items.select("id", "order_id", "product_id", "quantity")
-        .filter(F.col("quantity") > 0)
+        .filter((F.col("quantity") > 0) & F.col("product_id").isNotNull())
         .join(heads, "order_id")
         .dropDuplicates(["order_id", "id"])
     )
