@@ -31,6 +31,8 @@ WORD = re.compile(r"[^ \t-\r]+")
 BASE = 0x9E3779B97F4A7C15
 #: Word hashes that a task remembers before it starts anew.
 REMEMBERED = 500_000
+#: Keys over which the rows of a frequent window are spread.
+SALTS = 8
 
 
 class WordHashes(dict):
@@ -146,30 +148,35 @@ def remove_repeats(docs: DataFrame, writer: RunWriter, doc_id: str = "doc_id", t
     runs = writer.stage("runs", keyed.select("_key", "_text").mapInPandas(
         _find_runs, "_key long, first int, count int, anchor long, content long"
     ))
-    anchors = runs.groupBy("anchor").agg(
+    # Counts are staged before they are joined, so that Spark can split frequent keys in the joins.
+    anchors = writer.stage("anchors", runs.groupBy("anchor").agg(
         F.count("*").alias("n"), F.min("content").alias("least"), F.max("content").alias("most"),
-    ).where("n > 1").select("anchor", (F.col("least") != F.col("most")).alias("branches"))
+    ).where("n > 1").select("anchor", (F.col("least") != F.col("most")).alias("branches")))
     repeated = writer.stage("repeated", runs.join(anchors, "anchor"))
     whole = F.shiftleft(F.col("first").cast("long"), 32).bitwiseOR(F.col("first") + F.col("count") - 1 + WINDOW)
 
     # At branches: runs with a twin are paths; one of them stands for all beside the single runs.
     branching = repeated.where("branches")
-    twins = branching.groupBy("anchor", "content").agg(
+    twins = writer.stage("twins", branching.groupBy("anchor", "content").agg(
         F.count("*").alias("n"), F.min(F.struct("_key", "first")).alias("stands"),
-    )
+    ))
     branching = writer.stage("branching", branching.join(twins, ["anchor", "content"]))
     compared = branching.where((F.col("n") == 1) | (F.struct("_key", "first") == F.col("stands")))
     wanted = compared.groupBy("_key").agg(F.collect_list(
         F.shiftleft(F.col("first").cast("long"), 32).bitwiseOR(F.col("count").cast("long"))
     ).alias("wanted"))
     windows = keyed.join(wanted, "_key").mapInPandas(_find_windows, "_key long, at long, content long, start long")
-    found = windows.groupBy("content", "start").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+    # A frequent window is spread over `SALTS` keys: each document asks at one of them.
+    windows = windows.withColumn("salt", F.pmod(F.xxhash64("_key"), F.lit(SALTS)))
+    found = windows.groupBy("content", "start").agg(F.count("*").alias("n")).where("n > 1").select(
+        "content", "start", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))).alias("salt")
+    )
     single = F.shiftleft("at", 32).bitwiseOR(F.col("at") + WINDOW)
 
     spans = (
         repeated.where("NOT branches").select("_key", whole.alias("span"))
         .unionByName(branching.where("n > 1").select("_key", whole.alias("span")))
-        .unionByName(windows.join(found, ["content", "start"]).select("_key", single.alias("span")))
+        .unionByName(windows.join(found, ["content", "start", "salt"]).select("_key", single.alias("span")))
         .groupBy("_key").agg(F.collect_list("span").alias("_spans"))
     )
 
