@@ -13,7 +13,7 @@ import duckdb
 SHOP_TABLES = [
     "products", "accounts", "shop_orders", "order_items", "checkouts",
     "payment_notifications", "gateway_results", "order_actions", "product_changes",
-    "account_changes", "cart_events",
+    "account_changes", "cart_events", "request_log", "payment_callbacks", "order_lookups",
 ]
 
 

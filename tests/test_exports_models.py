@@ -85,23 +85,21 @@ def test_cart_totals(spark, scale):
 
 
 def test_manual_payment_log(spark):
-    rows = table("odd", "payment_notifications")
     got = sorted((r.seq, r.order_number, r.payment_method, r.amount, r.status, r.transaction_id,
                   json.loads(r.response_data)) for r in jobs.manual_payment_log(spark, data_dir("odd")).collect())
-    fields = ["order_id", "transaction_status", "fraud_status", "payment_type", "gross_amount", "transaction_id"]
     want = []
-    for n in rows:
-        merged = {f: n[f] for f in fields}
-        amount = Decimal(0) if n["gross_amount"] in (None, "") else None
-        if amount is None:
-            try:
-                amount = Decimal(n["gross_amount"].strip()).quantize(Decimal("0.01"))
-            except Exception:
-                amount = None
-        want.append((n["seq"], n["order_id"] or "unknown", n["payment_type"] or "manual", amount,
-                     n["transaction_status"] or "unknown", n["transaction_id"] or "unknown", merged))
+    for n in table("odd", "payment_callbacks"):
+        merged = {f["name"]: f["value"] for part in ("body", "query") for f in n[part] or []}
+        posted = merged.get("gross_amount")
+        try:
+            amount = Decimal(0) if posted in (None, "") else Decimal(posted.strip()).quantize(Decimal("0.01"))
+        except Exception:
+            amount = None
+        want.append((n["seq"], merged.get("order_id") or "unknown", merged.get("payment_type") or "manual", amount,
+                     merged.get("transaction_status") or "unknown", merged.get("transaction_id") or "unknown",
+                     {k: v for k, v in merged.items() if v is not None}))
     assert [w[:6] for w in sorted(want, key=repr)] == [g[:6] for g in sorted(got, key=repr)]
-    assert all(g[6] == w[6] for g, w in zip(sorted(got, key=repr), sorted(want, key=repr)))
+    assert all({k: v for k, v in g[6].items() if v is not None} == w[6] for g, w in zip(sorted(got, key=repr), sorted(want, key=repr)))
 
 
 def compact(v):

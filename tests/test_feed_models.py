@@ -42,25 +42,31 @@ def test_order_replay_matches_model(spark, scale):
     for o in orders.values():
         by_number.setdefault(o["order_number"], []).append(o["id"])
     events = []
+    arrived = {"notification_seq": {}, "action_seq": {}}
+    for r in table(scale, "request_log"):
+        for feed, first in arrived.items():
+            if r[feed] is not None:
+                first[r[feed]] = min(first.get(r[feed], r["arrival"]), r["arrival"])
     seen = set()
     for n in table(scale, "payment_notifications"):
-        if n["seq"] in seen or n["order_id"] in (None, ""):
+        at = arrived["notification_seq"].get(n["seq"])
+        if n["seq"] in seen or n["order_id"] in (None, "") or at is None:
             continue
         seen.add(n["seq"])
         for oid in by_number.get(n["order_id"], []):
-            events.append(((n["ts"] or LATE, 0, n["seq"]), oid, "gw", gateway(n["transaction_status"], n["fraud_status"])))
+            events.append(((at, 0), oid, "gw", gateway(n["transaction_status"], n["fraud_status"])))
     for a in table(scale, "order_actions"):
-        o = orders.get(a["order_id"])
-        key = (a["ts"] or LATE, 1 if a["action"] == "status" else 2, a["seq"])
-        if a["action"] == "status" and a["status"] in STATUSES and o:
-            events.append((key, a["order_id"], "admin", a["status"]))
-        elif a["action"] in ("cancel", "cancel_reason") and o and a["user_id"] is not None \
+        o, at = orders.get(a["order_id"]), arrived["action_seq"].get(a["seq"])
+        if o is None or at is None:
+            continue
+        if a["action"] == "status" and a["status"] in STATUSES:
+            events.append(((at, 1), a["order_id"], "admin", a["status"]))
+        elif a["action"] in ("cancel", "cancel_reason") and a["user_id"] is not None \
                 and a["user_id"] == o["user_id"] and (a["action"] == "cancel" or not blank(a["reason"])):
-            events.append((key, a["order_id"], "cancel", None))
-    state = {}
+            events.append(((at, 1), a["order_id"], "cancel", None))
+    state = {i: [o["status"], o["payment_status"], False] for i, o in orders.items()}
     for key, oid, kind, value in sorted(events, key=lambda e: e[0]):
-        o = orders[oid]
-        st = state.setdefault(oid, [o["status"], o["payment_status"], False])
+        st = state[oid]
         if kind == "gw":
             st[0], st[1], st[2] = value[0], value[1], False
         elif kind == "admin":

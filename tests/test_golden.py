@@ -182,11 +182,13 @@ def test_replay_cancel_then_settle_and_reverse(spark, shop):
     late = conform(spark.createDataFrame(
         [(1, ts("2024-03-14 09:00:00"), "N5", "settlement")],
         "seq long, ts timestamp_ntz, order_id string, transaction_status string"), "payment_notifications")
-    first = lifecycle.order_event_replay(o, late, acts).filter("id = 5").first()
+    log = "arrival long, notification_seq long, action_seq long"
+    cancel_first = spark.createDataFrame([(1, None, 1), (2, 1, None)], log)
+    first = lifecycle.order_event_replay(o, late, acts, cancel_first).filter("id = 5").first()
     assert (first.status, first.cancelled_by_customer) == ("completed", False)
-    early = late.withColumn("ts", F.lit(ts("2024-03-14 07:00:00")))
-    second = lifecycle.order_event_replay(o, early, acts).filter("id = 5").first()
-    assert (second.status, second.cancelled_by_customer) == ("completed", False)
+    never_paid = spark.createDataFrame([(1, None, 1)], log)
+    second = lifecycle.order_event_replay(o, late, acts, never_paid).filter("id = 5").first()
+    assert (second.status, second.cancelled_by_customer) == ("cancelled", True)
     accepted_first = lifecycle.apply_cancellations(acts, o).first().accepted
     assert accepted_first
 
@@ -231,13 +233,13 @@ def test_calendar_week_rules(spark, shop):
         report_calendar(o, "sunday")
 
 
-def test_deep_pages_match_top_k_pages(spark):
+def test_pages_follow_each_other(spark):
     from tests.support import data_dir
     from tokodata.sources.tables import load_table
 
     o = load_table(spark, data_dir("odd"), "shop_orders")
     for page, status in ((1, None), (7, None), (3, "pending")):
-        shallow = orders.page_orders(o, page, 20, status).collect()
-        deep = orders.page_orders(o, page, 20, status, top_k_depth=0).collect()
-        assert sorted(map(tuple, shallow)) == sorted(map(tuple, deep))
-        assert len(shallow) == 20
+        chosen = o if status is None else o.filter(F.col("status") == status)
+        want = chosen.orderBy(F.desc_nulls_last("created_at"), "id").limit(page * 20).collect()[-20:]
+        got = sorted(orders.page_orders(o, page, 20, status).collect())
+        assert [(r.position, r.id) for r in got] == [((page - 1) * 20 + i + 1, r.id) for i, r in enumerate(want)]

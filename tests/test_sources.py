@@ -60,10 +60,12 @@ def test_publish_is_all_or_nothing(spark):
 @given(st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 5)), st.integers(0, 10_000)),
                 min_size=0, max_size=80, unique_by=lambda x: x[1]))
 def test_with_position_matches_sorted_order(spark, rows):
-    df = spark.createDataFrame(rows or [(0, -1)], "k int, id long")
+    day = dt.datetime(2024, 3, 1)
+    timed = [(None if k is None else day + dt.timedelta(minutes=25 * k), i) for k, i in rows]
+    df = spark.createDataFrame(timed or [(day, -1)], "created_at timestamp_ntz, id long")
     if not rows:
         df = df.limit(0)
-    ranked = with_position(df.repartition(7), [F.desc_nulls_last("k"), F.asc("id")])
+    ranked = with_position(df.repartition(7))
     got = sorted((r.position, r.id) for r in ranked.collect())
     order = sorted(rows, key=lambda r: (r[0] is None, -(r[0] or 0), r[1]))
     assert got == [(i + 1, r[1]) for i, r in enumerate(order)]

@@ -20,7 +20,6 @@ INDONESIAN_MONTHS = [
 ]
 
 # Indonesian weekday names, Monday to Sunday.
-INDONESIAN_WEEKDAYS = ["Senin", "Selasa", "Rabu", "Kamis", "Jumat", "Sabtu", "Minggu"]
 
 
 def year_week_start(year: Column, week: Column) -> Column:
@@ -29,11 +28,6 @@ def year_week_start(year: Column, week: Column) -> Column:
     return F.date_add(F.trunc(jan1, "week"), (week - 1) * 7)
 
 
-def shop_week_start(day: Column) -> Column:
-    """Start of the shop's week for a date: ISO week number on the calendar year."""
-    return year_week_start(F.year(day), F.weekofyear(day))
-
-
 def iso_week_start(day: Column) -> Column:
     """The Monday on or before the date."""
     return F.trunc(day, "week")
@@ -91,7 +85,3 @@ def py_months_back(day: dt.date, months: int = 1) -> dt.date:
     first = dt.date(y, m + 1, 1)
     last = (py_next_month(first) - dt.timedelta(days=1)).day
     return first.replace(day=min(day.day, last))
-
-
-def as_date(value: dt.date | str) -> dt.date:
-    return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)

@@ -8,6 +8,7 @@ others to run a job for a different date or period.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tokodata.operators import (
     accounts,
     carts,
     catalog,
+    customers,
     dashboard,
     exports,
     finance,
@@ -26,6 +28,7 @@ from tokodata.operators import (
 )
 from tokodata.plans import periods
 from tokodata.plans.ordering import latest_per_key
+from tokodata.sources import publish
 from tokodata.sources.publish import RunWriter, new_run
 from tokodata.sources.schemas import PAYMENT_LOG
 from tokodata.streaming import checkouts as stream_checkouts
@@ -399,7 +402,9 @@ def update_profiles(spark: SparkSession, location: str) -> DataFrame:
     w = RunWriter(spark, "update_profiles")
     outcome = w.stage("outcomes", accounts.update_profiles(shop.account_changes, shop.accounts))
     latest = latest_per_key(
-        outcome.filter("accepted").select("id", "seq", "name", "email", "phone"), "id"
+        outcome.filter("accepted").select("id", "seq", "name", "email", "phone").join(
+            shop.account_changes.select("seq", F.col("ts").alias("updated_at")), "seq"
+        ), "id",
     ).drop("seq")
     w.stage("accounts", accounts.apply_account_rows(shop.accounts, latest))
     w.commit()
@@ -490,9 +495,9 @@ def payment_notification_intake(spark: SparkSession, location: str) -> DataFrame
 
 
 def manual_payment_log(spark: SparkSession, location: str) -> DataFrame:
-    """Log rows for manually posted callbacks with `body` and `query` maps."""
+    """Log rows for manually posted callbacks with `body` and `query` fields."""
     shop = load_shop(spark, location)
-    return payments.manual_payment_log(payments.callbacks_from_notifications(shop.payment_notifications))
+    return payments.manual_payment_log(shop.payment_callbacks)
 
 
 def apply_status_changes(spark: SparkSession, location: str) -> DataFrame:
@@ -517,10 +522,18 @@ def apply_cancellations(spark: SparkSession, location: str) -> DataFrame:
 
 
 def order_action_replay(spark: SparkSession, location: str) -> DataFrame:
-    """Final status of each order touched by gateway notifications, admin status changes or
-    customer cancellations, interleaved by event time (then seq)."""
-    shop = load_shop(spark, location)
-    return lifecycle.order_event_replay(shop.shop_orders, shop.payment_notifications, shop.order_actions)
+    """Final status of each order after notifications, admin status changes and customer
+    cancellations in their order of arrival; writes the updated order headers."""
+    shop = load_shop(spark, location)
+    w = RunWriter(spark, "order_action_replay")
+    final = w.stage("outcomes", lifecycle.order_event_replay(
+        shop.shop_orders, shop.payment_notifications, shop.order_actions, shop.request_log
+    ))
+    w.stage("shop_orders", lifecycle.replayed_orders(
+        shop.shop_orders, final, shop.payment_notifications, shop.order_actions, shop.request_log
+    ))
+    w.commit()
+    return final
 
 
 def delete_orders(spark: SparkSession, location: str) -> DataFrame:
@@ -644,3 +657,49 @@ def best_sellers(spark: SparkSession, location: str, as_of: dt.date = REPORT_DAT
 def top_product_units(spark: SparkSession, location: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Units summed over the week's k best sellers (0 when nothing sold)."""
     return finance.top_product_units(*_facts(spark, location), as_of)
+
+
+def customer_orders_by_key(spark: SparkSession, location: str) -> DataFrame:
+    """Customers' lookups of their own orders; other customers' orders stay hidden."""
+    shop = load_shop(spark, location)
+    return orders.customer_orders_by_key(shop.order_lookups, shop.shop_orders)
+
+
+def users_by_id(spark: SparkSession, location: str, role: str | None = "user") -> DataFrame:
+    """Profiles of the accounts that asked for an order, only those with the given role."""
+    shop = load_shop(spark, location)
+    return accounts.users_by_id(shop.accounts, shop.order_lookups, role)
+
+
+def bought_together(spark: SparkSession, location: str) -> DataFrame:
+    """Pairs of products that completed orders hold together, with their lift."""
+    shop = load_shop(spark, location)
+    return customers.bought_together(shop.shop_orders, shop.order_items)
+
+
+def customer_cohorts(spark: SparkSession, location: str) -> DataFrame:
+    """Retention and spending of accounts by the month of their first purchase."""
+    shop = load_shop(spark, location)
+    return customers.customer_cohorts(shop.shop_orders, shop.order_items)
+
+
+def payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Disagreements between the order book and the payment gateway."""
+    shop = load_shop(spark, location)
+    return customers.payment_reconciliation(shop.shop_orders, shop.payment_notifications)
+
+
+def write_shop(spark: SparkSession, location: str) -> DataFrame:
+    """Store products, accounts, orders and lines together, the last two by order month;
+    returns the rows and ids stored per table and month."""
+    shop = load_shop(spark, location)
+    names = ["products", "accounts", "shop_orders", "order_items"]
+    run = publish.write_shop(spark, {n: shop.table(n) for n in names}, new_run(spark, "write_shop"))
+    counts = []
+    for name in names:
+        stored = load_shop(spark, run).table(name)
+        month = F.col("order_month") if "order_month" in stored.columns else F.lit(None).cast("date")
+        counts.append(stored.groupBy(month.alias("order_month")).agg(
+            F.count("*").alias("rows"), F.count_distinct("id").alias("ids")
+        ).select(F.lit(name).alias("table_name"), "order_month", "rows", "ids"))
+    return functools.reduce(DataFrame.unionByName, counts)

@@ -27,13 +27,14 @@ def list_users(accounts: DataFrame) -> DataFrame:
     """Accounts newest first with an active flag."""
     active = F.coalesce(F.col("status") == "active", F.lit(False))
     base = accounts.select(*LISTED, active.alias("is_active"), "created_at")
-    ranked = with_position(base, [F.desc_nulls_last("created_at"), F.asc("id")])
+    ranked = with_position(base)
     return ranked.select("position", *LISTED, "is_active", "created_at")
 
 
-def email_holders(accounts: DataFrame) -> DataFrame:
-    """Per normalised email: the lowest and second-lowest account id."""
-    a = accounts.filter(~is_blank("email")).select(norm_email("email").alias("email_key"), "id")
+def email_holders(accounts: DataFrame, blank: bool = False) -> DataFrame:
+    """Per normalised email: the lowest and second-lowest account id. With `blank`,
+    an email of white space counts like any other."""
+    a = accounts.filter(F.col("email").isNotNull() if blank else ~is_blank("email")).select(norm_email("email").alias("email_key"), "id")
     w = Window.partitionBy("email_key").orderBy("id")
     top2 = a.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= 2)
     return top2.groupBy("email_key").agg(
@@ -54,13 +55,13 @@ def users_by_key(accounts: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def users_by_id(accounts: DataFrame, keys: DataFrame, role: str | None = None) -> DataFrame:
-    """Profiles for a table of account ids; with `role`, only accounts of that role."""
-    k = keys.select(F.col("id").cast("bigint")).filter(F.col("id").isNotNull()).distinct()
+    """Profiles for a table of account ids (`user_id`); with `role`, an account with
+    another role looks like one that does not exist."""
+    shown = ["name", "email", "phone", "role", "created_at", "updated_at"]
+    k = keys.select("user_id").filter(F.col("user_id").isNotNull()).distinct()
     a = accounts if role is None else accounts.filter(F.col("role") == role)
-    prof = a.select("id", "name", "email", "phone", "role", "status", F.lit(True).alias("found"))
-    return k.join(prof, "id", "left").select(
-        "id", F.coalesce("found", F.lit(False)).alias("found"), "name", "email", "phone", "role", "status"
-    )
+    profiles = a.select(F.col("id").alias("user_id"), F.lit(True).alias("found"), *shown)
+    return k.join(profiles, "user_id", "left").select("user_id", F.coalesce("found", F.lit(False)).alias("found"), *shown)
 
 
 def search_users(accounts: DataFrame, term: str | None) -> DataFrame:
@@ -146,8 +147,8 @@ def review_updates(changes: DataFrame, accounts: DataFrame) -> DataFrame:
     or as email_claimed if an earlier edit of a different account claims it.
     """
     ed = changes.filter(F.col("action") == "update").join(accounts.select("id"), "id", "left_semi")
-    ed = ed.withColumn("email_key", F.when(~is_blank("email"), norm_email("email")))
-    j = ed.join(email_holders(accounts), "email_key", "left")
+    ed = ed.withColumn("email_key", norm_email("email"))
+    j = ed.join(email_holders(accounts, blank=True), "email_key", "left")
     other = F.col("holder1").isNotNull() & (
         (F.col("holder1") != F.col("id")) | F.col("holder2").isNotNull()
     )
@@ -199,7 +200,7 @@ def update_profiles(changes: DataFrame, accounts: DataFrame) -> DataFrame:
         F.when(name_missing, F.lit("name_required")),
         F.when(email_missing, F.lit("email_required")),
         F.when(~name_missing & ~email_missing & taken, F.lit("email_taken")),
-        F.when(~name_missing & ~email_missing & F.col("known").isNull(), F.lit("unknown_account")),
+        F.when(F.col("known").isNull(), F.lit("unknown_account")),
     ))
     j = j.withColumn("errors", F.when(F.size(errs) > 0, F.array_join(errs, ", ")))
     ok = F.col("errors").isNull()

@@ -20,7 +20,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tokodata.plans.facts import dimension
 
 # Arrival numbers (seq) per fine slice of a line's events, and fine slices per coarse slice.
 SEQ_SLICE = 4096
@@ -37,9 +36,7 @@ def cart_lines(
     removes = ev.filter(F.col("action") == "remove").groupBy("cart_id", "product_id").agg(
         F.max("seq").alias("remove_seq")
     )
-    active = dimension(
-        products.filter(F.col("status") == "active").select(F.col("id").alias("product_id"))
-    )
+    active = products.filter(F.col("status") == "active").select(F.col("id").alias("product_id"))
     steps = (
         ev.filter(F.col("action").isin("add", "change") & F.col("product_id").isNotNull())
         .join(active, "product_id", "left_semi")
@@ -103,7 +100,7 @@ def cart_lines(
 
 def cart_totals(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Per cart: units, total at current prices and the checkout item list."""
-    p = dimension(products.select(F.col("id").alias("product_id"), "name", "price"))
+    p = products.select(F.col("id").alias("product_id"), "name", "price")
     j = lines.join(p, "product_id", "left")
     return j.groupBy("cart_id").agg(
         F.sum("quantity").cast("bigint").alias("units"),

@@ -21,9 +21,7 @@ LISTED = ["id", "name", "description", "price", "image", "category", "status", "
 
 def list_products(products: DataFrame) -> DataFrame:
     """Catalogue columns without cost or stock, newest first (NULL last)."""
-    ranked = with_position(
-        products.select(*LISTED), [F.desc_nulls_last("created_at"), F.asc("id")]
-    )
+    ranked = with_position(products.select(*LISTED))
     return ranked.select("position", *LISTED)
 
 

@@ -53,9 +53,7 @@ def customer_growth(accounts: DataFrame, as_of: dt.date) -> DataFrame:
 def _sold_per_order(orders, items, lo, hi, products=None):
     lines = facts.sold_lines(orders, items, lo, hi)
     if products is not None:
-        costs = facts.dimension(
-            products.select(F.col("id").alias("product_id"), "unit_cost", F.lit(True).alias("known"))
-        )
+        costs = products.select(F.col("id").alias("product_id"), "unit_cost", F.lit(True).alias("known"))
         lines = lines.join(costs, "product_id", "left").select(
             "*",
             F.when(F.col("known"), F.col("price") * F.col("quantity")).alias("known_revenue"),

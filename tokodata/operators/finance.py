@@ -54,12 +54,12 @@ def _period_report(
     lines = facts.costed_lines(orders, items, products, period.start, period.end)
     po = facts.per_order(lines, [detail_key.alias("key")])
     detail = facts.summarize(po, ["key"]).select(
-        F.lit(False).alias("is_total"), *detail_cols, *_measures_out()
+        F.lit(False).alias("is_total"), *detail_cols, *_measures_out(), F.col("key").alias("_key")
     )
     total = facts.summarize(po, []).select(
-        F.lit(True).alias("is_total"), *total_cols, *_measures_out()
+        F.lit(True).alias("is_total"), *total_cols, *_measures_out(), F.lit(None).alias("_key")
     )
-    return detail.unionByName(total)
+    return detail.unionByName(total).orderBy("is_total", "_key").drop("_key")
 
 
 def daily_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
@@ -208,6 +208,7 @@ def revenue_detail(
         daily.select("*", F.explode(F.array(*tags)).alias("mode"))
         .filter(F.col("mode").isNotNull())
         .select("mode", "day", F.date_format("day", "dd MMM yyyy").alias("label"), *_measures_out())
+        .orderBy("mode", F.desc("day"))
     )
 
 
@@ -234,7 +235,7 @@ def _sold_with_headers(
     sold lines and, given products, cost of lines whose product exists."""
     lines = facts.sold_lines(orders, items, lo, hi, keep_empty_orders=True)
     if products is not None:
-        costs = facts.dimension(products.select(F.col("id").alias("product_id"), "unit_cost"))
+        costs = products.select(F.col("id").alias("product_id"), "unit_cost")
         lines = lines.join(costs, "product_id", "left")
     po = facts.per_order(lines, [_day().alias("day")])
     return po
@@ -370,7 +371,7 @@ def top_products(
 ) -> DataFrame:
     """The k best sellers by units in every Monday-to-Sunday week."""
     top = rank_top(product_week_figures(orders, items, products), ["week_start"], k)
-    names = facts.dimension(products.select(F.col("id").alias("product_id"), "name"))
+    names = products.select(F.col("id").alias("product_id"), "name")
     return top.join(names, "product_id", "left").select(
         "week_start", F.col("rank").cast("int"), "product_id", "name", "units", "revenue", "profit"
     )
@@ -462,7 +463,7 @@ def best_sellers(
     )
     top = per.orderBy(F.desc("units"), "product_id").limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("units"), "product_id")))
-    names = facts.dimension(products.select(F.col("id").alias("product_id"), "name"))
+    names = products.select(F.col("id").alias("product_id"), "name")
     return ranked.join(names, "product_id", "left").select(
         F.col("rank").cast("int"), "product_id", "name", "units", "revenue", "profit"
     )

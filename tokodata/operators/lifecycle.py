@@ -106,60 +106,85 @@ def cancelled_orders(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def order_event_replay(orders: DataFrame, notifications: DataFrame, actions: DataFrame) -> DataFrame:
-    """Final status of each order touched by gateway notifications, admin status
-    changes or customer cancellations, interleaved by event time (then seq).
+def order_event_replay(
+    orders: DataFrame, notifications: DataFrame, actions: DataFrame, request_log: DataFrame
+) -> DataFrame:
+    """Final status of every order after gateway notifications, admin status changes
+    and customer cancellations, in the order in which `request_log` says they arrived.
 
-    Notifications and admin changes set the status whatever it was; a customer
-    cancellation takes effect only on a pending order. So the final status is
-    the last unconditional status, turned into `cancelled` when a well-formed
+    A request acts once, at its lowest arrival; one that was never logged does
+    nothing. Notifications and admin changes set the status whatever it was; a
+    customer cancellation takes effect only on a pending order. So the final status
+    is the last unconditional status, turned into `cancelled` when a well-formed
     cancellation follows it while it is pending.
     """
     heads = orders.select(
         F.col("id").alias("order_id"), "order_number", F.col("status").alias("original_status"),
         F.col("payment_status").alias("original_payment"),
     )
-    notes = notifications.filter(~is_empty("order_id")).dropDuplicates(["seq"])
+
+    def arrivals(column: str, source: int) -> DataFrame:
+        first = request_log.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("seq")).agg(
+            F.min("arrival").alias("arrival")
+        )
+        return first.select("seq", F.struct("arrival", F.lit(source).alias("source"), "seq").alias("at"))
+
+    notes = notifications.filter(~is_empty("order_id")).dropDuplicates(["seq"]).join(
+        arrivals("notification_seq", 0), "seq"
+    )
     n_status, n_payment = gateway_state(F.col("transaction_status"), F.col("fraud_status"))
     from_gateway = notes.select(
-        F.col("order_id").alias("order_number"), "ts", "seq",
-        n_status.alias("status"), n_payment.alias("payment_status"), F.lit(0).alias("source"),
+        F.col("order_id").alias("order_number"), n_status.alias("status"), n_payment.alias("payment_status"), "at",
     ).join(heads.select("order_id", "order_number"), "order_number").drop("order_number")
-    admin = review_status_changes(actions, orders).filter(F.col("outcome") != "bad_status").filter(
-        F.col("outcome") != "unknown_order"
-    ).select(
-        "order_id", "ts", "seq", "status", F.lit(None).cast("string").alias("payment_status"),
-        F.lit(1).alias("source"),
-    )
-    events = from_gateway.unionByName(admin).withColumn(
-        "at", F.struct(F.coalesce("ts", F.lit(LAST_TIME).cast("timestamp_ntz")).alias("t"), "source", "seq")
+    logged = arrivals("action_seq", 1)
+    reviewed = review_status_changes(actions, orders).filter(~F.col("outcome").isin("bad_status", "unknown_order"))
+    admin = reviewed.join(logged, "seq").select(
+        "order_id", "status", F.lit(None).cast("string").alias("payment_status"), "at"
     )
-    last_set = events.groupBy("order_id").agg(
+    last_set = from_gateway.unionByName(admin).groupBy("order_id").agg(
         F.max_by(F.struct("status", "at"), "at").alias("last"),
-        F.max_by(
-            F.struct("payment_status", "at"), F.when(F.col("payment_status").isNotNull(), F.col("at"))
-        ).alias("last_pay"),
-    )
-    cancels = _cancel_requests(actions, orders).filter("well_formed").select(
-        "order_id", F.struct(F.coalesce("ts", F.lit(LAST_TIME).cast("timestamp_ntz")).alias("t"),
-                             F.lit(2).alias("source"), "seq").alias("at"),
-    )
-    touched = events.select("order_id").unionByName(cancels.select("order_id")).distinct()
-    base = touched.join(heads, "order_id").join(last_set, "order_id", "left")
-    status_before = F.coalesce(F.col("last.status"), F.col("original_status"))
-    after = cancels.join(base.select("order_id", F.col("last.at").alias("set_at")), "order_id").filter(
-        F.col("set_at").isNull() | (F.col("at") > F.col("set_at"))
-    ).groupBy("order_id").agg(F.min("at").alias("cancel_at"))
-    out = base.join(after, "order_id", "left")
-    cancelled = F.coalesce((status_before == "pending") & F.col("cancel_at").isNotNull(), F.lit(False))
-    return out.select(
+        F.max_by("payment_status", F.when(F.col("payment_status").isNotNull(), F.col("at"))).alias("last_payment"),
+    )
+    cancels = _cancel_requests(actions, orders).filter("well_formed").select("seq", "order_id").join(
+        logged, "seq"
+    ).groupBy("order_id").agg(F.max("at").alias("last_cancel"))
+    before = F.coalesce(F.col("last.status"), F.col("original_status"))
+    follows = F.col("last_cancel").isNotNull() & (F.col("last").isNull() | (F.col("last_cancel") > F.col("last.at")))
+    cancelled = F.coalesce((before == "pending") & follows, F.lit(False))
+    return heads.join(last_set, "order_id", "left").join(cancels, "order_id", "left").select(
         F.col("order_id").alias("id"), "order_number",
-        F.when(cancelled, F.lit("cancelled")).otherwise(status_before).alias("status"),
-        F.coalesce(F.col("last_pay.payment_status"), F.col("original_payment")).alias("payment_status"),
+        F.when(cancelled, F.lit("cancelled")).otherwise(before).alias("status"),
+        F.coalesce("last_payment", "original_payment").alias("payment_status"),
         cancelled.alias("cancelled_by_customer"),
     )
 
 
+def replayed_orders(
+    orders: DataFrame, final: DataFrame, notifications: DataFrame, actions: DataFrame, request_log: DataFrame
+) -> DataFrame:
+    """Order headers after a replay: final states, the last notification's transaction
+    id, and the reason of the first cancellation that followed the last other status."""
+    logged = request_log.filter("notification_seq IS NOT NULL").groupBy(F.col("notification_seq").alias("seq")).agg(
+        F.min("arrival").alias("arrival")
+    )
+    paid = notifications.filter(~is_empty("order_id")).join(logged, "seq").groupBy(F.col("order_id").alias("order_number")).agg(
+        F.max_by("transaction_id", F.when(~is_empty("transaction_id"), F.col("arrival"))).alias("_transaction")
+    )
+    acted = request_log.filter("action_seq IS NOT NULL").groupBy(F.col("action_seq").alias("seq")).agg(
+        F.min("arrival").alias("arrival")
+    )
+    reasons = _cancel_requests(actions, orders).filter("well_formed AND action = 'cancel_reason'").select(
+        "seq", "order_id", "reason"
+    ).join(acted, "seq").groupBy(F.col("order_id").alias("id")).agg(F.max_by("reason", "arrival").alias("_reason"))
+    states = final.select("id", F.struct("status", "payment_status", "cancelled_by_customer").alias("_final"))
+    note = F.when(F.col("_final.cancelled_by_customer") & F.col("_reason").isNotNull(),
+                  F.concat(F.coalesce("notes", F.lit("")), F.lit(CANCEL_NOTE), F.col("_reason"))).otherwise(F.col("notes"))
+    return orders.join(states, "id", "left").join(paid, "order_number", "left").join(reasons, "id", "left").withColumns({
+        "status": F.col("_final.status"), "payment_status": F.col("_final.payment_status"), "notes": note,
+        "gateway_transaction_id": F.coalesce("_transaction", "gateway_transaction_id"),
+    }).select(*orders.columns)
+
+
 def delete_orders(orders: DataFrame, items: DataFrame, keys: DataFrame) -> DataFrame:
     """Outcome per requested order id: header removed, lines removed with it."""
     k = keys.select(F.col("order_id").cast("bigint")).filter(F.col("order_id").isNotNull()).distinct()

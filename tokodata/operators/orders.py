@@ -22,20 +22,13 @@ LINE_ARRAY = "array<struct<id:bigint,product_id:bigint,name:string,price:bigint,
 INVOICE_LINE_ARRAY = "array<struct<id:bigint,name:string,price:bigint,quantity:bigint>>"
 
 
-def distinct_lines(items: DataFrame) -> DataFrame:
-    """Order lines with repeated rows (same id) kept once."""
-    return items.dropDuplicates(["id"])
-
-
 def order_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     """Every line with display name, current image, subtotal and position.
 
     The display name is the sale-time name unless it is NULL or empty, then the
     product's current name. Positions count from 1 by creation time, then id.
     """
-    prods = facts.dimension(
-        products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "image")
-    )
+    prods = products.select(F.col("id").alias("product_id"), F.col("name").alias("product_name"), "image")
     pos = Window.partitionBy("order_id").orderBy(F.asc_nulls_last("created_at"), "id")
     # One shuffle by order_id serves both the deduplication and the window.
     lines = items.repartition("order_id").dropDuplicates(["order_id", "id"])
@@ -80,7 +73,7 @@ def orders_with_items(orders: DataFrame, items: DataFrame, accounts: DataFrame)
         F.col("l_quantity").alias("quantity"),
     )
     heads = orders.select("id", "order_number", "user_id", "customer_name", "status", "total", "created_at")
-    emails = facts.dimension(accounts.select(F.col("id").alias("user_id"), "email"))
+    emails = accounts.select(F.col("id").alias("user_id"), "email")
     # Guest orders skip the account join: NULL keys would all hash to one partition.
     owned = heads.filter(F.col("user_id").isNotNull()).join(emails, "user_id", "left")
     guests = heads.filter(F.col("user_id").isNull()).withColumn("email", F.lit(None).cast("string"))
@@ -122,10 +115,8 @@ def invoices(orders: DataFrame, items: DataFrame, accounts: DataFrame) -> DataFr
     NULL price or quantity counts as 0 in the subtotal, which may differ from the
     order's stored total.
     """
-    accts = facts.dimension(
-        accounts.select(F.col("id").alias("user_id"), F.col("name").alias("account_name"),
+    accts = accounts.select(F.col("id").alias("user_id"), F.col("name").alias("account_name"),
                         F.col("email").alias("account_email"))
-    )
     heads = orders.select("id", "order_number", "created_at", "total", "user_id").join(accts, "user_id")
     line = F.struct(
         F.col("line_id").alias("id"), F.col("l_name").alias("name"),
@@ -180,31 +171,16 @@ def recent_orders(orders: DataFrame, items: DataFrame, k: int = 10) -> DataFrame
     )
 
 
-# Deepest row a page may end at and still be read with a top-k; deeper pages
-# use distributed positions so no task or driver holds offset + limit rows.
-TOP_K_PAGE_DEPTH = 100_000
-
-
 def page_orders(
-    orders: DataFrame, page: int = 1, limit: int = 20, status: str | None = None,
-    top_k_depth: int = TOP_K_PAGE_DEPTH,
+    orders: DataFrame, page: int = 1, limit: int = 20, status: str | None = None
 ) -> DataFrame:
     """One page of orders, newest first; total_count ignores the status filter."""
     f = orders if status is None else orders.filter(F.col("status") == status)
-    order = [F.desc_nulls_last("created_at"), F.asc("id")]
     skip = (page - 1) * limit
     cols = ["id", "order_number", "customer_name", "total", "status", "created_at"]
-    if skip + limit <= top_k_depth:
-        rows = f.orderBy(*order).offset(skip).limit(limit).select(*cols)
-        ranked = rows.withColumn("position", F.row_number().over(Window.orderBy(*order)) + F.lit(skip))
-    else:
-        ranked = with_position(f.select(*cols), order).filter(
-            (F.col("position") > skip) & (F.col("position") <= skip + limit)
-        )
+    ranked = with_position(f.select(*cols), first=skip + 1, last=skip + limit)
     total = orders.agg(F.count("*").alias("total_count"))
-    return ranked.crossJoin(total).select(
-        F.col("position").cast("bigint"), *cols, "total_count",
-    )
+    return ranked.crossJoin(total).select(F.col("position").cast("bigint"), *cols, "total_count")
 
 
 def orders_by_key(orders: DataFrame, keys: DataFrame, owned: bool = False) -> DataFrame:
@@ -217,7 +193,7 @@ def orders_by_key(orders: DataFrame, keys: DataFrame, owned: bool = False) -> Da
     if owned:
         k = keys.select(F.col("key").cast("string").alias("key"), F.col("user_id").alias("requester"))
         k = k.filter(F.col("key").isNotNull() & F.col("requester").isNotNull()).distinct()
-        numeric = F.col("key").rlike("^[0-9]+$")
+        numeric = F.col("key").rlike(r"^[0-9]+\z")
         heads = orders.select("id", "order_number", "user_id", "status", "total")
         cols = ["key", "requester", "id", "order_number", "user_id", "status", "total"]
         by_id = k.filter(numeric).select("*", F.col("key").try_cast("bigint").alias("id")).join(heads, "id")
@@ -225,7 +201,7 @@ def orders_by_key(orders: DataFrame, keys: DataFrame, owned: bool = False) -> Da
         both = by_id.select(*cols).unionByName(by_number.select(*cols))
         return both.filter(F.col("user_id") == F.col("requester")).drop("requester")
     k = keys.select(F.col("key").cast("string").alias("key")).filter(F.col("key").isNotNull()).distinct()
-    numeric = F.col("key").rlike("^[0-9]+$")
+    numeric = F.col("key").rlike(r"^[0-9]+\z")
     by_id = k.filter(numeric).select("key", F.col("key").try_cast("bigint").alias("id"))
     by_number = k.filter(~numeric).select("key", F.col("key").alias("order_number"))
     cols = ["key", "id", "order_number", "user_id", "status", "total"]
@@ -253,3 +229,23 @@ def filter_orders(orders: DataFrame, status: str | None = "all", term: str | Non
         f = f.filter(F.col("status") == status)
     f = f.filter(contains_any(["order_number", "customer_name", "customer_phone"], term))
     return f.select("id", "order_number", "customer_name", "status", "total", "created_at")
+
+
+def customer_orders_by_key(lookups: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers' lookups of one order by id or, without an id, by exact number.
+
+    Only the customer's own order is found; another's looks like one that does
+    not exist. Of several that qualify the lowest id is taken.
+    """
+    shown = ["id", "order_number", "status", "payment_status", "total", "created_at"]
+    own = orders.select(F.struct(*shown).alias("order"), "id", "order_number", "user_id")
+    by_id = lookups.select("seq", "user_id", F.col("order_id").alias("id")).join(own.drop("order_number"), ["user_id", "id"])
+    by_number = lookups.filter("order_id IS NULL").select("seq", "user_id", "order_number").join(
+        own.drop("id"), ["user_id", "order_number"]
+    )
+    found = by_id.select("seq", "order").unionByName(by_number.select("seq", "order")).groupBy("seq").agg(
+        F.min_by("order", "order.id").alias("order")
+    )
+    return lookups.select("seq").join(found, "seq", "left").select(
+        "seq", F.col("order").isNotNull().alias("found"), *[F.col(f"order.{c}") for c in shown]
+    )

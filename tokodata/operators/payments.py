@@ -78,12 +78,12 @@ def updated_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def manual_payment_log(callbacks: DataFrame) -> DataFrame:
-    """Log rows for manually posted callbacks with `body` and `query` maps.
+    """Log rows for manually posted callbacks with `body` and `query` fields.
 
     Query fields win over body fields; a missing order number or status becomes
     `unknown`. No order is changed.
     """
-    body, query = F.col("body"), F.col("query")
+    body, query = _last_values(F.col("body")), _last_values(F.col("query"))
     merged = F.map_concat(F.map_filter(body, lambda k, v: ~F.array_contains(F.map_keys(query), k)), query)
     m = callbacks.select("seq", "ts", merged.alias("m"))
 
@@ -101,14 +101,8 @@ def manual_payment_log(callbacks: DataFrame) -> DataFrame:
     )
 
 
-def callbacks_from_notifications(notifications: DataFrame) -> DataFrame:
-    """Callbacks as the gateway's redirect posts them: all received fields in the
-    body and the order id and status repeated in the query string."""
-    body = F.map_from_arrays(
-        F.array(*[F.lit(c) for c in RECEIVED]), F.array(*[F.col(c) for c in RECEIVED])
-    )
-    query = F.map_from_arrays(
-        F.array(F.lit("order_id"), F.lit("transaction_status")),
-        F.array(F.col("order_id"), F.col("transaction_status")),
-    )
-    return notifications.select("seq", "ts", body.alias("body"), query.alias("query"))
+def _last_values(fields: Column) -> Column:
+    """Posted fields as a map; of repeated names the last counts."""
+    named = F.filter(fields, lambda f: f["name"].isNotNull())
+    last = F.filter(named, lambda f, i: ~F.exists(F.slice(named, i + 2, F.size(named)), lambda g: g["name"] == f["name"]))
+    return F.coalesce(F.map_from_entries(last), F.map_from_arrays(F.array().cast("array<string>"), F.array().cast("array<string>")))

@@ -1,8 +1,7 @@
 -- Accounts after their latest accepted admin edit (snapshot email checks, first claimant wins).
 WITH a AS (SELECT id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS ek FROM accounts
-           WHERE email IS NOT NULL AND regexp_replace(email, '^\s+|\s+$', '', 'g') <> ''),
-e AS (SELECT c.*, CASE WHEN email IS NULL OR regexp_replace(email, '^\s+|\s+$', '', 'g') = '' THEN NULL
-                       ELSE lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) END AS ek
+           WHERE email IS NOT NULL),
+e AS (SELECT c.*, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS ek
       FROM account_changes c WHERE action = 'update' AND id IN (SELECT id FROM accounts)),
 t AS (SELECT e.*, coalesce(EXISTS (SELECT 1 FROM a WHERE a.ek = e.ek AND a.id <> e.id), false) AS taken FROM e),
 cl AS (SELECT ek, arg_min(id, seq) AS claimant FROM t WHERE NOT taken AND ek IS NOT NULL GROUP BY ek),

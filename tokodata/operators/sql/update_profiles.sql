@@ -8,7 +8,7 @@ e AS (SELECT r.*, coalesce(name, '') = '' AS nm, coalesce(email, '') = '' AS em,
         NOT EXISTS (SELECT 1 FROM accounts a WHERE a.id = r.id) AS unknown FROM r),
 x AS (SELECT e.*, nullif(concat_ws(', ', CASE WHEN nm THEN 'name_required' END, CASE WHEN em THEN 'email_required' END,
         CASE WHEN NOT nm AND NOT em AND taken THEN 'email_taken' END,
-        CASE WHEN NOT nm AND NOT em AND unknown THEN 'unknown_account' END), '') AS errors FROM e)
+        CASE WHEN unknown THEN 'unknown_account' END), '') AS errors FROM e)
 SELECT seq, id, errors IS NULL AS accepted, errors,
   CASE WHEN errors IS NULL THEN name END AS name, CASE WHEN errors IS NULL THEN email END AS email,
   CASE WHEN errors IS NULL THEN nullif(phone, '') END AS phone

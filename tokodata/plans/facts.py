@@ -21,24 +21,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest product projection that is broadcast to every task; a bigger
-# catalogue is joined with a shuffle instead.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def fits_in(df: DataFrame, max_rows: int) -> bool:
-    """True when `df` has at most `max_rows` rows.
-
-    Reads at most max_rows + 1 rows, so the check stays cheap on a large input.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def dimension(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """`df` marked for broadcast when its row count is within `max_rows`."""
-    return F.broadcast(df) if fits_in(df, max_rows) else df
-
-
 def ts_range(
     col: str, start: dt.date | None, end: dt.date | None
 ) -> Column:
@@ -116,7 +98,7 @@ def costed_lines(
     order_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Sold lines whose product exists, with the product's current unit_cost."""
-    costs = dimension(products.select(F.col("id").alias("product_id"), "unit_cost"))
+    costs = products.select(F.col("id").alias("product_id"), "unit_cost")
     return sold_lines(orders, items, start, end, order_columns).join(costs, "product_id")
 
 

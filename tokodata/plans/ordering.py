@@ -2,36 +2,56 @@
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
+#: Ids that rows of one time are divided by, so that no slice grows with their number.
+ID_BLOCK = 1_000_000
+
 
+def _look_up(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """`rows` joined with `table` on `keys`, where NULL equals NULL."""
+    there = table.withColumnsRenamed({k: f"{k}_there" for k in keys})
+    same = functools.reduce(operator.and_, [F.col(k).eqNullSafe(F.col(f"{k}_there")) for k in keys])
+    return rows.join(there, same, how).drop(*[f"{k}_there" for k in keys])
 
-def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Adds the 1-based position of each row in the total order `order`.
 
-    The rows are range-partitioned and sorted within partitions (a distributed
-    sort); each row's rank inside its partition comes from its record number,
-    and partition offsets are a prefix sum over the per-partition counts, so no
-    single task sees all rows. `order` must be a total order (end with a key).
+def with_position(
+    df: DataFrame, time: str = "created_at", key: str = "id", first: int = 1, last: int | None = None,
+) -> DataFrame:
+    """Adds `position`, from 1 for the newest row: by `time` descending (NULL last),
+    then by `key`. Only rows at positions `first` to `last` are returned.
+
+    Slices come from the values alone, so every pass agrees on them: hours, in
+    them the times, and blocks of keys where many rows share one time or have
+    none. Counts of slices are added up; rows are only numbered inside one.
     """
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = sorted_df.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"),
-    ).withColumn("_local", F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), _LOCAL_BITS))
-    counts = tagged.groupBy("_part").agg(F.count("*").alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
-    return (
-        tagged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local") + 1)
-        .drop("_part", "_mono", "_local", "_off")
+    hour, slice_ = ["_day", "_hour"], ["_day", "_hour", "_time", "_block"]
+    rows = df.withColumns({
+        "_day": F.to_date(time), "_hour": F.hour(time), "_time": F.col(time), "_block": F.floor(F.col(key) / ID_BLOCK),
+    })
+    before = (Window.unboundedPreceding, -1)
+    newest = [F.desc_nulls_last("_day"), F.desc_nulls_last("_hour")]
+    hours = rows.groupBy(*hour).agg(F.count("*").alias("_n")).withColumn(
+        "_newer", F.coalesce(F.sum("_n").over(Window.orderBy(*newest).rowsBetween(*before)), F.lit(0))
+    ).where(F.col("_newer") + F.col("_n") >= first)
+    if last is not None:
+        hours = hours.where(F.col("_newer") < last)
+        rows = _look_up(rows, hours, hour, "left_semi")
+    in_hour = Window.partitionBy(*hour).orderBy(F.desc_nulls_last("_time"), "_block").rowsBetween(*before)
+    slices = rows.groupBy(*slice_).agg(F.count("*").alias("_size")).withColumn(
+        "_above", F.coalesce(F.sum("_size").over(in_hour), F.lit(0))
     )
+    slices = _look_up(slices, hours, hour).select(*slice_, (F.col("_newer") + F.col("_above")).alias("_offset"))
+    placed = _look_up(rows, slices, slice_)
+    inside = F.row_number().over(Window.partitionBy(*slice_).orderBy(key))
+    found = placed.withColumn("position", F.col("_offset") + inside).where(F.col("position") >= first)
+    if last is not None:
+        found = found.where(F.col("position") <= last)
+    return found.drop(*slice_, "_offset")
 
 
 def latest_per_key(df: DataFrame, key: str | list[str], by: str = "seq") -> DataFrame:

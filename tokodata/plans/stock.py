@@ -27,7 +27,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tokodata.plans.facts import dimension
 
 
 def replay_stock(
@@ -57,7 +56,7 @@ def replay_stock(
     running = (
         d.join(offsets, ["product_id", "fine"])
         .withColumn("prefix", F.col("offset") + F.sum("quantity").over(within))
-        .join(dimension(s.select("product_id", "S")), "product_id")
+        .join(s.select("product_id", "S"), "product_id")
     )
     fits = F.col("prefix") <= F.col("S")
 

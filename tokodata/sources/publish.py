@@ -50,7 +50,8 @@ def publish(
     for name, df in tables.items():
         writer = df.write.mode("errorifexists")
         if name in partition_by:
-            writer = writer.partitionBy(partition_by[name])
+            # Few files a month, and no task with more than its share of a busy one.
+            writer = df.hint("rebalance", partition_by[name]).write.mode("errorifexists").partitionBy(partition_by[name])
         writer.parquet(f"{run}/{name}")
     manifest = json.dumps({"tables": sorted(tables)})
     spark.createDataFrame([(manifest,)], "value string").coalesce(1).write.text(f"{run}/{MARKER}")

@@ -84,6 +84,15 @@ CART_EVENTS = _schema(
     ("delta", I),
 )
 
+REQUEST_LOG = _schema(("arrival", L), ("notification_seq", L), ("action_seq", L))
+
+_FIELDS = ArrayType(_schema(("name", S), ("value", S)))
+PAYMENT_CALLBACKS = _schema(("seq", L), ("ts", TS), ("body", _FIELDS), ("query", _FIELDS))
+
+ORDER_LOOKUPS = _schema(
+    ("seq", L), ("ts", TS), ("user_id", L), ("order_id", L), ("order_number", S),
+)
+
 PAYMENT_LOG = _schema(
     ("seq", L), ("ts", TS), ("order_number", S), ("payment_method", S),
     ("amount", DecimalType(18, 2)), ("status", S), ("transaction_id", S),
@@ -102,4 +111,7 @@ TABLES: dict[str, StructType] = {
     "product_changes": PRODUCT_CHANGES,
     "account_changes": ACCOUNT_CHANGES,
     "cart_events": CART_EVENTS,
+    "request_log": REQUEST_LOG,
+    "payment_callbacks": PAYMENT_CALLBACKS,
+    "order_lookups": ORDER_LOOKUPS,
 }

@@ -133,8 +133,3 @@ def parse_checkouts(raw: DataFrame, column: str = "value") -> DataFrame:
     """
     parsed = F.from_json(F.col(column), TABLES["checkouts"])
     return raw.select(parsed.alias("c")).select("c.*")
-
-
-def read_checkout_json(spark: SparkSession, path: str) -> DataFrame:
-    """Checkout requests stored as JSON lines, read with the declared schema."""
-    return spark.read.schema(TABLES["checkouts"]).json(path)
