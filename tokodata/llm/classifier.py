@@ -132,4 +132,5 @@ def with_score(measured: DataFrame, model: Model) -> DataFrame:
     def score(x: pd.Series) -> pd.Series:
         return pd.Series(model.score(np.stack(x))) if len(x) else pd.Series([], dtype=float)
 
-    return measured.withColumn("score", score(_columns(measured)))
+    # Not deterministic as far as Spark knows, so that a filter on the score uses the column.
+    return measured.withColumn("score", score.asNondeterministic()(_columns(measured)))

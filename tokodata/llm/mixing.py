@@ -103,8 +103,12 @@ def mix(
     plan = writer.stage("plan", with_leaf(leaves, parts).withColumn("whole", whole).withColumn(
         "rest", F.col("part") - F.col("whole") * F.col("tokens")
     ).select(*path, "whole", "rest"))
-    place = F.shiftrightunsigned(F.xxhash64("_row", F.lit(seed), F.col("whole")), 1)
-    ordered = with_leaf(sizes, plan).withColumn("_place", place).withColumn("_slice", F.shiftright("_place", SLICE))
+
+    def place(epoch: str) -> Column:
+        """A row's place in the order of its leaf's next epoch, from 0 to 2^63 - 1."""
+        return F.shiftrightunsigned(F.xxhash64("_row", F.lit(seed), F.col(epoch)), 1)
+
+    ordered = with_leaf(sizes, plan).withColumn("_place", place("whole")).withColumn("_slice", F.shiftright("_place", SLICE))
     # The prefix ends in one slice of each leaf's order; only that slice is sorted.
     slices = ordered.groupBy(*path, "_slice", "rest").agg(F.sum("_tokens").alias("inside"))
     up_to = F.sum("inside").over(Window.partitionBy(*path).orderBy("_slice"))
@@ -121,11 +125,12 @@ def mix(
     limits = writer.stage("limits", limits)
     same = F.lit(True)
     for c in path:
-        same = same & plan[c].eqNullSafe(limits[f"{c}"])
+        same = same & plan[c].eqNullSafe(limits[c])
     chosen = writer.stage("chosen", plan.join(limits, same, "left").select(
-        *[plan[c] for c in path], "whole", F.when(F.col("rest") > 0, F.coalesce("limit", F.lit(2**63 - 1))).otherwise(-1).alias("limit"),
+        *[plan[c] for c in path], F.col("whole").alias("_whole"),
+        F.when(F.col("rest") > 0, F.coalesce("limit", F.lit(2**63 - 1))).otherwise(-1).alias("_limit"),
     ))
-    times = F.col("whole") + (place <= F.col("limit")).cast("int")
+    times = F.col("_whole") + (place("_whole") <= F.col("_limit")).cast("int")
     return with_leaf(keyed.drop("epoch"), chosen).withColumn("_times", times).where("_times > 0").withColumn(
         "epoch", F.explode(F.sequence(F.lit(1), F.col("_times")))
-    ).drop(*path, "_tokens", "_row", "whole", "limit", "_times")
+    ).drop(*path, "_tokens", "_row", "_whole", "_limit", "_times")

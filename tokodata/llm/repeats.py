@@ -102,11 +102,11 @@ def _find_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _find_windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The single windows of the runs in `wanted` (first window * 2^32 + number of windows)."""
+    """The single windows of the runs in `_wanted` (first window * 2^32 + number of windows)."""
     known = WordHashes()
     for batch in batches:
         found = []
-        for key, text, wanted in zip(batch["_key"], batch["_text"], batch["wanted"]):
+        for key, text, wanted in zip(batch["_key"], batch["_text"], batch["_wanted"]):
             passages = Passages((text or "").encode().split(), known)
             at = np.unique(np.concatenate([np.arange(r >> 32, (r >> 32) + (r & 0xFFFFFFFF)) for r in wanted]))
             gram = passages.spans(at, at + ANCHOR)
@@ -164,7 +164,7 @@ def remove_repeats(docs: DataFrame, writer: RunWriter, doc_id: str = "doc_id", t
     compared = branching.where((F.col("n") == 1) | (F.struct("_key", "first") == F.col("stands")))
     wanted = compared.groupBy("_key").agg(F.collect_list(
         F.shiftleft(F.col("first").cast("long"), 32).bitwiseOR(F.col("count").cast("long"))
-    ).alias("wanted"))
+    ).alias("_wanted"))
     windows = keyed.join(wanted, "_key").mapInPandas(_find_windows, "_key long, at long, content long, start long")
     # A frequent window is spread over `SALTS` keys: each document asks at one of them.
     windows = windows.withColumn("salt", F.pmod(F.xxhash64("_key"), F.lit(SALTS)))
