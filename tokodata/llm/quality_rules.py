@@ -149,6 +149,6 @@ def judge(
         thresholds,
         F.col(lang).eqNullSafe(thresholds._lang) & F.col(source).eqNullSafe(thresholds._source), "left",
     )
-    return joined.withColumn("kept", ~F.col("base_failed") & ~F.when(F.col("base_failed"), False).otherwise(outlying)).drop(
+    return joined.withColumn("kept", F.when(F.col("base_failed"), False).otherwise(~outlying)).drop(
         "_lang", "_source", "_limits"
     )
