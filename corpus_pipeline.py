@@ -16,15 +16,18 @@ from tokodata.sources.publish import RunWriter
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents that the quality rules keep."""
-    writer = RunWriter(spark, "corpus-quality")
-    measured = writer.stage("measured", quality_rules.measure(docs))
-    return quality_rules.judge(measured, writer).where("kept").select(*docs.columns)
+    judged = quality_rules.judge(quality_rules.measure(docs), RunWriter(spark, "corpus-quality"))
+    return judged.where("kept").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    found = simhash.near_duplicates(simhash.with_fingerprint(docs), RunWriter(spark, "corpus-near-duplicates"))
-    return found.where("first").select(*docs.columns)
+    """One document of each group of near duplicates. Groups are found without the
+    texts, which are read again and shuffled once."""
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    marked = simhash.with_fingerprint(keyed).select("doc_id", "_key", "simhash")
+    found = simhash.near_duplicates(marked, RunWriter(spark, "corpus-near-duplicates"))
+    firsts = found.where("first").select("_key")
+    return keyed.join(firsts, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
