@@ -283,6 +283,16 @@ def test_quotes_lead_to_their_messages(spark, writer):
     }
 
 
+def test_names_sent_twice_do_not_reply_in_circles(spark, writer):
+    # Made-up mails: "a" is sent again as an answer to the answer to itself.
+    rows = [("t", "a", 1, "First."), ("t", "b", 2, "> First.\nSecond."), ("t", "b", 2, "> First.\nSecond."),
+            ("t", "a", 3, "> Second.\nThird."), ("t", "c", 4, "> Third.\nFourth.")]
+    messages = spark.createDataFrame(rows, "thread string, id string, sent int, text string")
+    got = sorted((r.sent, r.id, r.reply_to, r.depth) for r in
+                 quotations.link_quotes(messages, writer, "thread", "id", "sent").select("sent", "id", "reply_to", "depth").collect())
+    assert got == [(1, "a", None, 0), (2, "b", "a", 1), (2, "b", "a", 1), (3, "a", "b", 2), (4, "c", "a", 3)]
+
+
 def test_empty_tables(spark, docs, writer):
     none = docs.limit(0)
     measured = quality_rules.measure(none)

@@ -54,9 +54,10 @@ def link_quotes(
     `reply_to` is the earlier message of the thread whose own passages are quoted
     most at the first level; between equals the latest. `depth` counts the replies
     up to a message that replies to nothing found (0), so ordering by thread,
-    `depth` and `sent` gives the conversation. `message` must name messages of a
-    thread, `sent` their order in it; rows with a NULL in one of these three, or
-    without text, reply to nothing. Quotes of unknown texts are removed too.
+    `depth` and `sent` gives the conversation. `message` names messages of a thread,
+    `sent` gives their order in it; a name sent twice is two messages. Rows with a
+    NULL in one of these three, or without text, reply to nothing. Quotes of unknown
+    texts are removed too.
     """
 
     @F.pandas_udf("own string, wrote array<long>, quotes array<long>")
@@ -70,34 +71,41 @@ def link_quotes(
         return pd.DataFrame(rows, columns=["own", "wrote", "quotes"])
 
     parsed = writer.stage("parsed", messages.drop("reply_to", "depth").withColumn("_parsed", parse(text)))
-    key = [F.col(thread).alias("thread"), F.col(message).alias("message"), F.col(sent).alias("sent")]
+    # A message is known by its time and name, so replies always lead back in time.
+    node = F.struct(F.col(sent).alias("sent"), F.col(message).alias("name")).alias("message")
+    named = parsed.where(F.col(thread).isNotNull() & F.col(message).isNotNull() & F.col(sent).isNotNull()).select(
+        F.col(thread).alias("thread"), node, "_parsed"
+    )
     # A passage that a thread repeats counts once, as its first message wrote it.
-    wrote = parsed.select(*key, F.explode("_parsed.wrote").alias("passage")).groupBy("thread", "passage").agg(
-        F.min_by("message", "sent").alias("original"), F.min("sent").alias("first")
+    wrote = named.select("thread", "message", F.explode("_parsed.wrote").alias("passage")).groupBy("thread", "passage").agg(
+        F.min("message").alias("original")
     )
-    quoted = parsed.select(*key, F.explode("_parsed.quotes").alias("passage")).distinct()
-    replies = writer.stage("replies", quoted.join(wrote, ["thread", "passage"]).where("first < sent").groupBy(
+    quoted = named.select("thread", "message", F.explode("_parsed.quotes").alias("passage")).distinct()
+    earlier = F.col("original.sent") < F.col("message.sent")
+    replies = writer.stage("replies", quoted.join(wrote, ["thread", "passage"]).where(earlier).groupBy(
         "thread", "message", "original"
-    ).agg(F.count("*").alias("n"), F.max("first").alias("first")).groupBy("thread", "message").agg(
-        F.max_by("original", F.struct("n", "first")).alias("reply_to")
-    ))
+    ).agg(F.count("*").alias("n")).groupBy("thread", "message").agg(
+        F.max(F.struct("n", "original")).alias("most")
+    ).select("thread", "message", F.col("most.original").alias("up")))
 
     # Each pass doubles the steps that are known towards the start of the thread.
-    steps = replies.select("thread", "message", F.col("reply_to").alias("up"), F.lit(1).alias("depth"))
+    steps = replies.withColumn("depth", F.lit(1))
     turn = 0
     while True:
         above = steps.select("thread", F.col("message").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"))
         steps = writer.stage(f"steps-{turn}", steps.join(above, ["thread", "up"], "left").select(
-            "thread", "message", F.coalesce("further", F.when(F.col("more").isNull(), F.col("up"))).alias("up"),
+            "thread", "message", F.coalesce("further", "up").alias("up"),
             (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("more").isNotNull().alias("moved"),
         ))
         if steps.where("moved").isEmpty():
             break
         turn += 1
     known = replies.join(steps.select("thread", "message", "depth"), ["thread", "message"]).select(
-        F.col("thread").alias("_thread"), F.col("message").alias("_message"), "reply_to", "depth"
+        F.col("thread").alias("_thread"), F.col("message.name").alias("_message"), F.col("message.sent").alias("_sent"),
+        F.col("up.name").alias("reply_to"), "depth",
     )
+    same = (parsed[thread] == known._thread) & (parsed[message] == known._message) & (parsed[sent] == known._sent)
     columns = [F.col("_parsed.own").alias(text) if c == text else F.col(c) for c in parsed.columns if c != "_parsed"]
-    return parsed.join(known, (parsed[thread] == known._thread) & (parsed[message] == known._message), "left").select(
+    return parsed.join(known, same, "left").select(
         *columns, "reply_to", F.coalesce("depth", F.lit(0)).alias("depth")
     )
