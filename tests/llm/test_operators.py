@@ -293,6 +293,15 @@ def test_names_sent_twice_do_not_reply_in_circles(spark, writer):
     assert got == [(1, "a", None, 0), (2, "b", "a", 1), (2, "b", "a", 1), (3, "a", "b", 2), (4, "c", "a", 3)]
 
 
+def test_depth_of_long_threads(spark, writer):
+    # Made-up mails: each answers the one before it.
+    rows = [(t, i, (f"> Line {i - 1}.\n" if i else "") + f"Line {i}.") for t, n in (("a", 1), ("b", 4), ("c", 21)) for i in range(n)]
+    messages = spark.createDataFrame(rows, "thread string, id int, text string")
+    got = quotations.link_quotes(messages, writer, "thread", "id", "id").collect()
+    assert len(got) == len(rows)
+    assert all(r.depth == r.id and r.reply_to == (r.id - 1 if r.id else None) for r in got)
+
+
 def test_empty_tables(spark, docs, writer):
     none = docs.limit(0)
     measured = quality_rules.measure(none)

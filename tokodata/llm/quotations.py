@@ -88,19 +88,23 @@ def link_quotes(
         F.max(F.struct("n", "original")).alias("most")
     ).select("thread", "message", F.col("most.original").alias("up")))
 
-    # Each pass doubles the steps that are known towards the start of the thread.
-    steps = replies.withColumn("depth", F.lit(1))
-    turn = 0
-    while True:
-        above = steps.select("thread", F.col("message").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"))
-        steps = writer.stage(f"steps-{turn}", steps.join(above, ["thread", "up"], "left").select(
-            "thread", "message", F.coalesce("further", "up").alias("up"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("more").isNotNull().alias("moved"),
-        ))
-        if steps.where("moved").isEmpty():
-            break
+    # Each pass doubles the steps known towards the start of the thread, for those
+    # messages that have not reached it; `open` says that `up` replies to something itself.
+    linked = replies.select("thread", F.col("message").alias("up"), F.lit(True).alias("open"))
+    steps = writer.stage("steps-0", replies.join(linked, ["thread", "up"], "left").select(
+        "thread", "message", "up", F.lit(1).alias("depth"), F.coalesce("open", F.lit(False)).alias("open")
+    ))
+    arrived, turn = steps.where("NOT open"), 0
+    while not steps.where("open").isEmpty():
         turn += 1
-    known = replies.join(steps.select("thread", "message", "depth"), ["thread", "message"]).select(
+        above = arrived.union(steps.where("open")).select(
+            "thread", F.col("message").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"), F.col("open").alias("on")
+        )
+        steps = writer.stage(f"steps-{turn}", steps.where("open").drop("open").join(above, ["thread", "up"]).select(
+            "thread", "message", F.col("further").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("on").alias("open")
+        ))
+        arrived = arrived.union(steps.where("NOT open"))
+    known = replies.join(arrived.select("thread", "message", "depth"), ["thread", "message"]).select(
         F.col("thread").alias("_thread"), F.col("message.name").alias("_message"), F.col("message.sent").alias("_sent"),
         F.col("up.name").alias("reply_to"), "depth",
     )
