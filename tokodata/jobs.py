@@ -561,7 +561,8 @@ def apply_stock(spark: SparkSession, location: str) -> DataFrame:
     """Replay order lines against stock; writes the products with closing stock."""
     shop = load_shop(spark, location)
     w = RunWriter(spark, "apply_stock")
-    result = w.stage("stock_replay", lifecycle.apply_stock(shop.products, shop.order_items, shop.shop_orders))
+    demands = w.stage("demands", lifecycle.stock_demands(shop.order_items, shop.shop_orders))
+    result = w.stage("stock_replay", lifecycle.replay_demands(shop.products, demands))
     w.stage("products", shop.products.join(result.select("id", "closing_stock"), "id", "left").withColumn(
         "stock", F.coalesce("closing_stock", "stock")
     ).drop("closing_stock"))

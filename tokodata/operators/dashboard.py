@@ -168,11 +168,10 @@ def customer_status_counts(
 
     `start` and `end` are inclusive dates; status `all` (or None) is no filter.
     """
-    o = orders.filter(F.col("user_id").isNotNull())
-    if start is not None:
-        o = o.filter(F.col("created_at") >= F.lit(dt.datetime.combine(start, dt.time())))
-    if end is not None:
-        o = o.filter(F.col("created_at") < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())))
+    until = None if end is None else end + dt.timedelta(days=1)
+    o = orders.filter(
+        F.col("user_id").isNotNull() & facts.ts_range("created_at", start, until) & facts.month_range(orders, start, until)
+    )
     if status not in (None, "all"):
         o = o.filter(F.col("status") == status)
     per = o.groupBy("user_id").agg(F.count("*").alias("total"), *_status_counts(o, STATUS_COLUMNS))

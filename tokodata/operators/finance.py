@@ -197,7 +197,8 @@ def revenue_detail(
     in_any = F.lit(False)
     for lo, hi in modes.values():
         in_any = in_any | facts.ts_range("created_at", lo, hi)
-    sold = facts.costed_lines(orders.filter(in_any), items, products)
+    first = min(lo for lo, _ in modes.values())
+    sold = facts.costed_lines(orders.filter(in_any), items, products, first)
     daily = facts.summarize(facts.per_order(sold, [_day().alias("day")]), ["day"])
     d = F.col("day")
     tags = [

@@ -18,6 +18,8 @@ from tokodata.plans.stock import replay_stock
 
 CANCEL_NOTE = " | Dibatalkan oleh customer. Alasan: "
 LAST_TIME = "9999-12-31 23:59:59"
+#: Line ids that lines of orders without a creation time are divided by.
+LINE_BLOCK = 100_000
 
 
 # Admin shorthand actions and the status each sets.
@@ -239,12 +241,11 @@ def load_audit(orders: DataFrame, items: DataFrame) -> DataFrame:
     return out.filter(F.col("rows") > 0)
 
 
-def apply_stock(products: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Replays every order line against the catalogue's stock in order time.
+def stock_demands(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """What each order line takes from stock, and when.
 
-    Lines: distinct, positive quantity, known product, known order (any status),
-    ordered by the order's creation time (missing times last), then line id.
-    Lines of unknown products drop out in the replay's join to the stock.
+    Distinct lines with a positive quantity and a known order (any status), placed
+    by the order's creation time (missing times last), then line id.
     """
     heads = orders.select(F.col("id").alias("order_id"), "created_at")
     lines = (
@@ -253,14 +254,28 @@ def apply_stock(products: DataFrame, items: DataFrame, orders: DataFrame) -> Dat
         .join(heads, "order_id")
         .dropDuplicates(["order_id", "id"])
     )
-    o1 = F.coalesce(F.col("created_at"), F.lit(LAST_TIME).cast("timestamp_ntz"))
-    demands = lines.select("product_id", o1.alias("o1"), F.col("id").alias("o2"), "quantity")
+    placed = F.coalesce(F.col("created_at"), F.lit(LAST_TIME).cast("timestamp_ntz"))
+    return lines.select("product_id", placed.alias("o1"), F.col("id").alias("o2"), "quantity")
+
+
+def replay_demands(products: DataFrame, demands: DataFrame) -> DataFrame:
+    """Replays demands against the catalogue's stock in their order.
+
+    Slices are minutes, and blocks of line ids where orders have no time. Lines of
+    unknown products drop out in the replay's join to the stock.
+    """
+    block = F.when(F.col("o1") == F.lit(LAST_TIME).cast("timestamp_ntz"), F.floor(F.col("o2") / LINE_BLOCK)).otherwise(0)
     res = replay_stock(
         demands,
         products.select(F.col("id").alias("product_id"), F.coalesce("stock", F.lit(0)).alias("opening_stock")),
-        F.date_trunc("hour", F.col("o1")),
-        F.to_date(F.col("o1")),
+        F.struct(F.date_trunc("minute", F.col("o1")).alias("time"), block.alias("block")),
+        F.struct(F.to_date(F.col("o1")).alias("day"), F.floor(block / 1000).alias("blocks")),
     )
     return res.select(
         F.col("product_id").alias("id"), "opening_stock", "closing_stock", "lines_applied", "lines_skipped"
     )
+
+
+def apply_stock(products: DataFrame, items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Replays every order line against the catalogue's stock in order time."""
+    return replay_demands(products, stock_demands(items, orders))

@@ -94,14 +94,17 @@ def order_history(
 ) -> DataFrame:
     """Customers' orders passing the status and inclusive date filters, with
     item_count (0 if none) and total_items (NULL if none)."""
-    o = orders.filter(F.col("user_id").isNotNull())
+    until = None if end is None else end + dt.timedelta(days=1)
+    o = orders.filter(
+        F.col("user_id").isNotNull() & facts.ts_range("created_at", start, until) & facts.month_range(orders, start, until)
+    )
     if status not in (None, "all"):
         o = o.filter(F.col("status") == status)
-    if start is not None:
-        o = o.filter(F.col("created_at") >= F.lit(dt.datetime.combine(start, dt.time())))
-    if end is not None:
-        o = o.filter(F.col("created_at") < F.lit(dt.datetime.combine(end + dt.timedelta(days=1), dt.time())))
     heads = o.select("id", "user_id", "order_number", "status", "total", "created_at")
+    items = items.filter(facts.month_range(items, start, until))
+    if status not in (None, "all") or start is not None or end is not None:
+        # Only lines of the chosen orders are deduplicated and added up.
+        items = items.join(heads.select(F.col("id").alias("order_id")), "order_id", "left_semi")
     return _lines_per_order(
         heads, items,
         {"item_count": F.count("line_id"), "total_items": F.sum("l_quantity")},

@@ -20,6 +20,8 @@ exact phases:
    entries, bounded by one line's quantity rather than by history length.
 
 Slices must be monotone in the order: a later line never has a smaller slice.
+What is known of a product is joined to its slices first and to the lines by
+product and slice, so a popular product's lines never meet in one task.
 """
 
 from __future__ import annotations
@@ -28,7 +30,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def replay_stock(
     demands: DataFrame, stock: DataFrame, fine: Column, coarse: Column
 ) -> DataFrame:
@@ -47,16 +48,14 @@ def replay_stock(
     # Phase 1: running demand per product through slice offsets.
     slice_sum = d.groupBy("product_id", "fine").agg(F.sum("quantity").alias("slice_sum"))
     before = Window.partitionBy("product_id").orderBy("fine").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slice_sum.select(
+    slices = slice_sum.select(
         "product_id", "fine", F.coalesce(F.sum("slice_sum").over(before), F.lit(0)).alias("offset")
-    )
+    ).join(s.select("product_id", "S"), "product_id")
     within = Window.partitionBy("product_id", "fine").orderBy("o1", "o2").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    running = (
-        d.join(offsets, ["product_id", "fine"])
-        .withColumn("prefix", F.col("offset") + F.sum("quantity").over(within))
-        .join(s.select("product_id", "S"), "product_id")
+    running = d.join(slices, ["product_id", "fine"]).withColumn(
+        "prefix", F.col("offset") + F.sum("quantity").over(within)
     )
     fits = F.col("prefix") <= F.col("S")
 
@@ -64,22 +63,21 @@ def replay_stock(
         F.count("*").alias("lines"),
         F.count_if(fits).alias("prefix_applied"),
         F.sum("quantity").alias("demand"),
-        F.min(F.when(~fits, F.struct("o1", "o2", "prefix", "quantity"))).alias("m"),
+        F.min(F.when(~fits, F.struct("o1", "o2", "prefix", "quantity", "fine"))).alias("m"),
     ).select(
         "product_id", "lines", "prefix_applied", "demand",
-        F.col("m.o1").alias("m1"), F.col("m.o2").alias("m2"),
+        F.col("m.o1").alias("m1"), F.col("m.o2").alias("m2"), F.col("m.fine").alias("m_fine"),
         (F.col("m.prefix") - F.col("m.quantity")).alias("used"),
     )
-    first_miss = per_product.filter(F.col("used").isNotNull()).select("product_id", "m1", "m2", "used")
+    first_miss = per_product.filter(F.col("used").isNotNull()).select("product_id", "m1", "m2", "m_fine", "used")
 
     # Phase 2: candidates after the first miss that could still fit.
-    tail = (
-        running.join(first_miss, "product_id")
-        .withColumn("R0", F.col("S") - F.col("used"))
-        .filter(
-            ((F.col("o1") > F.col("m1")) | ((F.col("o1") == F.col("m1")) & (F.col("o2") > F.col("m2"))))
-            & (F.col("quantity") <= F.col("R0"))
-        )
+    later = slices.join(first_miss, "product_id").filter(F.col("fine") >= F.col("m_fine")).select(
+        "product_id", "fine", "m1", "m2", (F.col("S") - F.col("used")).alias("R0")
+    )
+    tail = d.join(later, ["product_id", "fine"]).filter(
+        ((F.col("o1") > F.col("m1")) | ((F.col("o1") == F.col("m1")) & (F.col("o2") > F.col("m2"))))
+        & (F.col("quantity") <= F.col("R0"))
     )
     identity = "transform(sequence(0, R0), r -> named_struct('s', r, 'n', 0L))"
     step = (
