@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tests.support import data_dir
 from tokodata import jobs
+from tokodata.operators import lifecycle
 from tokodata.plans.stock import replay_stock
 
 LATE = dt.datetime(9999, 12, 31, 23, 59, 59)
@@ -83,6 +84,19 @@ def test_replay_stock_small_inputs(spark, demands, openings):
     assert got == want
 
 
+def test_stock_of_orders_without_a_time(spark):
+    # Line ids lie far apart, so lines without a time fall into many slices.
+    quantities = [(i * 7) % 11 + 1 for i in range(60)]
+    items = spark.createDataFrame(
+        [(i * 9_876_543, 1 + i % 2, 5, q) for i, q in enumerate(quantities)], "id long, order_id long, product_id long, quantity long"
+    )
+    orders = spark.createDataFrame([(1, None), (2, None)], "id long, created_at timestamp_ntz")
+    for opening in (0, 40, 95, 1000):
+        products = spark.createDataFrame([(5, opening)], "id long, stock long")
+        row = lifecycle.apply_stock(products, items, orders).first()
+        assert (row.closing_stock, row.lines_applied, row.lines_skipped) == stock_model(opening, quantities)
+
+
 def cart_model(events, active):
     carts: dict[int, dict[int, int]] = {}
     for e in sorted(events, key=lambda e: e["seq"]):

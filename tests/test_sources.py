@@ -113,3 +113,12 @@ def test_owned_order_lookup_keeps_only_own_orders(spark):
     )
     got = sorted((r.key, r.id) for r in orders_by_key(orders, keys, owned=True).collect())
     assert got == [("1", 1), ("ORD-B", 2)]
+    june = {"start": dt.date(2024, 6, 3), "end": dt.date(2024, 6, 30)}
+    for job, scans in ((jobs.order_history, 2), (jobs.customer_status_counts, 1), (jobs.revenue_detail, 2)):
+        dates = {} if job is jobs.revenue_detail else june
+        stored = job(spark, target, **dates)
+        assert sorted(map(tuple, job(spark, data_dir("sf0.01"), **dates).collect()), key=repr) == sorted(
+            map(tuple, stored.collect()), key=repr
+        )
+        plan = job(spark, target, **dates)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("PartitionFilters: [isnotnull(order_month") >= scans, job.__name__
