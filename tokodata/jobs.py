@@ -613,7 +613,7 @@ def finance_report_export(spark: SparkSession, location: str) -> DataFrame:
 
 def revenue_display(spark: SparkSession, location: str) -> DataFrame:
     """Export form of period measures: Indonesian labels, rupiah and compact amounts."""
-    return exports.revenue_display(exports.report_documents(*_facts(spark, location)))
+    return exports.revenue_display(exports.period_summaries(*_facts(spark, location)))
 
 
 def payment_log_stream(spark: SparkSession, location: str) -> DataFrame:

@@ -31,27 +31,25 @@ def cart_lines(
     slices_per_block: int = SLICES_PER_BLOCK,
 ) -> DataFrame:
     """One row per (cart_id, product_id) line present after the last event."""
-    ev = events.dropDuplicates(["seq"])
+    ev = events.dropDuplicates(["seq"]).withColumn("block", F.floor(F.col("seq") / seq_slice))
     resets = ev.filter(F.col("action") == "reset").groupBy("cart_id").agg(F.max("seq").alias("reset_seq"))
     removes = ev.filter(F.col("action") == "remove").groupBy("cart_id", "product_id").agg(
         F.max("seq").alias("remove_seq")
     )
     active = products.filter(F.col("status") == "active").select(F.col("id").alias("product_id"))
-    steps = (
-        ev.filter(F.col("action").isin("add", "change") & F.col("product_id").isNotNull())
-        .join(active, "product_id", "left_semi")
-        .join(resets, "cart_id", "left")
-        .join(removes, ["cart_id", "product_id"], "left")
-        .filter(
-            (F.col("reset_seq").isNull() | (F.col("seq") > F.col("reset_seq")))
-            & (F.col("remove_seq").isNull() | (F.col("seq") > F.col("remove_seq")))
-        )
-        .select(
-            "cart_id", "product_id", "seq", "action",
-            F.when(F.col("action") == "add", F.lit(1)).otherwise(F.col("delta")).cast("bigint").alias("d"),
-            F.floor(F.col("seq") / seq_slice).alias("block"),
-        )
+    clicks = ev.filter(F.col("action").isin("add", "change") & F.col("product_id").isNotNull()).select(
+        "cart_id", "product_id", "block", "seq", "action",
+        F.when(F.col("action") == "add", F.lit(1)).otherwise(F.col("delta")).cast("bigint").alias("d"),
+    ).join(active, "product_id", "left_semi")
+    # Where a line starts is looked up once a block, so a busy line's events only
+    # ever meet in their blocks.
+    since = F.greatest("reset_seq", "remove_seq")
+    blocks = clicks.groupBy("cart_id", "product_id", "block").agg(F.max("seq").alias("last")).join(
+        resets, "cart_id", "left"
+    ).join(removes, ["cart_id", "product_id"], "left").filter(since.isNull() | (F.col("last") > since)).select(
+        "cart_id", "product_id", "block", since.alias("since")
     )
+    steps = clicks.join(blocks, ["cart_id", "product_id", "block"]).filter("since IS NULL OR seq > since")
     # Slice function: T = largest fall below the start, A = net change, table for q in 0..T.
     sorted_steps = "array_sort(collect_list(struct(seq, action, d)))"
     prefix_min = (

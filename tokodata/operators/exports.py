@@ -124,6 +124,21 @@ def period_measures(orders: DataFrame, items: DataFrame, products: DataFrame) ->
     return grouped
 
 
+def _summaries(measures: DataFrame) -> DataFrame:
+    week, month, year, day = (F.col(c) for c in ("week", "month", "year", "day"))
+    return measures.filter(day.isNull() & ~(year.isNotNull() & month.isNotNull())).select(
+        F.when(week.isNotNull(), F.lit("week")).when(month.isNotNull(), F.lit("month"))
+        .otherwise(F.lit("year")).alias("grain"),
+        F.coalesce(week, month, year).alias("period_start"),
+        "order_count", "revenue", "cost", "gross_profit",
+    ).filter("period_start IS NOT NULL")
+
+
+def period_summaries(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Measures of each week, month and year with sales."""
+    return _summaries(period_measures(orders, items, products))
+
+
 def report_documents(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """One document per week, month and year with sales: its ordered detail
     rows (per day, or per month for a year) and its summary measures."""
@@ -136,18 +151,12 @@ def report_documents(orders: DataFrame, items: DataFrame, products: DataFrame) -
         F.coalesce(day, month).alias("start"),
         "order_count", "revenue", "cost", "gross_profit",
     )
-    summaries = g.filter(day.isNull() & ~(year.isNotNull() & month.isNotNull())).select(
-        F.when(week.isNotNull(), F.lit("week")).when(month.isNotNull(), F.lit("month"))
-        .otherwise(F.lit("year")).alias("grain"),
-        F.coalesce(week, month, year).alias("period_start"),
-        "order_count", "revenue", "cost", "gross_profit",
-    )
     details = detail_rows.groupBy("grain", "period_start").agg(
         F.array_sort(
             F.collect_list(F.struct("start", "order_count", "revenue", "cost", "gross_profit"))
         ).alias("detail")
     )
-    return summaries.join(details, ["grain", "period_start"]).select(
+    return _summaries(g).join(details, ["grain", "period_start"]).select(
         "grain", "period_start", "detail", "order_count", "revenue", "cost", "gross_profit"
     )
 
@@ -156,7 +165,7 @@ def revenue_display(report: DataFrame) -> DataFrame:
     """Export form of period measures: Indonesian labels, rupiah and compact amounts.
 
     `report` has grain, period_start and the measures (one row per period, as
-    from `report_documents`); TOTAL rows are added per grain for weeks and months.
+    from `period_summaries`); TOTAL rows are added per grain for weeks and months.
     """
     label = (
         F.when(F.col("grain") == "week", F.concat(F.lit("Minggu "), F.date_format("period_start", "dd/MM/yyyy")))
