@@ -10,6 +10,7 @@ looked at once.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 import re
 from collections import deque
@@ -21,12 +22,15 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from tokenizers import Tokenizer
 
 #: How the vocabulary's tokenizer splits text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
 #: White space whose tokens depend on what lies beyond the next space.
 LONG_SPACE = re.compile(r"\s (?:\s|\Z)")
+#: White space without end, for which the fast encoder's pattern runs out of stack.
+ENDLESS_SPACE = re.compile(r"(?<!\s)\s{100000}")
 #: Words whose tokens a task remembers before it starts anew.
 REMEMBERED = 300_000
 #: Penalties, in tokens of padding, of a cut between sentences and inside one.
@@ -45,6 +49,7 @@ class Encoder(dict):
     """
 
     def __init__(self, folder: str):
+        self.folder = folder
         with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.encoding = tiktoken.Encoding(
@@ -56,7 +61,14 @@ class Encoder(dict):
         self.ends_sentence = np.array([x.rstrip(b"\"')]").endswith((b".", b"!", b"?", b"\n")) for x in names] + [True])
         self.starts_word = np.array([x[:1].isspace() for x in names] + [True])
 
+    @functools.cached_property
+    def patient(self) -> Tokenizer:
+        """The same vocabulary in a slower encoder that takes any text."""
+        return Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
+
     def plain(self, text: str) -> bytes:
+        if ENDLESS_SPACE.search(text):
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
