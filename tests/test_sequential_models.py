@@ -185,7 +185,7 @@ def test_checkout_stock_follows_arrival_order(spark):
     from tokodata.sources.tables import load_shop
 
     shop = load_shop(spark, data_dir(scale))
-    tables = intake.ingest_checkouts(shop.checkouts, shop.products, shop.shop_orders)
+    tables = intake.ingest_checkouts(shop.checkouts, shop.products, 1000)
     got = {r.id: r.stock for r in tables["products"].collect()}
     assert {k: (v or 0) for k, v in got.items()} == left
 

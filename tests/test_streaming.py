@@ -87,8 +87,7 @@ def test_checkout_stream_equals_batch_intake(spark):
         staged(paths, feed_dir, upto)
         feed = read_feed(spark, feed_dir, "checkouts", files_per_batch=1)
         stream_checkouts.start_checkout_stream(spark, feed, shop.products, out, ck, 1000).awaitTermination()
-    base = spark.createDataFrame([(1000,)], "id long")
-    batch = intake.ingest_checkouts(shop.checkouts, shop.products, base)
+    batch = intake.ingest_checkouts(shop.checkouts, shop.products, 1000)
     assert rows(stream_checkouts.stream_outcomes(spark, out)) == rows(batch["outcomes"])
     last = max(int(d.split("=")[1]) for d in os.listdir(out) if d.startswith("batch="))
     streamed_stock = spark.read.parquet(f"{out}/batch={last}/products").select("id", "stock")

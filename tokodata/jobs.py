@@ -29,12 +29,13 @@ from tokodata.operators import (
 from tokodata.plans import periods
 from tokodata.plans.ordering import latest_per_key
 from tokodata.sources import publish
+from tokodata.sources.months import lines_with_month, months_of, with_month, within
 from tokodata.sources.publish import RunWriter, new_run
 from tokodata.sources.schemas import PAYMENT_LOG
 from tokodata.streaming import checkouts as stream_checkouts
 from tokodata.streaming import payments as stream_payments
 from tokodata.streaming.feeds import read_feed
-from tokodata.sources.tables import load_shop
+from tokodata.sources.tables import PARTITION_COLUMN, Shop, load_shop
 
 # Standard reporting settings of the bundled jobs.
 REPORT_DATE = dt.date(2024, 6, 12)
@@ -441,21 +442,17 @@ def validate_checkouts(spark: SparkSession, location: str) -> DataFrame:
     return intake.validate_checkouts(load_shop(spark, location).checkouts)
 
 
+def _last_order_id(shop: Shop) -> int:
+    return shop.shop_orders.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+
+
 def checkout_intake(spark: SparkSession, location: str) -> DataFrame:
     """Validate and ingest checkouts; publishes orders, lines, products and rejects together."""
     shop = load_shop(spark, location)
     w = RunWriter(spark, "checkout_intake")
-    first_id = shop.shop_orders.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("_first"))
-    reviewed = w.stage("requests", intake.review_checkouts(shop.checkouts).crossJoin(first_id))
-    headers = w.stage("accepted", intake.new_orders(reviewed, F.col("_first")))
-    lines = w.stage("new_lines", intake.new_lines(reviewed, headers))
-    w.stage("orders", headers.drop("seq"))
-    w.stage("order_items", lines.drop("seq", "pos"))
-    w.stage("products", intake.deplete_stock(shop.products, lines))
-    w.stage("rejects", intake.rejected(reviewed))
-    outcomes = w.stage("outcomes", intake.checkout_outcomes(reviewed))
+    tables = intake.ingest_checkouts(shop.checkouts, shop.products, _last_order_id(shop), w.stage)
     w.commit()
-    return outcomes
+    return tables["outcomes"]
 
 
 def payment_request_export(spark: SparkSession, location: str) -> DataFrame:
@@ -468,12 +465,20 @@ def payment_request_export(spark: SparkSession, location: str) -> DataFrame:
     return staged
 
 
+def _write_changed_orders(w: RunWriter, orders: DataFrame, changes: DataFrame) -> None:
+    """Writes `shop_orders`, the headers of every month in which an order changes, and
+    `months`, the months that they replace."""
+    months = w.stage("months", months_of(orders, changes))
+    touched = within(with_month(orders), months)
+    w.stage("shop_orders", payments.updated_orders(touched, changes), PARTITION_COLUMN)
+
+
 def gateway_result_intake(spark: SparkSession, location: str) -> DataFrame:
-    """Apply token replies; writes the updated order headers."""
+    """Apply token replies; writes the order headers of the months touched."""
     shop = load_shop(spark, location)
     w = RunWriter(spark, "gateway_result_intake")
     changed = w.stage("changed", intake.apply_gateway_results(shop.gateway_results, shop.shop_orders))
-    w.stage("shop_orders", payments.updated_orders(shop.shop_orders, changed))
+    _write_changed_orders(w, shop.shop_orders, changed)
     w.commit()
     return changed
 
@@ -489,7 +494,7 @@ def payment_notification_intake(spark: SparkSession, location: str) -> DataFrame
     w = RunWriter(spark, "payment_notification_intake")
     w.stage("payment_log", payments.payment_log_rows(shop.payment_notifications))
     changed = w.stage("changed", payments.apply_notifications(shop.payment_notifications, shop.shop_orders))
-    w.stage("shop_orders", payments.updated_orders(shop.shop_orders, changed))
+    _write_changed_orders(w, shop.shop_orders, changed)
     w.commit()
     return changed
 
@@ -506,7 +511,7 @@ def apply_status_changes(spark: SparkSession, location: str) -> DataFrame:
     w = RunWriter(spark, "apply_status_changes")
     reviewed = w.stage("outcomes", lifecycle.review_status_changes(shop.order_actions, shop.shop_orders))
     changed = w.stage("changed", lifecycle.applied_status_changes(reviewed))
-    w.stage("shop_orders", payments.updated_orders(shop.shop_orders, changed))
+    _write_changed_orders(w, shop.shop_orders, changed)
     w.commit()
     return changed
 
@@ -516,7 +521,7 @@ def apply_cancellations(spark: SparkSession, location: str) -> DataFrame:
     shop = load_shop(spark, location)
     w = RunWriter(spark, "apply_cancellations")
     outcomes = w.stage("outcomes", lifecycle.apply_cancellations(shop.order_actions, shop.shop_orders))
-    w.stage("shop_orders", payments.updated_orders(shop.shop_orders, lifecycle.cancelled_orders(outcomes)))
+    _write_changed_orders(w, shop.shop_orders, lifecycle.cancelled_orders(outcomes))
     w.commit()
     return outcomes.select("seq", "order_id", "accepted")
 
@@ -537,16 +542,20 @@ def order_action_replay(spark: SparkSession, location: str) -> DataFrame:
 
 
 def delete_orders(spark: SparkSession, location: str) -> DataFrame:
-    """Purge cancelled orders with their lines; writes the remaining tables."""
+    """Purge cancelled orders with their lines; writes what remains of their months."""
     shop = load_shop(spark, location)
     w = RunWriter(spark, "delete_orders")
     keys = w.stage(
         "keys", shop.shop_orders.filter(F.col("status") == "cancelled").select(F.col("id").alias("order_id"))
     )
     outcome = w.stage("outcomes", lifecycle.delete_orders(shop.shop_orders, shop.order_items, keys))
-    kept_orders, kept_items = lifecycle.remaining_after_delete(shop.shop_orders, shop.order_items, keys)
-    w.stage("shop_orders", kept_orders)
-    w.stage("order_items", kept_items)
+    months = w.stage("months", months_of(shop.shop_orders, keys.select(F.col("order_id").alias("id"))))
+    kept_orders, kept_items = lifecycle.remaining_after_delete(
+        within(with_month(shop.shop_orders), months),
+        within(lines_with_month(shop.order_items, shop.shop_orders), months), keys,
+    )
+    w.stage("shop_orders", kept_orders, PARTITION_COLUMN)
+    w.stage("order_items", kept_items, PARTITION_COLUMN)
     w.commit()
     return outcome
 
@@ -637,10 +646,9 @@ def checkout_stream(spark: SparkSession, location: str) -> DataFrame:
     """Run the checkout intake stream until drained; returns every request's outcome."""
     shop = load_shop(spark, location)
     run = new_run(spark, "checkout_stream")
-    last_id = shop.shop_orders.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
     feed = read_feed(spark, location, "checkouts", "checkouts.parquet")
     stream_checkouts.start_checkout_stream(
-        spark, feed, shop.products, f"{run}/out", f"{run}/checkpoint", last_id
+        spark, feed, shop.products, f"{run}/out", f"{run}/checkpoint", _last_order_id(shop)
     ).awaitTermination()
     return stream_checkouts.stream_outcomes(spark, f"{run}/out")
 

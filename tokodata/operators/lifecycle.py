@@ -9,7 +9,7 @@ while the order was pending.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tokodata.functions.status import ORDER_STATUSES, gateway_state
@@ -211,34 +211,37 @@ def remaining_after_delete(orders: DataFrame, items: DataFrame, keys: DataFrame)
 def load_audit(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Rows the original table definitions would refuse, per table and kind."""
 
-    def nulls(df, table, col, kind):
-        return df.filter(F.col(col).isNull()).agg(
-            F.lit(table).alias("table_name"), F.lit(kind).alias("violation"),
-            F.count("*").alias("rows"), F.lit(1).cast("bigint").alias("keys"),
+    def violations(table: str, *kinds: tuple[str, Column, Column]) -> Column:
+        """One row for each (kind, rows, keys)."""
+        return F.inline(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(kind).alias("violation"),
+                     F.coalesce(rows, F.lit(0)).cast("bigint").alias("rows"), keys.cast("bigint").alias("keys"))
+            for kind, rows, keys in kinds
+        ]))
+
+    def own(df: DataFrame, table: str, *required: str) -> DataFrame:
+        """Missing and repeated ids, and NULLs in `required`, from one pass over the table."""
+        per_id = df.groupBy("id").agg(
+            F.count("*").alias("n"), *[F.count_if(F.col(c).isNull()).alias(f"no_{c}") for c in required]
         )
-
-    def dups(df, table):
-        per = df.filter(F.col("id").isNotNull()).groupBy("id").agg(F.count("*").alias("n")).filter("n > 1")
-        return per.agg(
-            F.lit(table).alias("table_name"), F.lit("duplicate_id").alias("violation"),
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"), F.count("*").alias("keys"),
+        repeated = F.col("id").isNotNull() & (F.col("n") > 1)
+        totals = per_id.agg(
+            F.sum(F.when(F.col("id").isNull(), F.col("n"))).alias("unnamed"),
+            F.sum(F.when(repeated, F.col("n"))).alias("repeated"), F.count_if(repeated).alias("repeated_ids"),
+            *[F.sum(f"no_{c}").alias(f"no_{c}") for c in required],
         )
+        return totals.select(violations(
+            table, ("null_id", F.col("unnamed"), F.lit(1)), ("duplicate_id", F.col("repeated"), F.col("repeated_ids")),
+            *[(f"null_{c}", F.col(f"no_{c}"), F.lit(1)) for c in required],
+        ))
 
     orphans = items.filter(F.col("order_id").isNotNull()).join(
         orders.select(F.col("id").alias("order_id")), "order_id", "left_anti"
-    ).agg(
-        F.lit("order_items").alias("table_name"), F.lit("orphan_line").alias("violation"),
-        F.count("*").alias("rows"), F.count_distinct("order_id").alias("keys"),
+    ).agg(F.count("*").alias("lines"), F.count_distinct("order_id").alias("orders")).select(
+        violations("order_items", ("orphan_line", F.col("lines"), F.col("orders")))
     )
-    parts = [
-        nulls(orders, "shop_orders", "id", "null_id"), dups(orders, "shop_orders"),
-        nulls(items, "order_items", "id", "null_id"), dups(items, "order_items"),
-        nulls(items, "order_items", "order_id", "null_order_id"), orphans,
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.filter(F.col("rows") > 0)
+    found = own(orders, "shop_orders").unionByName(own(items, "order_items", "order_id")).unionByName(orphans)
+    return found.filter(F.col("rows") > 0)
 
 
 def stock_demands(items: DataFrame, orders: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from tokodata.sources.months import lines_with_month, with_month
+from tokodata.sources.tables import PARTITION_COLUMN
+
 MARKER = "_published"
 
 
@@ -80,21 +83,13 @@ def write_shop(spark: SparkSession, tables: dict[str, DataFrame], location: str)
     (lines take their order's month), so period reports read only the months
     they cover; other tables are written as they are.
     """
-    from pyspark.sql import functions as F
-
-    from tokodata.sources.tables import PARTITION_COLUMN
-
     out = dict(tables)
-    month = F.trunc(F.to_date("created_at"), "month").alias(PARTITION_COLUMN)
     parts = {}
     if "shop_orders" in out:
-        orders = out["shop_orders"].drop(PARTITION_COLUMN).select("*", month)
-        out["shop_orders"] = orders
+        out["shop_orders"] = with_month(out["shop_orders"].drop(PARTITION_COLUMN))
         parts["shop_orders"] = PARTITION_COLUMN
         if "order_items" in out:
-            months = orders.select(F.col("id").alias("_oid"), F.col(PARTITION_COLUMN))
-            items = out["order_items"].drop(PARTITION_COLUMN)
-            out["order_items"] = items.join(months, items.order_id == months._oid, "left").drop("_oid")
+            out["order_items"] = lines_with_month(out["order_items"].drop(PARTITION_COLUMN), out["shop_orders"])
             parts["order_items"] = PARTITION_COLUMN
     return publish(spark, {f"{k}.parquet": v for k, v in out.items()}, location,
                    {f"{k}.parquet": v for k, v in parts.items()})
@@ -120,7 +115,7 @@ class RunWriter:
     def stage(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         writer = df.write.mode(self.mode)
         if partition_by:
-            writer = writer.partitionBy(partition_by)
+            writer = df.hint("rebalance", partition_by).write.mode(self.mode).partitionBy(partition_by)
         writer.parquet(f"{self.run}/{name}")
         self.tables.append(name)
         return self.spark.read.schema(df.schema).parquet(f"{self.run}/{name}")

@@ -11,7 +11,7 @@ the batch intake when batches arrive in seq order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
@@ -20,46 +20,41 @@ from tokodata.operators import intake
 from tokodata.sources.publish import MARKER, RunWriter, is_published
 
 
-def _published_batches(spark: SparkSession, folder: str) -> list[int]:
-    try:
-        names = spark.read.text(f"{folder}/batch=*/{MARKER}").select(F.input_file_name().alias("f"))
-    except AnalysisException:
-        return []
-    found = names.select(F.regexp_extract("f", r"batch=(\d+)/", 1).cast("int").alias("b")).distinct()
-    return sorted(r.b for r in found.collect())
+def _published(spark: SparkSession, folder: str) -> DataFrame:
+    """The numbers of the published batches (`batch`)."""
+    return spark.read.text(f"{folder}/batch=*/{MARKER}").select(_batch()).distinct()
+
+
+def _batch() -> Column:
+    """The number of the batch whose folder a row is read from."""
+    return F.regexp_extract("_metadata.file_path", r"/batch=(\d+)/", 1).cast("int").alias("batch")
 
 
 def _previous_batch(spark: SparkSession, folder: str, batch_id: int) -> int | None:
     """The latest published batch before `batch_id`: normally the one just
     before it, so the marker listing is only a fallback."""
-    if batch_id > 0 and is_published(spark, f"{folder}/batch={batch_id - 1}"):
-        return batch_id - 1
-    earlier = [b for b in _published_batches(spark, folder) if b < batch_id]
-    return earlier[-1] if earlier else None
+    if batch_id == 0 or is_published(spark, f"{folder}/batch={batch_id - 1}"):
+        return batch_id - 1 if batch_id else None
+    try:
+        return _published(spark, folder).where(F.col("batch") < batch_id).agg(F.max("batch")).first()[0]
+    except AnalysisException:  # no batch has a marker yet
+        return None
 
 
 def start_checkout_stream(
     spark: SparkSession, checkouts: DataFrame, products: DataFrame, folder: str, checkpoint: str,
-    id_offset: int = 0, available_now: bool = True,
+    last_id: int = 0, available_now: bool = True,
 ) -> StreamingQuery:
     """Start the intake stream writing under `folder`.
 
-    A new order's id is `id_offset` + its request's seq (pass the previous
-    largest order id), so it does not depend on which batch the request is in.
+    `last_id` is the largest order id before the stream's first batch.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         w = RunWriter(spark, "checkout_stream", f"{folder}/batch={batch_id}", replace=True)
         previous = _previous_batch(spark, folder, batch_id)
         stock = products if previous is None else spark.read.parquet(f"{folder}/batch={previous}/products")
-        reviewed = w.stage("requests", intake.review_checkouts(batch))
-        headers = w.stage("accepted", intake.new_orders_by_seq(reviewed, id_offset))
-        lines = w.stage("new_lines", intake.new_lines(reviewed, headers))
-        w.stage("orders", headers.drop("seq"))
-        w.stage("order_items", lines.drop("seq", "pos"))
-        w.stage("products", intake.deplete_stock(stock, lines))
-        w.stage("rejects", intake.rejected(reviewed))
-        w.stage("outcomes", intake.checkout_outcomes(reviewed))
+        intake.ingest_checkouts(batch, stock, last_id, w.stage)
         w.commit()
 
     writer = checkouts.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
@@ -69,7 +64,5 @@ def start_checkout_stream(
 
 def stream_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Outcomes of every published batch."""
-    batches = _published_batches(spark, folder)
-    paths = [f"{folder}/batch={b}/outcomes" for b in batches]
-    return spark.read.parquet(*paths)
-
+    requests = spark.read.parquet(f"{folder}/batch=*/requests").select("*", _batch())
+    return intake.checkout_outcomes(requests.join(_published(spark, folder), "batch", "left_semi"))
