@@ -30,7 +30,8 @@ END_OF_TEXT = "<|endoftext|>"
 #: White space whose tokens depend on what lies beyond the next space.
 LONG_SPACE = re.compile(r"\s (?:\s|\Z)")
 #: White space without end, for which the fast encoder's pattern runs out of stack.
-ENDLESS_SPACE = re.compile(r"(?<!\s)\s{100000}")
+ENDLESS = 100_000
+ENDLESS_SPACE = re.compile(rf"(?<!\s)\s{{{ENDLESS}}}")
 #: Words whose tokens a task remembers before it starts anew.
 REMEMBERED = 300_000
 #: Penalties, in tokens of padding, of a cut between sentences and inside one.
@@ -67,7 +68,7 @@ class Encoder(dict):
         return Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
 
     def plain(self, text: str) -> bytes:
-        if ENDLESS_SPACE.search(text):
+        if len(text) >= ENDLESS and ENDLESS_SPACE.search(text):
             return np.array(self.patient.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
         return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
 
