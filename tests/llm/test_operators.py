@@ -186,8 +186,7 @@ def test_endless_white_space_is_encoded():
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     encoder = packing.Encoder(folder)
     for text in ("a" + " " * 1_100_000 + "b c", "\n" * 1_100_000, "a b" + "\t" * 99_990 + " c"):
-        ids = np.frombuffer(encoder.encode(text), dtype="<u4").tolist()
-        assert ids == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_cuts_cost_least():

@@ -27,13 +27,9 @@ from tokenizers import Tokenizer
 #: How the vocabulary's tokenizer splits text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-#: White space whose tokens depend on what lies beyond the next space.
-LONG_SPACE = re.compile(r"\s (?:\s|\Z)")
 #: White space without end, for which the fast encoder's pattern runs out of stack.
 ENDLESS = 100_000
 ENDLESS_SPACE = re.compile(rf"(?<!\s)\s{{{ENDLESS}}}")
-#: Words whose tokens a task remembers before it starts anew.
-REMEMBERED = 300_000
 #: Penalties, in tokens of padding, of a cut between sentences and inside one.
 SENTENCE, INSIDE = 2, 8
 #: Stretches without a sentence end get possible cuts this many tokens apart.
@@ -42,12 +38,8 @@ STRIDE = 16
 BLOCK = 1 << 18
 
 
-class Encoder(dict):
-    """Token ids (little-endian, 32 bits) of texts; words seen before are looked up.
-
-    Tokens never reach across a single space between words, so a text's ids are
-    those of its words, each with the space before it.
-    """
+class Encoder:
+    """Token ids of texts."""
 
     def __init__(self, folder: str):
         self.folder = folder
@@ -67,22 +59,12 @@ class Encoder(dict):
         """The same vocabulary in a slower encoder that takes any text."""
         return Tokenizer.from_file(os.path.join(self.folder, "byte_bpe_50k.json"))
 
-    def plain(self, text: str) -> bytes:
+    def encode(self, text: str) -> np.ndarray:
         if len(text) >= ENDLESS and ENDLESS_SPACE.search(text):
-            return np.array(self.patient.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        return np.array(self.encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        ids = self[word] = self.plain(" " + word)
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        if END_OF_TEXT in text or LONG_SPACE.search(text):
-            return self.plain(text)
-        first, *words = text.split(" ")
-        return self.plain(first) + b"".join(map(self.__getitem__, words))
+            ids = np.array(self.patient.encode(text, add_special_tokens=False).ids)
+        else:
+            ids = self.encoding.encode_to_numpy(text, allowed_special="all")
+        return ids.astype("<u4", copy=False)
 
 
 def best_cuts(places: list[int], penalties: list[int], length: int) -> list[int]:
@@ -129,7 +111,7 @@ class Stream:
         self.waiting = 0
 
     def add(self, doc_id: object, text: str | None) -> None:
-        ids = np.frombuffer(self.encoder.encode(text or "") + bytes(4), dtype="<u4")
+        ids = np.append(self.encoder.encode(text or ""), np.zeros(1, dtype="<u4"))
         self.docs.append((doc_id, ids, 0))
         self.waiting += len(ids)
 
