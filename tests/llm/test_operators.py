@@ -10,6 +10,7 @@ import collections
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -278,6 +279,24 @@ def test_licence_notices(spark):
     assert got == {(1, 1, "MIT"), (2, 0, "CC-BY-NC-4.0"), (None, 0, "CC-BY-NC-4.0")}
 
 
+def test_licence_notices_across_and_inside_lines(spark):
+    # Made-up files around the wording of real licences.
+    grant = next(t for name, t in licences.TEMPLATES if name == "MIT" and t.startswith("Permission"))
+    wrapped = textwrap.fill(grant, 78)
+    full = (f"MIT License\n\nCopyright (c) 2020 Example Ltd\n\n{wrapped}\n\nThe above copyright notice and this permission notice "
+            "shall be included in all\ncopies or substantial portions of the Software.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\", "
+            "WITHOUT WARRANTY OF ANY KIND, EXPRESS OR\nIMPLIED.\n")
+    clauses = textwrap.fill(f'{licences.BSD_CONDITIONS} THIS SOFTWARE IS PROVIDED BY THE AUTHOR "AS IS".', 70)
+    rows = [
+        (1, "x = 1\n" + textwrap.indent(wrapped, "# ")), (2, full), (3, clauses),
+        (4, "Copyright 2020 Example Ltd. Released under the MIT License. See LICENSE for details."),
+        (5, "Released under the MIT License. Some parts: licensed under CC BY 4.0.\nMore."),
+        (6, "Licensed under the Apache License, Version 1.1. It is an older one."),
+    ]
+    got = sorted((r.doc_id, r.line, r.licence) for r in licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert got == [(1, 1, "MIT"), (2, 4, "MIT"), (3, 0, "BSD-2-Clause"), (4, 0, "MIT"), (5, 0, "CC-BY-4.0"), (5, 0, "MIT")]
+
+
 def test_quotes_lead_to_their_messages(spark, writer):
     # Made-up mails: 3 and 4 answer 2, 2 answers 1, 5 quotes nobody's words.
     rows = [("t", 1, 1, "Shall we meet?\nAt noon."), ("t", 2, 2, "> shall we MEET?\n> At noon\n\nYes, where?"),

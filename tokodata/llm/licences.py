@@ -1,14 +1,16 @@
 """Licence notices in documents, by similarity to licence templates.
 
-Every line, and the text as a whole, is compared with the templates by the Dice
-coefficient of their word pairs. Two sets can only be similar if their sizes are,
-so most templates are ruled out by the number of words alone.
+Stretches of words, across line breaks and inside long lines, are compared with the
+templates by the Dice coefficient of their word pairs. A stretch that is similar to a
+template has one of its rarer pairs, so only the places around those are compared.
 
 Everything runs as Spark SQL expressions.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 import re
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +18,14 @@ from pyspark.sql import functions as F
 
 from tokodata.llm.quality_rules import bound
 
+#: What the BSD licences of two and three clauses have in common.
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
 #: Notices by which texts name their licence, and opening paragraphs of licences.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -30,62 +40,154 @@ TEMPLATES = [
                    "in compliance with the License."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                "General Public License as published by the Free Software Foundation; either version 2 of the License, "
+                "or (at your option) any later version."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the License, "
                 "or (at your option) any later version."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"),
+    ("BSD-2-Clause", f"{BSD_CONDITIONS} THIS SOFTWARE IS PROVIDED BY"),
+    ("BSD-3-Clause", f"{BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may "
+                     "be used to endorse or promote products derived from this software without specific prior written "
+                     "permission."),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
 ]
 
 
 def pairs(text: str) -> list[str]:
-    """The different pairs of neighbouring words of a template, normalised as in `_pairs`."""
+    """The pairs of neighbouring words of a template in order, normalised as in `_normal`."""
     words = re.sub(r"[^\w]+", " ", text.lower()).split()
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
-def _pairs(words: Column) -> Column:
-    return F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.size(words) - 2), lambda i: F.concat_ws(" ", F.get(words, i), F.get(words, i + 1))
-    ))
+def rarer(notice: list[str], least: float) -> set[str]:
+    """So many of a template's pairs that no set without them reaches `least`. Long
+    pairs are taken, as they are rare in other texts."""
+    different = sorted(set(notice), key=lambda p: (-len(p), p))
+    needed = math.ceil(least * len(different) / (2 - least) - 1e-9)
+    return set(different[: len(different) - needed + 1])
 
 
-def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
-    """One row for each notice found: `doc_id`, `line` (from 0; -1 for the text as a
-    whole), `licence` and `dice`, the coefficient of the closest template.
+def _normal(text: Column) -> Column:
+    return F.btrim(F.regexp_replace(F.lower(text), r"(?U)[^\w]+", " "))
 
-    Case and punctuation do not count. A line must reach `least`; the text as a
-    whole is tried only if it has several lines. NULL and empty texts have no
-    notices. Of equally close templates the first by name is taken.
-    """
+
+def _any_of(found: set[str]) -> str:
+    """A pattern for normalised texts that hold one of these pairs, branching by first letter."""
+    letters = itertools.groupby(sorted(found), key=lambda p: p[0])
+    return r"(?:^| )(?:" + "|".join(f"{a}(?:{'|'.join(p[1:] for p in same)})" for a, same in letters) + ")(?: |$)"
+
+
+def _notices(text: Column, least: float) -> Column:
+    """The notices of one text in order, as an array of structs."""
     templates = [(name, pairs(notice)) for name, notice in TEMPLATES]
-    known = F.array(*[F.struct(F.lit(name).alias("licence"), F.array(*map(F.lit, p)).alias("pairs"), F.lit(len(p)).alias("n"))
-                      for name, p in templates])
+    # As SQL text, since thousands of single literals take seconds to build.
+    known = F.expr("array(" + ", ".join(
+        f"struct('{name}' AS licence, array({', '.join(map(repr, sorted(set(p))))}) AS pairs, {len(set(p))} AS n, {len(p)} AS length)"
+        for name, p in templates
+    ) + ")")
+    marks = [(pair, at, k) for k, (_, p) in enumerate(templates) for at, pair in enumerate(p) if pair in rarer(p, least)]
+    places = F.expr("array(" + ", ".join(f"struct('{m}' AS pair, {at} AS at, {k} AS k)" for m, at, k in marks) + ")")
     # Dice >= least needs sizes within this factor of each other.
     factor = (2 - least) / least
-    most = max(len(p) for _, p in templates) * factor
 
-    def closest(found: Column) -> Column:
-        near = F.filter(known, lambda t: (t["n"] <= F.size(found) * factor) & (F.size(found) <= t["n"] * factor))
-        scored = F.transform(near, lambda t: F.struct(
-            (-2 * F.size(F.array_intersect(t["pairs"], found)) / (t["n"] + F.size(found))).alias("less"), t["licence"].alias("licence"),
+    def compared(found: Column, t: Column, start: Column, length: Column) -> Column:
+        """The stretch of `found` from `start`, cut to where it agrees with the template."""
+        stretch = F.slice(found, start + 1, length)
+
+        def scored(common: Column) -> Column:
+            dice = 2 * common / (t["n"] + F.size(F.array_distinct(stretch)))
+            agreeing = F.filter(F.transform(stretch, lambda p, i: F.when(F.array_contains(t["pairs"], p), start + i)), F.isnotnull)
+            return F.when(dice >= least, bound(agreeing, lambda at: F.struct(
+                F.array_min(at).alias("start"), F.array_max(at).alias("end"), common.alias("common"), dice.alias("dice"),
+                t["licence"].alias("licence"),
+            )))
+
+        return bound(F.size(F.array_intersect(stretch, t["pairs"])), scored)
+
+    def around(found: Column, line_of: Column, i: Column, place: Column) -> Column:
+        """What the stretches around pair `i` have in common with the template that has it at `place`."""
+
+        def stretches(t: Column) -> Column:
+            most = F.floor(t["length"] * factor).cast("int")
+            start = F.greatest(i - place["at"], F.lit(0))
+            line = F.get(line_of, i)
+            first = F.array_position(line_of, line).cast("int") - 1
+            in_line = F.size(F.filter(F.slice(line_of, first + 1, most + 2), lambda x: x == line)) - 1
+            # A stretch is as long as the template at least, so that another version at its
+            # end counts; only lines and texts that end before may be shorter.
+            lengths = F.when(
+                F.size(F.array_intersect(F.slice(found, start + 1, most), t["pairs"])) * factor >= t["n"],
+                F.sequence(t["length"], most),
+            ).otherwise(F.array().cast("array<int>"))
+            tried = F.concat(
+                F.transform(lengths, lambda n: compared(found, t, start, n)),
+                F.array(F.when(in_line.between(1, most), compared(found, t, first, in_line)),
+                        F.when(F.size(found) <= most, compared(found, t, F.lit(0), F.size(found)))),
+            )
+            return F.filter(tried, F.isnotnull)
+
+        return bound(F.get(known, place["k"]), stretches)
+
+    def better(a: Column, b: Column) -> Column:
+        """Whether `a` agrees with its template in more pairs than `b`, or as many and closer."""
+        return (a["common"] > b["common"]) | ((a["common"] == b["common"]) & (
+            (a["dice"] > b["dice"]) | ((a["dice"] == b["dice"]) & (a["licence"] < b["licence"]))
         ))
-        return F.array_min(scored)
-
-    lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
-    units = F.when(F.size(lines) > 1, F.concat(lines, F.array(F.col(text)))).otherwise(lines)
-    parts = docs.select(F.col(doc_id).alias("doc_id"), F.size(lines).alias("_n"), F.posexplode(units).alias("line", "_unit"))
-    words = F.split(F.btrim(F.regexp_replace(F.lower("_unit"), r"(?U)[^\w]+", " ")), " ")
-    best = bound(words, lambda w: F.when(F.size(w) > 1, bound(_pairs(w), lambda p: F.when(F.size(p) <= most, closest(p)))))
-    return parts.where(F.length("_unit") > 0).withColumn("_best", best).where(F.col("_best.less") <= -least).select(
-        "doc_id", F.when(F.col("line") < F.col("_n"), F.col("line")).otherwise(-1).alias("line"),
-        F.col("_best.licence").alias("licence"), (-F.col("_best.less")).alias("dice"),
-    )
+
+    def apart(spans: Column) -> Column:
+        """The best of the stretches that overlap."""
+        def add(kept: Column, x: Column) -> Column:
+            last = F.get(kept, F.size(kept) - 1)
+            return F.when((F.size(kept) == 0) | (last["end"] < x["start"]), F.concat(kept, F.array(x))).when(
+                better(x, last), F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(x))
+            ).otherwise(kept)
+
+        return F.aggregate(F.array_sort(F.array_distinct(spans)), F.slice(spans, 1, 0), add)
+
+    def search(lines: Column) -> Column:
+        line_of = F.flatten(F.transform(lines, lambda words, i: F.array_repeat(i, F.size(words))))
+        neighbours = bound(F.flatten(lines), lambda words: F.transform(
+            F.sequence(F.lit(0), F.size(words) - 2), lambda i: F.concat_ws(" ", F.get(words, i), F.get(words, i + 1))
+        ))
+        return bound(F.struct(neighbours.alias("pairs"), line_of.alias("line_of")), located)
+
+    def located(text: Column) -> Column:
+        hits = F.filter(
+            F.transform(text["pairs"], lambda p, i: F.when(p.isin(sorted({m for m, _, _ in marks})), i)), F.isnotnull
+        )
+        spans = F.flatten(F.transform(hits, lambda i: F.flatten(F.transform(
+            F.filter(places, lambda m: m["pair"] == F.get(text["pairs"], i)),
+            lambda m: around(text["pairs"], text["line_of"], i, m),
+        ))))
+        return F.transform(bound(spans, apart), lambda x: F.struct(
+            F.get(text["line_of"], x["start"]).alias("line"), x["licence"].alias("licence"), x["dice"].alias("dice"),
+        ))
+
+    return bound(F.transform(F.split(text, "\n"), lambda line: F.filter(F.split(_normal(line), " "), lambda w: w != "")), search)
+
+
+def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", least: float = 0.8) -> DataFrame:
+    """One row for each notice found: `doc_id`, `line` (from 0) where it starts,
+    `licence` and `dice`, the coefficient of the closest template.
+
+    Case, punctuation and line breaks do not count. A stretch of words must reach
+    `least`. Of stretches that overlap, the one that agrees with its template in most
+    word pairs is taken, then the closest, then the first by name. NULL and empty
+    texts have no notices.
+    """
+    rare = set().union(*[rarer(pairs(notice), least) for _, notice in TEMPLATES])
+    likely = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("_text")).where(_normal(F.col("_text")).rlike(_any_of(rare)))
+    return likely.select("doc_id", F.inline(_notices(F.col("_text"), least)))
