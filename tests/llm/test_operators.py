@@ -310,6 +310,35 @@ def test_quotes_lead_to_their_messages(spark, writer):
     }
 
 
+def test_quotes_of_repeated_and_missing_words(spark, writer):
+    # Made-up mails: "Yes." and "Thanks." are written again and again; 10 answers a mail that is missing.
+    texts = ["Ready?", "> Ready?\nYes.", "Sure?", "> Sure?\nYes.\n\nThanks.", "> Yes.\n>\n> Thanks.\nGood.", "Thanks.", "Yes.",
+             "> Yes.\nFine.", "> Yes.\n>\n> Thanks.\nGreat.", "> Lost words.\n>\n>> Fine.\n>>> Yes.\nIndeed."]
+    messages = spark.createDataFrame([("t", i, t) for i, t in enumerate(texts, 1)], "thread string, id int, text string")
+    got = {r.id: (r.reply_to, r.depth) for r in quotations.link_quotes(messages, writer, "thread", "id", "id").collect()}
+    assert got == {1: (None, 0), 2: (1, 1), 3: (None, 0), 4: (3, 1), 5: (4, 2), 6: (None, 0), 7: (None, 0), 8: (7, 1), 9: (4, 2), 10: (8, 2)}
+
+
+def test_quotes_match_trying_every_message(spark, writer):
+    # Made-up mails of few different passages, some sent at the same time.
+    rnd = random.Random(3)
+    mails = []
+    for i in range(300):
+        own, near, far = (rnd.choices("abcdefgh", k=rnd.randint(0, 3)) for _ in range(3))
+        mails.append((i % 3, i, i // 6, own, near, far))
+    rows = [(t, i, at, "\n\n".join([*own, *(f"> {p}" for p in near), *(f">> {p}" for p in far)])) for t, i, at, own, near, far in mails]
+
+    def original(t, at, *levels):
+        for quoted in levels:
+            tried = [(len(set(quoted) & set(own)), sent, i) for u, i, sent, own, *_ in mails if u == t and sent < at]
+            if tried and max(tried)[0]:
+                return max(tried)[2]
+
+    messages = spark.createDataFrame(rows, "thread int, id int, sent int, text string").repartition(5)
+    got = {r.id: r.reply_to for r in quotations.link_quotes(messages, writer, "thread", "id", "sent").collect()}
+    assert got == {i: original(t, at, near, far) for t, i, at, _, near, far in mails}
+
+
 def test_names_sent_twice_do_not_reply_in_circles(spark, writer):
     # Made-up mails: "a" is sent again as an answer to the answer to itself.
     rows = [("t", "a", 1, "First."), ("t", "b", 2, "> First.\nSecond."), ("t", "b", 2, "> First.\nSecond."),

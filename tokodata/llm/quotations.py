@@ -1,8 +1,8 @@
 """Conversations rebuilt from messages that quote each other.
 
 Quoted lines start with one `>` for each level. The lowest quoted passages of a
-message tell what it replies to: normalised and hashed, they are looked up among
-the passages that earlier messages of the thread wrote themselves. Replies then
+message that are known tell what it replies to: normalised and hashed, they are looked
+up among the passages that earlier messages of the thread wrote themselves. Replies then
 follow their originals, and the quotes can go.
 """
 
@@ -12,7 +12,7 @@ import re
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokodata.sources.publish import RunWriter
@@ -46,47 +46,92 @@ def passage_hash(passage: str) -> int:
     return xxhash.xxh64_intdigest(normal) - 2**63
 
 
+def _latest_before(asked: DataFrame, written: DataFrame, writer: RunWriter) -> DataFrame:
+    """`asked` (thread, key, message, level) with `original`, the latest message of
+    `written` (thread, key, message) with that key that was sent before.
+
+    Both are sorted together and cut into slices, so a key that a thread repeats
+    throughout is not left to one task; each slice hands its last message on.
+    """
+    # At equal times questions come first, as a message sent at the same time is not earlier.
+    both = asked.withColumn("writes", F.lit(False)).unionByName(
+        written.withColumns({"writes": F.lit(True), "level": F.lit(0)})
+    ).withColumn("sent", F.col("message.sent"))
+    order = ["sent", "writes", "message", "level"]
+    sliced = writer.stage("slices", both.repartitionByRange("thread", "key", *order).withColumn("slice", F.spark_partition_id()))
+    wrote = F.when(F.col("writes"), F.col("message"))
+    slices = Window.partitionBy("thread", "key").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    handed = sliced.groupBy("thread", "key", "slice").agg(F.max(wrote).alias("last")).withColumn("before", F.max("last").over(slices))
+    inside = Window.partitionBy("thread", "key", "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return sliced.withColumn("near", F.max(wrote).over(inside)).where("NOT writes").join(
+        handed.where("before IS NOT NULL").drop("last"), ["thread", "key", "slice"], "left"
+    ).select("thread", "message", "level", F.coalesce("near", "before").alias("original")).where("original IS NOT NULL")
+
+
+def _originals(nodes: DataFrame, writer: RunWriter) -> DataFrame:
+    """For each of `nodes` (thread, message, wrote, quotes) that quotes an earlier one, `up`: that message.
+
+    Messages that have the same repeated passages of their thread are equally good
+    originals for these, so only the latest of them before the quote is compared.
+    Passages written once lead to their message directly.
+    """
+    wrote = nodes.select("thread", "message", F.explode("wrote").alias("passage"))
+    once = wrote.groupBy("thread", "passage").agg(F.count("*").alias("n"), F.min("message").alias("message"))
+    single = once.where("n = 1").select("thread", "passage", F.col("passage").alias("key"), "message")
+    shared = wrote.join(once.where("n > 1").select("thread", "passage"), ["thread", "passage"]).groupBy("thread", "message").agg(
+        F.sort_array(F.collect_set("passage")).alias("passages")
+    ).select("thread", "message", "passages", F.xxhash64("passages").alias("key"))
+    written = writer.stage("written", single.select("thread", "message", "key", F.array("passage").alias("passages")).unionByName(shared))
+    keys = written.groupBy("thread", "key").agg(F.first("passages").alias("passages")).select(
+        "thread", "key", F.explode("passages").alias("passage")
+    )
+    quoted = nodes.select("thread", "message", F.inline("quotes"))
+    asked = quoted.join(keys, ["thread", "passage"]).select("thread", "key", "message", "level").distinct()
+    found = _latest_before(asked, written.select("thread", "key", "message"), writer).distinct()
+    compared = found.join(nodes.select("thread", "message", "quotes"), ["thread", "message"]).join(
+        nodes.select("thread", F.col("message").alias("original"), "wrote"), ["thread", "original"]
+    )
+    n = F.size(F.filter("quotes", lambda q: (q["level"] == F.col("level")) & F.array_contains("wrote", q["passage"])))
+    return compared.groupBy("thread", "message").agg(
+        F.max(F.struct((-F.col("level")).alias("nearest"), n.alias("n"), "original")).alias("most")
+    ).select("thread", "message", F.col("most.original").alias("up"))
+
+
 def link_quotes(
     messages: DataFrame, writer: RunWriter, thread: str, message: str, sent: str, text: str = "text",
 ) -> DataFrame:
     """`messages` with `reply_to`, `depth` and a `text` without quotes.
 
     `reply_to` is the earlier message of the thread whose own passages are quoted
-    most at the first level; between equals the latest. `depth` counts the replies
-    up to a message that replies to nothing found (0), so ordering by thread,
+    most at the first level; between equals the latest. Where no message wrote what
+    the first level quotes, the next level counts, and so on. `depth` counts the
+    replies up to a message that replies to nothing found (0), so ordering by thread,
     `depth` and `sent` gives the conversation. `message` names messages of a thread,
     `sent` gives their order in it; a name sent twice is two messages. Rows with a
     NULL in one of these three, or without text, reply to nothing. Quotes of unknown
     texts are removed too.
     """
 
-    @F.pandas_udf("own string, wrote array<long>, quotes array<long>")
+    @F.pandas_udf("own string, wrote array<long>, quotes array<struct<level: int, passage: long>>")
     def parse(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for value in texts:
             found = passages(value)
             own = [p for level, p in found if level == 0]
-            quoted = [passage_hash(p) for level, p in found if level == 1]
+            quoted = [{"level": level, "passage": passage_hash(p)} for level, p in found if level > 0]
             rows.append((None if value is None else "\n\n".join(own), [passage_hash(p) for p in own], quoted))
         return pd.DataFrame(rows, columns=["own", "wrote", "quotes"])
 
     parsed = writer.stage("parsed", messages.drop("reply_to", "depth").withColumn("_parsed", parse(text)))
     # A message is known by its time and name, so replies always lead back in time.
     node = F.struct(F.col(sent).alias("sent"), F.col(message).alias("name")).alias("message")
-    named = parsed.where(F.col(thread).isNotNull() & F.col(message).isNotNull() & F.col(sent).isNotNull()).select(
-        F.col(thread).alias("thread"), node, "_parsed"
-    )
-    # A passage that a thread repeats counts once, as its first message wrote it.
-    wrote = named.select("thread", "message", F.explode("_parsed.wrote").alias("passage")).groupBy("thread", "passage").agg(
-        F.min("message").alias("original")
-    )
-    quoted = named.select("thread", "message", F.explode("_parsed.quotes").alias("passage")).distinct()
-    earlier = F.col("original.sent") < F.col("message.sent")
-    replies = writer.stage("replies", quoted.join(wrote, ["thread", "passage"]).where(earlier).groupBy(
-        "thread", "message", "original"
-    ).agg(F.count("*").alias("n")).groupBy("thread", "message").agg(
-        F.max(F.struct("n", "original")).alias("most")
-    ).select("thread", "message", F.col("most.original").alias("up")))
+    nodes = writer.stage("nodes", parsed.where(
+        F.col(thread).isNotNull() & F.col(message).isNotNull() & F.col(sent).isNotNull()
+    ).groupBy(F.col(thread).alias("thread"), node).agg(
+        F.array_distinct(F.flatten(F.collect_set("_parsed.wrote"))).alias("wrote"),
+        F.array_distinct(F.flatten(F.collect_set("_parsed.quotes"))).alias("quotes"),
+    ))
+    replies = writer.stage("replies", _originals(nodes, writer))
 
     # Each pass doubles the steps known towards the start of the thread, for those
     # messages that have not reached it; `open` says that `up` replies to something itself.
