@@ -193,6 +193,27 @@ def test_replay_cancel_then_settle_and_reverse(spark, shop):
     assert accepted_first
 
 
+def test_replay_notes_the_reason_that_cancelled(spark, shop):
+    o = shop[0].withColumn("order_number", F.concat(F.lit("N"), F.col("id").cast("string"))).withColumn("notes", F.lit("Note"))
+    # Order 5 (pending, owner 2). Arrival is the sequence number.
+    acts = conform(spark.createDataFrame(
+        [(1, "cancel_reason", 5, 2, None, "early"), (2, "status", 5, None, "pending", None), (3, "cancel", 5, 2, None, None),
+         (4, "cancel_reason", 5, 2, None, "late"), (5, "cancel_reason", 5, 2, None, "later")],
+        "seq long, action string, order_id long, user_id long, status string, reason string"), "order_actions")
+    none = conform(spark.createDataFrame([], "seq long"), "payment_notifications")
+
+    def notes(*arrived):
+        log = spark.createDataFrame([(a, None, a) for a in arrived], "arrival long, notification_seq long, action_seq long")
+        final = lifecycle.order_event_replay(o, none, acts, log)
+        row = lifecycle.replayed_orders(o, final, none, acts, log).filter("id = 5").first()
+        assert row.status == "cancelled"
+        return row.notes
+
+    assert notes(1, 2, 3, 4) == "Note"
+    assert notes(1, 2, 4, 5) == f"Note{lifecycle.CANCEL_NOTE}late"
+    assert notes(1, 4) == f"Note{lifecycle.CANCEL_NOTE}early"
+
+
 def test_account_and_cart_cases(spark, shop):
     from tokodata.operators.carts import cart_lines
 

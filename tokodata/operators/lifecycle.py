@@ -108,22 +108,11 @@ def cancelled_orders(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def order_event_replay(
+def _arrived_changes(
     orders: DataFrame, notifications: DataFrame, actions: DataFrame, request_log: DataFrame
-) -> DataFrame:
-    """Final status of every order after gateway notifications, admin status changes
-    and customer cancellations, in the order in which `request_log` says they arrived.
-
-    A request acts once, at its lowest arrival; one that was never logged does
-    nothing. Notifications and admin changes set the status whatever it was; a
-    customer cancellation takes effect only on a pending order. So the final status
-    is the last unconditional status, turned into `cancelled` when a well-formed
-    cancellation follows it while it is pending.
-    """
-    heads = orders.select(
-        F.col("id").alias("order_id"), "order_number", F.col("status").alias("original_status"),
-        F.col("payment_status").alias("original_payment"),
-    )
+) -> tuple[DataFrame, DataFrame]:
+    """The last unconditional status and payment status of each order, and its
+    well-formed cancellations, with their place `at` in the order of arrival."""
 
     def arrivals(column: str, source: int) -> DataFrame:
         first = request_log.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("seq")).agg(
@@ -137,7 +126,7 @@ def order_event_replay(
     n_status, n_payment = gateway_state(F.col("transaction_status"), F.col("fraud_status"))
     from_gateway = notes.select(
         F.col("order_id").alias("order_number"), n_status.alias("status"), n_payment.alias("payment_status"), "at",
-    ).join(heads.select("order_id", "order_number"), "order_number").drop("order_number")
+    ).join(orders.select(F.col("id").alias("order_id"), "order_number"), "order_number").drop("order_number")
     logged = arrivals("action_seq", 1)
     reviewed = review_status_changes(actions, orders).filter(~F.col("outcome").isin("bad_status", "unknown_order"))
     admin = reviewed.join(logged, "seq").select(
@@ -147,9 +136,30 @@ def order_event_replay(
         F.max_by(F.struct("status", "at"), "at").alias("last"),
         F.max_by("payment_status", F.when(F.col("payment_status").isNotNull(), F.col("at"))).alias("last_payment"),
     )
-    cancels = _cancel_requests(actions, orders).filter("well_formed").select("seq", "order_id").join(
+    cancels = _cancel_requests(actions, orders).filter("well_formed").select("seq", "order_id", "action", "reason").join(
         logged, "seq"
-    ).groupBy("order_id").agg(F.max("at").alias("last_cancel"))
+    )
+    return last_set, cancels
+
+
+def order_event_replay(
+    orders: DataFrame, notifications: DataFrame, actions: DataFrame, request_log: DataFrame
+) -> DataFrame:
+    """Final status of every order after gateway notifications, admin status changes
+    and customer cancellations, in the order in which `request_log` says they arrived.
+
+    A request acts once, at its lowest arrival; one that was never logged does
+    nothing. Notifications and admin changes set the status whatever it was; a
+    customer cancellation takes effect only on a pending order. So the final status
+    is the last unconditional status, turned into `cancelled` when a well-formed
+    cancellation follows it while it is pending.
+    """
+    heads = orders.select(
+        F.col("id").alias("order_id"), "order_number", F.col("status").alias("original_status"),
+        F.col("payment_status").alias("original_payment"),
+    )
+    last_set, requests = _arrived_changes(orders, notifications, actions, request_log)
+    cancels = requests.groupBy("order_id").agg(F.max("at").alias("last_cancel"))
     before = F.coalesce(F.col("last.status"), F.col("original_status"))
     follows = F.col("last_cancel").isNotNull() & (F.col("last").isNull() | (F.col("last_cancel") > F.col("last.at")))
     cancelled = F.coalesce((before == "pending") & follows, F.lit(False))
@@ -172,12 +182,12 @@ def replayed_orders(
     paid = notifications.filter(~is_empty("order_id")).join(logged, "seq").groupBy(F.col("order_id").alias("order_number")).agg(
         F.max_by("transaction_id", F.when(~is_empty("transaction_id"), F.col("arrival"))).alias("_transaction")
     )
-    acted = request_log.filter("action_seq IS NOT NULL").groupBy(F.col("action_seq").alias("seq")).agg(
-        F.min("arrival").alias("arrival")
+    last_set, cancels = _arrived_changes(orders, notifications, actions, request_log)
+    reasons = cancels.join(last_set.select("order_id", F.col("last.at").alias("set_at")), "order_id", "left").filter(
+        F.col("set_at").isNull() | (F.col("at") > F.col("set_at"))
+    ).groupBy(F.col("order_id").alias("id")).agg(
+        F.min_by(F.when(F.col("action") == "cancel_reason", F.col("reason")), "at").alias("_reason")
     )
-    reasons = _cancel_requests(actions, orders).filter("well_formed AND action = 'cancel_reason'").select(
-        "seq", "order_id", "reason"
-    ).join(acted, "seq").groupBy(F.col("order_id").alias("id")).agg(F.max_by("reason", "arrival").alias("_reason"))
     states = final.select("id", F.struct("status", "payment_status", "cancelled_by_customer").alias("_final"))
     note = F.when(F.col("_final.cancelled_by_customer") & F.col("_reason").isNotNull(),
                   F.concat(F.coalesce("notes", F.lit("")), F.lit(CANCEL_NOTE), F.col("_reason"))).otherwise(F.col("notes"))
