@@ -73,6 +73,13 @@ def test_measures_match_counting(docs):
         assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == want
 
 
+def test_long_texts_of_different_words_repeat_nothing(spark):
+    # Four million different words leave so few bits that some windows share them.
+    words = F.transform(F.sequence(F.lit(1), F.lit(2**22)), lambda i: i.cast("string"))
+    found = spark.range(1).select(quality_rules.bound(words, quality_rules._repeated_words).alias("n"))
+    assert found.first().n == 0
+
+
 def test_thresholds_follow_their_source(spark, writer):
     # Made-up sources: one where every tenth word is a symbol, one without symbols but for one document.
     plain = [(i, " ".join(f"w{i}x{k}" for k in range(80)), "en", "plain") for i in range(300)]

@@ -48,7 +48,8 @@ def _repeated_words(words: Column) -> Column:
     """How many words lie in a three-word window that occurs twice or more.
 
     Every window becomes one number: its hash, with the lowest bits replaced by
-    its position. Sorted, equal windows are neighbours.
+    its position. Sorted, equal windows are neighbours. In very long texts few bits
+    of the hash are left, so the words of windows with equal bits are compared too.
     """
 
     def count(words: Column, mask: Column) -> Column:
@@ -57,15 +58,27 @@ def _repeated_words(words: Column) -> Column:
             lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
             .bitwiseAND(F.bitwise_not(mask)).bitwiseOR(i.cast("long")),
         )
-        return bound(F.sort_array(windows), lambda ordered: covered(ordered, mask))
+        return bound(F.sort_array(windows), lambda ordered: covered(words, ordered, mask))
 
-    def covered(ordered: Column, mask: Column) -> Column:
+    def covered(words: Column, ordered: Column, mask: Column) -> Column:
         def same(a: Column, b: Column) -> Column:
             return F.coalesce(a.bitwiseXOR(b) <= mask, F.lit(False)) & (a.bitwiseXOR(b) >= 0)
 
-        repeated = F.filter(
-            ordered, lambda x, k: same(x, F.get(ordered, k + 1)) | same(x, F.get(ordered, k - 1))
-        )
+        def equal(a: Column, b: Column) -> Column:
+            i, j = (x.bitwiseAND(mask).cast("int") for x in (a, b))
+            alike = same(a, b)
+            for k in range(3):
+                alike = alike & (F.get(words, i + k) == F.get(words, j + k))
+            return F.coalesce(alike, F.lit(False))
+
+        def twice(x: Column, k: Column) -> Column:
+            after, before = F.get(ordered, k + 1), F.get(ordered, k - 1)
+            # Only where different windows share their bits can the equal one lie further away.
+            return F.when(~(same(x, after) | same(x, before)), False).when(equal(x, after) | equal(x, before), True).otherwise(
+                F.exists(ordered, lambda y: (x != y) & equal(x, y))
+            )
+
+        repeated = F.filter(ordered, twice)
         places = F.sort_array(F.transform(repeated, lambda x: x.bitwiseAND(mask)))
         return bound(places, lambda at: F.aggregate(
             F.transform(at, lambda p, k: F.least(F.lit(3).cast("long"), F.coalesce(F.get(at, k + 1) - p, F.lit(3).cast("long")))),
