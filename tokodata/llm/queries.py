@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tokodata.llm import (
-    classifier, embeddings, licences, mixing, packing, quality_rules, repeats, sharding, simhash,
+    classifier, embeddings, licences, mixing, packing, personal_data, quality_rules, repeats, sharding, simhash,
 )
 from tokodata.sources.publish import RunWriter
 
@@ -111,3 +111,20 @@ def source_mix(spark: SparkSession, location: str) -> DataFrame:
         table(location, spark, "documents"), RunWriter(spark, "mix"), tree(), SHARES,
         tokens=F.size(quality_rules.split_words(F.col("text"))), row=["doc_id", "text"], epochs=2, seed=1,
     )
+
+
+def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
+    """Where each document holds personal data: counts and a checksum of the plain spans, and all spans as text."""
+    found = personal_data.with_personal_data(table(location, spark, "documents").select("doc_id", "text"))
+    plain = F.filter("spans", lambda x: x.plain)
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+
+    return found.select(
+        "doc_id", *[count(kind) for kind in ("email", "ip", "card", "phone")],
+        F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
