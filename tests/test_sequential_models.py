@@ -7,6 +7,7 @@ applies requests one by one; the Spark jobs must agree on whole tables.
 from __future__ import annotations
 
 import datetime as dt
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -84,6 +85,34 @@ def test_replay_stock_small_inputs(spark, demands, openings):
     assert got == want
 
 
+def test_replay_of_large_stocks_and_quantities(spark):
+    rnd = random.Random(8)
+    openings = [rnd.choice([0, 300, 2**rnd.randint(8, 41), rnd.randint(0, 2**41)]) for _ in range(300)]
+    rows = []
+    for p, opening in enumerate(openings):
+        for i in range(rnd.randint(0, 60)):
+            q = rnd.choice([rnd.randint(1, 9), 2**rnd.randint(0, 40), rnd.randint(1, 2**40), opening // rnd.randint(2, 9) + 1, opening // 2 + i])
+            rows.append((p, rnd.randint(0, 40), i, max(q, 1)))
+    df = spark.createDataFrame(rows, "product_id long, o1 long, o2 long, quantity long")
+    stock = spark.createDataFrame(list(enumerate(openings)), "product_id long, opening_stock long")
+    lines = {}
+    for p, t, i, q in sorted(rows):
+        lines.setdefault(p, []).append(q)
+    got = {r.product_id: (r.closing_stock, r.lines_applied, r.lines_skipped)
+           for r in replay_stock(df, stock, F.floor(F.col("o1") / 3), F.floor(F.col("o1") / 9)).collect()}
+    assert got == {p: stock_model(s, lines.get(p, [])) for p, s in enumerate(openings)}
+
+
+def test_stock_of_two_billion(spark):
+    # Each line that does not fit is followed by one that does, down to the last unit.
+    quantities = [1, 3_000_000_000, 5] + [x for k in range(30, -1, -1) for x in (2**k + 2**(k - 1) if k else 2, 2**k)]
+    df = spark.createDataFrame([(1, i, 0, q) for i, q in enumerate(quantities)], "product_id long, o1 long, o2 long, quantity long")
+    for opening in (2_000_000_000, 2**31 + 5, 3_000_000_005):
+        stock = spark.createDataFrame([(1, opening)], "product_id long, opening_stock long")
+        row = replay_stock(df, stock, F.floor(F.col("o1") / 4), F.floor(F.col("o1") / 16)).first()
+        assert (row.closing_stock, row.lines_applied, row.lines_skipped) == stock_model(opening, quantities)
+
+
 def test_stock_of_orders_without_a_time(spark):
     # Line ids lie far apart, so lines without a time fall into many slices.
     quantities = [(i * 7) % 11 + 1 for i in range(60)]
@@ -215,7 +244,7 @@ def test_payment_requests_match_model(spark, scale):
 @given(st.lists(
     st.tuples(st.integers(1, 2), st.integers(1, 3),
               st.sampled_from(["add", "add", "change", "change", "remove", "reset"]),
-              st.sampled_from([1, -1, -1, 3, None])),
+              st.sampled_from([1, -1, -1, 3, None, 2_000_000_000, -2_000_000_000, -2**31, 0])),
     min_size=0, max_size=60,
 ))
 def test_cart_fold_small_inputs(spark, events):

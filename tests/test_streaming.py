@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 
 from tests.support import data_dir, norm, sort_key
 from tokodata.operators import intake, payments
+from tokodata.sources.publish import RunWriter
 from tokodata.sources.tables import load_shop
+from tokodata.streaming import changes
 from tokodata.streaming import checkouts as stream_checkouts
 from tokodata.streaming import payments as stream_payments
 from tokodata.streaming.feeds import read_feed
@@ -63,38 +65,53 @@ def test_payment_state_stream_survives_restart(spark):
     src, feed_dir = os.path.join(work, "all"), os.path.join(work, "feed")
     os.makedirs(src)
     os.makedirs(feed_dir)
-    paths = split_feed("payment_notifications", src, 4)
-    log, ck = os.path.join(work, "changes"), os.path.join(work, "ck")
-    for upto in (1, 3, 4):
+    paths = split_feed("payment_notifications", src, 7)
+    log, ck = os.path.join(work, "states"), os.path.join(work, "ck")
+    assert stream_payments.current_payment_states(spark, log).isEmpty()
+    for upto in (1, 3, 4, 7):
         staged(paths, feed_dir, upto)
         feed = read_feed(spark, feed_dir, "payment_notifications", files_per_batch=1)
-        stream_payments.start_payment_state(feed, log, ck).awaitTermination()
-    got = stream_payments.current_payment_states(spark, log)
+        stream_payments.start_payment_state(spark, feed, log, ck, snapshot_every=3).awaitTermination()
     want = payments.payment_states(load_shop(spark, data_dir(SCALE)).payment_notifications)
-    assert spark.read.parquet(log).select("batch_id").distinct().count() == 4
+    assert changes.published_batches(spark, log) == 7
+    # Whole tables exist after the third and sixth batch; the first four batches are not read any more.
+    for batch in range(5):
+        os.rename(f"{log}/batch={batch}/states_changes", f"{log}/batch={batch}/unused")
+    got = stream_payments.current_payment_states(spark, log, snapshot_every=3)
     assert rows(got.select(*want.columns)) == rows(want)
 
 
+def test_published_batches_are_counted(spark):
+    folder = tempfile.mkdtemp(prefix="batches-")
+    for count in range(12):
+        assert changes.published_batches(spark, folder) == count
+        RunWriter(spark, "batches", changes.batch_folder(folder, count), replace=True).commit()
+
+
 def test_checkout_stream_equals_batch_intake(spark):
     work = tempfile.mkdtemp(prefix="checkout-")
     src, feed_dir = os.path.join(work, "all"), os.path.join(work, "feed")
     os.makedirs(src)
     os.makedirs(feed_dir)
-    paths = split_feed("checkouts", src, 3)
+    paths = split_feed("checkouts", src, 5)
     out, ck = os.path.join(work, "out"), os.path.join(work, "ck")
     shop = load_shop(spark, data_dir(SCALE))
-    for upto in (2, 3):
+    for upto in (2, 3, 5):
         staged(paths, feed_dir, upto)
         feed = read_feed(spark, feed_dir, "checkouts", files_per_batch=1)
-        stream_checkouts.start_checkout_stream(spark, feed, shop.products, out, ck, 1000).awaitTermination()
+        stream_checkouts.start_checkout_stream(
+            spark, feed, shop.products, out, ck, 1000, snapshot_every=2
+        ).awaitTermination()
     batch = intake.ingest_checkouts(shop.checkouts, shop.products, 1000)
     assert rows(stream_checkouts.stream_outcomes(spark, out)) == rows(batch["outcomes"])
-    last = max(int(d.split("=")[1]) for d in os.listdir(out) if d.startswith("batch="))
-    streamed_stock = spark.read.parquet(f"{out}/batch={last}/products").select("id", "stock")
-    assert rows(streamed_stock) == rows(batch["products"].select("id", "stock"))
-    assert last == 2
+    streamed = stream_checkouts.current_products(spark, shop.products, out, snapshot_every=2)
+    assert rows(streamed.select("id", "stock")) == rows(batch["products"].select("id", "stock"))
+    assert changes.published_batches(spark, out) == 5
+    # A batch writes the products it sold, not the catalogue.
+    for i in range(5):
+        sold = spark.read.parquet(f"{out}/batch={i}/order_items").select("product_id").distinct().count()
+        assert spark.read.parquet(f"{out}/batch={i}/stock_changes").count() <= sold
     lines = spark.read.parquet(f"{out}/batch=*/order_items")
-    assert lines.count() == batch["order_items"].count()
     assert lines.select("id").distinct().count() == lines.count()
     assert rows(spark.read.parquet(f"{out}/batch=*/orders")) == rows(batch["orders"])
     assert rows(lines) == rows(batch["order_items"])

@@ -571,7 +571,7 @@ def apply_stock(spark: SparkSession, location: str) -> DataFrame:
     shop = load_shop(spark, location)
     w = RunWriter(spark, "apply_stock")
     demands = w.stage("demands", lifecycle.stock_demands(shop.order_items, shop.shop_orders))
-    result = w.stage("stock_replay", lifecycle.replay_demands(shop.products, demands))
+    result = w.stage("stock_replay", lifecycle.replay_demands(shop.products, demands, w.stage))
     w.stage("products", shop.products.join(result.select("id", "closing_stock"), "id", "left").withColumn(
         "stock", F.coalesce("closing_stock", "stock")
     ).drop("closing_stock"))
@@ -631,15 +631,15 @@ def payment_log_stream(spark: SparkSession, location: str) -> DataFrame:
     run = new_run(spark, "payment_log_stream")
     feed = read_feed(spark, location, "payment_notifications", "payment_notifications.parquet")
     stream_payments.start_payment_log(feed, f"{run}/log", f"{run}/checkpoint").awaitTermination()
-    return spark.read.schema(PAYMENT_LOG).parquet(f"{run}/log").drop("response_data")
+    return spark.read.schema(PAYMENT_LOG).parquet(f"{run}/log")
 
 
 def payment_state_stream(spark: SparkSession, location: str) -> DataFrame:
     """Run the payment state stream until drained; returns the current states."""
     run = new_run(spark, "payment_state_stream")
     feed = read_feed(spark, location, "payment_notifications", "payment_notifications.parquet")
-    stream_payments.start_payment_state(feed, f"{run}/changes", f"{run}/checkpoint").awaitTermination()
-    return stream_payments.current_payment_states(spark, f"{run}/changes")
+    stream_payments.start_payment_state(spark, feed, f"{run}/states", f"{run}/checkpoint").awaitTermination()
+    return stream_payments.current_payment_states(spark, f"{run}/states")
 
 
 def checkout_stream(spark: SparkSession, location: str) -> DataFrame:

@@ -46,7 +46,7 @@ def email_holders(accounts: DataFrame, blank: bool = False) -> DataFrame:
 def users_by_key(accounts: DataFrame, keys: DataFrame) -> DataFrame:
     """Profile of the lowest-id account per email key, ignoring case and spaces."""
     k = keys.select(F.col("key")).filter(F.col("key").isNotNull()).distinct()
-    holders = email_holders(accounts).select("email_key", F.col("holder1").alias("id"))
+    holders = email_holders(accounts, blank=True).select("email_key", F.col("holder1").alias("id"))
     prof = accounts.select("id", "name", "email", "role", "status")
     found = holders.join(prof, "id")
     return k.withColumn("email_key", norm_email("key")).join(found, "email_key", "left").select(

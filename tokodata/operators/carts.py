@@ -6,13 +6,12 @@ at 1 or adds 1 (active products only); a `change` adds its delta to a present
 line and removes it at 0 or below, and does nothing to an absent line.
 
 A very active cart makes a very long event list, so lines are not folded as one
-sorted group. Within one slice of time, the events form a function from the
-starting quantity q to the final quantity: above a threshold T (the slice's
-largest fall below its start) it is q + A, and below it is a table of T + 1
-values. Such functions compose: (T2, A2, t2) after (T1, A1, t1) is q + A1 + A2 above
-max(T1, T2 - A1) and a table below. Tables are built per (cart, product, block
-of arrival numbers), composed per coarse block, and applied coarse block by
-coarse block per line, each in O(1); no group holds more than one block.
+sorted group. Whatever a run of events does to a line is a function of the quantity
+before it with one breakpoint: from `start` on the quantity changes by `change`, and
+below it, where the line is absent or falls to nothing on the way, it ends at `else`
+whatever it was. Such functions compose to one of the same form. They are composed per
+(cart, product, block of arrival numbers), then per coarse block, then per line, so no
+group holds more than one block and a quantity of any size takes three numbers.
 """
 
 from __future__ import annotations
@@ -26,6 +25,37 @@ SEQ_SLICE = 4096
 SLICES_PER_BLOCK = 1024
 
 
+def _function(start: Column, otherwise: Column, change: Column) -> Column:
+    return F.struct(start.cast("bigint").alias("start"), otherwise.cast("bigint").alias("else"), change.cast("bigint").alias("change"))
+
+
+def _effect(action: Column, delta: Column) -> Column:
+    """What one event does to the quantity of a line, 0 if it is absent."""
+    zero = F.lit(0)
+    return (
+        F.when(action == "add", _function(zero, zero, delta))
+        .when(delta.isNull(), _function(zero, zero, zero))
+        # An absent line stays absent, and so does one that falls to 0 or below.
+        .otherwise(_function(F.greatest(F.lit(1), 1 - delta), zero, delta))
+    )
+
+
+def _then(first: Column, second: Column) -> Column:
+    """The function that applies `first` and then `second`."""
+    reaches = second["start"] - first["change"]
+    low = F.when((reaches > first["start"]) | (first["else"] < second["start"]), second["else"]).otherwise(first["else"] + second["change"])
+    return _function(F.greatest(first["start"], reaches), low, first["change"] + second["change"])
+
+
+def _composed(functions: DataFrame, order: str, *slices: str) -> DataFrame:
+    """The functions `f` of each line, by slice, composed in their order."""
+    ordered = F.array_sort(F.collect_list(F.struct(order, "f")))
+    zero = F.lit(0)
+    return functions.groupBy("cart_id", "product_id", *slices).agg(
+        F.aggregate(ordered, _function(zero, zero, zero), lambda done, x: _then(done, x["f"])).alias("f")
+    )
+
+
 def cart_lines(
     events: DataFrame, products: DataFrame, seq_slice: int = SEQ_SLICE,
     slices_per_block: int = SLICES_PER_BLOCK,
@@ -50,50 +80,11 @@ def cart_lines(
         "cart_id", "product_id", "block", since.alias("since")
     )
     steps = clicks.join(blocks, ["cart_id", "product_id", "block"]).filter("since IS NULL OR seq > since")
-    # Slice function: T = largest fall below the start, A = net change, table for q in 0..T.
-    sorted_steps = "array_sort(collect_list(struct(seq, action, d)))"
-    prefix_min = (
-        f"aggregate({sorted_steps}, named_struct('s', 0L, 'm', 0L), "
-        "(acc, x) -> named_struct('s', acc.s + coalesce(x.d, 0L), 'm', least(acc.m, acc.s + coalesce(x.d, 0L))))"
-    )
-    slices = steps.groupBy("cart_id", "product_id", "block").agg(
-        F.expr(sorted_steps).alias("steps"),
-        F.expr(prefix_min).alias("pm"),
-    ).select(
-        "cart_id", "product_id", "block", "steps",
-        F.greatest(F.lit(0), -F.col("pm.m")).alias("T"), F.col("pm.s").alias("A"),
-    )
-    apply_one = (
-        "(q, x) -> CASE WHEN x.action = 'add' THEN q + 1 "
-        "WHEN q = 0 OR x.d IS NULL THEN q "
-        "WHEN q + x.d >= 1 THEN q + x.d ELSE 0L END"
-    )
-    tables = slices.select(
-        "cart_id", "product_id", "block", "T", "A",
-        F.expr(
-            f"transform(sequence(0L, T), q0 -> aggregate(steps, q0, {apply_one}))"
-        ).alias("tbl"),
-    )
-    at = "element_at({t}, CAST({q} + 1 AS INT))"
-    f_of_q = f"IF(q <= acc.T, {at.format(t='acc.tbl', q='q')}, q + acc.A)"
-    g_of_f = f"IF({f_of_q} <= x.T, {at.format(t='x.tbl', q=f_of_q)}, {f_of_q} + x.A)"
-    compose = (
-        "(acc, x) -> named_struct("
-        "'T', greatest(acc.T, x.T - acc.A), 'A', acc.A + x.A, "
-        f"'tbl', transform(sequence(0L, greatest(acc.T, x.T - acc.A)), q -> {g_of_f}))"
-    )
-    identity = "named_struct('T', 0L, 'A', 0L, 'tbl', array(0L))"
-    coarse = tables.groupBy(
-        "cart_id", "product_id", F.floor(F.col("block") / slices_per_block).alias("coarse")
-    ).agg(
-        F.expr(f"aggregate(array_sort(collect_list(struct(block, T, A, tbl))), {identity}, {compose})").alias("fn")
-    )
-    run = (
-        "aggregate(array_sort(collect_list(struct(coarse, fn))), 0L, "
-        "(q, x) -> IF(q > x.fn.T, q + x.fn.A, element_at(x.fn.tbl, CAST(q + 1 AS INT))))"
-    )
-    lines = coarse.groupBy("cart_id", "product_id").agg(F.expr(run).alias("quantity"))
-    return lines.filter(F.col("quantity") >= 1).select("cart_id", "product_id", F.col("quantity").cast("bigint"))
+    blocks = _composed(steps.select("*", _effect(F.col("action"), F.col("d")).alias("f")), "seq", "block")
+    coarse = _composed(blocks.withColumn("coarse", F.floor(F.col("block") / slices_per_block)), "block", "coarse")
+    quantity = F.when(F.col("f.start") > 0, F.col("f.else")).otherwise(F.col("f.change"))
+    lines = _composed(coarse, "coarse").select("cart_id", "product_id", quantity.alias("quantity"))
+    return lines.filter(F.col("quantity") >= 1)
 
 
 def cart_totals(lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -84,10 +84,15 @@ def sales_kpis(orders: DataFrame, items: DataFrame, as_of: dt.date, week_rule: s
 
 
 def average_order_value(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Mean sold-line revenue per completed order with lines, per Monday-started week."""
-    po = facts.per_order(facts.sold_lines(orders, items), [dates.iso_week_start(_day()).alias("week_start")])
+    """Mean sold-line revenue per completed order with lines, per Monday-started week.
+
+    Orders without revenue count among `orders` but not in the mean, which is 0 if no
+    order has any.
+    """
+    lines = facts.sold_lines(facts.dated(orders), items)
+    po = facts.per_order(lines, [dates.iso_week_start(_day()).alias("week_start")])
     return po.groupBy("week_start").agg(
-        F.count("*").alias("orders"), F.avg("revenue").alias("average_value")
+        F.count("*").alias("orders"), F.coalesce(F.avg("revenue"), F.lit(0.0)).alias("average_value")
     )
 
 

@@ -64,7 +64,7 @@ def _period_report(
 
 def daily_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Measures and net profit per day with costed sales, whole history."""
-    po = facts.per_order(facts.costed_lines(orders, items, products), [_day().alias("day")])
+    po = facts.per_order(facts.costed_lines(facts.dated(orders), items, products), [_day().alias("day")])
     return facts.summarize(po, ["day"]).select(
         "day", *_measures_out(), F.col("gross_profit").cast("bigint").alias("net_profit")
     )
@@ -166,7 +166,7 @@ def profit_loss(
 def weekly_profit_loss(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Profit and loss per numbered week (ISO number on the calendar year) with sales."""
     po = facts.per_order(
-        facts.costed_lines(orders, items, products),
+        facts.costed_lines(facts.dated(orders), items, products),
         [F.year(_day()).alias("year"), F.weekofyear(_day()).alias("week")],
     )
     start = dates.year_week_start(F.col("year"), F.col("week"))
@@ -371,7 +371,7 @@ def top_products(
     orders: DataFrame, items: DataFrame, products: DataFrame, k: int = 5
 ) -> DataFrame:
     """The k best sellers by units in every Monday-to-Sunday week."""
-    top = rank_top(product_week_figures(orders, items, products), ["week_start"], k)
+    top = rank_top(product_week_figures(facts.dated(orders), items, products), ["week_start"], k)
     names = products.select(F.col("id").alias("product_id"), "name")
     return top.join(names, "product_id", "left").select(
         "week_start", F.col("rank").cast("int"), "product_id", "name", "units", "revenue", "profit"

@@ -9,6 +9,8 @@ while the order was pending.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -271,18 +273,21 @@ def stock_demands(items: DataFrame, orders: DataFrame) -> DataFrame:
     return lines.select("product_id", placed.alias("o1"), F.col("id").alias("o2"), "quantity")
 
 
-def replay_demands(products: DataFrame, demands: DataFrame) -> DataFrame:
+def replay_demands(
+    products: DataFrame, demands: DataFrame, stage: Callable[[str, DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Replays demands against the catalogue's stock in their order.
 
     Slices are minutes, and blocks of line ids where orders have no time. Lines of
-    unknown products drop out in the replay's join to the stock.
+    unknown products drop out in the replay's join to the stock. `stage` is that of
+    `replay_stock`.
     """
     block = F.when(F.col("o1") == F.lit(LAST_TIME).cast("timestamp_ntz"), F.floor(F.col("o2") / LINE_BLOCK)).otherwise(0)
     res = replay_stock(
         demands,
         products.select(F.col("id").alias("product_id"), F.coalesce("stock", F.lit(0)).alias("opening_stock")),
         F.struct(F.date_trunc("minute", F.col("o1")).alias("time"), block.alias("block")),
-        F.struct(F.to_date(F.col("o1")).alias("day"), F.floor(block / 1000).alias("blocks")),
+        F.struct(F.to_date(F.col("o1")).alias("day"), F.floor(block / 1000).alias("blocks")), stage,
     )
     return res.select(
         F.col("product_id").alias("id"), "opening_stock", "closing_stock", "lines_applied", "lines_skipped"

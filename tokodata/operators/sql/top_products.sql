@@ -2,7 +2,8 @@
 WITH c AS (
   SELECT DISTINCT l.id, CAST(date_trunc('week', o.created_at) AS DATE) AS week_start, l.product_id, l.price, l.quantity, p.unit_cost
   FROM order_items l JOIN shop_orders o ON o.id = l.order_id AND o.status = 'completed'
-  JOIN products p ON p.id = l.product_id),
+  JOIN products p ON p.id = l.product_id
+  WHERE o.created_at IS NOT NULL),
 a AS (
   SELECT week_start, product_id, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units,
     CAST(coalesce(sum(price * quantity), 0) AS BIGINT) AS revenue,

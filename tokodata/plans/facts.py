@@ -60,6 +60,11 @@ def completed_orders(
     )
 
 
+def dated(orders: DataFrame) -> DataFrame:
+    """Orders with a creation time; the others belong to no day or week."""
+    return orders.filter(F.col("created_at").isNotNull())
+
+
 def sold_lines(
     orders: DataFrame,
     items: DataFrame,

@@ -63,8 +63,7 @@ def publish(
 
 def is_published(spark: SparkSession, run: str) -> bool:
     try:
-        spark.read.text(f"{run}/{MARKER}").limit(1).collect()
-        return True
+        return not spark.read.text(f"{run}/{MARKER}").isEmpty()
     except AnalysisException:
         return False
 

@@ -13,6 +13,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tokodata.functions.status import gateway_state
 from tokodata.functions.text import empty_to_null, is_empty
+from tokodata.sources.publish import RunWriter
+from tokodata.streaming.changes import SNAPSHOT_EVERY, ChangedTable, batch_folder, published_batches
+
+
+#: What the state of an order number is made from.
+NOTIFIED = "order_number string, seq long, ts timestamp_ntz, transaction_status string, fraud_status string, transaction_id string"
 
 
 def start_payment_log(
@@ -32,39 +38,38 @@ def start_payment_log(
 
 
 def start_payment_state(
-    notifications: DataFrame, changelog: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, notifications: DataFrame, folder: str, checkpoint: str, available_now: bool = True,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
-    """Keep the latest notification per order number in the checkpointed state
-    store; every micro-batch appends the states it changed to `changelog`,
-    one folder per batch id, so a retried batch overwrites its own output."""
+    """Keep the latest notification per order number in the checkpointed state store;
+    every micro-batch publishes the states it changed under `folder`, in a folder named
+    by the batch id, so a retried batch overwrites its own output. All states are stored
+    once in `snapshot_every` batches, which stays the same for one folder."""
     ok = notifications.filter(~is_empty("order_id"))
     latest = ok.groupBy(F.col("order_id").alias("order_number")).agg(
         F.max_by(F.struct("seq", "ts", "transaction_status", "fraud_status", "transaction_id"), "seq").alias("w")
     )
+    states = ChangedTable(spark, folder, "states", "order_number", snapshot_every)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.select("order_number", "w.*").withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "overwrite"
-        ).parquet(f"{changelog}/batch_id={batch_id}")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        w = RunWriter(spark, "payment_state_stream", batch_folder(folder, batch_id), replace=True)
+        states.write(w, batch_id, batch.select("order_number", "w.*"))
+        w.commit()
 
     writer = (
         latest.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
+        .foreachBatch(handle)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def _state_fields():
-    return F.struct("seq", "ts", "transaction_status", "fraud_status", "transaction_id")
-
-
-def current_payment_states(spark: SparkSession, changelog: str) -> DataFrame:
-    """Current state per order number from the changelog (latest batch wins)."""
-    log = spark.read.parquet(changelog)
-    win = log.groupBy("order_number").agg(
-        F.max_by(_state_fields(), "batch_id").alias("w")
-    ).select("order_number", "w.*")
+def current_payment_states(spark: SparkSession, folder: str, snapshot_every: int = SNAPSHOT_EVERY) -> DataFrame:
+    """Current state per order number after the published batches."""
+    states = ChangedTable(spark, folder, "states", "order_number", snapshot_every)
+    win = states.after(published_batches(spark, folder))
+    if win is None:
+        win = spark.createDataFrame([], NOTIFIED)
     status, payment = gateway_state(F.col("transaction_status"), F.col("fraud_status"))
     return win.select(
         "order_number", status.alias("status"), payment.alias("payment_status"),
