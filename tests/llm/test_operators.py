@@ -148,9 +148,10 @@ def test_links_find_every_close_pair(spark):
 
 
 def test_components_of_a_long_chain(spark, writer):
-    edges = [(i, i + 1) for i in range(200)] + [(500, 501), (502, 501), (7, 7)]
+    edges = [(i, i + 1) for i in range(1000)] + [(5000, 5001), (5002, 5001), (7, 7)]
     roots = {r.node: r.root for r in components.components(spark.createDataFrame(edges, "a long, b long"), writer).collect()}
-    assert roots == {**dict.fromkeys(range(201), 0), 500: 500, 501: 500, 502: 500}
+    assert roots == {**dict.fromkeys(range(1001), 0), 5000: 5000, 5001: 5000, 5002: 5000}
+    assert sum("-moves-" in name for name in writer.tables) <= 15
 
 
 def test_repeats_match_brute_force(docs, rows, writer):
@@ -237,6 +238,23 @@ def test_mix_meets_shares_and_hands_shortages_to_siblings(spark, writer):
     assert abs(sum(v for k, v in got.items() if k[0] == "b") - 24_000) <= 40 and mixed.agg(F.max("epoch")).first()[0] == 2
 
 
+def test_mix_without_a_budget_keeps_every_document(spark):
+    # a has 5/6 of the tokens and gets 3/4: b comes more than once instead.
+    rows = [(i, "a" if i < 5000 else "b", ["x", None][i % 2], 10) for i in range(6000)]
+    docs = spark.createDataFrame(rows, "doc_id long, top string, leaf string, n int")
+    levels = {"top": F.col("top"), "leaf": F.col("leaf")}
+
+    def mixed(epochs):
+        found = mixing.mix(docs, writer_for(spark), levels, {("a",): 0.75, ("b",): 0.25}, F.col("n"), ["doc_id"], None, epochs)
+        row = found.agg(F.count_distinct("doc_id").alias("docs"), F.count("*").alias("n"), F.count_if(F.col("top") == "a").alias("a")).first()
+        return row.docs, round(row.a / row.n, 2)
+
+    assert mixed(4) == (6000, 0.75)
+    # Once each, b limits the mix to 4,000 documents.
+    docs_once, share = mixed(1)
+    assert abs(docs_once - 4000) <= 4 and share == 0.75
+
+
 def writer_for(spark):
     return RunWriter(spark, "llm-tests")
 
@@ -286,6 +304,25 @@ def test_licence_notices(spark):
     assert got == {(1, 1, "MIT"), (2, 0, "CC-BY-NC-4.0"), (None, 0, "CC-BY-NC-4.0")}
 
 
+def test_related_licences_are_told_apart(spark):
+    gnu = ("This {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2} as published by "
+           "the Free Software Foundation{3} either version {4} of the License, or (at your option) any later version.")
+    notices = {
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+        "Creative Commons Attribution-NoDerivatives 4.0 International Public License": "CC-BY-ND-4.0",
+        "Licensed under CC BY-NC-SA 4.0.": "CC-BY-NC-SA-4.0",
+        gnu.format("program", ":", "Affero General Public License", ",", "3"): "AGPL-3.0",
+        gnu.format("library", ";", "Lesser General Public License", ";", "2.1"): "LGPL-2.1",
+        gnu.format("program", ":", "Lesser General Public License", ",", "3"): "LGPL-3.0",
+        gnu.format("program", ":", "General Public License", ",", "3"): "GPL-3.0",
+        gnu.format("program", ";", "General Public License", ";", "2"): "GPL-2.0",
+    }
+    rows = [(i, f"Some words before.\n{notice}\nAnd after.") for i, notice in enumerate(notices)]
+    found = licences.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.licence) for r in found} == set(enumerate(notices.values()))
+
+
 def test_licence_notices_across_and_inside_lines(spark):
     # Made-up files around the wording of real licences.
     grant = next(t for name, t in licences.TEMPLATES if name == "MIT" and t.startswith("Permission"))

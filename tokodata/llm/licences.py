@@ -26,6 +26,15 @@ BSD_CONDITIONS = (
     "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
     "distribution."
 )
+#: The licences of one family differ in a word or two, so all of them are here.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 #: Notices by which texts name their licence, and opening paragraphs of licences.
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
@@ -46,6 +55,13 @@ TEMPLATES = [
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
                 "General Public License as published by the Free Software Foundation, either version 3 of the License, "
                 "or (at your option) any later version."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                 "Affero General Public License as published by the Free Software Foundation, either version 3 of the License, "
+                 "or (at your option) any later version."),
+    *[(licence, f"This {thing} is free software; you can redistribute it and/or modify it under the terms of the GNU "
+       f"Lesser General Public License as published by the Free Software Foundation; either version {version} of the License, "
+       "or (at your option) any later version.")
+      for licence, version in (("LGPL-2.1", "2.1"), ("LGPL-3.0", "3")) for thing in ("library", "program")],
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met:"),
@@ -56,13 +72,15 @@ TEMPLATES = [
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International Public License"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International Public License"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International Public License"),
+    *[
+        (f"CC-{code}-4.0", notice)
+        for code, name in CREATIVE_COMMONS.items()
+        for notice in (
+            f"Licensed under CC {code.replace('-', ' ', 1)} 4.0.",
+            f"This work is licensed under a Creative Commons {name} 4.0 International License.",
+            f"Creative Commons {name} 4.0 International Public License",
+        )
+    ],
 ]
 
 

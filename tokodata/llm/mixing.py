@@ -60,9 +60,25 @@ def _share_out(nodes: DataFrame, path: list[str]) -> DataFrame:
     return placed.withColumn("part", F.least(part, "most")).select(*path, "part")
 
 
+def _balanced(leaves: DataFrame, path: list[str], shares: Mapping[tuple, float], epochs: int) -> DataFrame:
+    """One row with the tokens of the largest useful mix that meets every share (`part`):
+    one that holds everything at least once, or else as much as `epochs` allow."""
+    weighed = leaves.withColumn("_of_all", F.lit(1.0))
+    for depth in range(1, len(path) + 1):
+        upto = path[:depth]
+        nodes = _weights(leaves.groupBy(*upto).agg(F.sum("tokens").alias("tokens")), upto, shares)
+        nodes = nodes.select(*[F.col(c).alias(f"at{c}") for c in upto], "weight")
+        same = F.lit(True)
+        for c in upto:
+            same = same & weighed[c].eqNullSafe(nodes[f"at{c}"])
+        weighed = weighed.join(nodes, same).withColumn("_of_all", F.col("_of_all") * F.col("weight")).select(*weighed.columns)
+    whole = F.when((F.col("tokens") > 0) & (F.col("_of_all") > 0), F.col("tokens") / F.col("_of_all"))
+    return weighed.agg(F.coalesce(F.least(F.max(whole), epochs * F.min(whole)), F.lit(0.0)).alias("part"))
+
+
 def mix(
     docs: DataFrame, writer: RunWriter, levels: Mapping[str, Column], shares: Mapping[tuple, float],
-    tokens: Column, row: Sequence[str], budget: float = 1.0, epochs: int = 1, seed: int = 0,
+    tokens: Column, row: Sequence[str], budget: float | None = 1.0, epochs: int = 1, seed: int = 0,
 ) -> DataFrame:
     """`docs` in the mix, with `epoch` (1, 2, ...); a document in several epochs is
     there several times.
@@ -71,7 +87,8 @@ def mix(
     found; NULL is a node like any other. `shares` maps nodes, as tuples from the
     top, to their part of their parent; nodes without one divide what is left by
     their tokens. `budget` is the size of the mix relative to the tokens there
-    are, `epochs` how often a document may appear. `row` names the columns that
+    are, `epochs` how often a document may appear. Without a budget every share is met,
+    and documents are left out only if scarce branches would need more epochs. `row` names the columns that
     decide a document's place in the order; equal ones stay or go together.
     """
     path = [f"_{name}" for name in levels]
@@ -80,7 +97,10 @@ def mix(
     )
     sizes = writer.stage("sizes", keyed.select(*path, "_tokens", "_row"))
     leaves = writer.stage("leaves", sizes.groupBy(*path).agg(F.sum("_tokens").alias("tokens")))
-    parts = leaves.agg((F.coalesce(F.sum("tokens"), F.lit(0)) * budget).alias("part"))
+    if budget is None:
+        parts = _balanced(leaves, path, shares, epochs)
+    else:
+        parts = leaves.agg((F.coalesce(F.sum("tokens"), F.lit(0)) * budget).alias("part"))
     for depth in range(1, len(path) + 1):
         upto = path[:depth]
         nodes = leaves.groupBy(*upto).agg(F.sum("tokens").alias("tokens")).withColumn("most", F.col("tokens") * float(epochs))
