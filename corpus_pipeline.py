@@ -38,10 +38,11 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Nine tenths of the words there are, as near to the target shares as one epoch allows."""
+    """Documents in the target shares; scarce sources come up to four times, so that no
+    other has to leave documents out."""
     return mixing.mix(
         docs, RunWriter(spark, "corpus-mix"), queries.tree(), queries.SHARES,
-        tokens=F.size(quality_rules.split_words(F.col("text"))), row=["doc_id", "text"], budget=0.9, seed=1,
+        tokens=F.size(quality_rules.split_words(F.col("text"))), row=["doc_id", "text"], budget=None, epochs=4, seed=1,
     ).select(*docs.columns)
 
 
