@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -99,6 +100,44 @@ def test_month_partitioned_shop_prunes_and_matches(spark):
         assert plan.count("PartitionFilters: [isnotnull(order_month") >= scans, job.__name__
 
 
+ORDER_JOINS = ["orders_with_items", "invoices", "order_history", "yearly_revenue", "daily_revenue", "finance_overview"]
+
+
+def test_bucketed_orders_join_without_a_shuffle(spark):
+    from tests.support import data_dir
+    from tokodata import jobs
+    from tokodata.sources.publish import register_shop, write_shop
+    from tokodata.sources.tables import bucketed_name, load_shop, table_path
+
+    names = ["shop_orders", "order_items", "products", "accounts"]
+    source = load_shop(spark, data_dir("odd"))
+    target = write_shop(spark, {n: source.table(n) for n in names}, tempfile.mkdtemp(prefix="shop-") + "/shop")
+    stored = load_shop(spark, target)
+    for name in names:
+        columns = source.table(name).columns
+        assert sorted(map(repr, stored.table(name).select(columns).collect())) == sorted(map(repr, source.table(name).collect()))
+
+    def shuffles(job, location):
+        """Exchanges that deal orders or lines by order id."""
+        plan = getattr(jobs, job)(spark, location)._jdf.queryExecution().executedPlan().toString()
+        return re.findall(r"Exchange hashpartitioning\((?:oid|order_id)#\d+L?, .*", plan)
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name in ORDER_JOINS:
+            assert shuffles(name, data_dir("odd")) and not shuffles(name, target), name
+        # A later session knows the buckets once they are registered.
+        for name in ("shop_orders", "order_items"):
+            spark.sql(f"DROP TABLE {bucketed_name(table_path(target, name))}")
+        assert shuffles("orders_with_items", target)
+        register_shop(spark, target)
+        assert not shuffles("orders_with_items", target)
+        assert jobs.orders_with_items(spark, target).count() == jobs.orders_with_items(spark, data_dir("odd")).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_checkout_json_round_trip(spark):
     from tests.support import data_dir
     from tokodata.sources.tables import load_table, parse_checkouts

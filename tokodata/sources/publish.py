@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from tokodata.sources.months import lines_with_month, with_month
-from tokodata.sources.tables import PARTITION_COLUMN
+from tokodata.sources.tables import ORDER_KEYS, PARTITION_COLUMN, bucketed_name, table_path
 
 MARKER = "_published"
 
@@ -44,23 +44,18 @@ def new_run(spark: SparkSession, job: str) -> str:
     return f"{work_location(spark)}/{job}/run-{uuid.uuid4().hex}"
 
 
-def publish(
-    spark: SparkSession, tables: dict[str, DataFrame], run: str,
-    partition_by: dict[str, str] | None = None,
-) -> str:
+def publish(spark: SparkSession, tables: dict[str, DataFrame], run: str) -> str:
     """Write every table under `run`, then the marker that makes them visible."""
-    partition_by = partition_by or {}
     for name, df in tables.items():
-        writer = df.write.mode("errorifexists")
-        if name in partition_by:
-            # Few files a month, and no task with more than its share of a busy one.
-            writer = df.hint("rebalance", partition_by[name]).write.mode("errorifexists").partitionBy(partition_by[name])
-        writer.parquet(f"{run}/{name}")
-    manifest = json.dumps({"tables": sorted(tables)})
-    spark.createDataFrame([(manifest,)], "value string").coalesce(1).write.text(f"{run}/{MARKER}")
+        df.write.mode("errorifexists").parquet(f"{run}/{name}")
+    _mark(spark, run, {"tables": sorted(tables)})
     return run
 
 
+def _mark(spark: SparkSession, run: str, manifest: dict[str, object], mode: str = "errorifexists") -> None:
+    spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1).write.mode(mode).text(f"{run}/{MARKER}")
+
+
 def is_published(spark: SparkSession, run: str) -> bool:
     try:
         return not spark.read.text(f"{run}/{MARKER}").isEmpty()
@@ -75,23 +70,52 @@ def read_published(spark: SparkSession, run: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{run}/{name}")
 
 
-def write_shop(spark: SparkSession, tables: dict[str, DataFrame], location: str) -> str:
+def write_shop(spark: SparkSession, tables: dict[str, DataFrame], location: str, buckets: int | None = None) -> str:
     """Store shop tables under `location` as `<name>.parquet` folders, together.
 
-    Order headers and lines are partitioned by the month the order was created
-    (lines take their order's month), so period reports read only the months
-    they cover; other tables are written as they are.
+    Order headers and lines are divided by the month the order was created (lines take
+    their order's month), so period reports read only the months they cover. Within a
+    month they are bucketed and sorted by order id, so joining them needs no shuffle;
+    there are as many buckets as the session has shuffle partitions unless `buckets`
+    says otherwise. Bloom filters let lookups by order number skip most of a file. Other
+    tables are written as they are. Later sessions call `register_shop` to use the buckets.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = dict(tables)
-    parts = {}
     if "shop_orders" in out:
         out["shop_orders"] = with_month(out["shop_orders"].drop(PARTITION_COLUMN))
-        parts["shop_orders"] = PARTITION_COLUMN
         if "order_items" in out:
             out["order_items"] = lines_with_month(out["order_items"].drop(PARTITION_COLUMN), out["shop_orders"])
-            parts["order_items"] = PARTITION_COLUMN
-    return publish(spark, {f"{k}.parquet": v for k, v in out.items()}, location,
-                   {f"{k}.parquet": v for k, v in parts.items()})
+    for name, df in out.items():
+        path = table_path(location, name)
+        key = ORDER_KEYS.get(name)
+        if key is None or PARTITION_COLUMN not in df.columns:
+            df.write.mode("errorifexists").parquet(path)
+            continue
+        # Dealt by the key into as many parts as buckets, each task writes one file a month.
+        writer = df.repartition(buckets, key).write.partitionBy(PARTITION_COLUMN).bucketBy(buckets, key).sortBy(key)
+        for column in {"order_number"} & {*df.columns}:
+            writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
+        writer.mode("errorifexists").option("path", path).saveAsTable(bucketed_name(path))
+    _mark(spark, location, {"tables": sorted(f"{name}.parquet" for name in out), "buckets": buckets})
+    return location
+
+
+def register_shop(spark: SparkSession, location: str) -> None:
+    """Tell the session's catalogue about the buckets of a shop that `write_shop` stored."""
+    buckets = json.loads(spark.read.text(f"{location}/{MARKER}").first()[0])["buckets"]
+    for name, key in ORDER_KEYS.items():
+        path = table_path(location, name)
+        table = bucketed_name(path)
+        if spark.catalog.tableExists(table):
+            continue
+        stored = spark.read.parquet(path)
+        if PARTITION_COLUMN in stored.columns:
+            spark.sql(
+                f"CREATE TABLE {table} ({stored.schema.toDDL()}) USING parquet PARTITIONED BY ({PARTITION_COLUMN}) "
+                f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS LOCATION '{path}'"
+            )
+            spark.catalog.recoverPartitions(table)
 
 
 class RunWriter:
@@ -120,8 +144,5 @@ class RunWriter:
         return self.spark.read.schema(df.schema).parquet(f"{self.run}/{name}")
 
     def commit(self) -> str:
-        manifest = json.dumps({"tables": sorted(self.tables)})
-        self.spark.createDataFrame([(manifest,)], "value string").coalesce(1).write.mode(self.mode).text(
-            f"{self.run}/{MARKER}"
-        )
+        _mark(self.spark, self.run, {"tables": sorted(self.tables)}, self.mode)
         return self.run

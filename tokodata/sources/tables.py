@@ -8,6 +8,7 @@ source lacks with the defaults the original table definitions give (status
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,8 @@ SELF_DESCRIBING = {"parquet", "orc"}
 
 # Month partition column of stored order headers and lines (see `write_shop`).
 PARTITION_COLUMN = "order_month"
+# The order id by which stored order headers and lines are bucketed.
+ORDER_KEYS = {"shop_orders": "id", "order_items": "order_id"}
 
 
 def table_path(location: str, name: str, fmt: str = "parquet") -> str:
@@ -38,6 +41,11 @@ def table_path(location: str, name: str, fmt: str = "parquet") -> str:
     return f"{location.rstrip('/')}/{name}.{fmt}"
 
 
+def bucketed_name(path: str) -> str:
+    """The catalogue's name of a table whose files at `path` are bucketed (see `write_shop`)."""
+    return f"shop_{hashlib.md5(path.encode()).hexdigest()}"
+
+
 def conform(
     df: DataFrame, table: str, loaded_at: Column | None = None, keep: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -76,10 +84,13 @@ def load_table(
     For self-describing formats only the columns the files hold are requested
     (the footer lists them; nothing is inferred from the data), so absent
     columns can take their defaults in `conform`. Other formats are read with
-    the full declared schema.
+    the full declared schema. A table that the session's catalogue knows as bucketed
+    is read with its buckets.
     """
     schema = TABLES[name]
     path = table_path(location, name, fmt)
+    if name in ORDER_KEYS and spark.catalog.tableExists(bucketed_name(path)):
+        return conform(spark.table(bucketed_name(path)), name, keep=(PARTITION_COLUMN,))
     reader = spark.read.format(fmt)
     partitioned = False
     if fmt in SELF_DESCRIBING:
