@@ -25,6 +25,7 @@ from tokodata.operators import (
     lifecycle,
     orders,
     payments,
+    stored_days,
 )
 from tokodata.plans import periods
 from tokodata.plans.ordering import latest_per_key
@@ -516,6 +517,17 @@ def apply_status_changes(spark: SparkSession, location: str) -> DataFrame:
     return changed
 
 
+def order_shortcuts(spark: SparkSession, location: str, requests: DataFrame) -> DataFrame:
+    """Apply the admin's shortcut `requests` to the stored orders; writes the log of each and
+    the headers of the months touched."""
+    orders_ = load_shop(spark, location).shop_orders
+    w = RunWriter(spark, "order_shortcuts")
+    log = w.stage("log", lifecycle.order_shortcuts(requests, orders_))
+    _write_changed_orders(w, orders_, lifecycle.last_shortcuts(log))
+    w.commit()
+    return log.drop("ts")
+
+
 def apply_cancellations(spark: SparkSession, location: str) -> DataFrame:
     """Apply customer cancellations; writes updated headers with status and notes."""
     shop = load_shop(spark, location)
@@ -560,6 +572,21 @@ def delete_orders(spark: SparkSession, location: str) -> DataFrame:
     return outcome
 
 
+def revenue_restatement(spark: SparkSession, location: str) -> DataFrame:
+    """Bring stored daily sums up to date with the admin's status changes; returns how far
+    each affected month moves."""
+    shop = load_shop(spark, location)
+    w = RunWriter(spark, "revenue_restatement")
+    before = w.stage("days_before", stored_days.day_sums(*_facts(spark, location)), PARTITION_COLUMN)
+    changes = w.stage("changes", lifecycle.apply_status_changes(shop.order_actions, shop.shop_orders))
+    months = w.stage("months", stored_days.moved_months(shop.shop_orders, changes))
+    after = w.stage("days", stored_days.restated_days(
+        before, shop.shop_orders, shop.order_items, shop.products, changes, months
+    ), PARTITION_COLUMN)
+    w.commit()
+    return stored_days.restatement(months, before, after)
+
+
 def shop_load_audit(spark: SparkSession, location: str) -> DataFrame:
     """Rows the original table definitions would refuse, per table and kind."""
     shop = load_shop(spark, location)

@@ -169,8 +169,13 @@ def weekly_profit_loss(orders: DataFrame, items: DataFrame, products: DataFrame)
         facts.costed_lines(facts.dated(orders), items, products),
         [F.year(_day()).alias("year"), F.weekofyear(_day()).alias("week")],
     )
+    return weekly_statement(facts.summarize(po, ["year", "week"]))
+
+
+def weekly_statement(weeks: DataFrame) -> DataFrame:
+    """Bounds, net profit and margin for the measures of numbered weeks."""
     start = dates.year_week_start(F.col("year"), F.col("week"))
-    return facts.summarize(po, ["year", "week"]).select(
+    return weeks.select(
         F.col("year").cast("int"), F.col("week").cast("int"),
         start.alias("start_date"), F.date_add(start, 6).alias("end_date"),
         *_measures_out(), F.col("gross_profit").cast("bigint").alias("net_profit"),
@@ -302,8 +307,11 @@ def day_over_day(orders: DataFrame, items: DataFrame) -> DataFrame:
     Covers every date from the first to the last order, empty days as 0.
     """
     po = facts.per_order(facts.sold_lines(orders, items), [_day().alias("day")])
-    daily = po.groupBy("day").agg(F.sum("revenue").alias("revenue"))
-    spine = date_spine(orders)
+    return against_day_before(date_spine(orders), po.groupBy("day").agg(F.sum("revenue").alias("revenue")))
+
+
+def against_day_before(spine: DataFrame, daily: DataFrame) -> DataFrame:
+    """Each day of `spine` with its revenue in `daily` and that of the day before."""
     full = spine.join(daily, "day", "left").select(
         "day", F.coalesce("revenue", F.lit(0)).cast("bigint").alias("revenue")
     )
@@ -351,10 +359,16 @@ def product_week_figures(
     start: dt.date | None = None, end: dt.date | None = None,
 ) -> DataFrame:
     """Units, revenue and profit per (Monday-started week, product) of costed lines."""
+    return product_figures(orders, items, products, dates.iso_week_start(_day()).alias("week_start"), start, end)
+
+
+def product_figures(
+    orders: DataFrame, items: DataFrame, products: DataFrame, period: Column,
+    start: dt.date | None = None, end: dt.date | None = None,
+) -> DataFrame:
+    """Units, revenue and profit per (`period` of the order, product) of costed lines."""
     lines = facts.line_measures(facts.costed_lines(orders, items, products, start, end))
-    return lines.groupBy(
-        dates.iso_week_start(_day()).alias("week_start"), "product_id"
-    ).agg(
+    return lines.groupBy(period, "product_id").agg(
         F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("bigint").alias("revenue"),
         F.coalesce(F.sum("gross_profit"), F.lit(0)).cast("bigint").alias("profit"),
@@ -371,7 +385,12 @@ def top_products(
     orders: DataFrame, items: DataFrame, products: DataFrame, k: int = 5
 ) -> DataFrame:
     """The k best sellers by units in every Monday-to-Sunday week."""
-    top = rank_top(product_week_figures(facts.dated(orders), items, products), ["week_start"], k)
+    return best_per_week(product_week_figures(facts.dated(orders), items, products), products, k)
+
+
+def best_per_week(figures: DataFrame, products: DataFrame, k: int) -> DataFrame:
+    """The k best sellers of each week of `figures`, with their names."""
+    top = rank_top(figures, ["week_start"], k)
     names = products.select(F.col("id").alias("product_id"), "name")
     return top.join(names, "product_id", "left").select(
         "week_start", F.col("rank").cast("int"), "product_id", "name", "units", "revenue", "profit"

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokodata.functions.status import ORDER_STATUSES, gateway_state
@@ -24,8 +24,10 @@ LAST_TIME = "9999-12-31 23:59:59"
 LINE_BLOCK = 100_000
 
 
-# Admin shorthand actions and the status each sets.
-STATUS_SHORTHANDS = {"approve": "confirmed", "complete": "completed"}
+# The admin's one-click shortcuts and the status each sets.
+SHORTCUTS = {"approve": "confirmed", "cancel": "cancelled", "complete": "completed"}
+#: Request numbers that one order's shortcuts are divided by.
+SEQ_BLOCK = 100_000
 
 
 def review_status_changes(
@@ -35,7 +37,7 @@ def review_status_changes(
     bad_status or unknown_order.
 
     `shorthands` maps further admin actions to the status they set (for
-    example STATUS_SHORTHANDS); customer `cancel` requests are never admin
+    example SHORTCUTS); customer `cancel` requests are never admin
     changes.
     """
     status = F.col("status")
@@ -68,6 +70,36 @@ def applied_status_changes(reviewed: DataFrame) -> DataFrame:
     return r.select(F.col("order_id").alias("id"), "status", F.col("ts").alias("updated_at"))
 
 
+def order_shortcuts(requests: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each shortcut request (`seq`, `ts`, `order_id`, `shortcut`) with the order's status
+    before and after it; both are NULL for an unknown order.
+
+    Shortcuts act one after another and from any status. Where many name one order, they
+    are followed in blocks of request numbers.
+    """
+    known = orders.select(F.col("id").alias("order_id"), F.col("status").alias("_status"), F.lit(True).alias("found"))
+    target = F.create_map(*[F.lit(x) for pair in SHORTCUTS.items() for x in pair])[F.col("shortcut")]
+    made = requests.filter(F.col("shortcut").isin(*SHORTCUTS)).select(
+        "seq", "ts", "order_id", "shortcut", target.alias("status_after"), F.floor(F.col("seq") / SEQ_BLOCK).alias("_block")
+    )
+    blocks = made.groupBy("order_id", "_block").agg(F.max_by("status_after", "seq").alias("_last")).join(known, "order_id", "left")
+    earlier = F.lag("_last").over(Window.partitionBy("order_id").orderBy("_block"))
+    blocks = blocks.select("order_id", "_block", F.coalesce("found", F.lit(False)).alias("found"), F.coalesce(earlier, "_status").alias("_start"))
+    before = F.lag("status_after").over(Window.partitionBy("order_id", "_block").orderBy("seq"))
+    followed = made.withColumn("_before", before).join(blocks, ["order_id", "_block"])
+    return followed.select(
+        "seq", "ts", "order_id", "shortcut", "found", F.when(F.col("found"), F.coalesce("_before", "_start")).alias("status_before"),
+        F.when(F.col("found"), F.col("status_after")).alias("status_after"),
+    )
+
+
+def last_shortcuts(applied: DataFrame) -> DataFrame:
+    """Header changes (`id`, `status`, `updated_at`) by the last shortcut of each known order."""
+    return applied.filter("found").groupBy(F.col("order_id").alias("id")).agg(
+        F.max_by("status_after", "seq").alias("status"), F.max_by("ts", "seq").alias("updated_at")
+    )
+
+
 def _cancel_requests(actions: DataFrame, orders: DataFrame) -> DataFrame:
     """Cancellation requests with their order's owner, status and notes."""
     req = actions.filter(F.col("action").isin("cancel", "cancel_reason")).select(
