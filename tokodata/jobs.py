@@ -29,14 +29,14 @@ from tokodata.operators import (
 )
 from tokodata.plans import periods
 from tokodata.plans.ordering import latest_per_key
-from tokodata.sources import publish
+from tokodata.sources import publish, text_index
 from tokodata.sources.months import lines_with_month, months_of, with_month, within
 from tokodata.sources.publish import RunWriter, new_run
 from tokodata.sources.schemas import PAYMENT_LOG
 from tokodata.streaming import checkouts as stream_checkouts
 from tokodata.streaming import payments as stream_payments
 from tokodata.streaming.feeds import read_feed
-from tokodata.sources.tables import PARTITION_COLUMN, Shop, load_shop
+from tokodata.sources.tables import PARTITION_COLUMN, Shop, load_shop, load_table
 
 # Standard reporting settings of the bundled jobs.
 REPORT_DATE = dt.date(2024, 6, 12)
@@ -284,11 +284,17 @@ def payment_status_lookup(spark: SparkSession, location: str) -> DataFrame:
     return orders.payment_status_lookup(shop.shop_orders, shop.payment_notifications)
 
 
+def _searched(spark: SparkSession, location: str, name: str, term: str | None) -> DataFrame:
+    """A stored table, without the files that its index knows not to hold `term`."""
+    files = text_index.files_with(spark, location, name, term)
+    return load_table(spark, location, name, only=None if files is None else text_index.stored_file(name).isin(files))
+
+
 def filter_orders(
     spark: SparkSession, location: str, status: str | None = "pending", term: str = " NUR "
 ) -> DataFrame:
     """Exact status filter AND a search over number, customer name and phone."""
-    return orders.filter_orders(load_shop(spark, location).shop_orders, status, term)
+    return orders.filter_orders(_searched(spark, location, "shop_orders", term), status, term)
 
 
 def list_products(spark: SparkSession, location: str) -> DataFrame:
@@ -367,7 +373,7 @@ def users_by_key(spark: SparkSession, location: str) -> DataFrame:
 
 def search_users(spark: SparkSession, location: str, term: str = " GUN") -> DataFrame:
     """Accounts whose name, email or phone contains the term, ignoring case."""
-    return accounts.search_users(load_shop(spark, location).accounts, term)
+    return accounts.search_users(_searched(spark, location, "accounts", term), term)
 
 
 def email_conflicts(spark: SparkSession, location: str) -> DataFrame:

@@ -9,6 +9,8 @@ documents are deterministic.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +19,8 @@ from tokodata.functions.text import contains_any, empty_to_null, padded_code
 from tokodata.plans import facts
 from tokodata.plans.ordering import with_position
 
+#: As many keys as a lookup may have to become constants of the scan's filter.
+FEW_KEYS = 50
 
 LINE_ARRAY = "array<struct<id:bigint,product_id:bigint,name:string,price:bigint,quantity:bigint>>"
 INVOICE_LINE_ARRAY = "array<struct<id:bigint,name:string,price:bigint,quantity:bigint>>"
@@ -186,6 +190,20 @@ def page_orders(
     return ranked.crossJoin(total).select(F.col("position").cast("bigint"), *cols, "total_count")
 
 
+def narrowed(orders: DataFrame, keys: DataFrame) -> DataFrame:
+    """`orders` that `keys` (`id`, `order_number`, either NULL) could name.
+
+    Up to `FEW_KEYS` keys become constants of the scan's filter, so that column
+    statistics and Bloom filters of stored orders skip what cannot hold them. More keys
+    leave the orders as they are.
+    """
+    few = keys.limit(FEW_KEYS + 1).collect()
+    if len(few) > FEW_KEYS:
+        return orders
+    named = [F.col(c) == key[c] for key in few for c in ("id", "order_number") if key[c] is not None]
+    return orders.filter(functools.reduce(operator.or_, named, F.lit(False)))
+
+
 def orders_by_key(orders: DataFrame, keys: DataFrame, owned: bool = False) -> DataFrame:
     """Orders for keys that are an order id (digits only) or an order number.
 
@@ -205,6 +223,9 @@ def orders_by_key(orders: DataFrame, keys: DataFrame, owned: bool = False) -> Da
         return both.filter(F.col("user_id") == F.col("requester")).drop("requester")
     k = keys.select(F.col("key").cast("string").alias("key")).filter(F.col("key").isNotNull()).distinct()
     numeric = F.col("key").rlike(r"^[0-9]+\z")
+    orders = narrowed(orders, k.select(
+        F.when(numeric, F.col("key").try_cast("bigint")).alias("id"), F.when(~numeric, F.col("key")).alias("order_number")
+    ))
     by_id = k.filter(numeric).select("key", F.col("key").try_cast("bigint").alias("id"))
     by_number = k.filter(~numeric).select("key", F.col("key").alias("order_number"))
     cols = ["key", "id", "order_number", "user_id", "status", "total"]
@@ -219,7 +240,8 @@ def payment_status_lookup(orders: DataFrame, notifications: DataFrame) -> DataFr
     keys = notifications.select(F.col("order_id").alias("order_number")).filter(
         F.col("order_number").isNotNull()
     )
-    return orders.join(keys, "order_number", "left_semi").select(
+    named = narrowed(orders, keys.select(F.lit(None).cast("bigint").alias("id"), "order_number"))
+    return named.join(keys, "order_number", "left_semi").select(
         "id", "order_number", "customer_name", "total", "payment_method", "status",
         "payment_status", "created_at",
     )

@@ -16,6 +16,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tokodata.sources.months import lines_with_month, with_month
 from tokodata.sources.tables import ORDER_KEYS, PARTITION_COLUMN, bucketed_name, table_path
+from tokodata.sources.text_index import SEARCHED, write_index
 
 MARKER = "_published"
 
@@ -70,7 +71,8 @@ def read_published(spark: SparkSession, run: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{run}/{name}")
 
 
-def write_shop(spark: SparkSession, tables: dict[str, DataFrame], location: str, buckets: int | None = None) -> str:
+def write_shop(spark: SparkSession, tables: dict[str, DataFrame], location: str, buckets: int | None = None,
+               searchable: bool = False) -> str:
     """Store shop tables under `location` as `<name>.parquet` folders, together.
 
     Order headers and lines are divided by the month the order was created (lines take
@@ -78,7 +80,8 @@ def write_shop(spark: SparkSession, tables: dict[str, DataFrame], location: str,
     month they are bucketed and sorted by order id, so joining them needs no shuffle;
     there are as many buckets as the session has shuffle partitions unless `buckets`
     says otherwise. Bloom filters let lookups by order number skip most of a file. Other
-    tables are written as they are. Later sessions call `register_shop` to use the buckets.
+    tables are written as they are. With `searchable`, searches of orders and accounts skip
+    files (see `tokodata.sources.text_index`). Later sessions call `register_shop` to use the buckets.
     """
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     out = dict(tables)
@@ -97,6 +100,9 @@ def write_shop(spark: SparkSession, tables: dict[str, DataFrame], location: str,
         for column in {"order_number"} & {*df.columns}:
             writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
         writer.mode("errorifexists").option("path", path).saveAsTable(bucketed_name(path))
+    for name in SEARCHED if searchable else ():
+        if name in out:
+            write_index(spark.read.parquet(table_path(location, name)), location, name)
     _mark(spark, location, {"tables": sorted(f"{name}.parquet" for name in out), "buckets": buckets})
     return location
 

@@ -77,7 +77,7 @@ def conform(
 
 
 def load_table(
-    spark: SparkSession, location: str, name: str, fmt: str = "parquet"
+    spark: SparkSession, location: str, name: str, fmt: str = "parquet", only: Column | None = None,
 ) -> DataFrame:
     """Read table `name` from `location` with its declared schema.
 
@@ -85,12 +85,14 @@ def load_table(
     (the footer lists them; nothing is inferred from the data), so absent
     columns can take their defaults in `conform`. Other formats are read with
     the full declared schema. A table that the session's catalogue knows as bucketed
-    is read with its buckets.
+    is read with its buckets. `only` limits the files that are read by a condition on
+    their metadata.
     """
     schema = TABLES[name]
     path = table_path(location, name, fmt)
     if name in ORDER_KEYS and spark.catalog.tableExists(bucketed_name(path)):
-        return conform(spark.table(bucketed_name(path)), name, keep=(PARTITION_COLUMN,))
+        df = spark.table(bucketed_name(path))
+        return conform(df if only is None else df.where(only), name, keep=(PARTITION_COLUMN,))
     reader = spark.read.format(fmt)
     partitioned = False
     if fmt in SELF_DESCRIBING:
@@ -106,6 +108,8 @@ def load_table(
         df = spark.read.format(fmt).schema(StructType(wanted)).load(path)
     else:
         df = reader.schema(schema).load(path)
+    if only is not None:
+        df = df.where(only)
     # The month partition column is kept so period filters can prune partitions.
     return conform(df, name, keep=(PARTITION_COLUMN,) if partitioned else ())
 
