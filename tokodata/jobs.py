@@ -725,6 +725,12 @@ def customer_cohorts(spark: SparkSession, location: str) -> DataFrame:
     return customers.customer_cohorts(shop.shop_orders, shop.order_items)
 
 
+def cart_conversion(spark: SparkSession, location: str, days: int = 7) -> DataFrame:
+    """From cart to order: adds of each product that its customers bought within `days`."""
+    shop = load_shop(spark, location)
+    return customers.cart_conversion(shop.cart_events, shop.accounts, shop.shop_orders, shop.order_items, days)
+
+
 def payment_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Disagreements between the order book and the payment gateway."""
     shop = load_shop(spark, location)

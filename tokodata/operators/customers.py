@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokodata.functions.status import gateway_state
@@ -83,3 +83,46 @@ def payment_reconciliation(orders: DataFrame, notifications: DataFrame) -> DataF
         "order_number", "id", F.coalesce("gateway_state", F.lit("none")).alias("gateway_state"),
         F.when(paid, F.col("amount")).alias("paid_amount"), "total", finding.alias("finding"),
     )
+
+
+def cart_conversion(
+    events: DataFrame, accounts: DataFrame, orders: DataFrame, items: DataFrame, days: int = 7,
+) -> DataFrame:
+    """Per product: how often customers put it into their cart, how many of these adds led
+    to an order with it at most `days` × 24 hours later, and after how many hours.
+
+    Orders of any status count, the first one after an add decides its time, and one order
+    may follow several adds. Carts that belong to no account are left out.
+    """
+    owned = accounts.select(F.col("id").alias("user_id"))
+    adds = events.filter((F.col("action") == "add") & F.col("product_id").isNotNull()).dropDuplicates(["seq"]).select(
+        F.col("cart_id").alias("user_id"), "product_id", F.col("ts").alias("added"), F.col("ts").alias("at")
+    ).join(owned, "user_id", "left_semi")
+    lines = items.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    heads = orders.filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+    bought = heads.select(F.col("id").alias("order_id"), "user_id", F.col("created_at").alias("bought"), F.col("created_at").alias("at")).join(
+        lines, "order_id"
+    ).drop("order_id")
+
+    # An order follows adds of its own period of `days` or the one before, so no group
+    # holds more than two periods of one customer and product.
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    period = F.floor(F.timestamp_diff("DAY", epoch, F.col("at")) / days)
+    both = adds.withColumn("period", period).unionByName(
+        bought.withColumn("period", F.explode(F.array(period - 1, period))), allowMissingColumns=True
+    )
+    later = Window.partitionBy("user_id", "product_id", "period").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    waited = F.timestamp_diff("MICROSECOND", F.col("added"), F.col("next"))
+    followed = both.withColumn("next", F.min("bought").over(later)).filter(F.col("added").isNotNull()).select(
+        "user_id", "product_id", F.when(waited <= days * 86_400_000_000, waited).alias("waited")
+    )
+    customers = followed.groupBy("product_id", "user_id").agg(
+        F.count("*").alias("adds"), F.count("waited").alias("converted"), F.sum("waited").alias("waited")
+    )
+    return customers.groupBy("product_id").agg(
+        F.sum("adds").alias("adds"), F.sum("converted").alias("converted_adds"), F.count("*").alias("customers"),
+        F.count_if(F.col("converted") > 0).alias("buyers"), F.sum("waited").alias("_waited"),
+    ).select(
+        "product_id", "adds", "converted_adds", "customers", "buyers", (F.col("buyers") / F.col("customers")).alias("conversion"),
+        (F.col("_waited") / F.nullif("converted_adds", F.lit(0)) / 3_600_000_000).alias("mean_hours"),
+    )
