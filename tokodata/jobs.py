@@ -25,6 +25,7 @@ from tokodata.operators import (
     lifecycle,
     orders,
     payments,
+    restocking,
     stored_days,
 )
 from tokodata.plans import periods
@@ -43,6 +44,7 @@ REPORT_DATE = dt.date(2024, 6, 12)
 REPORT_YEAR = 2024
 REPORT_MONTH = 6
 REPORT_WEEK = 24
+RESTOCK_DATE = dt.date(2024, 10, 7)
 DETAIL_DAY = dt.date(2024, 3, 5)
 HISTORY_START = dt.date(2024, 1, 1)
 HISTORY_END = dt.date(2024, 6, 30)
@@ -725,6 +727,12 @@ def customer_cohorts(spark: SparkSession, location: str) -> DataFrame:
     return customers.customer_cohorts(shop.shop_orders, shop.order_items)
 
 
+def restock_plan(spark: SparkSession, location: str, as_of: dt.date = RESTOCK_DATE) -> DataFrame:
+    """Expected demand of each product in the four weeks from `as_of`, and units to restock."""
+    o, i, p = _facts(spark, location)
+    return restocking.restock_plan(p, o, i, as_of)
+
+
 def cart_conversion(spark: SparkSession, location: str, days: int = 7) -> DataFrame:
     """From cart to order: adds of each product that its customers bought within `days`."""
     shop = load_shop(spark, location)
