@@ -23,6 +23,7 @@ from tokodata.operators import (
     finance,
     intake,
     lifecycle,
+    nightly,
     orders,
     payments,
     restocking,
@@ -727,6 +728,15 @@ def customer_cohorts(spark: SparkSession, location: str) -> DataFrame:
     return customers.customer_cohorts(shop.shop_orders, shop.order_items)
 
 
+def nightly_update(spark: SparkSession, location: str) -> DataFrame:
+    """Apply every request feed and publish all tables together; returns what changed in each."""
+    shop = load_shop(spark, location)
+    w = RunWriter(spark, "nightly_update")
+    tables = nightly.updated_shop(shop, _last_order_id(shop), w.stage)
+    w.commit()
+    return nightly.difference({name: shop.table(name) for name in tables}, tables)
+
+
 def restock_plan(spark: SparkSession, location: str, as_of: dt.date = RESTOCK_DATE) -> DataFrame:
     """Expected demand of each product in the four weeks from `as_of`, and units to restock."""
     o, i, p = _facts(spark, location)
