@@ -259,7 +259,10 @@ def writer_for(spark):
     return RunWriter(spark, "llm-tests")
 
 
-def test_vectors_match_brute_force(spark, writer):
+@pytest.mark.parametrize("move, cell, block", [(1000, 100_000, 4096), (1000, 100_000, 7), (0, 0, 4096), (0, 5, 3)])
+def test_vectors_match_brute_force(spark, writer, monkeypatch, move, cell, block):
+    for name, value in (("MOVE_COST", move), ("CELL_COST", cell), ("BLOCK", block)):
+        monkeypatch.setattr(embeddings, name, value)
     rnd = np.random.default_rng(4)
     centres = rnd.standard_normal((6, 24))
     vectors = [(c + rnd.standard_normal(24) * s).tolist() for c in centres for s in (0, 0, 0.05, 0.1, 0.12, 0.15, 0.2) for _ in range(6)]

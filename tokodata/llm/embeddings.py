@@ -3,36 +3,43 @@
 Vectors are projected on many random lines. On each line, sorted, a vector
 collides with those in a window around itself; close vectors collide on most
 lines. How many collisions a pair needs follows from the wanted recall, and pairs
-that have them are verified by their exact cosine. Two more lines, with windows so
-wide that close vectors practically never miss, deal the vectors to cells; cells
-are cut into blocks of bounded size, so a crowded cell becomes many tasks.
+that have them are verified by their exact cosine.
+
+Windows on single lines hold a fixed share of all vectors, so large labels are first
+dealt to cells: the signs on a few lines name a vector's cell, and several such tables
+give close vectors as many chances to share one. The number of signs is the one that
+costs least for the label's size, so cells stay small however many vectors there are.
+Crowded cells are cut into blocks of bounded size, each pair of which is a task's work.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from tokodata.llm.components import components
 from tokodata.sources.publish import RunWriter
 
 #: Lines for counting, and half their window in standard deviations of close pairs.
-LINES, WINDOW = 32, 2.0
-#: Lines that make the cells, half their window likewise, and a cell's width.
-CELL_LINES, CELL_WINDOW, CELL_WIDTH = 2, 5.5, 1.5
+LINES, WINDOW = 16, 3.0
+#: What it costs to bring a vector to a cell and to open a cell, in comparisons of two vectors.
+MOVE_COST, CELL_COST = 1000, 100_000
 #: Vectors of a cell in one block.
-BLOCK = 1500
+BLOCK = 4096
 SEED = 20240229
 
 
-def lines(size: int) -> np.ndarray:
-    """Directions in columns: first those of the cells, then those for counting."""
-    return np.random.default_rng([SEED, size]).standard_normal((size, CELL_LINES + LINES))
+@lru_cache(maxsize=16)
+def lines(size: int, *use: int) -> np.ndarray:
+    """Random directions in columns, as many as the last number of `use`."""
+    return np.random.default_rng([SEED, size, *use]).standard_normal((size, use[-1]))
 
 
 def needed_collisions(recall: float) -> int:
@@ -46,91 +53,80 @@ def needed_collisions(recall: float) -> int:
         count += 1
 
 
-def _unit(vector: object) -> np.ndarray | None:
-    """The vector at length 1 in double precision; None if it has no direction."""
-    if vector is None or not len(vector):
-        return None
-    x = np.array(vector, dtype=np.float64)
-    norm = np.linalg.norm(x / (scale := np.abs(x).max() or 1.0)) * scale
-    return x / norm if np.isfinite(x).all() and norm > 0 else None
+def needed_tables(signs: int, threshold: float, recall: float) -> int:
+    """Tables of cells after which a close pair has shared one with this probability."""
+    share = (1 - math.acos(threshold) / math.pi) ** signs
+    return 1 if share == 1 else math.ceil(math.log(1 - recall) / math.log(1 - share))
+
+
+def _cheapest(vectors: Column, threshold: float, recall: float) -> Column:
+    """(`signs`, `tables`) that compare so many vectors at the least cost."""
+    choices = []
+    for signs in range(31):
+        tables = needed_tables(signs, threshold, recall)
+        crowd = vectors / 2**signs
+        cost = tables * (vectors * (crowd + MOVE_COST) + CELL_COST * F.least(vectors, F.lit(2**signs)))
+        choices.append(F.struct(cost.cast("double").alias("cost"), F.lit(signs).alias("signs"), F.lit(tables).alias("tables")))
+    return F.least(*choices)
 
 
-def _deal(threshold: float) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Each vector's own cell, and those that its windows touch."""
-    reach = CELL_WINDOW * math.sqrt(2 - 2 * threshold)
+def _units(vectors: pd.Series) -> np.ndarray:
+    """Vectors of one length, in rows, at length 1 in double precision."""
+    x = np.stack(vectors.to_numpy()).astype(np.float64)
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
-    def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = []
-            for node, vector in zip(batch["node"], batch["vector"]):
-                unit = _unit(vector)
-                if unit is None:
-                    continue
-                at = unit @ lines(len(unit))[:, :CELL_LINES]
-                home = np.floor(at / CELL_WIDTH).astype(int)
-                low, high = (np.floor((at + r) / CELL_WIDTH).astype(int) for r in (-reach, reach))
-                for x in range(low[0], high[0] + 1):
-                    for y in range(low[1], high[1] + 1):
-                        found.append((node, len(unit), x, y, (x, y) == tuple(home)))
-            yield pd.DataFrame(found, columns=["node", "size", "x", "y", "home"])
 
-    return deal
+@F.pandas_udf(ArrayType(IntegerType()))
+def _cells(vectors: pd.Series, signs: pd.Series, tables: pd.Series) -> pd.Series:
+    """The cell of each vector in each table."""
+    found = pd.Series([None] * len(vectors), dtype=object)
+    for (size, s, t), same in vectors.groupby([vectors.map(len), signs, tables]):
+        above = _units(same) @ lines(size, s, s * t) > 0
+        found[same.index] = list(above.reshape(len(same), t, s) @ (1 << np.arange(s)))
+    return found
 
 
 def _compare(threshold: float, needed: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Links of a block's seeking vectors with its stored ones: how many each has,
+    """Links between two blocks of a cell, or inside one: how many each vector has,
     and enough of them as edges to connect what they connect."""
     reach = WINDOW * math.sqrt(2 - 2 * threshold)
 
-    def compare(block: pd.DataFrame) -> pd.DataFrame:
-        units = np.stack([_unit(v) for v in block["vector"]])
-        stored, node, copies = block["stored"].to_numpy(), block["node"].to_numpy(), block["copies"].to_numpy()
-        at = units @ lines(units.shape[1])[:, CELL_LINES:]
-        seek, have = np.flatnonzero(~stored), np.flatnonzero(stored)
-        collisions = np.zeros((len(seek), len(have)), dtype=np.int8)
-        rows = np.arange(len(seek))
-        for line in range(LINES) if len(have) else ():
-            order = np.argsort(at[have, line], kind="stable")
-            along = at[have, line][order]
-            steps = np.zeros((len(seek), len(have) + 1), dtype=np.int8)
-            steps[rows, np.searchsorted(along, at[seek, line] - reach, "left")] += 1
-            steps[rows, np.searchsorted(along, at[seek, line] + reach, "right")] -= 1
-            collisions[:, order] += np.cumsum(steps[:, :-1], axis=1, dtype=np.int8)
-        i, j = np.nonzero(collisions >= needed)
-        i, j = seek[i], have[j]
-        close = np.einsum("ij,ij->i", units[i], units[j]) >= threshold
-        i, j = i[close & (node[i] != node[j])], j[close & (node[i] != node[j])]
-        linked = np.zeros(len(block), dtype=np.int64)
-        np.add.at(linked, i, copies[j])
-        # The smallest node that each vector reaches inside the block, step by step.
-        root = _roots(node, i, j)
-        edges = np.flatnonzero(root != node)
-        has = np.flatnonzero(linked)
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        units, cells = _units(rows["vector"]), np.stack(rows["cells"].to_numpy())
+        node, copies, own = (rows[c].to_numpy() for c in ("node", "copies", "own"))
+        table, a, b = (rows[c].iat[0] for c in ("table", "a", "b"))
+        seek, have = np.flatnonzero(own == a), np.flatnonzero(own == b)
+        along = []
+        for at in (units @ lines(units.shape[1], LINES)).T:
+            order = have[np.argsort(at[have])]
+            along.append((order, *(np.searchsorted(at[order], at[seek] + r) for r in (-reach, reach))))
+        linked, root = np.zeros(len(rows), dtype=np.int64), np.arange(len(rows))
+        for n, i in enumerate(seek):
+            collisions = np.bincount(np.concatenate([order[low[n] : high[n]] for order, low, high in along]))
+            near = np.flatnonzero(collisions >= needed)
+            near = near[near > i] if a == b else near
+            near = near[units[near] @ units[i] >= threshold]
+            # Pairs that share cells of several tables count in the first.
+            near = near[(cells[near] == cells[i]).argmax(axis=1) == table]
+            if len(near):
+                linked[i] += copies[near].sum()
+                linked[near] += copies[i]
+                joined = root[np.append(near, i)]
+                if (joined != joined[0]).any():
+                    to = np.arange(len(rows))
+                    to[joined] = joined.min()
+                    root = to[root]
+        has, edges = np.flatnonzero(linked), np.flatnonzero(root != np.arange(len(rows)))
         return pd.DataFrame({
             "node": np.concatenate((node[has], node[edges])),
             "links": np.concatenate((linked[has], np.zeros(len(edges), dtype=np.int64))),
-            "other": np.concatenate((node[has], root[edges])),
+            "other": np.concatenate((node[has], node[root[edges]])),
         })
 
     return compare
 
 
-def _roots(node: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
-    """For each vector the smallest node that the pairs (i, j) connect it with; the
-    same node may stand in two places, once seeking and once stored."""
-    names, place = np.unique(node, return_inverse=True)
-    low = np.arange(len(names))
-    a, b = place[i], place[j]
-    while True:
-        new = low.copy()
-        np.minimum.at(new, a, low[b])
-        np.minimum.at(new, b, low[a])
-        new = new[new]
-        if (new == low).all():
-            return names[low][place]
-        low = new
-
-
 def near_vectors(
     vectors: DataFrame, writer: RunWriter, vec_id: str = "vec_id", vector: str = "embedding",
     label: str = "label", threshold: float = 0.98, recall: float = 1 - 1e-6,
@@ -152,28 +148,26 @@ def near_vectors(
         F.count("*").alias("copies"), F.min(vec_id).alias("first")
     ).select("_class.label", "_class.vector", "copies", "first", F.monotonically_increasing_id().alias("node")))
 
-    cells = writer.stage("cells", classes.select("node", "vector").mapInPandas(
-        _deal(threshold), "node long, size int, x int, y int, home boolean"
-    ).join(classes.select("node", "label"), "node"))
-    cell = ["label", "size", "x", "y"]
-    counts = cells.groupBy(*cell).agg(
-        F.ceil(F.count_if("home") / BLOCK).cast("int").alias("_stored"), F.ceil(F.count("*") / BLOCK).cast("int").alias("_seeking"),
-    ).where("_stored > 0")
-    sized = cells.join(counts, cell)
-
-    def blocks(stored: bool) -> DataFrame:
-        """A vector goes to one block of its own side and to every block of the other."""
-        own, other = ("_stored", "_seeking") if stored else ("_seeking", "_stored")
-        rows = sized.where("home") if stored else sized
-        return rows.withColumn(own, F.pmod(F.xxhash64("node"), F.col(own)).cast("int")).withColumn(
-            other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))
-        ).select("node", *cell, "_stored", "_seeking", F.lit(stored).alias("stored"))
-
-    found = writer.stage("found", blocks(True).unionByName(blocks(False)).join(
-        classes.select("node", "vector", "copies"), "node"
-    ).groupBy(*cell, "_stored", "_seeking").applyInPandas(
-        _compare(threshold, needed_collisions(recall)), "node long, links long, other long"
+    # Half of the links that may be missed can fall to the cells, half to the counting.
+    each = (1 + recall) / 2
+    sizes = classes.groupBy("label", F.size("vector").alias("size")).agg(_cheapest(F.count("*"), threshold, each).alias("cut"))
+    dealt = writer.stage("dealt", classes.withColumn("size", F.size("vector")).join(
+        writer.stage("sizes", sizes), ["label", "size"]
+    ).withColumn("cells", _cells("vector", "cut.signs", "cut.tables")).drop("cut"))
+    cell = ["label", "size", "table", "cell"]
+    places = dealt.select("node", "label", "size", F.posexplode("cells").alias("table", "cell"))
+    # Staged, so that Spark can split crowded cells in the join.
+    crowds = writer.stage("crowds", places.groupBy(*cell).agg(F.count("*").alias("n")).where("n > 1").select(
+        *cell, F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")
     ))
+    # Every vector meets its own block and each other block of its cell.
+    pairs = places.join(crowds, cell).select(
+        "node", *cell, F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("own"),
+        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"),
+    ).withColumns({"a": F.least("own", "other"), "b": F.greatest("own", "other")}).drop("other")
+    found = writer.stage("found", pairs.join(dealt.select("node", "vector", "copies", "cells"), "node").groupBy(
+        *cell, "a", "b"
+    ).applyInPandas(_compare(threshold, needed_collisions(each)), "node long, links long, other long"))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     roots = components(found.select(F.col("node").alias("a"), F.col("other").alias("b")), writer)
     placed = classes.join(links, "node", "left").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
