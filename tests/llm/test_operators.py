@@ -382,8 +382,18 @@ def test_quotes_match_trying_every_message(spark, writer):
                 return max(tried)[2]
 
     messages = spark.createDataFrame(rows, "thread int, id int, sent int, text string").repartition(5)
-    got = {r.id: r.reply_to for r in quotations.link_quotes(messages, writer, "thread", "id", "sent").collect()}
-    assert got == {i: original(t, at, near, far) for t, i, at, _, near, far in mails}
+    got = {r.id: r for r in quotations.link_quotes(messages, writer, "thread", "id", "sent").collect()}
+    assert {i: r.reply_to for i, r in got.items()} == {i: original(t, at, near, far) for t, i, at, _, near, far in mails}
+
+    def walk(i, start, depth):
+        order.append((i, start, depth))
+        for r in sorted((r for r in got.values() if r.reply_to == i), key=lambda r: (r.sent, r.id)):
+            walk(r.id, start, depth + 1)
+
+    for first in [i for i, r in got.items() if r.reply_to is None]:
+        order = []
+        walk(first, first, 0)
+        assert [(got[i].position, got[i].conversation, got[i].depth) for i, _, _ in order] == [(n, *x[1:]) for n, x in enumerate(order)]
 
 
 def test_names_sent_twice_do_not_reply_in_circles(spark, writer):
@@ -402,7 +412,7 @@ def test_depth_of_long_threads(spark, writer):
     messages = spark.createDataFrame(rows, "thread string, id int, text string")
     got = quotations.link_quotes(messages, writer, "thread", "id", "id").collect()
     assert len(got) == len(rows)
-    assert all(r.depth == r.id and r.reply_to == (r.id - 1 if r.id else None) for r in got)
+    assert all(r.depth == r.position == r.id and r.conversation == 0 and r.reply_to == (r.id - 1 if r.id else None) for r in got)
 
 
 def test_empty_tables(spark, docs, writer):

@@ -2,8 +2,8 @@
 
 Quoted lines start with one `>` for each level. The lowest quoted passages of a
 message that are known tell what it replies to: normalised and hashed, they are looked
-up among the passages that earlier messages of the thread wrote themselves. Replies then
-follow their originals, and the quotes can go.
+up among the passages that earlier messages of the thread wrote themselves. A walk
+through the replies then puts each message after its original, and the quotes can go.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ import re
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tokodata.sources.publish import RunWriter
@@ -97,19 +97,82 @@ def _originals(nodes: DataFrame, writer: RunWriter) -> DataFrame:
     ).select("thread", "message", F.col("most.original").alias("up"))
 
 
+def _tour(replies: DataFrame, writer: RunWriter) -> DataFrame:
+    """The steps of a walk through each conversation of `replies` (thread, message, up),
+    from its first message down to every reply in turn and back up.
+
+    Each message is entered once and left once. A step leads `at` one such event `to` the
+    next; `entered` and `depth` are what it adds to the messages entered and to the depth,
+    and `open` says that another step follows. The walk ends where the first message is left.
+    """
+    def event(message: str, left: bool) -> Column:
+        return F.when(F.col(message).isNotNull(), F.struct(F.col(message).alias("message"), F.lit(left).alias("left")))
+
+    # The next reply to the same message is found in slices, so many replies to one are not left to one task.
+    sliced = writer.stage("siblings", replies.repartitionByRange("thread", "up", "message").withColumn("slice", F.spark_partition_id()))
+    slices = sliced.groupBy("thread", "up", "slice").agg(F.min("message").alias("first"))
+    later = slices.withColumn("later", F.lead("first").over(Window.partitionBy("thread", "up").orderBy("slice"))).drop("first")
+    near = F.lead("message").over(Window.partitionBy("thread", "up", "slice").orderBy("message"))
+    answers = writer.stage("answers", sliced.withColumn("near", near).join(later, ["thread", "up", "slice"]).select(
+        "thread", "message", "up", F.coalesce("near", "later").alias("next")
+    ))
+    answered = answers.groupBy("thread", F.col("up").alias("message")).agg(F.min("message").alias("first"))
+    nodes = writer.stage("tree", answers.join(answered, ["thread", "message"], "full"))
+
+    enter = nodes.select(
+        "thread", event("message", False).alias("at"), F.coalesce(event("first", False), event("message", True)).alias("to"),
+        F.lit(1).alias("entered"), F.lit(1).alias("depth"), F.lit(True).alias("open"),
+    )
+    leave = answers.where("next IS NOT NULL").select("thread", "message", event("next", False).alias("to"), F.lit(True).alias("open"))
+    back = answers.where("next IS NULL").join(
+        nodes.select("thread", F.col("message").alias("up"), F.col("up").isNotNull().alias("open")), ["thread", "up"]
+    ).select("thread", "message", event("up", True).alias("to"), "open")
+    return enter.unionByName(leave.unionByName(back).select(
+        "thread", event("message", True).alias("at"), "to", F.lit(0).alias("entered"), F.lit(-1).alias("depth"), "open"
+    ))
+
+
+def _placed(replies: DataFrame, writer: RunWriter) -> DataFrame:
+    """(thread, message, start, position, depth) of all messages that reply or are replied to."""
+    # Each pass doubles the steps known towards the end of the walk, for those events that
+    # have not reached it.
+    steps, turn = writer.stage("steps-0", _tour(replies, writer)), 0
+    arrived = steps.where("NOT open")
+    while not steps.where("open").isEmpty():
+        turn += 1
+        ahead = arrived.union(steps.where("open")).select(
+            "thread", F.col("at").alias("to"), F.col("to").alias("further"), F.col("entered").alias("more"),
+            F.col("depth").alias("deeper"), F.col("open").alias("on"),
+        )
+        steps = writer.stage(f"steps-{turn}", steps.where("open").drop("open").join(ahead, ["thread", "to"]).select(
+            "thread", "at", F.col("further").alias("to"), (F.col("entered") + F.col("more")).alias("entered"),
+            (F.col("depth") + F.col("deeper")).alias("depth"), F.col("on").alias("open"),
+        ))
+        arrived = arrived.union(steps.where("NOT open"))
+    # What is still to be entered from a message on tells its place.
+    entries = writer.stage("entries", arrived.where("NOT at.left").select(
+        "thread", F.col("at.message").alias("message"), F.col("to.message").alias("start"), "entered", (1 - F.col("depth")).alias("depth")
+    ))
+    whole = entries.where("message = start").select("thread", "start", F.col("entered").alias("size"))
+    return entries.join(whole, ["thread", "start"]).select(
+        "thread", "message", "start", (F.col("size") - F.col("entered")).alias("position"), "depth"
+    )
+
+
 def link_quotes(
     messages: DataFrame, writer: RunWriter, thread: str, message: str, sent: str, text: str = "text",
 ) -> DataFrame:
-    """`messages` with `reply_to`, `depth` and a `text` without quotes.
+    """`messages` with `reply_to`, `conversation`, `position`, `depth` and a `text` without quotes.
 
     `reply_to` is the earlier message of the thread whose own passages are quoted
     most at the first level; between equals the latest. Where no message wrote what
-    the first level quotes, the next level counts, and so on. `depth` counts the
-    replies up to a message that replies to nothing found (0), so ordering by thread,
-    `depth` and `sent` gives the conversation. `message` names messages of a thread,
+    the first level quotes, the next level counts, and so on. `conversation` is the message
+    that replies lead back to, `depth` how many there are on the way, and `position` the
+    place in the conversation, from 0: each message is followed by the replies to it, the
+    earliest first and each with its own replies. `message` names messages of a thread,
     `sent` gives their order in it; a name sent twice is two messages. Rows with a
-    NULL in one of these three, or without text, reply to nothing. Quotes of unknown
-    texts are removed too.
+    NULL in one of these three, or without text, reply to nothing; a message that neither
+    replies nor is replied to is its own conversation. Quotes of unknown texts are removed too.
     """
 
     @F.pandas_udf("own string, wrote array<long>, quotes array<struct<level: int, passage: long>>")
@@ -122,7 +185,7 @@ def link_quotes(
             rows.append((None if value is None else "\n\n".join(own), [passage_hash(p) for p in own], quoted))
         return pd.DataFrame(rows, columns=["own", "wrote", "quotes"])
 
-    parsed = writer.stage("parsed", messages.drop("reply_to", "depth").withColumn("_parsed", parse(text)))
+    parsed = writer.stage("parsed", messages.drop("reply_to", "conversation", "position", "depth").withColumn("_parsed", parse(text)))
     # A message is known by its time and name, so replies always lead back in time.
     node = F.struct(F.col(sent).alias("sent"), F.col(message).alias("name")).alias("message")
     nodes = writer.stage("nodes", parsed.where(
@@ -133,28 +196,13 @@ def link_quotes(
     ))
     replies = writer.stage("replies", _originals(nodes, writer))
 
-    # Each pass doubles the steps known towards the start of the thread, for those
-    # messages that have not reached it; `open` says that `up` replies to something itself.
-    linked = replies.select("thread", F.col("message").alias("up"), F.lit(True).alias("open"))
-    steps = writer.stage("steps-0", replies.join(linked, ["thread", "up"], "left").select(
-        "thread", "message", "up", F.lit(1).alias("depth"), F.coalesce("open", F.lit(False)).alias("open")
-    ))
-    arrived, turn = steps.where("NOT open"), 0
-    while not steps.where("open").isEmpty():
-        turn += 1
-        above = arrived.union(steps.where("open")).select(
-            "thread", F.col("message").alias("up"), F.col("up").alias("further"), F.col("depth").alias("more"), F.col("open").alias("on")
-        )
-        steps = writer.stage(f"steps-{turn}", steps.where("open").drop("open").join(above, ["thread", "up"]).select(
-            "thread", "message", F.col("further").alias("up"), (F.col("depth") + F.col("more")).alias("depth"), F.col("on").alias("open")
-        ))
-        arrived = arrived.union(steps.where("NOT open"))
-    known = replies.join(arrived.select("thread", "message", "depth"), ["thread", "message"]).select(
+    known = _placed(replies, writer).join(replies, ["thread", "message"], "left").select(
         F.col("thread").alias("_thread"), F.col("message.name").alias("_message"), F.col("message.sent").alias("_sent"),
-        F.col("up.name").alias("reply_to"), "depth",
+        F.col("up.name").alias("reply_to"), F.col("start.name").alias("conversation"), "position", "depth",
     )
     same = (parsed[thread] == known._thread) & (parsed[message] == known._message) & (parsed[sent] == known._sent)
     columns = [F.col("_parsed.own").alias(text) if c == text else F.col(c) for c in parsed.columns if c != "_parsed"]
     return parsed.join(known, same, "left").select(
-        *columns, "reply_to", F.coalesce("depth", F.lit(0)).alias("depth")
+        *columns, "reply_to", F.coalesce("conversation", message).alias("conversation"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("position", "depth")],
     )
