@@ -61,12 +61,12 @@ def needed_tables(signs: int, threshold: float, recall: float) -> int:
 
 def _cheapest(vectors: Column, threshold: float, recall: float) -> Column:
     """(`signs`, `tables`) that compare so many vectors at the least cost."""
-    choices = []
+    vectors, choices = vectors.cast("double"), []
     for signs in range(31):
         tables = needed_tables(signs, threshold, recall)
         crowd = vectors / 2**signs
-        cost = tables * (vectors * (crowd + MOVE_COST) + CELL_COST * F.least(vectors, F.lit(2**signs)))
-        choices.append(F.struct(cost.cast("double").alias("cost"), F.lit(signs).alias("signs"), F.lit(tables).alias("tables")))
+        cost = tables * (vectors * (crowd + MOVE_COST) + CELL_COST * F.least(vectors, F.lit(2.0**signs)))
+        choices.append(F.struct(cost.alias("cost"), F.lit(signs).alias("signs"), F.lit(tables).alias("tables")))
     return F.least(*choices)
 
 
