@@ -6,10 +6,12 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from tests.support import data_dir, norm, sort_key
 from tokodata.operators import intake, payments
 from tokodata.sources.publish import RunWriter
+from tokodata.sources.schemas import TABLES
 from tokodata.sources.tables import load_shop
 from tokodata.streaming import changes
 from tokodata.streaming import checkouts as stream_checkouts
@@ -115,3 +117,19 @@ def test_checkout_stream_equals_batch_intake(spark):
     assert lines.select("id").distinct().count() == lines.count()
     assert rows(spark.read.parquet(f"{out}/batch=*/orders")) == rows(batch["orders"])
     assert rows(lines) == rows(batch["order_items"])
+
+
+def test_feed_is_a_file_or_a_folder_of_files(spark):
+    """The requests are made up for the test."""
+    work = tempfile.mkdtemp(prefix="feeds-")
+    requests = spark.createDataFrame([(i,) for i in range(6)], "seq long")
+    columns = [F.col(f.name) if f.name == "seq" else F.lit(None).cast(f.dataType).alias(f.name) for f in TABLES["checkouts"]]
+    requests.select(*columns).repartition(3).write.parquet(f"{work}/parts/checkouts.parquet")
+    os.makedirs(f"{work}/whole")
+    pq.write_table(pq.read_table(f"{work}/parts/checkouts.parquet"), f"{work}/whole/checkouts.parquet")
+    for kind in ("whole", "parts"):
+        pq.write_table(pq.read_table(f"{work}/whole/checkouts.parquet"), f"{work}/{kind}/other.parquet")
+        feed = read_feed(spark, f"{work}/{kind}", "checkouts", "checkouts.parquet")
+        sink = feed.writeStream.format("parquet").option("checkpointLocation", f"{work}/{kind}-checkpoint")
+        sink.trigger(availableNow=True).start(f"{work}/{kind}-out").awaitTermination()
+        assert [r.seq for r in spark.read.schema(feed.schema).parquet(f"{work}/{kind}-out").orderBy("seq").collect()] == [*range(6)]

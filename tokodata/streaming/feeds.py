@@ -2,7 +2,7 @@
 
 A feed is a folder of Parquet files that grows as requests arrive. Files are
 read with the feed's declared schema; `pattern` narrows the folder to one
-feed's files when several feeds share it.
+feed's entries when several feeds share it. An entry is a file or a folder of files.
 """
 
 from __future__ import annotations
@@ -17,8 +17,7 @@ def read_feed(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     reader = spark.readStream.format("parquet").schema(TABLES[table])
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(folder)
+    # In braces a plain name is a pattern too; a stream cannot be given the path of a single file.
+    return reader.load(f"{folder}/{{{pattern}}}" if pattern else folder)
