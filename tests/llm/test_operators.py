@@ -147,6 +147,14 @@ def test_links_find_every_close_pair(spark):
     assert {(r.a, r.b) for r in found} == want and len(found) == len(want) > 0
 
 
+def test_fingerprint_lookups_are_shuffled_not_broadcast(spark):
+    """Each fingerprint is looked up by 68 keys, more than one machine holds for a large corpus."""
+    found = simhash.links(spark.range(1000).select(F.col("id").alias("simhash")))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain(spark, writer):
     edges = [(i, i + 1) for i in range(1000)] + [(5000, 5001), (5002, 5001), (7, 7)]
     roots = {r.node: r.root for r in components.components(spark.createDataFrame(edges, "a long, b long"), writer).collect()}

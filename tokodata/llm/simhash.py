@@ -86,7 +86,8 @@ def links(fingerprints: DataFrame, most: int = MOST_DISTANCE) -> DataFrame:
     for length in range(3, SEGMENTS):
         within = F.bit_count(F.shiftrightunsigned(differing, 64 - length * WIDTH)) <= length * most // SEGMENTS
         chain = chain & within
-    pairs = stored.join(sought, ["turn", "start"]).where(
+    # Spark takes exploded rows to be as small as what they are made from, and would broadcast all keys sought.
+    pairs = stored.join(sought.hint("merge"), ["turn", "start"]).where(
         (F.col("a") < F.col("b")) & chain & (F.bit_count(differing) <= most)
     )
     return pairs.select("a", "b").distinct()
