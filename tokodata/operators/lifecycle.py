@@ -142,7 +142,7 @@ def cancelled_orders(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def _arrived_changes(
+def arrived_changes(
     orders: DataFrame, notifications: DataFrame, actions: DataFrame, request_log: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The last unconditional status and payment status of each order, and its
@@ -177,7 +177,8 @@ def _arrived_changes(
 
 
 def order_event_replay(
-    orders: DataFrame, notifications: DataFrame, actions: DataFrame, request_log: DataFrame
+    orders: DataFrame, notifications: DataFrame, actions: DataFrame, request_log: DataFrame,
+    arrived: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Final status of every order after gateway notifications, admin status changes
     and customer cancellations, in the order in which `request_log` says they arrived.
@@ -186,13 +187,14 @@ def order_event_replay(
     nothing. Notifications and admin changes set the status whatever it was; a
     customer cancellation takes effect only on a pending order. So the final status
     is the last unconditional status, turned into `cancelled` when a well-formed
-    cancellation follows it while it is pending.
+    cancellation follows it while it is pending. `arrived` has the `arrived_changes` of
+    the same tables, if they are known already.
     """
     heads = orders.select(
         F.col("id").alias("order_id"), "order_number", F.col("status").alias("original_status"),
         F.col("payment_status").alias("original_payment"),
     )
-    last_set, requests = _arrived_changes(orders, notifications, actions, request_log)
+    last_set, requests = arrived or arrived_changes(orders, notifications, actions, request_log)
     cancels = requests.groupBy("order_id").agg(F.max("at").alias("last_cancel"))
     before = F.coalesce(F.col("last.status"), F.col("original_status"))
     follows = F.col("last_cancel").isNotNull() & (F.col("last").isNull() | (F.col("last_cancel") > F.col("last.at")))
@@ -206,17 +208,19 @@ def order_event_replay(
 
 
 def replayed_orders(
-    orders: DataFrame, final: DataFrame, notifications: DataFrame, actions: DataFrame, request_log: DataFrame
+    orders: DataFrame, final: DataFrame, notifications: DataFrame, actions: DataFrame, request_log: DataFrame,
+    arrived: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Order headers after a replay: final states, the last notification's transaction
-    id, and the reason of the first cancellation that followed the last other status."""
+    id, and the reason of the first cancellation that followed the last other status.
+    `arrived` is that of `order_event_replay`."""
     logged = request_log.filter("notification_seq IS NOT NULL").groupBy(F.col("notification_seq").alias("seq")).agg(
         F.min("arrival").alias("arrival")
     )
     paid = notifications.filter(~is_empty("order_id")).join(logged, "seq").groupBy(F.col("order_id").alias("order_number")).agg(
         F.max_by("transaction_id", F.when(~is_empty("transaction_id"), F.col("arrival"))).alias("_transaction")
     )
-    last_set, cancels = _arrived_changes(orders, notifications, actions, request_log)
+    last_set, cancels = arrived or arrived_changes(orders, notifications, actions, request_log)
     reasons = cancels.join(last_set.select("order_id", F.col("last.at").alias("set_at")), "order_id", "left").filter(
         F.col("set_at").isNull() | (F.col("at") > F.col("set_at"))
     ).groupBy(F.col("order_id").alias("id")).agg(

@@ -28,8 +28,10 @@ def updated_shop(shop: Shop, last_id: int, stage: Callable[[str, DataFrame], Dat
     orders = stage("orders_placed", old_orders.unionByName(placed["orders"]))
     orders = stage("orders_with_tokens", updated_orders(orders, intake.apply_gateway_results(shop.gateway_results, orders)))
     events = (shop.payment_notifications, shop.order_actions, shop.request_log)
-    final = stage("order_states", lifecycle.order_event_replay(orders, *events))
-    orders = stage("shop_orders", lifecycle.replayed_orders(orders, final, *events))
+    last_set, cancels = lifecycle.arrived_changes(orders, *events)
+    arrived = stage("last_changes", last_set), stage("cancellations", cancels)
+    final = stage("order_states", lifecycle.order_event_replay(orders, *events, arrived))
+    orders = stage("shop_orders", lifecycle.replayed_orders(orders, final, *events, arrived))
     catalogue = stage("catalogue", catalog.catalogue_after_changes(shop.products, shop.product_changes, lines))
     sold = intake.sold_stock(catalogue, placed["order_items"], stage)
     return {
