@@ -155,6 +155,15 @@ def test_fingerprint_lookups_are_shuffled_not_broadcast(spark):
     assert "Broadcast" not in plan
 
 
+def test_groups_of_documents_are_shuffled_not_broadcast(spark, writer):
+    """There are as many fingerprints as different texts, too many for the driver to hold."""
+    marked = spark.range(1000).select(F.col("id").alias("doc_id"), F.xxhash64("id").alias("simhash"))
+    found = simhash.near_duplicates(marked, writer)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    assert "Broadcast" not in plan
+
+
 def test_components_of_a_long_chain(spark, writer):
     edges = [(i, i + 1) for i in range(1000)] + [(5000, 5001), (5002, 5001), (7, 7)]
     roots = {r.node: r.root for r in components.components(spark.createDataFrame(edges, "a long, b long"), writer).collect()}

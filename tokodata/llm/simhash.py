@@ -107,12 +107,13 @@ def near_duplicates(marked: DataFrame, writer: RunWriter, doc_id: str = "doc_id"
     leading = F.min(F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), "_row"))
     prints = writer.stage("fingerprints", rows.groupBy("simhash").agg(leading.alias("_lead")))
     roots = components(links(prints.select("simhash"), most), writer)
-    placed = prints.join(roots, prints.simhash == roots.node, "left").select(
+    # A row for each fingerprint takes several times as much memory as its file, by which Spark would broadcast it.
+    placed = prints.join(roots.hint("merge"), prints.simhash == roots.node, "left").select(
         "simhash", "_lead", F.coalesce("root", "simhash").alias("_root")
     )
     leads = placed.groupBy("_root").agg(F.min("_lead").alias("_group"))
-    groups = writer.stage("groups", placed.join(leads, "_root").select("simhash", "_group"))
-    return rows.drop("component_id", "fingerprint", "first").join(groups, "simhash").withColumns({
+    groups = writer.stage("groups", placed.join(leads.hint("merge"), "_root").select("simhash", "_group"))
+    return rows.drop("component_id", "fingerprint", "first").join(groups.hint("merge"), "simhash").withColumns({
         "fingerprint": F.lower(F.lpad(F.hex("simhash"), 16, "0")),
         "component_id": F.col("_group.id"),
         "first": F.col("_row") == F.col("_group._row"),
