@@ -214,6 +214,42 @@ def test_replay_notes_the_reason_that_cancelled(spark, shop):
     assert notes(1, 4) == f"Note{lifecycle.CANCEL_NOTE}early"
 
 
+def test_replay_stores_the_last_transaction_id(spark, shop):
+    # Orders 1 and 2 share a number and order 3 has none. One notification came twice, and some lack an id or a number.
+    number = F.when(F.col("id") <= 2, F.lit("N1")).when(F.col("id") > 3, F.concat(F.lit("N"), F.col("id").cast("string")))
+    o = shop[0].withColumn("order_number", number).withColumn("gateway_transaction_id", F.lit("old"))
+    sent = conform(spark.createDataFrame(
+        [(1, "N1", "settlement", "late"), (1, "N1", "settlement", "late"), (2, "N1", "pending", "early"), (3, "N1", "deny", ""),
+         (4, "N4", "settlement", None), (5, None, "deny", "lost"), (6, "N5", "deny", "unlogged")],
+        "seq long, order_id string, transaction_status string, transaction_id string"), "payment_notifications")
+    none = conform(spark.createDataFrame([], "seq long"), "order_actions")
+    log = spark.createDataFrame([(1, 2, None), (2, 1, None), (3, 3, None), (4, 4, None), (5, 5, None), (6, 1, None)],
+                                "arrival long, notification_seq long, action_seq long")
+    final = lifecycle.order_event_replay(o, sent, none, log)
+    got = {r.id: (r.status, r.payment_status, r.gateway_transaction_id)
+           for r in lifecycle.replayed_orders(o, final, sent, none, log).collect()}
+    before = {r.id: (r.status, r.payment_status, "old") for r in o.collect()}
+    assert got == before | {1: ("cancelled", "deny", "late"), 2: ("cancelled", "deny", "late"), 4: ("completed", "paid", "old")}
+
+
+def test_replay_shuffles_whole_headers_by_id_only(spark, shop):
+    o = shop[0].withColumn("order_number", F.concat(F.lit("N"), F.col("id").cast("string")))
+    feeds = (
+        conform(spark.createDataFrame([(1, "N1", "T1")], "seq long, order_id string, transaction_id string"), "payment_notifications"),
+        conform(spark.createDataFrame([(1, "cancel", 5, 2)], "seq long, action string, order_id long, user_id long"), "order_actions"),
+        spark.createDataFrame([(1, 1, None), (2, None, 1)], "arrival long, notification_seq long, action_seq long"),
+    )
+    arrived = tuple(spark.createDataFrame(t.collect(), t.schema) for t in lifecycle.arrived_changes(o, *feeds))
+    final = lifecycle.order_event_replay(o, *feeds, arrived)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = lifecycle.replayed_orders(o, final, *feeds, arrived)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(id" in plan and "hashpartitioning(order_number" not in plan
+
+
 def test_account_and_cart_cases(spark, shop):
     from tokodata.operators.carts import cart_lines
 

order_action_replay shuffles whole order headers once

Symptom: Replaying 620,000 orders (0.06 GB of input) wrote 437 MB of shuffle data and read 441 MB.
Evidence: Whole headers were shuffled three times (by id, by order number, by id again; 283 MB), and the last changes of each order were worked out twice.
Fix: The last changes are stored once and carry the transaction id by order id, so all joins of the headers use the id; cancellation reasons are stored before them, and notifications are reduced per order number before they meet the orders. nightly_update shares this code.
Effect: at 1 GB of input CPU 732 -> 438 s, shuffle 4.47 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.19 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 355 -> 598 MB; at 6 GB of input CPU 2336 -> 1482 s, shuffle 27.03 -> 12.55 GB, spill 0.00 -> 0.00 GB, read 8.19 -> 7.11 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 674 -> 499 s, shuffle 4.51 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.18 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 341 -> 582 MB.

@@ -552,12 +552,12 @@ def order_action_replay(spark: SparkSession, location: str) -> DataFrame:
     cancellations in their order of arrival; writes the updated order headers."""
     shop = load_shop(spark, location)
     w = RunWriter(spark, "order_action_replay")
-    final = w.stage("outcomes", lifecycle.order_event_replay(
-        shop.shop_orders, shop.payment_notifications, shop.order_actions, shop.request_log
-    ))
-    w.stage("shop_orders", lifecycle.replayed_orders(
-        shop.shop_orders, final, shop.payment_notifications, shop.order_actions, shop.request_log
-    ))
+    events = (shop.payment_notifications, shop.order_actions, shop.request_log)
+    last_set, cancels = lifecycle.arrived_changes(shop.shop_orders, *events)
+    arrived = w.stage("last_changes", last_set), w.stage("cancellations", cancels)
+    final = w.stage("outcomes", lifecycle.order_event_replay(shop.shop_orders, *events, arrived))
+    reasons = w.stage("cancel_reasons", lifecycle.cancel_reasons(*arrived))
+    w.stage("shop_orders", lifecycle.replayed_orders(shop.shop_orders, final, *events, arrived, reasons))
     w.commit()
     return final
 

@@ -145,8 +145,8 @@ def cancelled_orders(outcomes: DataFrame) -> DataFrame:
 def arrived_changes(
     orders: DataFrame, notifications: DataFrame, actions: DataFrame, request_log: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """The last unconditional status and payment status of each order, and its
-    well-formed cancellations, with their place `at` in the order of arrival."""
+    """The last unconditional status, payment status and transaction id of each order, and
+    its well-formed cancellations, with their place `at` in the order of arrival."""
 
     def arrivals(column: str, source: int) -> DataFrame:
         first = request_log.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("seq")).agg(
@@ -154,21 +154,24 @@ def arrived_changes(
         )
         return first.select("seq", F.struct("arrival", F.lit(source).alias("source"), "seq").alias("at"))
 
-    notes = notifications.filter(~is_empty("order_id")).dropDuplicates(["seq"]).join(
-        arrivals("notification_seq", 0), "seq"
-    )
     n_status, n_payment = gateway_state(F.col("transaction_status"), F.col("fraud_status"))
-    from_gateway = notes.select(
-        F.col("order_id").alias("order_number"), n_status.alias("status"), n_payment.alias("payment_status"), "at",
-    ).join(orders.select(F.col("id").alias("order_id"), "order_number"), "order_number").drop("order_number")
-    logged = arrivals("action_seq", 1)
-    reviewed = review_status_changes(actions, orders).filter(~F.col("outcome").isin("bad_status", "unknown_order"))
-    admin = reviewed.join(logged, "seq").select(
-        "order_id", "status", F.lit(None).cast("string").alias("payment_status"), "at"
+    # Copies share their arrival, so they do not change which notification is the last.
+    from_gateway = notifications.filter(~is_empty("order_id")).join(arrivals("notification_seq", 0), "seq").groupBy(
+        F.col("order_id").alias("order_number")
+    ).agg(
+        F.max(F.struct("at", n_status.alias("status"), n_payment.alias("payment_status"))).alias("last"),
+        F.max_by("transaction_id", F.when(~is_empty("transaction_id"), F.col("at"))).alias("transaction_id"),
+    ).join(orders.select(F.col("id").alias("order_id"), "order_number"), "order_number").select(
+        "order_id", "last.*", "transaction_id"
     )
-    last_set = from_gateway.unionByName(admin).groupBy("order_id").agg(
-        F.max_by(F.struct("status", "at"), "at").alias("last"),
+    logged = arrivals("action_seq", 1)
+    # With one comparison each, Spark leaves out the search for superseded changes.
+    reviewed = review_status_changes(actions, orders).filter("outcome <> 'bad_status' AND outcome <> 'unknown_order'")
+    admin = reviewed.join(logged, "seq").select("order_id", "at", "status")
+    last_set = from_gateway.unionByName(admin, allowMissingColumns=True).groupBy("order_id").agg(
+        F.max(F.struct("at", "status")).alias("last"),
         F.max_by("payment_status", F.when(F.col("payment_status").isNotNull(), F.col("at"))).alias("last_payment"),
+        F.max_by("transaction_id", F.when(F.col("transaction_id").isNotNull(), F.col("at"))).alias("last_transaction"),
     )
     cancels = _cancel_requests(actions, orders).filter("well_formed").select("seq", "order_id", "action", "reason").join(
         logged, "seq"
@@ -207,31 +210,34 @@ def order_event_replay(
     )
 
 
+def cancel_reasons(last_set: DataFrame, cancels: DataFrame) -> DataFrame:
+    """Per order (`id`) the `cancel_reason` of the first cancellation that followed the last
+    other status, NULL if it gave none, from the `arrived_changes`."""
+    return cancels.join(last_set.select("order_id", F.col("last.at").alias("set_at")), "order_id", "left").filter(
+        F.col("set_at").isNull() | (F.col("at") > F.col("set_at"))
+    ).groupBy(F.col("order_id").alias("id")).agg(
+        F.min_by(F.when(F.col("action") == "cancel_reason", F.col("reason")), "at").alias("cancel_reason")
+    )
+
+
 def replayed_orders(
     orders: DataFrame, final: DataFrame, notifications: DataFrame, actions: DataFrame, request_log: DataFrame,
-    arrived: tuple[DataFrame, DataFrame] | None = None,
+    arrived: tuple[DataFrame, DataFrame] | None = None, reasons: DataFrame | None = None,
 ) -> DataFrame:
     """Order headers after a replay: final states, the last notification's transaction
-    id, and the reason of the first cancellation that followed the last other status.
-    `arrived` is that of `order_event_replay`."""
-    logged = request_log.filter("notification_seq IS NOT NULL").groupBy(F.col("notification_seq").alias("seq")).agg(
-        F.min("arrival").alias("arrival")
-    )
-    paid = notifications.filter(~is_empty("order_id")).join(logged, "seq").groupBy(F.col("order_id").alias("order_number")).agg(
-        F.max_by("transaction_id", F.when(~is_empty("transaction_id"), F.col("arrival"))).alias("_transaction")
-    )
+    id, and the reason of the cancellation that took effect. `arrived` is that of
+    `order_event_replay`, and `reasons` has its `cancel_reasons`, if they are known already."""
     last_set, cancels = arrived or arrived_changes(orders, notifications, actions, request_log)
-    reasons = cancels.join(last_set.select("order_id", F.col("last.at").alias("set_at")), "order_id", "left").filter(
-        F.col("set_at").isNull() | (F.col("at") > F.col("set_at"))
-    ).groupBy(F.col("order_id").alias("id")).agg(
-        F.min_by(F.when(F.col("action") == "cancel_reason", F.col("reason")), "at").alias("_reason")
-    )
+    if reasons is None:
+        reasons = cancel_reasons(last_set, cancels)
+    paid = last_set.filter("last_transaction IS NOT NULL").select(F.col("order_id").alias("id"), "last_transaction")
     states = final.select("id", F.struct("status", "payment_status", "cancelled_by_customer").alias("_final"))
-    note = F.when(F.col("_final.cancelled_by_customer") & F.col("_reason").isNotNull(),
-                  F.concat(F.coalesce("notes", F.lit("")), F.lit(CANCEL_NOTE), F.col("_reason"))).otherwise(F.col("notes"))
-    return orders.join(states, "id", "left").join(paid, "order_number", "left").join(reasons, "id", "left").withColumns({
+    note = F.when(F.col("_final.cancelled_by_customer") & F.col("cancel_reason").isNotNull(),
+                  F.concat(F.coalesce("notes", F.lit("")), F.lit(CANCEL_NOTE), F.col("cancel_reason"))).otherwise(F.col("notes"))
+    # All by id, so that the whole headers are shuffled once at most.
+    return orders.join(states, "id", "left").join(paid, "id", "left").join(reasons, "id", "left").withColumns({
         "status": F.col("_final.status"), "payment_status": F.col("_final.payment_status"), "notes": note,
-        "gateway_transaction_id": F.coalesce("_transaction", "gateway_transaction_id"),
+        "gateway_transaction_id": F.coalesce("last_transaction", "gateway_transaction_id"),
     }).select(*orders.columns)
 
 

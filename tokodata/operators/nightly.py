@@ -31,7 +31,8 @@ def updated_shop(shop: Shop, last_id: int, stage: Callable[[str, DataFrame], Dat
     last_set, cancels = lifecycle.arrived_changes(orders, *events)
     arrived = stage("last_changes", last_set), stage("cancellations", cancels)
     final = stage("order_states", lifecycle.order_event_replay(orders, *events, arrived))
-    orders = stage("shop_orders", lifecycle.replayed_orders(orders, final, *events, arrived))
+    reasons = stage("cancel_reasons", lifecycle.cancel_reasons(*arrived))
+    orders = stage("shop_orders", lifecycle.replayed_orders(orders, final, *events, arrived, reasons))
     catalogue = stage("catalogue", catalog.catalogue_after_changes(shop.products, shop.product_changes, lines))
     sold = intake.sold_stock(catalogue, placed["order_items"], stage)
     return {
