@@ -9,12 +9,13 @@ or without lines. As of 2024-03-13, a Wednesday in week 11 (11 to 17 March).
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tokodata.operators import accounts as acct_ops
-from tokodata.operators import catalog, dashboard, finance, lifecycle, orders
+from tokodata.operators import catalog, customers, dashboard, finance, lifecycle, orders
 from tokodata.sources.tables import conform
 
 AS_OF = dt.date(2024, 3, 13)
@@ -250,6 +251,34 @@ def test_replay_shuffles_whole_headers_by_id_only(spark, shop):
     assert "hashpartitioning(id" in plan and "hashpartitioning(order_number" not in plan
 
 
+def test_cart_conversion_cases(spark, shop):
+    # Order 4 of buyer 2 (2024-03-11 12:00) has product 1 twice, order 7 (2024-03-06 00:00) product 2.
+    # Accounts 3 and 4 bought neither in time, cart 99 is nobody's, and one click came twice.
+    lines = conform(spark.createDataFrame([(1, 4, 1), (2, 4, 1), (3, 7, 2), (4, 4, None), (5, 3, 2)],
+                                          "id long, order_id long, product_id long"), "order_items")
+    clicks = [
+        (1, "2024-03-11 12:00:00", 2, 1), (1, "2024-03-11 12:00:00", 2, 1), (2, "2024-03-04 12:00:00", 2, 1),
+        (3, "2024-03-04 11:59:59", 2, 1), (4, "2024-03-11 12:00:01", 2, 1), (5, None, 2, 1), (6, "2024-03-05 23:00:00", 2, 2),
+        (7, "2024-03-12 00:00:01", 3, 2), (8, "2024-03-11 11:00:00", 4, 1), (9, "2024-03-11 11:00:00", 99, 1),
+    ]
+    events = conform(spark.createDataFrame(
+        [(s, t and ts(t), c, p, "add") for s, t, c, p in clicks],
+        "seq long, ts timestamp_ntz, cart_id long, product_id long, action string"), "cart_events")
+
+    def conversion():
+        return customers.cart_conversion(events, shop[3], shop[0], lines)
+
+    assert sorted(tuple(r) for r in conversion().collect()) == [(1, 5, 2, 2, 1, 0.5, 84.0), (2, 2, 1, 2, 1, 0.5, 1.0)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = conversion()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Order lines are shuffled by their order alone, not by order and product first.
+    assert re.search(r"hashpartitioning\(order_id#\w+, \d", plan) and not re.search(r"hashpartitioning\(order_id#\w+, product_id", plan)
+
+
 def test_account_and_cart_cases(spark, shop):
     from tokodata.operators.carts import cart_lines
 

cart_conversion only shuffles orders that can follow a cart

Symptom: Relating 277,000 cart adds to orders (0.09 GB of input) wrote and read 116 MB of shuffle data.
Evidence: 66 MB were lines of all orders, each in two periods, though many of their customers had no cart at that time; another 29 MB were order lines shuffled twice, first to drop repeats that do not change the result.
Fix: Orders are limited to the time from their customer's first add until seven days after the last before they meet their lines, lines are shuffled once, and the next order is sought from the latest to the earliest, which takes one pass over a group instead of one per row.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 301 -> 190 s, shuffle 1.22 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.25 GB, longest task 9 -> 3 s, peak JVM execution memory of a task 269 -> 182 MB; at 6 GB of input CPU 1417 -> 424 s, shuffle 7.55 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.49 GB, longest task 23 -> 9 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 530 -> 197 s, shuffle 1.01 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.25 GB, longest task 33 -> 3 s, peak JVM execution memory of a task 249 -> 149 MB.

@@ -95,26 +95,32 @@ def cart_conversion(
     may follow several adds. Carts that belong to no account are left out.
     """
     owned = accounts.select(F.col("id").alias("user_id"))
-    adds = events.filter((F.col("action") == "add") & F.col("product_id").isNotNull()).dropDuplicates(["seq"]).select(
-        F.col("cart_id").alias("user_id"), "product_id", F.col("ts").alias("added"), F.col("ts").alias("at")
+    clicks = events.filter((F.col("action") == "add") & F.col("product_id").isNotNull() & F.col("ts").isNotNull())
+    adds = clicks.dropDuplicates(["seq"]).select(
+        F.col("cart_id").alias("user_id"), "product_id", F.col("ts").alias("at"), F.lit(False).alias("ordered")
     ).join(owned, "user_id", "left_semi")
-    lines = items.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
-    heads = orders.filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
-    bought = heads.select(F.col("id").alias("order_id"), "user_id", F.col("created_at").alias("bought"), F.col("created_at").alias("at")).join(
-        lines, "order_id"
-    ).drop("order_id")
+    # Only orders from a customer's first add until `days` after the last can follow one.
+    most = days * 86_400_000_000
+    active = clicks.groupBy(F.col("cart_id").alias("user_id")).agg(F.min("ts").alias("first"), F.max("ts").alias("last"))
+    heads = orders.filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull()).select(
+        F.col("id").alias("order_id"), "user_id", F.col("created_at").alias("at")
+    ).join(active, "user_id").filter((F.col("at") >= F.col("first")) & (F.timestamp_diff("MICROSECOND", F.col("last"), F.col("at")) <= most))
+    # Repeated lines need not be removed, as they do not change which order is the first.
+    lines = items.filter(F.col("product_id").isNotNull()).select("order_id", "product_id")
+    bought = heads.join(lines, "order_id").select("user_id", "product_id", "at", F.lit(True).alias("ordered"))
 
     # An order follows adds of its own period of `days` or the one before, so no group
     # holds more than two periods of one customer and product.
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     period = F.floor(F.timestamp_diff("DAY", epoch, F.col("at")) / days)
-    both = adds.withColumn("period", period).unionByName(
-        bought.withColumn("period", F.explode(F.array(period - 1, period))), allowMissingColumns=True
+    both = adds.withColumn("period", period).unionByName(bought.withColumn("period", F.explode(F.array(period - 1, period))))
+    # From the latest to the earliest, as Spark reads a group once for frames that begin at its start.
+    later = Window.partitionBy("user_id", "product_id", "period").orderBy(F.desc("at")).rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    later = Window.partitionBy("user_id", "product_id", "period").orderBy("at").rangeBetween(Window.currentRow, Window.unboundedFollowing)
-    waited = F.timestamp_diff("MICROSECOND", F.col("added"), F.col("next"))
-    followed = both.withColumn("next", F.min("bought").over(later)).filter(F.col("added").isNotNull()).select(
-        "user_id", "product_id", F.when(waited <= days * 86_400_000_000, waited).alias("waited")
+    waited = F.timestamp_diff("MICROSECOND", F.col("at"), F.col("next"))
+    followed = both.withColumn("next", F.min(F.when(F.col("ordered"), F.col("at"))).over(later)).filter(~F.col("ordered")).select(
+        "user_id", "product_id", F.when(waited <= most, waited).alias("waited")
     )
     customers = followed.groupBy("product_id", "user_id").agg(
         F.count("*").alias("adds"), F.count("waited").alias("converted"), F.sum("waited").alias("waited")
