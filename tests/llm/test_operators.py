@@ -147,8 +147,17 @@ def test_links_find_every_close_pair(spark):
     assert {(r.a, r.b) for r in found} == want and len(found) == len(want) > 0
 
 
+def test_links_shuffle_fingerprints_once_and_skip_missing_ones(spark):
+    """Both sides of the search read the same shuffled keys."""
+    values = [0, 1, 3, 7, 15, -1, -(2**63), 2**63 - 1, 1 << 40, None]
+    found = simhash.links(spark.createDataFrame([(v,) for v in values], "simhash long"), 1)
+    near = {(0, 1), (1, 3), (3, 7), (7, 15), (0, 1 << 40), (-(2**63), 0), (-1, 2**63 - 1)}
+    assert {(r.a, r.b) for r in found.collect()} == near
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_fingerprint_lookups_are_shuffled_not_broadcast(spark):
-    """Each fingerprint is looked up by 68 keys, more than one machine holds for a large corpus."""
+    """Each fingerprint has 16 keys, more than one machine holds for a large corpus."""
     found = simhash.links(spark.range(1000).select(F.col("id").alias("simhash")))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan

op5_simhash looks fingerprints up by 16 keys instead of 72

Symptom: Five times the documents (0.10 to 0.51 GB) made 6.7 times the shuffle data, 56 and 374 MB written, a growth power of 1.18.
Evidence: 322 of the 374 MB were 16 million lookup keys, 68 a fingerprint, as each bit of a segment was flipped in turn.
Fix: One differing bit leaves three quarters of the segment equal, so 16 exact keys find the same pairs; both sides of the join read one shuffle, and each pair is given once, without removing repeats. The near-duplicate stage of the corpus pipeline uses the same code.
Effect: at 0.6 GB of input CPU 418 -> 374 s, shuffle 0.60 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.63 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 239 -> 105 MB; at 6 GB of input CPU 2421 -> 1696 s, shuffle 5.98 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 6.32 GB, longest task 71 -> 36 s, peak JVM execution memory of a task 273 -> 268 MB; with hot keys, at 0.6 GB of input CPU 358 -> 360 s, shuffle 0.48 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 206 -> 105 MB.

@@ -3,8 +3,8 @@
 Fingerprints that differ in few bits are found by the pigeonring principle: cut
 both into segments around a ring, and if they differ in at most `d` bits, some
 segment starts a chain in which every first `l` segments together differ in at
-most `l * d / segments` bits. The first two segments of that chain form the join
-key, the rest of the chain prunes pairs, and the full distance decides.
+most `l * d / segments` bits. The join keys come from the first two segments of that
+chain, the whole chain prunes pairs, and the full distance decides.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ from tokodata.sources.publish import RunWriter
 #: segment equal and its successor with at most one differing bit.
 SEGMENTS, WIDTH = 4, 16
 MOST_DISTANCE = 3
+#: Parts of the second segment. One differing bit leaves all but one of them equal.
+PARTS = 4
 
 
 def fingerprint(text: str | None, shingle: int = 3) -> int:
@@ -65,32 +67,35 @@ def _turned(value: Column, segments: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits)) if bits else value
 
 
+def _start(value: Column, turn: int, part: int) -> Column:
+    """The first two segments of the turned ring, without one part of the second."""
+    left_out = (1 << WIDTH // PARTS) - 1 << part * WIDTH // PARTS
+    return F.shiftrightunsigned(_turned(value, turn), 64 - 2 * WIDTH).bitwiseAND(F.lit(~left_out))
+
+
 def links(fingerprints: DataFrame, most: int = MOST_DISTANCE) -> DataFrame:
     """Pairs (`a` < `b`) of the distinct `simhash` values that differ in at most `most` bits."""
     if not 0 <= most <= MOST_DISTANCE:
-        raise ValueError(f"the ring's join key holds for distances up to {MOST_DISTANCE}")
-    key_bits = 2 * WIDTH
-    turns = F.explode(F.array(*[
-        F.struct(F.lit(i).alias("turn"), _turned(F.col("simhash"), i).alias("ring")) for i in range(SEGMENTS)
-    ]))
-    rings = fingerprints.select("simhash", turns.alias("t")).select("simhash", "t.turn", "t.ring")
-    start = F.shiftrightunsigned("ring", 64 - key_bits)
-    stored = rings.select(F.col("simhash").alias("a"), F.col("ring").alias("ring_a"), "turn", start.alias("start"))
-    # The second segment may differ in one bit: look it up as it is and with each bit flipped.
-    flips = F.array(*[F.lit(x).cast("long") for x in (0, *(1 << i for i in range(WIDTH)))])
-    sought = rings.select(
-        F.col("simhash").alias("b"), F.col("ring").alias("ring_b"), "turn", F.explode(flips).alias("flip"), start.alias("s"),
-    ).select("b", "ring_b", "turn", F.col("s").bitwiseXOR(F.col("flip")).alias("start"))
-    differing = F.col("ring_a").bitwiseXOR(F.col("ring_b"))
-    chain = F.lit(True)
-    for length in range(3, SEGMENTS):
-        within = F.bit_count(F.shiftrightunsigned(differing, 64 - length * WIDTH)) <= length * most // SEGMENTS
-        chain = chain & within
-    # Spark takes exploded rows to be as small as what they are made from, and would broadcast all keys sought.
-    pairs = stored.join(sought.hint("merge"), ["turn", "start"]).where(
-        (F.col("a") < F.col("b")) & chain & (F.bit_count(differing) <= most)
-    )
-    return pairs.select("a", "b").distinct()
+        raise ValueError(f"the ring's join keys hold for distances up to {MOST_DISTANCE}")
+    places = [(turn, part) for turn in range(SEGMENTS) for part in range(PARTS)]
+    starts = F.array(*[_start(F.col("simhash"), *place) for place in places])
+    keys = fingerprints.select("simhash", F.posexplode(starts).alias("nth", "start"))
+    # Both sides are alike, so they share one shuffle. Spark takes exploded rows to be as small
+    # as what they are made from, and would broadcast all keys.
+    pairs = keys.withColumnRenamed("simhash", "a").join(keys.withColumnRenamed("simhash", "b").hint("merge"), ["start", "nth"])
+    differing = F.col("a").bitwiseXOR(F.col("b"))
+
+    def chained(turn: int, part: int) -> Column:
+        """Whether the two share this key and the chain that begins there holds."""
+        found = _start(differing, turn, part) == 0
+        for length in range(2, SEGMENTS):
+            bits = F.bit_count(F.shiftrightunsigned(_turned(differing, turn), 64 - length * WIDTH))
+            found = found & (bits <= length * most // SEGMENTS)
+        return found
+
+    # A pair that meets at several keys counts at the first, so no repeats need to be removed.
+    first = F.array_position(F.array(*[chained(*place) for place in places]), True) - 1
+    return pairs.where((F.col("a") < F.col("b")) & (F.bit_count(differing) <= most)).where(F.col("nth") == first).select("a", "b")
 
 
 def near_duplicates(marked: DataFrame, writer: RunWriter, doc_id: str = "doc_id", most: int = MOST_DISTANCE) -> DataFrame:
@@ -106,7 +111,7 @@ def near_duplicates(marked: DataFrame, writer: RunWriter, doc_id: str = "doc_id"
     rows = writer.stage("marked", marked.withColumn("_row", F.monotonically_increasing_id()))
     leading = F.min(F.struct(F.col(doc_id).isNull().alias("unnamed"), F.col(doc_id).alias("id"), "_row"))
     prints = writer.stage("fingerprints", rows.groupBy("simhash").agg(leading.alias("_lead")))
-    roots = components(links(prints.select("simhash"), most), writer)
+    roots = components(writer.stage("links", links(prints.select("simhash"), most)), writer)
     # A row for each fingerprint takes several times as much memory as its file, by which Spark would broadcast it.
     placed = prints.join(roots.hint("merge"), prints.simhash == roots.node, "left").select(
         "simhash", "_lead", F.coalesce("root", "simhash").alias("_root")
